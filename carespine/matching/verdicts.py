@@ -1,0 +1,25 @@
+"""Manual verdicts on whether a facility and an organization are the same."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from carespine.operators.dedup import first_per_key
+from carespine.operators.skew import heavy_values, salted_join
+
+
+def judged_pairs(verdicts: DataFrame, facilities: DataFrame, providers: DataFrame) -> DataFrame:
+    """Each judged pair of known records, with its latest verdict as `label` and both records."""
+    latest = first_per_key(verdicts, ["ccn", "npi"], [F.desc("reviewed_at"), F.desc("review_id")])
+    pairs = latest.select("ccn", "npi", "reviewed_at", F.col("is_match").alias("label"))
+    return with_both_records(pairs, facilities, providers)
+
+
+def with_both_records(pairs: DataFrame, facilities: DataFrame, providers: DataFrame) -> DataFrame:
+    """Add the name, address and kind of each pair's facility and organization."""
+    facility = facilities.select("ccn", "name", "addr", "city", "zip5", "category")
+    organization = providers.selectExpr(
+        "npi", "org_name", "addr1", "city AS org_city", "zip5 AS org_zip5", "primary_taxonomy"
+    )
+    heavy = heavy_values(pairs.select("ccn"), pairs.select("npi"))
+    with_facility = salted_join(pairs, facility, ["ccn"], heavy=heavy)
+    return salted_join(with_facility, organization, ["npi"], heavy=heavy)

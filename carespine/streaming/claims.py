@@ -1,0 +1,72 @@
+"""Screening the provider ids of incoming claims against the identity table."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from carespine.functions.fields import (
+    NPI_DIGITS,
+    blank_to_null,
+    is_active,
+    is_digits,
+    is_organization,
+)
+from carespine.operators.skew import salted_join
+from carespine.plans.tables import entity_types
+from carespine.runtime.scratch import materialize
+from carespine.runtime.threads import in_parallel
+from carespine.sources.sinks import output_folder
+from carespine.sources.tables import SCHEMAS, read_table
+from carespine.streaming.feeds import FILES_PER_BATCH, BatchLog, drain, read_feed
+
+ROLES = ("billing", "rendering", "attending")
+PROBLEMS = "provider_role string, npi string, problem string"
+
+
+def stream_claims_screening(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Sort claims into `claims_accepted` and `claims_quarantine`, and return the problems found.
+
+    The quarantine has the whole claim once for each of its problems.
+    """
+    out_dir, schema = output_folder(spark, out_dir), SCHEMAS["payer_claims"]
+    accepted = BatchLog(spark, out_dir, "claims_accepted", schema)
+    quarantine = BatchLog(spark, out_dir, "claims_quarantine", f"{schema}, {PROBLEMS}")
+    providers = materialize(entity_types(read_table(spark, data_dir, "npi_registry")), "types")
+
+    def screen(batch: DataFrame, batch_id: int) -> None:
+        problems = materialize(claim_problems(batch, providers), "claim-problems")
+        in_parallel(
+            spark,
+            lambda: accepted.append(batch.join(problems, "claim_id", "left_anti"), batch_id),
+            lambda: quarantine.append(batch.join(problems, "claim_id"), batch_id),
+        )
+
+    claims = read_feed(spark, data_dir, "payer_claims", files_per_batch)
+    drain(claims.dropDuplicates(["claim_id"]), screen, out_dir, "claims_screening")
+    return quarantine.read().select("claim_id", "provider_role", "npi", "problem")
+
+
+def claim_problems(claims: DataFrame, providers: DataFrame) -> DataFrame:
+    """One row per claim and role whose NPI is unusable. Only the attending NPI is optional."""
+    roles = (
+        claims.select("claim_id", *[blank_to_null(f"{role}_npi").alias(role) for role in ROLES])
+        .unpivot("claim_id", list(ROLES), "provider_role", "npi")
+        .where("npi IS NOT NULL OR provider_role <> 'attending'")
+    )
+    known = providers.select("npi", "entity_type", F.lit(True).alias("known"))
+    problem = (
+        F.when(F.col("npi").isNull(), "missing")
+        .when(~is_digits(F.col("npi"), NPI_DIGITS), "malformed")
+        .when(F.col("known").isNull(), "unknown")
+        .when(~is_active(), "inactive")
+        .when(is_organization() & (F.col("provider_role") != "billing"), "not_individual")
+    )
+    return (
+        salted_join(roles, known, ["npi"], "left")
+        .select("claim_id", "provider_role", "npi", problem.alias("problem"))
+        .where("problem IS NOT NULL")
+    )
