@@ -121,7 +121,7 @@ def _own_pieces(right: DataFrame, threshold: int) -> DataFrame:
     """Cut each name into one piece more than the edits that any partner may be away."""
     numbered = right.selectExpr(
         "*",
-        "long(right_length) AS _length",
+        "bigint(right_length) AS _length",
         f"explode(sequence(0L, {_piece_count('right_length', threshold)} - 1)) AS _number",
         "0 AS _shift",
     )
