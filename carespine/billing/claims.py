@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespine.functions.fields import is_filled
-from carespine.plans.tables import billing_links
+from carespine.plans.model import ProviderModel
 from carespine.sources.tables import read_table
 
 # The roles that a claim relates, from the first to the second.
@@ -20,10 +20,8 @@ def claim_level_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reassignment_proxy_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare who may bill under each organization with who did."""
-    links = billing_links(
-        read_table(spark, data_dir, "enrollments"), read_table(spark, data_dir, "reassignments")
-    )
-    return allowed_against_billed(links, read_table(spark, data_dir, "payer_claims"))
+    model = ProviderModel(spark, data_dir)
+    return allowed_against_billed(model.billing_links(), model.source("payer_claims"))
 
 
 def each_claim_once(claims: DataFrame, *columns: str) -> DataFrame:

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from carespine.functions.fields import is_individual, is_organization
 from carespine.operators.overlap import overlapping_sets
-from carespine.operators.skew import heavy_values, salted_join
-from carespine.plans.bridge import bridge_ccn_npi
+from carespine.operators.skew import heavy_keys, heavy_values, many_to_many_join, salted_join
 from carespine.plans.model import ProviderModel
-from carespine.plans.tables import organizations_in, rel_reassignment
-from carespine.runtime.scratch import materialize
+from carespine.runtime.scratch import materialize, materialize_all
+from carespine.runtime.threads import in_parallel
 
 # The rank error of a percentile is at most the inverse of this.
 PERCENTILE_ACCURACY = 10_000
@@ -22,38 +21,37 @@ PERCENTILE_ACCURACY = 10_000
 def effective_billing_npis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each individual the NPIs that they may bill under, or their own if there is none."""
     model = ProviderModel(spark, data_dir)
-    reassignments = rel_reassignment(model.source("enrollments"), model.source("reassignments"))
-    return billing_options(model.providers, reassignments)
+    return billing_options(model.providers("is_sole_prop"), model.reassignments())
 
 
 def billing_group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each billing organization by the size, reach and specialties of its members."""
     model = ProviderModel(spark, data_dir)
-    return profile_groups(model.billing_links, model.providers)
+    return profile_groups(model.stored_billing_links(), model.providers("primary_taxonomy"))
 
 
 def billing_group_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find billing organizations that share clinicians, a sign of common ownership."""
-    return groups_sharing_members(ProviderModel(spark, data_dir).billing_links)
+    return groups_sharing_members(ProviderModel(spark, data_dir).stored_billing_links())
 
 
 def facility_clinician_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the clinicians who may bill under each facility's organization."""
     model = ProviderModel(spark, data_dir)
-    facility_links = bridge_ccn_npi(model.facilities, organizations_in(model.providers))
-    return facility_rosters(facility_links, model.billing_links, model.providers)
+    links = in_parallel(spark, model.stored_facility_links, model.stored_billing_links)
+    return facility_rosters(*links, model.providers("primary_taxonomy"))
 
 
 def approx_group_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and upper percentiles of billing group size in each state."""
     model = ProviderModel(spark, data_dir)
-    return group_size_percentiles(model.billing_links, model.organizations)
+    return group_size_percentiles(model.billing_links(), model.organizations("state"))
 
 
 def billing_options(providers: DataFrame, reassignments: DataFrame) -> DataFrame:
     """Per individual and billing NPI, the `basis`: 'reassigned', 'unresolved' or 'self'."""
     targets = reassignments.selectExpr("ind_npi AS npi", "bill_npi").where("npi IS NOT NULL")
-    targets = materialize(targets.distinct(), "billing-targets")
+    targets, providers = materialize_all(targets=targets.distinct(), providers=providers)
     resolved = targets.groupBy("npi").agg(F.count("bill_npi").alias("resolved"))
     individuals = providers.where(is_individual()).select("npi", "is_sole_prop", "individual_name")
     name = F.when(is_organization(), F.col("org_name")).when(
@@ -142,8 +140,8 @@ def facility_rosters(
     clinicians = providers.select(
         F.col("npi").alias("ind_npi"), "individual_name", "primary_taxonomy", "entity_type"
     )
-    heavy = heavy_values(links.select("ind_npi"), links.select("bill_npi"))
-    roster = salted_join(links, facilities, ["bill_npi"], heavy=heavy)
+    roster = many_to_many_join(links, facilities, ["bill_npi"])
+    heavy = heavy_keys(links, ["ind_npi"])
     return salted_join(roster, clinicians, ["ind_npi"], "left", heavy=heavy).select(
         "ccn",
         "ind_npi",

@@ -10,8 +10,8 @@ from carespine.plans.bridge import HIGH_CONFIDENCE, bridge_ccn_npi
 from carespine.plans.jobs import build_table
 from carespine.plans.master import facility_rollup, taxonomy_rollup
 from carespine.plans.model import ProviderModel
-from carespine.plans.tables import bridge_npi_taxonomy, dim_npi, organizations_in
-from carespine.sources.tables import read_table
+from carespine.plans.tables import organizations_in
+from carespine.runtime.scratch import materialize
 
 GENERAL_HOSPITAL = "282N00000X"
 
@@ -22,14 +22,14 @@ DIRECTORY_COLUMNS = (
 
 def orgs_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the organizations of each state, largest first."""
-    return count_organizations(dim_npi(read_table(spark, data_dir, "npi_registry")))
+    return count_organizations(ProviderModel(spark, data_dir).organizations("state"))
 
 
 def providers_by_primary_taxonomy(
     spark: SparkSession, data_dir: str, code: str = GENERAL_HOSPITAL
 ) -> DataFrame:
     """List the providers whose primary taxonomy is `code`."""
-    return with_primary_taxonomy(dim_npi(read_table(spark, data_dir, "npi_registry")), code)
+    return with_primary_taxonomy(ProviderModel(spark, data_dir).providers("primary_taxonomy"), code)
 
 
 def state_organizations(
@@ -46,25 +46,25 @@ def state_organizations(
 
 def bridged_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the organizations that have facilities, with the facility numbers and scores."""
-    model = ProviderModel(spark, data_dir)
-    rollup = facility_rollup(model.facility_links)
-    return with_facilities(model.organizations.join(rollup, "npi"))
+    facilities, organizations = ProviderModel(spark, data_dir).stored_match_sides()
+    links = materialize(bridge_ccn_npi(facilities, organizations), "facility-links")
+    return with_facilities(organizations.join(facility_rollup(links), "npi"))
 
 
 def high_confidence_links(
     spark: SparkSession, data_dir: str, min_score: float = HIGH_CONFIDENCE
 ) -> DataFrame:
     """List the single facility links that score high enough to be trusted without a look."""
-    model = ProviderModel(spark, data_dir)
+    facilities, organizations = ProviderModel(spark, data_dir).stored_match_sides()
     # A facility's best candidate is the same at any threshold, and a high one prunes more.
-    links = bridge_ccn_npi(model.facilities, model.organizations, min_score)
-    return trusted_links(links, model.organizations, min_score)
+    links = materialize(bridge_ccn_npi(facilities, organizations, min_score), "facility-links")
+    return trusted_links(links, organizations, min_score)
 
 
 def active_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider directory, with all specialties and without deactivated NPIs."""
-    registry = read_table(spark, data_dir, "npi_registry")
-    return active_directory(dim_npi(registry), bridge_npi_taxonomy(registry))
+    model = ProviderModel(spark, data_dir)
+    return active_directory(model.providers("primary_taxonomy"), model.taxonomies())
 
 
 def count_organizations(providers: DataFrame) -> DataFrame:

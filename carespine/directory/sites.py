@@ -11,19 +11,18 @@ from carespine.functions.fields import (
     is_organization,
 )
 from carespine.operators.groups import with_group_totals
-from carespine.plans.tables import dim_npi
+from carespine.plans.model import ProviderModel
 from carespine.runtime.scratch import materialize
-from carespine.sources.tables import read_table
 
 
 def practice_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find addresses with several providers: a hint of affiliation where no reassignment is."""
-    return shared_addresses(dim_npi(read_table(spark, data_dir, "npi_registry")))
+    return shared_addresses(ProviderModel(spark, data_dir).providers("primary_taxonomy"))
 
 
 def duplicate_individuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag individuals who may hold more than one NPI."""
-    return lookalike_individuals(dim_npi(read_table(spark, data_dir, "npi_registry")))
+    return lookalike_individuals(ProviderModel(spark, data_dir).providers("primary_taxonomy"))
 
 
 def shared_addresses(providers: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from carespine.functions.fields import blank_to_null, is_filled, is_individual
 from carespine.operators.dedup import top_per_key
-from carespine.operators.skew import salted_join
-from carespine.plans.tables import bridge_npi_taxonomy, dim_npi
+from carespine.operators.skew import heavy_keys, salted_join
+from carespine.plans.model import ProviderModel
+from carespine.plans.tables import bridge_npi_taxonomy
 from carespine.runtime.scratch import materialize
 from carespine.sources.tables import read_table
 
@@ -16,12 +17,12 @@ SKETCH_PRECISION = 14
 
 def top_specialties_by_zip(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
     """Find the most common specialties of the individuals in each ZIP."""
-    return leading_specialties(dim_npi(read_table(spark, data_dir, "npi_registry")), places)
+    return leading_specialties(ProviderModel(spark, data_dir).providers("primary_taxonomy"), places)
 
 
 def taxonomy_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which specialties providers hold together, and how much more often than by chance."""
-    return codes_held_together(bridge_npi_taxonomy(read_table(spark, data_dir, "npi_registry")))
+    return codes_held_together(ProviderModel(spark, data_dir).taxonomies())
 
 
 def approx_specialty_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,8 @@ def leading_specialties(providers: DataFrame, places: int = 3) -> DataFrame:
     per_code = cells.groupBy("primary_taxonomy").agg(total.alias("in_nation"))
     order = [F.desc("provider_count"), "primary_taxonomy"]
     leaders = top_per_key(cells, ["zip5"], order, places, "place").join(per_zip, "zip5")
-    return salted_join(leaders, per_code, ["primary_taxonomy"]).select(
+    common_codes = heavy_keys(cells, ["primary_taxonomy"])
+    return salted_join(leaders, per_code, ["primary_taxonomy"], heavy=common_codes).select(
         "zip5",
         "place",
         "primary_taxonomy",

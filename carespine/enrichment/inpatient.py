@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carespine.operators.skew import salted_join
+from carespine.operators.skew import heavy_keys, salted_join
 from carespine.plans.model import ProviderModel
 
 
 def inpatient_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach yearly hospital use to the organizations that the facilities are linked to."""
     model = ProviderModel(spark, data_dir)
-    return hospital_use(model.source("inpatient_services"), model.facility_links)
+    return hospital_use(model.source("inpatient_services"), model.stored_facility_links())
 
 
 def hospital_use(services: DataFrame, links: DataFrame) -> DataFrame:
@@ -18,7 +18,8 @@ def hospital_use(services: DataFrame, links: DataFrame) -> DataFrame:
 
     Facilities without a link fall under a null NPI, so each year's totals are kept.
     """
-    linked = salted_join(services.distinct(), links.select("ccn", "npi"), ["ccn"], "left")
+    owners, busy = links.select("ccn", "npi"), heavy_keys(services, ["ccn"])
+    linked = salted_join(services.distinct(), owners, ["ccn"], "left", heavy=busy)
     # Structs compare null fields as equal, so the unlinked rows survive the join below.
     linked = linked.withColumn("owner_year", F.struct("npi", "data_year"))
     facilities = linked.groupBy("owner_year").agg(F.count_distinct("ccn").alias("facility_count"))

@@ -6,7 +6,8 @@ WITH chosen AS (
     )
     WHERE tin SIMILAR TO '[0-9]{9}'
     GROUP BY npi, tin
-    QUALIFY row_number() OVER (PARTITION BY npi ORDER BY claims DESC, max(received_at) DESC, tin) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY npi ORDER BY claims DESC, max(received_at) DESC, tin) = 1
 )
 SELECT npi, tin, coalesce(claims, 0) AS tin_claims, coalesce(tins, 0) AS distinct_tins,
        if(tin IS NULL, tin_status, 'filled_internal') AS tin_status

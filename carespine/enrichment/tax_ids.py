@@ -10,10 +10,8 @@ from carespine.operators.dedup import first_per_key
 from carespine.operators.name_join import similar_names
 from carespine.operators.skew import salted_join
 from carespine.plans.bridge import DEFAULT_THRESHOLD, keyed_organizations
-from carespine.plans.tables import dim_npi, organizations_in
-from carespine.runtime.scratch import materialize
-from carespine.runtime.threads import in_parallel
-from carespine.sources.tables import read_table
+from carespine.plans.model import ProviderModel
+from carespine.runtime.scratch import materialize_all
 
 TIN_DIGITS = 9
 TIN_FILLED = "filled_internal"
@@ -21,17 +19,16 @@ TIN_FILLED = "filled_internal"
 
 def tin_backfill_from_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each NPI's tax id from the claims that it billed."""
-    providers = dim_npi(read_table(spark, data_dir, "npi_registry"))
-    return tins_from_claims(providers, read_table(spark, data_dir, "payer_claims"))
+    model = ProviderModel(spark, data_dir)
+    return tins_from_claims(model.providers(), model.source("payer_claims"))
 
 
 def nonprofit_ein_match(
     spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Recover the tax ids of nonprofits by matching their names to public tax filings."""
-    organizations = organizations_in(dim_npi(read_table(spark, data_dir, "npi_registry")))
-    filings = read_table(spark, data_dir, "nonprofit_filings")
-    return eins_from_filings(organizations, filings, threshold)
+    model = ProviderModel(spark, data_dir)
+    return eins_from_filings(model.organizations(), model.source("nonprofit_filings"), threshold)
 
 
 def tins_from_claims(providers: DataFrame, claims: DataFrame) -> DataFrame:
@@ -72,10 +69,8 @@ def eins_from_filings(
     filings = filings.withColumns({"zip5": zip5("zip"), "left_key": name_key("filer_name")})
     filings = filings.where("zip5 <> ''").select(*filer, "ein", "filer_name", "tax_year")
     latest = first_per_key(filings, [*filer, "ein"], [F.desc("tax_year"), "filer_name"])
-    filers, holders = in_parallel(
-        filings.sparkSession,
-        lambda: materialize(latest, "filers"),
-        lambda: materialize(keyed_organizations(organizations).select("npi", *holder), "holders"),
+    filers, holders = materialize_all(
+        filers=latest, holders=keyed_organizations(organizations).select("npi", *holder)
     )
     names = similar_names(
         filers.select(*filer).distinct(), holders.select(*holder).distinct(), ["zip5"], threshold

@@ -2,86 +2,121 @@
 
 Spark has Levenshtein distance but no longest common subsequence (LCS), from which this distance
 follows. The LCS comes from the bit-parallel recurrence of Crochemore, Iliopoulos, Pinzon and Reid
-(2001), advanced for all pairs of a batch at once.
+(2001): one name, the pattern, is held as a machine word while the other, the text, is read.
 """
 
 import sys
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark import cloudpickle
 
 WORD_BITS = 64
 
+# The pairs that advance together in a distance table; their state then stays in the CPU's cache.
+_STRIP_CELLS = 24_000
+
+# A letter tally has 128 bits: 32 classes of characters, each counted in unary up to 4. The letters
+# and the space have a class each, and all other characters share the remaining five.
+_TALLY_CLASSES, _TALLY_DEPTH = 32, 4
+
 # Tasks receive this module with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-class IndelBatch:
-    """Two lists of names, prepared for measuring any pairs of a left and a right name."""
-
-    def __init__(self, left: Sequence[str], right: Sequence[str]):
-        self.left, self.right = left, right
-        self.left_lengths, left_starts, left_points = _code_points(left)
-        self.right_lengths, self._right_starts, right_points = _code_points(right)
-
-        # Characters are numbered from 1; those that no left name holds share the number 0.
-        used = np.zeros(max(left_points.max(initial=0), right_points.max(initial=0)) + 1, bool)
-        used[left_points] = True
-        numbers = np.cumsum(used) * used
-        self._alphabet = int(used.sum()) + 1
-        self._right_letters = numbers[right_points]
-
-        owner = np.repeat(np.arange(len(left)), self.left_lengths)
-        position = (np.arange(len(owner)) - left_starts[owner]) % WORD_BITS
-        self._masks = np.zeros(len(left) * self._alphabet, np.uint64)
-        bits = np.uint64(1) << position.astype(np.uint64)
-        np.add.at(self._masks, owner * self._alphabet + numbers[left_points], bits)
-
-    def distances(self, left_rows: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
-        """The distance between left[i] and right[j] for each i, j of the two index arrays."""
-        fits = self.left_lengths[left_rows] <= WORD_BITS
-        common = np.empty(len(left_rows), np.int64)
-        common[fits] = self._word_lcs(left_rows[fits], right_rows[fits])
-        common[~fits] = [
-            _long_lcs(self.left[i], self.right[j])
-            for i, j in zip(left_rows[~fits], right_rows[~fits])
-        ]
-        return self.left_lengths[left_rows] + self.right_lengths[right_rows] - 2 * common
-
-    def _word_lcs(self, left_rows: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
-        lengths = self.right_lengths[right_rows]
-        longest_first = np.argsort(-lengths)
-        mask_rows = left_rows[longest_first] * self._alphabet
-        starts = self._right_starts[right_rows[longest_first]]
-        still_reading = len(lengths) - np.cumsum(np.bincount(lengths))
-
-        state = np.full(len(lengths), np.iinfo(np.uint64).max, np.uint64)
-        for position, count in enumerate(still_reading):
-            row = state[:count]
-            letters = self._right_letters[starts[:count] + position]
-            hits = row & self._masks[mask_rows[:count] + letters]
-            state[:count] = (row + hits) | (row - hits)
-
-        common = np.empty(len(lengths), np.int64)
-        common[longest_first] = np.bitwise_count(~state)
-        return common
-
-
-def _code_points(names: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    lengths = np.fromiter(map(len, names), np.int64, len(names))
-    points = np.frombuffer("".join(names).encode("utf-32-le"), "<u4")
-    return lengths, np.cumsum(lengths) - lengths, points
-
-
-def _long_lcs(left: str, right: str) -> int:
-    """The same recurrence on Python integers, for the few names that exceed a machine word."""
+def paired_distances(left: Sequence[str], right: Sequence[str]) -> np.ndarray:
+    """The distance between each left name and the right name beside it."""
+    patterns, texts = _Letters(left), _Letters(right)
+    masks = patterns.masks_for(texts)
+    rows = texts.longest_first
+    common = np.empty(len(rows), np.int64)
+    steps = (masks[letters, rows[: len(letters)]] for letters in texts.columns(rows))
+    common[rows] = _common_lengths(steps, rows.shape)
+    for row in np.flatnonzero(patterns.lengths > WORD_BITS):
+        common[row] = _long_common_lengths(left[row], [right[row]])[0]
+    return patterns.lengths + texts.lengths - 2 * common
+
+
+def distance_table(left: Sequence[str], right: Sequence[str]) -> np.ndarray:
+    """The distances of a bounded tile: a row for each left name, a column for each right name."""
+    texts, patterns = _Letters(left), _Letters(right)
+    masks = patterns.masks_for(texts)
+    common = np.empty((len(left), len(right)), np.int32)
+    for rows in np.array_split(texts.longest_first, 1 + common.size // _STRIP_CELLS):
+        steps = (masks[letters] for letters in texts.columns(rows))
+        common[rows] = _common_lengths(steps, (len(rows), len(right)))
+    for column in np.flatnonzero(patterns.lengths > WORD_BITS):
+        common[:, column] = _long_common_lengths(right[column], left)
+    return texts.lengths[:, None] + patterns.lengths - 2 * common
+
+
+def letter_tallies(names: Sequence[str]) -> np.ndarray:
+    """Each name's character counts in unary, as a row of two 64-bit words.
+
+    One insertion or deletion flips at most one bit, so the number of bits in which two tallies
+    differ never exceeds the distance between their names.
+    """
+    letters = _Letters(names)
+    points = letters.points
+    has_own_class = (points == ord(" ")) | ((points >= ord("A")) & (points <= ord("Z")))
+    cells = letters.owners * _TALLY_CLASSES + np.where(has_own_class, points & 31, 27 + points % 5)
+    counts = np.bincount(cells, minlength=len(names) * _TALLY_CLASSES)
+    return np.packbits(counts[:, None] > np.arange(_TALLY_DEPTH)).view(np.uint64).reshape(-1, 2)
+
+
+class _Letters:
+    """Names as one array of code points, and as `numbers` in their own small alphabet."""
+
+    def __init__(self, names: Sequence[str]):
+        self.lengths = np.fromiter(map(len, names), np.int32, len(names))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.longest_first = np.argsort(-self.lengths)
+        self.owners = np.repeat(np.arange(len(names)), self.lengths)
+        self.points = np.frombuffer("".join(names).encode("utf-32-le"), "<u4")
+        used = np.bincount(self.points) > 0
+        self.alphabet = np.append(np.cumsum(used) * used, 0)
+        self.numbers = self.alphabet[self.points]
+
+    def masks_for(self, texts: "_Letters") -> np.ndarray:
+        """Per letter of the texts' alphabet and name, a bit for each place that has the letter."""
+        masks = np.zeros((texts.alphabet.max() + 1, len(self.lengths)), np.uint64)
+        letters = texts.alphabet.take(self.points, mode="clip")
+        places = (np.arange(len(self.points)) - self.starts[self.owners]) % WORD_BITS
+        bits = np.uint64(1) << places.astype(np.uint64)
+        np.add.at(masks.ravel(), letters * len(self.lengths) + self.owners, bits)
+        return masks
+
+    def columns(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """For names given longest first: the first letters, then the second ones, and so on."""
+        starts = self.starts[rows]
+        unfinished = len(rows) - np.cumsum(np.bincount(self.lengths[rows]))
+        for place, count in enumerate(unfinished):
+            yield self.numbers[starts[:count] + place]
+
+
+def _common_lengths(steps: Iterator[np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    """Run the recurrence; each step has the masks of the next letter of the unfinished texts."""
+    state = np.full(shape, np.iinfo(np.uint64).max, np.uint64)
+    for hits in steps:
+        row = state[: len(hits)]
+        hits &= row
+        misses = row - hits
+        row += hits
+        row |= misses
+    return np.bitwise_count(~state)
+
+
+def _long_common_lengths(pattern: str, texts: Sequence[str]) -> list[int]:
+    """The same recurrence on Python integers, for the few patterns that exceed a machine word."""
     masks: defaultdict[str, int] = defaultdict(int)
-    for position, letter in enumerate(left):
-        masks[letter] |= 1 << position
-    row = -1
-    for letter in right:
-        hits = row & masks[letter]
-        row = (row + hits) | (row - hits)
-    return (~row).bit_count()
+    for place, letter in enumerate(pattern):
+        masks[letter] |= 1 << place
+    lengths = []
+    for text in texts:
+        row = -1
+        for letter in text:
+            hits = row & masks[letter]
+            row = (row + hits) | (row - hits)
+        lengths.append((~row).bit_count())
+    return lengths

@@ -4,22 +4,16 @@ The score is 100 * (1 - d / n), where n is the total length of both keys and d t
 insertions and deletions that turn one into the other.
 """
 
-import string
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StructType
 
 from carespine.functions.fields import or_empty
-from carespine.functions.indel import IndelBatch
+from carespine.functions.indel import letter_tallies, paired_distances
 
-# How many occurrences of each character the two 64-bit halves of a letter tally can record.
-_TALLY_BITS = (
-    dict.fromkeys(string.ascii_uppercase[:16], 4),
-    dict.fromkeys(string.ascii_uppercase[16:] + " ", 4) | dict.fromkeys(string.digits, 2),
-)
+_TALLY = StructType().add("low", LongType()).add("high", LongType())
 
 
 def indel_distance(left: Column | str, right: Column | str) -> Column:
@@ -27,9 +21,7 @@ def indel_distance(left: Column | str, right: Column | str) -> Column:
 
     @F.arrow_udf(LongType())
     def indel(left_texts: pa.Array, right_texts: pa.Array) -> pa.Array:
-        rows = np.arange(len(left_texts))
-        batch = IndelBatch(left_texts.to_numpy(False), right_texts.to_numpy(False))
-        return pa.array(batch.distances(rows, rows))
+        return pa.array(paired_distances(left_texts.to_numpy(False), right_texts.to_numpy(False)))
 
     # The flag keeps the optimizer from copying the call into filters and so running it twice.
     return indel.asNondeterministic()(or_empty(left), or_empty(right))
@@ -46,23 +38,21 @@ def whole_score(distance: Column, total_length: Column) -> Column:
 
 
 def name_similarity(left_key: Column | str, right_key: Column | str) -> Column:
-    """The score of two name keys."""
-    total_length = F.length(left_key) + F.length(right_key)
-    return similarity_score(indel_distance(left_key, right_key), total_length)
+    """The score of two name keys; null if either is empty."""
+    left_length, right_length = F.length(left_key), F.length(right_key)
+    score = similarity_score(indel_distance(left_key, right_key), left_length + right_length)
+    return F.when((left_length > 0) & (right_length > 0), score)
 
 
-def letter_tally(key: str) -> list[Column]:
-    """Two bigints that count each character of the named key column in unary.
+def letter_tally(key: Column | str) -> Column:
+    """A struct of two bigints, `low` and `high`, that summarizes which characters a key holds.
 
-    One insertion or deletion flips at most one bit, so the number of bits in which two tallies
-    differ never exceeds the distance between their keys.
+    Two keys are at least as far apart as the number of bits in which their tallies differ.
     """
-    halves = []
-    for widths in _TALLY_BITS:
-        fields, offset = [], 0
-        for letter, width in widths.items():
-            count = f"octet_length(`{key}`) - octet_length(replace(`{key}`, '{letter}'))"
-            fields.append(f"shiftleft(shiftleft(1L, least({count}, {width})) - 1, {offset})")
-            offset += width
-        halves.append(F.expr(" | ".join(fields)))
-    return halves
+
+    @F.arrow_udf(_TALLY)
+    def tally(keys: pa.Array) -> pa.Array:
+        low, high = letter_tallies(keys.to_numpy(False)).view(np.int64).T
+        return pa.StructArray.from_arrays([pa.array(low), pa.array(high)], ["low", "high"])
+
+    return tally(or_empty(key))

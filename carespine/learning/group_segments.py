@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespine.operators.skew import salted_join
-from carespine.plans.tables import billing_links, dim_npi
+from carespine.plans.model import ProviderModel
 from carespine.runtime.scratch import materialize
 from carespine.sources.sinks import write_output
-from carespine.sources.tables import read_table
 
 SEGMENTS = 12
 MIN_MEMBERS = 5
@@ -23,11 +22,8 @@ def learned_billing_group_segments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, segments: int = SEGMENTS
 ) -> DataFrame:
     """Assign billing groups to segments, and write each segment's mean `segment_shares`."""
-    links = billing_links(
-        read_table(spark, data_dir, "enrollments"), read_table(spark, data_dir, "reassignments")
-    )
-    providers = dim_npi(read_table(spark, data_dir, "npi_registry"))
-    mixes = specialty_mixes(materialize(links, "billing-links"), providers)
+    model = ProviderModel(spark, data_dir)
+    mixes = specialty_mixes(model.stored_billing_links(), model.providers("primary_taxonomy"))
     assignments, shares = segment_groups(materialize(mixes, "specialty-mixes"), segments)
     write_output(shares, out_dir, "segment_shares")
     return assignments
@@ -52,15 +48,14 @@ def specialty_mixes(links: DataFrame, providers: DataFrame) -> DataFrame:
 def segment_groups(mixes: DataFrame, segments: int = SEGMENTS) -> tuple[DataFrame, DataFrame]:
     """Each group's `segment` and `distance` to its mean, and each segment's mean code shares."""
     codes = F.lit(_codes_in(mixes)).cast("array<string>")
-    shares = F.transform(
-        codes, lambda code: F.coalesce(F.try_element_at("mix", code), F.lit(0)) / F.col("member_count")
-    )
+    members = F.col("member_count")
+    shares = F.transform(codes, lambda code: F.coalesce(F.col("mix")[code], F.lit(0)) / members)
     vectors = mixes.select("bill_npi", "member_count", array_to_vector(shares).alias("features"))
-    assigned = materialize(_cluster(vectors, segments), "segments")
+    assigned = materialize(_cluster(materialize(vectors, "mix-vectors"), segments), "segments")
     mean = vector_to_array(Summarizer.mean(F.col("features")))
     means = materialize(assigned.groupBy("segment").agg(mean.alias("mean")), "segment-means")
 
-    gaps = F.zip_with(vector_to_array(F.col("features")), "mean", lambda own, typical: own - typical)
+    gaps = F.zip_with(vector_to_array(F.col("features")), "mean", lambda own, usual: own - usual)
     distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
     # There is one mean per segment, so the broadcast is bounded.
     assignments = assigned.join(F.broadcast(means), "segment").select(

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from carespine.functions.fields import address_key, or_empty, place_key
 from carespine.functions.names import name_key, name_words
 from carespine.functions.similarity import name_similarity
-from carespine.matching.verdicts import judged_pairs
-from carespine.plans.bridge import DEFAULT_THRESHOLD
+from carespine.matching.verdicts import judged_pairs, with_both_records
+from carespine.plans.bridge import DEFAULT_THRESHOLD, bridge_ccn_npi
 from carespine.plans.model import ProviderModel
+from carespine.plans.tables import organizations_in
 from carespine.runtime.files import join_path
-from carespine.runtime.scratch import materialize
+from carespine.runtime.scratch import materialize, materialize_all
 from carespine.runtime.threads import in_parallel
 from carespine.sources.sinks import output_folder, write_output
 
@@ -47,7 +48,8 @@ def learned_link_classifier(
     pairs is written beside that of the fixed threshold as `link_classifier_accuracy`.
     """
     tables, out_dir = ProviderModel(spark, data_dir), output_folder(spark, out_dir)
-    pairs = judged_pairs(tables.source("link_reviews"), tables.facilities, tables.providers)
+    providers = tables.providers("primary_taxonomy")
+    pairs = judged_pairs(tables.source("link_reviews"), tables.facilities(), providers)
     is_early = F.col("reviewed_at") < F.lit(test_from).cast("timestamp")
     examples = pair_features(pairs).select(
         "ccn",
@@ -68,6 +70,27 @@ def learned_link_classifier(
     return scored.select("ccn", "npi", "split", "label", "probability", "predicted")
 
 
+def unjudged_link_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the facility links that have no verdict yet, to check the doubtful ones first."""
+    tables = ProviderModel(spark, data_dir)
+    verdicts = tables.source("link_reviews")
+    facilities, providers = materialize_all(
+        facilities=tables.facilities(), providers=tables.providers("primary_taxonomy")
+    )
+    examples = pair_features(judged_pairs(verdicts, facilities, providers))
+    model, links = in_parallel(
+        spark,
+        lambda: train_link_model(materialize(examples, "link-examples")),
+        lambda: materialize(bridge_ccn_npi(facilities, organizations_in(providers)), "links"),
+    )
+    unjudged = with_both_records(
+        links.join(verdicts, ["ccn", "npi"], "left_anti"), facilities, providers
+    )
+    return score_pairs(model, unjudged).select(
+        "ccn", "facility_name", "npi", "org_name", "match_score", "probability", "predicted"
+    )
+
+
 def score_pairs(model: PipelineModel, pairs: DataFrame) -> DataFrame:
     """Add `probability` and `predicted` to pairs from `matching.verdicts.with_both_records`."""
     return _predict(model, pair_features(pairs)).select(*pairs.columns, "probability", "predicted")

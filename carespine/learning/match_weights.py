@@ -32,8 +32,7 @@ PATTERNS = list(product([False, True], repeat=len(FIELDS)))
 
 def learned_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how often each field agrees in true links (`m_prob`) and in other pairs."""
-    model = ProviderModel(spark, data_dir)
-    counts = agreement_patterns(model.facilities, model.organizations)
+    counts = agreement_patterns(*ProviderModel(spark, data_dir).stored_match_sides())
     match_share, m_probs, u_probs = estimate_weights(counts)
     rows = zip(FIELDS, _agreeing(counts), m_probs, u_probs, [match_share] * len(FIELDS))
     return spark.createDataFrame(list(rows), WEIGHTS)

@@ -27,7 +27,7 @@ def learned_org_taxonomy(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Suggest a taxonomy for every organization; write the held-out `org_taxonomy_accuracy`."""
-    organizations = ProviderModel(spark, data_dir).organizations
+    organizations = ProviderModel(spark, data_dir).organizations("primary_taxonomy")
     suggestions = materialize(suggest_taxonomies(organizations), "taxonomy-suggestions")
     accuracy = suggestions.where("split = 'test'").selectExpr(
         "count(*) AS test_rows", "avg(int(predicted_taxonomy <=> primary_taxonomy)) AS accuracy"
@@ -44,11 +44,13 @@ def suggest_taxonomies(organizations: DataFrame) -> DataFrame:
         .when(F.right("npi", F.lit(1)).isin(*TEST_DIGITS), "test")
         .otherwise("train")
     )
+    kept = ["npi", "primary_taxonomy", "split"]
     named = organizations.withColumns({"split": split, "words": name_words("org_name")})
-    hasher = HashingTF(numFeatures=HASHED_WORDS, binary=True, inputCol="words", outputCol="features")
-    examples = hasher.transform(named)
+    hasher = HashingTF(
+        numFeatures=HASHED_WORDS, binary=True, inputCol="words", outputCol="features"
+    )
+    examples = hasher.transform(materialize(named.select(*kept, "words"), "name-words"))
     training = examples.where("split = 'train'")
-    kept = ["npi", "primary_taxonomy", "split"]
     if training.isEmpty():
         return examples.selectExpr(
             *kept, "string(NULL) AS predicted_taxonomy", "double(NULL) AS confidence"

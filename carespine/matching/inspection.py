@@ -6,18 +6,18 @@ from pyspark.sql import functions as F
 from carespine.operators.dedup import top_per_key
 from carespine.operators.nearest import nearest_names
 from carespine.operators.sequence import in_sequence
-from carespine.operators.skew import salted_join
+from carespine.operators.skew import heavy_values, many_to_many_join, salted_join
 from carespine.plans.bridge import (
     DEFAULT_THRESHOLD,
     HIGH_CONFIDENCE,
+    bridge_ccn_npi,
     keyed_facilities,
     keyed_organizations,
     matching_names,
     organization_names,
 )
 from carespine.plans.model import ProviderModel
-from carespine.runtime.scratch import materialize
-from carespine.runtime.threads import in_parallel
+from carespine.runtime.scratch import materialize, materialize_all
 
 _FACILITY_NAME = ["zip5", "left_key"]
 
@@ -26,20 +26,19 @@ def fuzzy_candidate_pairs(
     spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """List every organization that passes the threshold for a facility, not just the winner."""
-    model = ProviderModel(spark, data_dir)
-    return ranked_candidates(model.facilities, model.organizations, threshold)
+    return ranked_candidates(*ProviderModel(spark, data_dir).stored_match_sides(), threshold)
 
 
 def unbridged_facility_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain why each unlinked facility found no organization, and show its nearest miss."""
-    model = ProviderModel(spark, data_dir)
-    return nearest_misses(model.facilities, model.organizations, model.facility_links)
+    facilities, organizations = ProviderModel(spark, data_dir).stored_match_sides()
+    return nearest_misses(facilities, organizations, bridge_ccn_npi(facilities, organizations))
 
 
 def link_review_sample(spark: SparkSession, data_dir: str, per_stratum: int = 10) -> DataFrame:
     """Draw a repeatable sample of links, balanced over facility categories and score bands."""
     model = ProviderModel(spark, data_dir)
-    return stratified_links(model.facilities, model.facility_links, per_stratum)
+    return stratified_links(model.facilities(), model.stored_facility_links(), per_stratum)
 
 
 def ranked_candidates(
@@ -55,9 +54,11 @@ def ranked_candidates(
     )
     holders = keyed_organizations(organizations).select("npi", "zip5", "right_key")
     candidates = salted_join(holders, names.drop("npi"), ["zip5", "right_key"])
+    candidates = materialize(candidates, "candidates")
     ranked = in_sequence(candidates, _FACILITY_NAME, [F.desc("match_score"), "npi"])
     named = keyed_facilities(facilities).select("ccn", *_FACILITY_NAME)
-    return salted_join(ranked, salted_join(named, fields, _FACILITY_NAME), _FACILITY_NAME).select(
+    named = salted_join(named, fields, _FACILITY_NAME)
+    return many_to_many_join(ranked, named, _FACILITY_NAME).select(
         "ccn",
         "npi",
         "match_score",
@@ -70,10 +71,8 @@ def ranked_candidates(
 def nearest_misses(facilities: DataFrame, organizations: DataFrame, links: DataFrame) -> DataFrame:
     """The facilities without a link, each with a `reason` and its best candidate, if any."""
     unlinked = facilities.select("ccn", "name", "zip5").join(links, "ccn", "left_anti")
-    unlinked, names = in_parallel(
-        facilities.sparkSession,
-        lambda: materialize(keyed_facilities(unlinked), "unlinked"),
-        lambda: materialize(organization_names(organizations), "organization-names"),
+    unlinked, names = materialize_all(
+        unlinked=keyed_facilities(unlinked), names=organization_names(organizations)
     )
     nearest = nearest_names(
         unlinked.select(*_FACILITY_NAME).distinct(),
@@ -83,7 +82,9 @@ def nearest_misses(facilities: DataFrame, organizations: DataFrame, links: DataF
     nearest = materialize(nearest.toDF(*_FACILITY_NAME, "best_npi", "best_score"), "nearest")
     org_names = organizations.selectExpr("npi AS best_npi", "org_name AS best_org_name")
     rivals = names.where("right_key <> ''").groupBy("zip5").agg(F.sum("org_count").alias("rivals"))
-    misses = salted_join(salted_join(nearest, org_names, ["best_npi"]), rivals, ["zip5"])
+    heavy = heavy_values(nearest.select("best_npi"), nearest.select("zip5"))
+    misses = salted_join(nearest, org_names, ["best_npi"], heavy=heavy)
+    misses = salted_join(misses, rivals, ["zip5"], heavy=heavy)
     reason = (
         F.when(F.col("left_key") == "", "empty_name")
         .when(F.col("rivals").isNull(), "no_candidate")

@@ -21,20 +21,21 @@ TOP_SCORE = 100
 def match_threshold_sweep(spark: SparkSession, data_dir: str, lowest: int = 75) -> DataFrame:
     """Show how facility coverage and ambiguity change with the match threshold."""
     model = ProviderModel(spark, data_dir)
-    return coverage_by_threshold(model.facilities, model.organizations, lowest)
+    return coverage_by_threshold(model.facilities(), model.organizations(), lowest)
 
 
 def review_threshold_curve(spark: SparkSession, data_dir: str, lowest: int = 50) -> DataFrame:
     """Measure each threshold's precision and recall against manual verdicts; mark the best."""
     model = ProviderModel(spark, data_dir)
-    pairs = judged_pairs(model.source("link_reviews"), model.facilities, model.providers)
+    providers = model.providers("org_name")
+    pairs = judged_pairs(model.source("link_reviews"), model.facilities(), providers)
     return accuracy_by_threshold(pairs, lowest)
 
 
 def bridge_coverage_by_state_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break facility match coverage down by state and facility category, with subtotals."""
     model = ProviderModel(spark, data_dir)
-    return coverage_by_group(model.facilities, model.facility_links)
+    return coverage_by_group(model.facilities(), model.stored_facility_links())
 
 
 def coverage_by_threshold(

@@ -15,11 +15,9 @@ def judged_pairs(verdicts: DataFrame, facilities: DataFrame, providers: DataFram
 
 
 def with_both_records(pairs: DataFrame, facilities: DataFrame, providers: DataFrame) -> DataFrame:
-    """Add the name, address and kind of each pair's facility and organization."""
-    facility = facilities.select("ccn", "name", "addr", "city", "zip5", "category")
-    organization = providers.selectExpr(
-        "npi", "org_name", "addr1", "city AS org_city", "zip5 AS org_zip5", "primary_taxonomy"
-    )
+    """Add each pair's facility and identity row; the latter's place columns start with `org_`."""
+    shared = set(facilities.columns) & set(providers.columns)
+    organizations = providers.withColumnsRenamed({name: f"org_{name}" for name in shared})
     heavy = heavy_values(pairs.select("ccn"), pairs.select("npi"))
-    with_facility = salted_join(pairs, facility, ["ccn"], heavy=heavy)
-    return salted_join(with_facility, organization, ["npi"], heavy=heavy)
+    with_facility = salted_join(pairs, facilities, ["ccn"], heavy=heavy)
+    return salted_join(with_facility, organizations, ["npi"], heavy=heavy)

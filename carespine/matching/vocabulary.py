@@ -5,29 +5,31 @@ from pyspark.sql import functions as F
 
 from carespine.functions.fields import blank_to_null, is_organization
 from carespine.functions.names import match_name, name_key, name_words
-from carespine.plans.tables import dim_ccn, dim_npi, organizations_in
+from carespine.plans.model import ProviderModel
 from carespine.runtime.scratch import materialize
-from carespine.sources.tables import read_table
 
 
 def match_name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cleaned and word-sorted names, for matching other lists against them."""
-    return name_keys(*_providers_and_facilities(spark, data_dir))
+    model = ProviderModel(spark, data_dir)
+    return name_keys(model.organizations("org_name"), model.facilities())
 
 
 def noise_word_candidates(spark: SparkSession, data_dir: str, one_in: int = 200) -> DataFrame:
     """Find the words so common in names that they might belong on the noise list."""
-    return common_words(*_providers_and_facilities(spark, data_dir), one_in)
+    model = ProviderModel(spark, data_dir)
+    return common_words(model.organizations(), model.facilities(), one_in)
 
 
 def zip_block_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count providers, facilities and candidate pairs per ZIP, to expose oversized blocks."""
-    return block_sizes(*_providers_and_facilities(spark, data_dir))
+    model = ProviderModel(spark, data_dir)
+    return block_sizes(model.providers("zip5"), model.facilities())
 
 
-def name_keys(providers: DataFrame, facilities: DataFrame) -> DataFrame:
+def name_keys(organizations: DataFrame, facilities: DataFrame) -> DataFrame:
     """Each organization's and facility's raw name, `match_name` and `sort_key`."""
-    return _named_records(providers, facilities).select(
+    return _named_records(organizations, facilities).select(
         "side",
         "record_id",
         "raw_name",
@@ -36,11 +38,12 @@ def name_keys(providers: DataFrame, facilities: DataFrame) -> DataFrame:
     )
 
 
-def common_words(providers: DataFrame, facilities: DataFrame, one_in: int = 200) -> DataFrame:
+def common_words(organizations: DataFrame, facilities: DataFrame, one_in: int = 200) -> DataFrame:
     """The words found in at least one of every `one_in` names, with how widely they are used."""
     words = F.array_distinct(name_words("raw_name")).alias("words")
-    names = _named_records(providers, facilities).select("side", blank_to_null("zip5"), words)
-    names = materialize(names, "name-words").where(F.size("words") > 0)
+    records = _named_records(organizations, facilities, "zip5")
+    names = materialize(records.select("side", blank_to_null("zip5"), words), "name-words")
+    names = names.where(F.size("words") > 0)
     name_count = names.count()
     holders = F.col("org_count") + F.col("facility_count")
     return (
@@ -78,17 +81,9 @@ def block_sizes(providers: DataFrame, facilities: DataFrame) -> DataFrame:
     return blocks.withColumn("pair_share", F.coalesce(share, F.lit(0.0)))
 
 
-def _providers_and_facilities(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _named_records(organizations: DataFrame, facilities: DataFrame, *shared: str) -> DataFrame:
     return (
-        dim_npi(read_table(spark, data_dir, "npi_registry")),
-        dim_ccn(read_table(spark, data_dir, "facilities")),
-    )
-
-
-def _named_records(providers: DataFrame, facilities: DataFrame) -> DataFrame:
-    organizations = organizations_in(providers)
-    return (
-        organizations.select(F.lit("organization"), "npi", "org_name", "zip5")
-        .union(facilities.select(F.lit("facility"), "ccn", "name", "zip5"))
-        .toDF("side", "record_id", "raw_name", "zip5")
+        organizations.select(F.lit("organization"), "npi", "org_name", *shared)
+        .union(facilities.select(F.lit("facility"), "ccn", "name", *shared))
+        .toDF("side", "record_id", "raw_name", *shared)
     )

@@ -1,8 +1,12 @@
-"""Matching beyond the ZIP, for facilities whose ZIP is wrong or differs from their owner's."""
+"""Wider searches, for facilities with another ZIP or another name than their organization."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carespine.functions.fields import place_key
+from carespine.functions.fields import address_key, place_key
+from carespine.functions.names import name_key
+from carespine.functions.similarity import name_similarity
+from carespine.operators.skew import salted_join
 from carespine.plans.bridge import (
     DEFAULT_THRESHOLD,
     HIGH_CONFIDENCE,
@@ -10,6 +14,7 @@ from carespine.plans.bridge import (
     matching_records,
 )
 from carespine.plans.model import ProviderModel
+from carespine.runtime.scratch import materialize
 from carespine.sources.sinks import write_output
 
 CITY_METHOD = "name+city_fuzzy"
@@ -19,8 +24,9 @@ def second_pass_city_match(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Retry the unlinked facilities against their whole city, and write the extended bridge."""
-    model = ProviderModel(spark, data_dir)
-    extended = extend_by_city(model.facilities, model.organizations, model.facility_links)
+    facilities, organizations = ProviderModel(spark, data_dir).stored_match_sides()
+    links = materialize(bridge_ccn_npi(facilities, organizations), "facility-links")
+    extended = extend_by_city(facilities, organizations, links)
     return write_output(extended, out_dir, "bridge_ccn_npi_extended")
 
 
@@ -28,8 +34,14 @@ def approx_statewide_name_match(
     spark: SparkSession, data_dir: str, threshold: float = HIGH_CONFIDENCE
 ) -> DataFrame:
     """Find near-identical facility and organization names anywhere in a state."""
-    model = ProviderModel(spark, data_dir)
-    return statewide_pairs(model.facilities, model.organizations, threshold)
+    return statewide_pairs(*ProviderModel(spark, data_dir).stored_match_sides(), threshold)
+
+
+def address_link_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the only organization at an unlinked facility's address, which finds trade names."""
+    facilities, organizations = ProviderModel(spark, data_dir).stored_match_sides()
+    links = materialize(bridge_ccn_npi(facilities, organizations), "facility-links")
+    return sole_occupants(facilities.join(links, "ccn", "left_anti"), organizations)
 
 
 def extend_by_city(
@@ -58,3 +70,19 @@ def statewide_pairs(
         block=["state"],
     )
     return pairs.select("ccn", "npi", "state", "match_score")
+
+
+def sole_occupants(facilities: DataFrame, organizations: DataFrame) -> DataFrame:
+    """The facilities whose address has exactly one organization, and how alike the names are."""
+    site = ["zip5", "address"]
+    occupants = (
+        organizations.withColumn("address", address_key("addr1"))
+        .groupBy(*site)
+        .agg(F.count("*").alias("occupants"), F.min(F.struct("npi", "org_name")).alias("only"))
+        .where("occupants = 1 AND zip5 <> '' AND address <> ''")
+    )
+    score = name_similarity(name_key("name"), name_key("only.org_name"))
+    located = facilities.withColumn("address", address_key("addr"))
+    return salted_join(located, occupants, site).select(
+        "ccn", F.col("name").alias("facility_name"), "only.*", score.alias("name_score")
+    )

@@ -8,9 +8,8 @@ from carespine.operators.components import connected_components
 from carespine.operators.edges import degrees
 from carespine.operators.groups import with_group_totals
 from carespine.operators.pagerank import pagerank
-from carespine.plans.tables import billing_links
+from carespine.plans.model import ProviderModel
 from carespine.runtime.scratch import materialize
-from carespine.sources.tables import read_table
 
 
 def billing_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +56,5 @@ def local_communities(edges: DataFrame) -> DataFrame:
 
 
 def _edges_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    links = billing_links(
-        read_table(spark, data_dir, "enrollments"), read_table(spark, data_dir, "reassignments")
-    )
+    links = ProviderModel(spark, data_dir).billing_links()
     return materialize(network_edges(links), "network-edges")

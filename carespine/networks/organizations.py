@@ -10,8 +10,8 @@ from carespine.operators.components import connected_components
 from carespine.operators.dedup import top_per_key
 from carespine.operators.groups import with_group_totals
 from carespine.operators.name_join import similar_names
-from carespine.operators.skew import salted_join
-from carespine.plans.bridge import DEFAULT_THRESHOLD
+from carespine.operators.skew import heavy_keys, salted_join
+from carespine.plans.bridge import DEFAULT_THRESHOLD, bridge_ccn_npi
 from carespine.plans.model import ProviderModel
 from carespine.runtime.scratch import materialize
 from carespine.runtime.threads import in_parallel
@@ -22,7 +22,7 @@ PARENT_SCOPES = ("zip5", "state", "national")
 
 def subpart_parent_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each subpart's parent, which the registry gives only by name, to an NPI."""
-    return resolve_parents(ProviderModel(spark, data_dir).organizations)
+    return resolve_parents(ProviderModel(spark, data_dir).organizations())
 
 
 def subpart_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,11 +33,11 @@ def subpart_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 def health_system_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group organizations into systems by parent links and shared enrolling entities."""
     model = ProviderModel(spark, data_dir)
-    organizations = model.organizations
+    facilities, organizations = model.stored_match_sides()
     systems, links = in_parallel(
         spark,
         lambda: related_organizations(organizations, model.source("enrollments")),
-        lambda: model.facility_links,
+        lambda: materialize(bridge_ccn_npi(facilities, organizations), "facility-links"),
     )
     return describe_systems(systems, links)
 
@@ -46,7 +46,7 @@ def organization_duplicate_clusters(
     spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Cluster organizations registered more than once at one address under similar names."""
-    return duplicate_clusters(ProviderModel(spark, data_dir).organizations, threshold)
+    return duplicate_clusters(ProviderModel(spark, data_dir).organizations(), threshold)
 
 
 def resolve_parents(organizations: DataFrame) -> DataFrame:
@@ -108,7 +108,8 @@ def related_organizations(organizations: DataFrame, enrollments: DataFrame) -> D
     The NPIs of an enrolling entity are tied to its lowest one, not to each other.
     """
     enrolled = enrollments.where("pecos_asct_cntl_id <> ''").select("pecos_asct_cntl_id", "npi")
-    enrolled = salted_join(enrolled.distinct(), organizations.select("npi"), ["npi"], "left_semi")
+    heavy = heavy_keys(enrolled, ["npi"])
+    enrolled = salted_join(enrolled.distinct(), organizations.select("npi"), ["npi"], heavy=heavy)
     enrolled = materialize(enrolled, "enrolled-organizations")
     siblings = with_group_totals(enrolled, ["pecos_asct_cntl_id"], lowest=F.min("npi"))
     edges = _parent_edges(resolve_parents(organizations)).union(
@@ -141,7 +142,9 @@ def duplicate_clusters(organizations: DataFrame, threshold: float = DEFAULT_THRE
         "npi", "zip5", address_key("addr1").alias("address"), name_key("org_name").alias("key")
     )
     located = materialize(located, "located").where("zip5 <> '' AND address <> '' AND key <> ''")
-    names = located.groupBy(*site, "key").agg(F.min("npi").alias("node"), F.count("*").alias("npis"))
+    names = located.groupBy(*site, "key").agg(
+        F.min("npi").alias("node"), F.count("*").alias("npis")
+    )
     names = materialize(names, "site-names")
 
     shared_sites = names.groupBy(*site).count().where("count > 1")

@@ -5,7 +5,8 @@ WITH RECURSIVE links AS (
     UNION
     SELECT start, parent_npi FROM ancestors JOIN links ON npi = ancestor
 ), kept AS (
-    FROM links WHERE npi NOT IN (SELECT start FROM ancestors GROUP BY 1 HAVING min(ancestor) = start)
+    FROM links
+    WHERE npi NOT IN (SELECT start FROM ancestors GROUP BY 1 HAVING min(ancestor) = start)
 ), families AS (
     SELECT DISTINCT parent_npi AS npi, parent_npi AS root_npi, 0 AS depth
     FROM kept

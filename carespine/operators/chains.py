@@ -46,7 +46,7 @@ def _walk(pointers: DataFrame, find_loop_heads: bool) -> DataFrame:
     finishes = F.coalesce("ahead.finished", F.lit(True))
     descends = F.lit(find_loop_heads) & (F.col("ahead.lowest") < F.col("lowest"))
     while True:
-        onward = walks.select(F.col("node").alias("target"), F.struct(*walks.columns).alias("ahead"))
+        onward = walks.selectExpr("node AS target", "struct(*) AS ahead")
         doubled = salted_join(walks.where("NOT finished"), onward, ["target"], "left").select(
             "node",
             F.coalesce("ahead.target", "target").alias("target"),

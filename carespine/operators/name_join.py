@@ -22,9 +22,8 @@ from carespine.functions.similarity import (
     whole_score,
 )
 from carespine.operators.skew import salted_join
-from carespine.runtime.scratch import materialize
+from carespine.runtime.scratch import materialize, materialize_all
 from carespine.runtime.settings import DIRECT_BLOCK_NAMES
-from carespine.runtime.threads import in_parallel
 
 # Below this threshold, pieces are about two characters long and nearly all names share one.
 MIN_INDEXED_THRESHOLD = 84
@@ -50,7 +49,10 @@ def similar_names(
     if not 0 <= threshold <= 100:
         raise ValueError(f"threshold must lie between 0 and 100, not {threshold}")
     columns = list(dict.fromkeys([*left.columns, *right.columns]))
-    left, right = prepare_sides(left, right, block)
+    left, right = materialize_all(
+        left_names=_measured(left, "left", block), right_names=_measured(right, "right", block)
+    )
+    left, right = left.where("left_length > 0"), right.where("right_length > 0")
     distance, length = F.col("_distance"), F.col("left_length") + F.col("right_length")
     return (
         _candidates(left, right, list(block), math.floor(threshold), condition)
@@ -64,22 +66,15 @@ def similar_names(
     )
 
 
-def prepare_sides(left: DataFrame, right: DataFrame, block: Sequence[str]) -> list[DataFrame]:
-    """Store the matchable names of both sides with their lengths and letter tallies."""
-
-    def prepare(names: DataFrame, side: str) -> DataFrame:
-        key = f"{side}_key"
-        low, high = letter_tally(key)
-        measured = names.dropna(subset=list(block)).select(
-            "*",
-            F.length(key).alias(f"{side}_length"),
-            low.alias(f"{side}_tally_low"),
-            high.alias(f"{side}_tally_high"),
-        )
-        return materialize(measured, f"{side}-names").where(F.col(f"{side}_length") > 0)
-
-    return in_parallel(
-        left.sparkSession, lambda: prepare(left, "left"), lambda: prepare(right, "right")
+def _measured(names: DataFrame, side: str, block: Sequence[str]) -> DataFrame:
+    """The names of one side that have a block, with their lengths and letter tallies."""
+    key = f"{side}_key"
+    tallied = names.dropna(subset=list(block)).withColumn("tally", letter_tally(key))
+    return tallied.select(
+        *names.columns,
+        F.length(key).alias(f"{side}_length"),
+        F.col("tally.low").alias(f"{side}_tally_low"),
+        F.col("tally.high").alias(f"{side}_tally_high"),
     )
 
 

@@ -1,8 +1,9 @@
 """The most similar name in a block, however low it scores.
 
-Without a threshold no index can rule a partner out in advance. Each block is cut into tiles of
-bounded size; a tile scores the most promising partner of each name first, skips every partner
-whose letter tally cannot beat it, and emits only its winners.
+Without a threshold, no index can rule a partner out: unrelated names score about as well as the
+winner. Each block's distinct names are therefore cut into tiles of bounded size, spread over the
+cluster. A tile is scored in one vectorized pass and emits only the winner for each of its names,
+so pairs never become rows.
 """
 
 import sys
@@ -10,19 +11,18 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carespine.functions.indel import IndelBatch
-from carespine.operators.name_join import prepare_sides
+from carespine.functions.indel import distance_table
 from carespine.operators.skew import salted_join
 from carespine.runtime.scratch import materialize
 from carespine.runtime.settings import DIRECT_BLOCK_NAMES, SHUFFLE_PARTITIONS
 
-# A tile's side, as a multiple of the direct block size, and the bounds it holds at one time.
-TILE_FACTOR = 8
-STRIP_CELLS = 500_000
+# A tile's side, as a multiple of the direct block size.
+TILE_FACTOR = 2
 
 # Tasks receive this module with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,10 +33,10 @@ def nearest_names(left: DataFrame, right: DataFrame, block: Sequence[str]) -> Da
 
     `left` has one row per block and `left_key`; `right` has one per block and `right_key`, with a
     text `right_id`. The result has the block, `left_key`, `right_id` and `match_score`. Ties go to
-    the lowest id, and empty keys take no part.
+    the lowest id, and empty keys take no part. Both inputs are read more than once.
     """
     spark = left.sparkSession
-    left, right = prepare_sides(left, right, block)
+    left, right = left.where("left_key <> ''"), right.where("right_key <> ''")
     tiles = F.ceil(F.count("*") / (TILE_FACTOR * DIRECT_BLOCK_NAMES.get(spark)))
     left_tiles = left.groupBy(*block).agg(tiles.alias("left_tiles"))
     right_tiles = right.groupBy(*block).agg(tiles.alias("right_tiles"))
@@ -71,42 +71,16 @@ def _each_below(count: Column) -> Column:
 
 
 def _tile_winners(left: pa.Table, right: pa.Table, kept: list[str]) -> pa.Table:
+    """The best partner and score of each left name of a tile; either side may be empty."""
     if not right.num_rows:
         left = left.slice(0, 0)
     right = right.sort_by("right_id")
-    batch = IndelBatch(left["left_key"].to_numpy(), right["right_key"].to_numpy())
-    tallies = [
-        (_unsigned(left[f"left_tally_{half}"]), _unsigned(right[f"right_tally_{half}"]))
-        for half in ("low", "high")
-    ]
-    winners, scores = np.empty(left.num_rows, np.int64), np.empty(left.num_rows)
-    height = max(1, STRIP_CELLS // max(1, right.num_rows))
-    for start in range(0, left.num_rows, height):
-        strip = np.arange(start, min(start + height, left.num_rows))
-        gaps = sum(np.bitwise_count(ours[strip, None] ^ theirs) for ours, theirs in tallies)
-        winners[strip], scores[strip] = _strip_winners(batch, strip, gaps)
+    ours, theirs = left["left_key"], right["right_key"]
+    lengths = pc.utf8_length(ours).to_numpy()[:, None] + pc.utf8_length(theirs).to_numpy()
+    loss = distance_table(ours.to_numpy(), theirs.to_numpy()) / lengths
+    winners = loss.argmin(axis=1) if loss.size else np.empty(0, np.int64)
     return (
         left.select(kept)
         .append_column("right_id", right["right_id"].take(winners))
-        .append_column("score", pa.array(scores))
+        .append_column("score", pa.array(100 * (1 - loss[np.arange(len(winners)), winners])))
     )
-
-
-def _strip_winners(
-    batch: IndelBatch, strip: np.ndarray, gaps: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The best partner and score of some left names, given lower bounds on all their distances."""
-    lengths = batch.left_lengths[strip, None] + batch.right_lengths
-    lowest_loss = gaps / lengths
-    every_row, hopefuls = np.arange(len(strip)), lowest_loss.argmin(axis=1)
-    loss_to_beat = batch.distances(strip, hopefuls) / lengths[every_row, hopefuls]
-
-    rows, partners = np.nonzero(lowest_loss <= loss_to_beat[:, None])
-    loss = np.full(lengths.shape, np.inf)
-    loss[rows, partners] = batch.distances(strip[rows], partners) / lengths[rows, partners]
-    winners = loss.argmin(axis=1)
-    return winners, 100 * (1 - loss[every_row, winners])
-
-
-def _unsigned(column: pa.ChunkedArray) -> np.ndarray:
-    return column.to_numpy().view(np.uint64)

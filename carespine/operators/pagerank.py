@@ -13,10 +13,10 @@ from carespine.operators.edges import both_directions, degrees
 from carespine.operators.skew import HeavyKeys, heavy_keys, salted_join
 from carespine.runtime.scratch import materialize
 
-STEPS_PER_CHECKPOINT = 5
+STEPS_PER_CHECKPOINT = 8
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Each `node` of distinct, loop-free undirected edges with its `degree` and `rank`.
 
     Every rank is within the share `tolerance` of the exact solution, whose ranks add up to 1.
@@ -87,7 +87,7 @@ def _step(
 def _is_within(state: DataFrame, damping: float, tolerance: float) -> bool:
     """Whether the ranks are provably close enough.
 
-    On rank per degree, the equation averages over neighbours and so contracts the largest error
+    On rank per degree, the equation averages over neighbours and so shrinks the largest error
     by `damping`. The largest change in its last application thus bounds the error of every node.
     """
     change, smallest = state.selectExpr(

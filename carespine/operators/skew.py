@@ -18,6 +18,14 @@ from carespine.runtime.settings import ROWS_PER_GROUP, SHUFFLE_PARTITIONS, SKEW_
 # A key outside the heaviest thousand holds less than a thousandth of the rows.
 MAX_HEAVY_KEYS = 1_000
 
+# Keys are first counted in this many hash buckets. A key is looked at more closely only if it
+# makes its bucket much fuller than the average.
+HASH_BUCKETS = 4_096
+FULL_BUCKET_FACTOR = 2
+
+MAX_BROADCAST_ROWS = 100_000
+SINGLE_SPLIT_BYTES = 128 * 1024 * 1024
+
 SLICE = "_slice"
 
 
@@ -39,10 +47,10 @@ class HeavyKeys:
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> HeavyKeys:
-    """Find the keys with more than `limit` rows, in one pre-aggregated pass over the key columns.
+    """Find the keys that hold both many rows and a noticeable share of the table.
 
-    Pass `limit` where the work on a key grows faster than its rows; such a search is never
-    skipped for small input.
+    On a table without skew this is one scan of the key columns and next to no shuffle. Pass `limit`
+    where the work on a key grows faster than its rows: every key above it then counts.
     """
     spark = rows.sparkSession
     hashed = rows.select(F.xxhash64(*keys).alias("key_hash"))
@@ -50,6 +58,13 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -
         if reads_less_than(hashed, SKEW_CHECK_MIN_BYTES.get(spark)):
             return HeavyKeys()
         limit = ROWS_PER_GROUP.get(spark)
+        bucket = F.pmod("key_hash", HASH_BUCKETS)
+        sizes = dict(hashed.groupBy(bucket).count().collect())
+        too_full = max(limit, FULL_BUCKET_FACTOR * sum(sizes.values()) / HASH_BUCKETS)
+        suspects = [number for number, size in sizes.items() if size > too_full]
+        if not suspects:
+            return HeavyKeys()
+        hashed = hashed.where(bucket.isin(suspects))
     heaviest = (
         hashed.groupBy("key_hash")
         .agg(F.count("*").alias("size"))
@@ -81,7 +96,8 @@ def salted_join(
     The rows of `other` are repeated for heavy keys only. The salt is a hash of the row, so a
     retried task sends every row to the same place; remove exact copies beforehand, since they
     share a salt. `how` is inner, left, left_semi or left_anti, `condition` is an extra join
-    predicate, and `heavy` saves the search if the keys are already known.
+    predicate. The search for heavy keys reads `skewed`; if that is costly to compute, pass the
+    `heavy` keys of the table that it comes from.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched rows of the replicated side")
@@ -101,6 +117,28 @@ def salted_join(
     return joined.drop("_salt", *twins.values())
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner equi-join in which either side may have heavy keys; the heavy side is split."""
+    heavy_right = heavy_keys(right, on)
+    on_the_right = heavy_right.contains(on)
+    joined = salted_join(left, right.where(~on_the_right), on)
+    if not heavy_right:
+        return joined
+    return joined.unionByName(salted_join(right.where(on_the_right), left, on, heavy=heavy_right))
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Mark a table of short rows for broadcast, but only if a count shows that it is small."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
+def spread_small_input(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Before costly per-row work, deal out an input that is too small to be read in many splits."""
+    if not reads_less_than(rows, SINGLE_SPLIT_BYTES):
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def slice_in_order(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from carespine.functions.names import match_name, name_key
 from carespine.operators.name_join import similar_names
-from carespine.operators.skew import salted_join
+from carespine.operators.skew import many_to_many_join, salted_join
+from carespine.runtime.scratch import materialize
 
 # The score from which a link is made, and the one from which it is trusted without a look.
 DEFAULT_THRESHOLD = 88
@@ -71,8 +72,9 @@ def matching_records(
     The two inputs must have no column in common but those of the block.
     """
     names = matching_names(facilities, organizations, threshold, block).drop("npi", "org_count")
-    per_organization = salted_join(keyed_organizations(organizations), names, [*block, "right_key"])
-    return salted_join(per_organization, keyed_facilities(facilities), [*block, "left_key"])
+    matched = salted_join(keyed_organizations(organizations), names, [*block, "right_key"])
+    matched = materialize(matched, "matched-organizations")
+    return many_to_many_join(matched, keyed_facilities(facilities), [*block, "left_key"])
 
 
 def bridge_ccn_npi(

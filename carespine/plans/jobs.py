@@ -73,7 +73,8 @@ def build_state_slice(
 
 def resume_build(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Finish a stopped build in `out_dir`; list each table's rows and whether it was reused."""
-    return run_build(spark, SourcePaths.in_folder(data_dir), out_dir, PARQUET, resume=True).summary()
+    sources = SourcePaths.in_folder(data_dir)
+    return run_build(spark, sources, out_dir, PARQUET, resume=True).summary()
 
 
 def build_dim_npi(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

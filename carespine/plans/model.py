@@ -1,52 +1,63 @@
-"""The build's tables as the analysis jobs see them: derived from a data folder on first use."""
+"""The build's tables as the analysis jobs see them: derived from a data folder when asked for."""
 
-from functools import cached_property
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carespine.plans import tables
 from carespine.plans.bridge import bridge_ccn_npi
-from carespine.runtime.scratch import materialize
+from carespine.runtime.scratch import materialize, materialize_all
 from carespine.sources.tables import read_table
 
 
+@dataclass(frozen=True)
 class ProviderModel:
-    """Each property is computed once into a scratch table, however often a job reads it.
+    """Shorthand for the inputs of the jobs that run on a data folder.
 
-    The analysis functions take plain DataFrames, so they run just as well on the stored output of
-    an earlier build.
+    The functions behind those jobs take plain DataFrames, so they run just as well on the stored
+    output of an earlier build. `through` is the last identity column that the caller needs.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark, self.data_dir = spark, data_dir
+    spark: SparkSession
+    data_dir: str
 
     def source(self, name: str) -> DataFrame:
         """A source table of the data folder."""
         return read_table(self.spark, self.data_dir, name)
 
-    @cached_property
-    def providers(self) -> DataFrame:
+    def providers(self, through: str = "tin_status") -> DataFrame:
         """The identity table, dim_npi."""
-        return materialize(tables.dim_npi(self.source("npi_registry")), "providers")
+        return tables.dim_npi(self.source("npi_registry"), through=through)
 
-    @cached_property
-    def organizations(self) -> DataFrame:
+    def organizations(self, through: str = "zip5") -> DataFrame:
         """The organizations of the identity table."""
-        providers = tables.dim_npi(self.source("npi_registry"))
-        return materialize(tables.organizations_in(providers), "organizations")
+        return tables.dim_organizations(self.source("npi_registry"), through)
+
+    def taxonomies(self) -> DataFrame:
+        """The long table of specialties, bridge_npi_taxonomy."""
+        return tables.bridge_npi_taxonomy(self.source("npi_registry"))
 
-    @cached_property
     def facilities(self) -> DataFrame:
         """The facility table, dim_ccn."""
-        return materialize(tables.dim_ccn(self.source("facilities")), "facilities")
+        return tables.dim_ccn(self.source("facilities"))
 
-    @cached_property
-    def facility_links(self) -> DataFrame:
-        """The links from facilities to organizations, bridge_ccn_npi."""
-        return materialize(bridge_ccn_npi(self.facilities, self.organizations), "facility-links")
+    def reassignments(self) -> DataFrame:
+        """The resolved reassignments, rel_reassignment."""
+        return tables.rel_reassignment(self.source("enrollments"), self.source("reassignments"))
 
-    @cached_property
     def billing_links(self) -> DataFrame:
         """The distinct pairs of an individual's NPI and an NPI that they may bill under."""
-        links = tables.billing_links(self.source("enrollments"), self.source("reassignments"))
-        return materialize(links, "billing-links")
+        return tables.billing_links(self.source("enrollments"), self.source("reassignments"))
+
+    def stored_billing_links(self) -> DataFrame:
+        """`billing_links` in a scratch table, for jobs that read them more than once."""
+        return materialize(self.billing_links(), "billing-links")
+
+    def stored_match_sides(self) -> list[DataFrame]:
+        """`facilities` and `organizations` in scratch tables, for jobs that read them again."""
+        return materialize_all(facilities=self.facilities(), organizations=self.organizations())
+
+    def stored_facility_links(self) -> DataFrame:
+        """The links from facilities to organizations, bridge_ccn_npi, in a scratch table."""
+        links = bridge_ccn_npi(self.facilities(), self.organizations())
+        return materialize(links, "facility-links")

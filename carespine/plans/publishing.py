@@ -58,13 +58,17 @@ def write_sheet_extracts(
     """
     if row_limit < 1:
         raise ValueError("row_limit must be at least 1")
-    numbered = in_sequence(master, ["state"], ["npi"]).selectExpr(
-        *master.columns, f"int((position - 1) div {row_limit} + 1) AS extract_no"
+    numbered = in_sequence(master.select("state", "npi"), ["state"], ["npi"]).selectExpr(
+        "state", "npi", f"int((position - 1) div {row_limit} + 1) AS extract_no"
     )
-    numbered = materialize(numbered, "extract-rows")
+    numbered = materialize(numbered, "extract-numbers")
+    # Most states fit one sheet, so the wide rows are joined only to what overflows it.
+    overflow = materialize(numbered.where("extract_no > 1").drop("state"), "extract-overflow")
     folders = ["extract_state", "extract_no"]
     extracts = (
-        numbered.withColumn("extract_state", F.col("state"))
+        master.join(overflow, "npi", "left")
+        .fillna({"extract_no": 1})
+        .withColumn("extract_state", F.col("state"))
         .repartition(*folders)
         .sortWithinPartitions(*folders, "npi")
         .write.partitionBy(*folders)
@@ -84,13 +88,13 @@ def write_sheet_extracts(
 
 
 def _measure_columns(table: DataFrame) -> DataFrame:
-    figures = []
+    sizes, figures = [], []
     for column, kind in table.dtypes:
-        is_text = kind == "string"
-        filled = f"count_if({column} <> '')" if is_text else f"count({column})"
-        characters = f"coalesce(sum(length({column})), 0)" if is_text else "bigint(NULL)"
+        sizes.append(f"nullif(length(string({column})), 0) AS {column}")
+        characters = f"coalesce(sum({column}), 0)" if kind == "string" else "bigint(NULL)"
         figures.append(
             f"struct('{column}' AS column_name, count(*) AS row_count, "
-            f"{filled} AS filled_count, {characters} AS total_chars)"
+            f"count({column}) AS filled_count, {characters} AS total_chars)"
         )
-    return table.selectExpr(f"array({', '.join(figures)}) AS figures").select(F.inline("figures"))
+    totals = table.selectExpr(*sizes).selectExpr(f"array({', '.join(figures)}) AS figures")
+    return totals.select(F.inline("figures"))

@@ -44,19 +44,31 @@ def identity_rows(registry: DataFrame, *carried: str) -> DataFrame:
     return registry.select(*columns, *carried)
 
 
-def dim_npi(registry: DataFrame, trusted_unique: bool = False) -> DataFrame:
+def dim_npi(
+    registry: DataFrame, trusted_unique: bool = False, through: str = "tin_status"
+) -> DataFrame:
     """The identity table: one cleaned row per NPI.
 
     Nothing says which of an NPI's rows is newer, so the one that sorts first is kept. A registry
     that is `trusted_unique` is not checked, which saves the table's only shuffle.
+
+    The columns after `through` only break ties among rows that agree up to there. Leaving them out
+    therefore changes no value, and spares reading their source columns.
     """
-    rows = identity_rows(registry)
+    rows = identity_rows(registry).select(IDENTITY_COLUMNS[: IDENTITY_COLUMNS.index(through) + 1])
     return rows if trusted_unique else first_per_key(rows, ["npi"])
 
 
-def entity_types(registry: DataFrame) -> DataFrame:
-    """Just `npi` and `entity_type` of `dim_npi`, from two columns: the type sorts first there."""
-    return registry.groupBy("npi").agg(F.min(blank_to_null("entity_type")).alias("entity_type"))
+def dim_organizations(registry: DataFrame, through: str = "tin_status") -> DataFrame:
+    """The organizations of `dim_npi`, without cleaning and shuffling the whole rows of the others.
+
+    The entity type sorts first, so an NPI is an organization unless it has a row of a lower type.
+    """
+    entity_type = F.col("entity_type")
+    outranked = registry.where((entity_type > "") & (entity_type < ORGANIZATION)).select("npi")
+    candidates = dim_npi(organizations_in(registry), through=through)
+    # Judged by its share of the files, one column looks small enough to broadcast when it is not.
+    return candidates.join(outranked.distinct().hint("merge"), "npi", "left_anti")
 
 
 def organizations_in(providers: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Audits of what the build has to guess at or cannot resolve."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespine.functions.fields import (
@@ -12,7 +12,7 @@ from carespine.functions.fields import (
 )
 from carespine.functions.slots import code_column, present_slots, slot_codes, switch_column
 from carespine.operators.edges import resolve_edges
-from carespine.operators.skew import salted_join
+from carespine.operators.skew import heavy_keys, salted_join
 from carespine.plans.tables import dim_npi, reassignment_ids
 from carespine.sources.tables import read_table
 
@@ -31,7 +31,7 @@ def reassignment_resolution_audit(spark: SparkSession, data_dir: str) -> DataFra
 
 def enrollment_registry_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each enrolled NPI for a missing, deactivated or contradictory registry record."""
-    providers = dim_npi(read_table(spark, data_dir, "npi_registry"))
+    providers = dim_npi(read_table(spark, data_dir, "npi_registry"), through="state")
     return reconcile_enrollments(read_table(spark, data_dir, "enrollments"), providers)
 
 
@@ -90,29 +90,33 @@ def resolution_counts(enrollments: DataFrame, reassignments: DataFrame) -> DataF
 
 def reconcile_enrollments(enrollments: DataFrame, providers: DataFrame) -> DataFrame:
     """Per enrolled NPI: its enrollments, entities and states, and the first conflict found."""
-    enrolled = (
-        enrollments.where(is_filled("npi"))
-        .select("npi", *map(blank_to_null, ["enrlmt_id", "pecos_asct_cntl_id", "state_cd"]))
+    enrolled = enrollments.where(is_filled("npi"))
+    facts = (
+        enrolled.unpivot("npi", ["enrlmt_id", "pecos_asct_cntl_id", "state_cd"], "field", "value")
+        .withColumn("value", blank_to_null("value"))
         .distinct()
     )
     registered = providers.select("npi", "entity_type", "state", F.lit(True).alias("registered"))
-    kind = F.substring("enrlmt_id", 1, 1)
+
+    def value_of(field: str) -> Column:
+        return F.when(F.col("field") == field, F.col("value"))
+
+    kind = F.substring(value_of("enrlmt_id"), 1, 1)
     wrong_kind = (is_individual() & (kind == "O")) | (is_organization() & (kind == "I"))
     status = (
-        F.when(F.col("registered").isNull(), "not_in_registry")
-        .when(~is_active(), "inactive")
+        F.when(F.count("registered") == 0, "not_in_registry")
+        .when(~F.bool_or(is_active()), "inactive")
         .when(F.bool_or(wrong_kind), "type_conflict")
-        .when(F.bool_and(F.col("state_cd") != F.col("state")), "state_conflict")
+        .when(F.bool_and(value_of("state_cd") != F.col("state")), "state_conflict")
         .otherwise("ok")
     )
     return (
-        salted_join(enrolled, registered, ["npi"], "left")
-        .groupBy("npi", "entity_type", "registered")
+        salted_join(facts, registered, ["npi"], "left", heavy=heavy_keys(enrolled, ["npi"]))
+        .groupBy("npi")
         .agg(
-            F.count_distinct("enrlmt_id").alias("enrollment_count"),
-            F.count_distinct("pecos_asct_cntl_id").alias("entity_count"),
-            F.count_distinct("state_cd").alias("state_count"),
+            F.count(value_of("enrlmt_id")).alias("enrollment_count"),
+            F.count(value_of("pecos_asct_cntl_id")).alias("entity_count"),
+            F.count(value_of("state_cd")).alias("state_count"),
             status.alias("status"),
         )
-        .drop("entity_type", "registered")
     )

@@ -3,7 +3,8 @@ SELECT ind_status, bill_status, count(*) AS source_rows,
 FROM (
     SELECT *, {id_status(ind_id)} AS ind_status, {id_status(bill_id)} AS bill_status
     FROM (
-        SELECT nullif(reasgn_bnft_enrlmt_id, '') AS ind_id, nullif(rcv_bnft_enrlmt_id, '') AS bill_id
+        SELECT nullif(reasgn_bnft_enrlmt_id, '') AS ind_id,
+               nullif(rcv_bnft_enrlmt_id, '') AS bill_id
         FROM reassignments
     )
 )

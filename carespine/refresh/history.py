@@ -8,7 +8,8 @@ from carespine.functions.calendar import first_midnight_from
 from carespine.operators.dedup import first_per_key
 from carespine.operators.sequence import in_sequence
 from carespine.operators.skew import heavy_keys, heavy_values, salted_join
-from carespine.plans.tables import dim_npi, identity_rows
+from carespine.plans.model import ProviderModel
+from carespine.plans.tables import identity_rows
 from carespine.runtime.scratch import materialize
 from carespine.sources.sinks import write_output
 from carespine.sources.tables import read_table
@@ -88,5 +89,5 @@ def claims_with_providers(claims: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _history_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    providers = dim_npi(read_table(spark, data_dir, "npi_registry"))
-    return provider_versions(providers, read_table(spark, data_dir, "registry_updates"))
+    model = ProviderModel(spark, data_dir)
+    return provider_versions(model.providers("primary_taxonomy"), model.source("registry_updates"))

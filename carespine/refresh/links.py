@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carespine.operators.skew import salted_join
+from carespine.operators.skew import heavy_keys, salted_join
 from carespine.plans.bridge import DEFAULT_THRESHOLD, FUZZY_METHOD, bridge_ccn_npi
 from carespine.plans.model import ProviderModel
 from carespine.plans.tables import identity_rows, organizations_in
@@ -21,17 +21,18 @@ def refresh_facility_links(
     The links are first made from the monthly registry if `out_dir` does not hold them yet.
     """
     model = ProviderModel(spark, data_dir)
+    facilities, organizations = model.stored_match_sides()
     bridge = open_table(
         spark,
         output_folder(spark, out_dir),
         "bridge_ccn_npi",
         keys=["ccn"],
-        initial=lambda: bridge_ccn_npi(model.facilities, model.organizations),
+        initial=lambda: bridge_ccn_npi(facilities, organizations),
     )
     updated = materialize(
         identity_rows(latest_updates(model.source("registry_updates"))), "updated"
     )
-    changes = link_changes(bridge.read(), model.facilities, model.organizations, updated)
+    changes = link_changes(bridge.read(), facilities, organizations, updated)
     apply_link_changes(bridge, changes)
     return changes.drop("facility_name")
 
@@ -62,9 +63,9 @@ def link_changes(
     challengers = organizations_in(updated).select(*columns)
     untouched = organizations_in(providers).join(updated, "npi", "left_anti").select(*columns)
     reopened_zips = standing.where("reopened").select("zip5", "reopened").distinct()
-    contenders = salted_join(untouched.union(challengers), reopened_zips, ["zip5"]).unionByName(
-        challengers.withColumn("reopened", F.lit(False))
-    )
+    busy_zips = heavy_keys(organizations_in(providers), ["zip5"])
+    everyone = salted_join(untouched.union(challengers), reopened_zips, ["zip5"], heavy=busy_zips)
+    contenders = everyone.unionByName(challengers.withColumn("reopened", F.lit(False)))
     winners = bridge_ccn_npi(standing, contenders, threshold, block=["zip5", "reopened"])
 
     replaced = F.expr(

@@ -14,12 +14,7 @@ from carespine.plans.master import (
     taxonomy_rollup,
 )
 from carespine.plans.model import ProviderModel
-from carespine.plans.tables import (
-    bridge_npi_taxonomy,
-    identity_rows,
-    organizations_in,
-    rel_reassignment,
-)
+from carespine.plans.tables import bridge_npi_taxonomy, identity_rows
 from carespine.refresh.identity import latest_updates
 from carespine.refresh.links import apply_link_changes, link_changes, new_links
 from carespine.runtime.scratch import materialize
@@ -34,24 +29,22 @@ def refresh_master(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     The master and its facility links are first built if `out_dir` does not hold them yet.
     """
     model, out_dir = ProviderModel(spark, data_dir), output_folder(spark, out_dir)
-    resolved = rel_reassignment(model.source("enrollments"), model.source("reassignments"))
 
     def first_links() -> DataFrame:
-        return bridge_ccn_npi(model.facilities, organizations_in(model.providers))
+        return bridge_ccn_npi(model.facilities(), model.organizations())
 
     bridge, reassignments = in_parallel(
         spark,
         lambda: open_table(spark, out_dir, "bridge_ccn_npi", ["ccn"], first_links),
-        lambda: materialize(resolved, "reassignments"),
+        lambda: materialize(model.reassignments(), "reassignments"),
     )
 
     def first_master() -> DataFrame:
-        taxonomies = bridge_npi_taxonomy(model.source("npi_registry"))
-        return master(model.providers, taxonomies, reassignments, bridge.read())
+        return master(model.providers(), model.taxonomies(), reassignments, bridge.read())
 
     stored = open_table(spark, out_dir, "master", ["npi"], first_master)
     updates = model.source("registry_updates")
-    return refresh_stored_master(stored, bridge, model.facilities, reassignments, updates)
+    return refresh_stored_master(stored, bridge, model.facilities(), reassignments, updates)
 
 
 def refresh_stored_master(

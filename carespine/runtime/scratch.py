@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from carespine.runtime.files import join_path
+from carespine.runtime.threads import parallel_map
 
 _RUN_FOLDER = f"carespine-{uuid.uuid4().hex}"
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
@@ -43,3 +44,9 @@ def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None)
     path = new_folder(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(**tables: DataFrame) -> list[DataFrame]:
+    """`materialize` several tables side by side, each under its keyword; return them in order."""
+    spark = next(iter(tables.values())).sparkSession
+    return parallel_map(spark, lambda label: materialize(tables[label], label), tables)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carespine.operators.skew import salted_join
+from carespine.operators.skew import broadcast_if_few, spread_small_input
 from carespine.runtime.files import data_files, escape_glob
 from carespine.runtime.scratch import materialize
 from carespine.sources.extracts import is_parquet
@@ -44,11 +44,11 @@ class ParsedLines:
         kept = self.data.withColumns(
             {
                 "line_text": F.when(rejected, F.col("line_text")),
-                "fields": F.when(~rejected, F.col("fields")),
+                "values": F.when(~rejected, F.transform("positions", _field_at)),
             }
         )
-        values = [_value(index).alias(column) for index, column in enumerate(self.column_map)]
-        return kept.select("file_name", "line_no", *values, "line_text", "reason")
+        values = [f"values[{index}] AS `{column}`" for index, column in enumerate(self.column_map)]
+        return kept.selectExpr("file_name", "line_no", *values, "line_text", "reason")
 
     def present_columns(self) -> frozenset[str]:
         """The mapped columns whose header occurs in any file."""
@@ -74,6 +74,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     text = materialize(text, "lines")
     lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("split"))
     splits = text.groupBy("file_name", "split").agg((lines_so_far - F.max("serial")).alias("shift"))
+    splits = broadcast_if_few(materialize(splits, "splits"))
     return text.join(splits, ["file_name", "split"]).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )
@@ -97,14 +98,16 @@ def parse_lines(lines: DataFrame, column_map: ColumnMap, required: str) -> Parse
     )
     headers = materialize(headers, "headers")
 
+    required_field = _field_at(F.col("positions")[list(column_map).index(required)])
     reason = (
         F.when(F.col("positions").isNull(), "bad_header")
         .when(F.col("fields").isNull(), "malformed")
         .when(F.size("fields") != F.col("field_count"), "field_count")
-        .when(_value(list(column_map).index(required)).isNull(), f"missing_{required}")
+        .when(required_field.isNull(), f"missing_{required}")
     )
     data = (
-        salted_join(lines.where("line_no <> 1"), headers.drop("header"), ["file_name"], "left")
+        spread_small_input(lines.where("line_no <> 1"), ["file_name", "line_no"])
+        .join(broadcast_if_few(headers.drop("header")), "file_name", "left")
         .withColumn("fields", F.when(well_formed, fields))
         .withColumn("reason", reason)
     )
@@ -115,6 +118,7 @@ def _undouble_quotes(field: Column) -> Column:
     return F.replace(field, F.lit('""'), F.lit('"'))
 
 
-def _value(index: int) -> Column:
-    """The field under the column map's entry number `index`; null if absent or empty."""
-    return F.expr(f"""nullif(replace(get(fields, positions[{index}] - 1), '""', '"'), '')""")
+def _field_at(position: Column) -> Column:
+    """The field of a line at a position from 1; null if it is empty or the position is 0."""
+    field = F.get("fields", position - 1)
+    return F.when(field != "", _undouble_quotes(field))

@@ -22,7 +22,7 @@ def stream_facility_candidates(
     """Append each organization update that matches a facility to the table `link_findings`."""
     model, out_dir = ProviderModel(spark, data_dir), output_folder(spark, out_dir)
     findings = BatchLog(spark, out_dir, "link_findings", FINDINGS)
-    facilities, links = model.facilities, model.facility_links
+    facilities, links = model.facilities(), model.stored_facility_links()
 
     def append_findings(batch: DataFrame, batch_id: int) -> None:
         findings.append(link_findings(batch, facilities, links), batch_id)

@@ -11,11 +11,11 @@ from carespine.functions.fields import (
     is_organization,
 )
 from carespine.operators.skew import salted_join
-from carespine.plans.tables import entity_types
+from carespine.plans.model import ProviderModel
 from carespine.runtime.scratch import materialize
 from carespine.runtime.threads import in_parallel
 from carespine.sources.sinks import output_folder
-from carespine.sources.tables import SCHEMAS, read_table
+from carespine.sources.tables import SCHEMAS
 from carespine.streaming.feeds import FILES_PER_BATCH, BatchLog, drain, read_feed
 
 ROLES = ("billing", "rendering", "attending")
@@ -35,7 +35,7 @@ def stream_claims_screening(
     out_dir, schema = output_folder(spark, out_dir), SCHEMAS["payer_claims"]
     accepted = BatchLog(spark, out_dir, "claims_accepted", schema)
     quarantine = BatchLog(spark, out_dir, "claims_quarantine", f"{schema}, {PROBLEMS}")
-    providers = materialize(entity_types(read_table(spark, data_dir, "npi_registry")), "types")
+    providers = materialize(ProviderModel(spark, data_dir).providers("entity_type"), "providers")
 
     def screen(batch: DataFrame, batch_id: int) -> None:
         problems = materialize(claim_problems(batch, providers), "claim-problems")

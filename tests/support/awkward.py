@@ -16,7 +16,7 @@ from carespine.sources.layouts import REGISTRY_HEADERS
 NEW_YEAR = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 NPIS = [f"{number * 37:010d}" for number in range(1, 260)]
-CCNS = [f"{number:06d}" for number in range(90)] + ["123", ""]
+CCNS = [f"{number:06d}" for number in range(85)] + ["1", "12", "123", "1234", "12345", ""]
 ENROLLMENT_IDS = {kind: [f"{kind}{number}" for number in range(70)] for kind in "IO"}
 ZIPS = ["004170001", "00417", "10001-2222", " 10001 ", "1-0-0-02", "20002", "123", "", None]
 STATES = ["NY", "NY", "TX", "ny", " NY", "", None]

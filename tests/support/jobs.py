@@ -1,7 +1,7 @@
 """Each job whose result can be stated exactly, with the SQL statement that does so."""
 
 from carespine.billing import claims, groups
-from carespine.directory import lookups, sites, specialties
+from carespine.directory import lookups, relations, sites, specialties
 from carespine.enrichment import inpatient, tax_ids
 from carespine.learning import match_weights
 from carespine.matching import inspection, tuning, vocabulary, wider
@@ -9,8 +9,7 @@ from carespine.networks import billing, organizations, successors
 from carespine.plans import jobs
 from carespine.quality import audits, profiles, validation
 from carespine.refresh import history, identity, links, master
-from carespine.streaming import candidates, registry
-from carespine.streaming.claims import stream_claims_screening
+from carespine.streaming import candidates, registry, screening
 
 STATEMENTS = {
     jobs.build_master: "master",
@@ -39,6 +38,10 @@ STATEMENTS = {
     lookups.state_organizations: "state_organizations",
     lookups.high_confidence_links: "high_confidence_links",
     lookups.active_providers: "active_providers",
+    relations.taxonomies_per_provider: "taxonomies_per_provider",
+    relations.billers_per_individual: "billers_per_individual",
+    relations.individuals_per_biller: "individuals_per_biller",
+    relations.facilities_per_organization: "facilities_per_organization",
     specialties.top_specialties_by_zip: "top_specialties_by_zip",
     specialties.taxonomy_cooccurrence: "taxonomy_cooccurrence",
     sites.practice_sites: "practice_sites",
@@ -54,6 +57,7 @@ STATEMENTS = {
     tuning.bridge_coverage_by_state_category: "bridge_coverage_by_state_category",
     wider.second_pass_city_match: "city_extended_bridge",
     wider.approx_statewide_name_match: "statewide_name_pairs",
+    wider.address_link_suggestions: "address_link_suggestions",
     groups.effective_billing_npis: "effective_billing_npis",
     groups.billing_group_profile: "billing_group_profile",
     groups.billing_group_overlap: "billing_group_overlap",
@@ -73,7 +77,7 @@ STATEMENTS = {
     registry.stream_provider_status: "provider_status",
     registry.stream_weekly_update_counts: "weekly_update_counts",
     candidates.stream_facility_candidates: "link_findings",
-    stream_claims_screening: "claim_problems",
+    screening.stream_claims_screening: "claim_problems",
     successors.replacement_npi_chains: "replacement_npi_chains",
     organizations.subpart_parent_links: "subpart_parent_links",
     organizations.subpart_hierarchy: "subpart_hierarchy",
