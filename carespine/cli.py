@@ -4,7 +4,8 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,7 @@ from carespine.plans.bridge import DEFAULT_THRESHOLD
 from carespine.plans.build import run_build
 from carespine.plans.inputs import BuildOptions, SourcePaths
 from carespine.plans.publishing import report_oversized_tables
+from carespine.runtime.scratch import temporary_scratch
 from carespine.runtime.session import start_session
 from carespine.sources.layouts import ColumnMaps
 from carespine.sources.sinks import FILE_FORMATS, write_output
@@ -44,9 +46,10 @@ def _build(arguments: argparse.Namespace) -> None:
         quarantine_lines=arguments.quarantine_lines,
         column_maps=ColumnMaps().with_overrides(overrides),
     )
-    build = run_build(_session(), sources, arguments.out, options, resume=arguments.resume)
-    if arguments.state:
-        report_oversized_tables(build)
+    with _session() as spark:
+        build = run_build(spark, sources, arguments.out, options, resume=arguments.resume)
+        if arguments.state:
+            report_oversized_tables(build)
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -54,8 +57,9 @@ def _run(arguments: argparse.Namespace) -> None:
     settings = _job_settings(job, arguments.set)
     if "out_dir" in inspect.signature(job).parameters:
         settings["out_dir"] = arguments.out
-    result = job(_session(), arguments.data, **settings)
-    write_output(result, arguments.out, f"{arguments.job}_result", arguments.format)
+    with _session() as spark:
+        result = job(spark, arguments.data, **settings)
+        write_output(result, arguments.out, f"{arguments.job}_result", arguments.format)
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
@@ -63,8 +67,11 @@ def _list_jobs(_: argparse.Namespace) -> None:
         print(f"{name:36}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or start_session()
+@contextmanager
+def _session() -> Iterator[SparkSession]:
+    spark = SparkSession.getActiveSession() or start_session()
+    with temporary_scratch(spark):
+        yield spark
 
 
 def _job_settings(job: Callable, assignments: Sequence[str]) -> dict[str, object]:

@@ -1,10 +1,10 @@
 """Evidence for choosing the match threshold: coverage, ambiguity, precision and recall.
 
-Pairs are scored once. Each threshold's figures are then running totals over a histogram of whole
+Pairs are scored once. Each threshold's figures are then sums over a histogram of whole
 scores, which has at most 101 rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespine.functions.names import name_key
@@ -43,7 +43,7 @@ def coverage_by_threshold(
 ) -> DataFrame:
     """Per whole threshold from `lowest`: linked, unlinked and ambiguous facilities, and NPIs."""
     name = ["zip5", "left_key"]
-    pairs = matching_names(facilities, organizations, lowest - 1e-9)
+    pairs = matching_names(facilities, organizations, lowest)
     best_two = top_per_key(pairs, name, [F.desc("match_score"), "npi"], 2, "place")
     is_rival = (F.col("place") == 2) | (F.col("org_count") > 1)
     outcomes = best_two.groupBy(*name).agg(
@@ -85,15 +85,16 @@ def accuracy_by_threshold(pairs: DataFrame, lowest: int = 50) -> DataFrame:
 
     true_pos, false_pos = F.col("true_pos"), F.col("false_pos")
     f1 = F.try_divide(2 * true_pos, true_pos + false_pos + matches)
-    best_first = Window.orderBy(F.coalesce(f1, F.lit(0.0)).desc(), F.desc("threshold"))
-    return totals_by_threshold(histogram, lowest).select(
+    totals = totals_by_threshold(histogram, lowest)
+    best = totals.agg(F.max_by("threshold", F.struct(F.coalesce(f1, F.lit(0.0)), "threshold")))
+    return totals.select(
         "*",
         (matches - true_pos).alias("false_neg"),
         (others - false_pos).alias("true_neg"),
         F.try_divide(true_pos, true_pos + false_pos).alias("precision"),
         F.try_divide(true_pos, F.lit(matches)).alias("recall"),
         f1.alias("f1"),
-        (F.row_number().over(best_first) == 1).alias("is_best"),
+        (F.col("threshold") == best.scalar()).alias("is_best"),
     )
 
 
@@ -103,13 +104,15 @@ def totals_by_threshold(counts: DataFrame, lowest: int) -> DataFrame:
     every_score = counts.sparkSession.range(lowest, TOP_SCORE + 1, numPartitions=1).select(
         F.col("id").cast("int").alias("whole_score"), *[F.lit(0).alias(name) for name in measures]
     )
-    from_the_top = Window.orderBy(F.desc("whole_score"))
+    sums = [F.sum(name).alias(name) for name in measures]
     return (
         counts.where(F.col("whole_score") >= lowest)
         .unionByName(every_score)
         .groupBy("whole_score")
-        .agg(*[F.sum(F.sum(name)).over(from_the_top).alias(name) for name in measures])
-        .withColumnRenamed("whole_score", "threshold")
+        .agg(*sums)
+        .withColumn("threshold", F.explode(F.sequence(F.lit(lowest), "whole_score")))
+        .groupBy("threshold")
+        .agg(*sums)
     )
 
 

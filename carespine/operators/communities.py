@@ -7,6 +7,7 @@ always gives the same partition.
 """
 
 import itertools
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,31 +22,31 @@ MIN_GAIN = 0.005
 
 def modularity_communities(edges: DataFrame) -> DataFrame:
     """Each `node` of distinct, loop-free undirected edges with its `degree` and `community`."""
-    arcs = materialize(both_directions(edges).withColumn("weight", F.lit(1)), "arcs")
-    volume, heavy = arcs.count(), heavy_keys(arcs, ["node"])
-    members = degrees(edges).withColumn("community", F.col("node"))
+    arcs = both_directions(edges).withColumn("weight", F.lit(1).cast("long"))
+    volume = 2 * edges.count()
+    if not volume:
+        return degrees(edges).withColumn("community", F.col("node"))
 
     graph, levels = arcs, []
-    while volume:
+    while True:
         hubs = heavy_keys(graph, ["node"])
         merges = materialize(_best_merges(graph, hubs, volume), "merges")
-        levels.append(merges.select("node", "target"))
-        if _promised_gain(merges, volume) < MIN_GAIN:
+        levels.append(merges)
+        if 2 * merges.agg(F.sum("gain")).first()[0] / volume < MIN_GAIN:
             break
-        graph = _redirect(_redirect(graph, "node", levels[-1], hubs), "neighbour", levels[-1], hubs)
+        graph = _redirect(_redirect(graph, "node", merges, hubs), "neighbour", merges, hubs)
         graph = graph.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
         graph = materialize(graph, "contracted")
-    if not levels:
-        return members
 
-    targets = levels.pop()
-    for finer in reversed(levels):
-        targets = materialize(_redirect(finer, "target", targets).union(targets), "targets")
-    return _refine(arcs, heavy, volume, _redirect(members, "community", targets))
+    merged = reduce(lambda coarser, finer: _redirect(finer, "target", coarser), reversed(levels))
+    return _refine(arcs, volume, merged.selectExpr("node", "size AS degree", "target AS community"))
 
 
 def _best_merges(graph: DataFrame, heavy: HeavyKeys, volume: int) -> DataFrame:
-    """The `target` that each community joins. One that others join stays where it is."""
+    """Each community's `size`, the `target` that it joins, and the `gain` of doing so.
+
+    A community that others join stays where it is, as its own target.
+    """
     sizes = graph.groupBy("node").agg(F.sum("weight").alias("size"))
     options = graph.where("node <> neighbour")
     options = salted_join(options, sizes.toDF("neighbour", "other"), ["neighbour"], heavy=heavy)
@@ -56,21 +57,19 @@ def _best_merges(graph: DataFrame, heavy: HeavyKeys, volume: int) -> DataFrame:
         "other > size OR (other = size AND xxhash64(neighbour) < xxhash64(node)) AS upward",
     )
     best = F.max(F.struct("gain", F.xxhash64("target").alias("tie"), "target", "upward"))
-    wishes = (
-        options.where("gain > 0")
-        .groupBy("node")
-        .agg(best.alias("best"))
-        .where("best.upward")
-        .select("node", "best.target", "best.gain")
+    wishes = options.where("gain > 0").groupBy("node").agg(best.alias("best")).where("best.upward")
+    moves = wishes.join(wishes.selectExpr("best.target AS node").distinct(), "node", "left_anti")
+    return sizes.join(moves, "node", "left").selectExpr(
+        "node", "size", "coalesce(best.target, node) AS target", "coalesce(best.gain, 0) AS gain"
     )
-    return wishes.join(wishes.selectExpr("target AS node").distinct(), "node", "left_anti")
 
 
-def _refine(arcs: DataFrame, heavy: HeavyKeys, volume: int, members: DataFrame) -> DataFrame:
+def _refine(arcs: DataFrame, volume: int, members: DataFrame) -> DataFrame:
     """Move nodes to their best community for as long as that pays.
 
     Only half of the nodes may move in a sweep, which keeps neighbours from swapping places.
     """
+    heavy = heavy_keys(arcs, ["node"])
     best, best_quality = members, -1.0
     for sweep in itertools.count():
         members = materialize(members, "members")
@@ -118,13 +117,10 @@ def _node_options(arcs: DataFrame, heavy: HeavyKeys, volume: int, members: DataF
     )
 
 
-def _promised_gain(merges: DataFrame, volume: int) -> float:
-    return 2 * (merges.agg(F.sum("gain")).first()[0] or 0) / volume
-
-
 def _redirect(
-    rows: DataFrame, column: str, targets: DataFrame, heavy: HeavyKeys | None = None
+    rows: DataFrame, column: str, merges: DataFrame, heavy: HeavyKeys | None = None
 ) -> DataFrame:
-    """Replace the ids in `column` that have a row in the (node, target) table `targets`."""
-    joined = salted_join(rows, targets.toDF(column, "_target"), [column], "left", heavy=heavy)
-    return joined.withColumn(column, F.coalesce("_target", column)).drop("_target")
+    """Replace each id in `column` with its target in `merges`."""
+    targets = merges.select("node", "target").toDF(column, "_target")
+    joined = salted_join(rows, targets, [column], heavy=heavy)
+    return joined.withColumn(column, F.col("_target")).drop("_target")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carespine.operators.skew import heavy_values, salted_join
+from carespine.operators.skew import heavy_values, many_to_many_join
+from carespine.runtime.threads import in_parallel
 
 
 def resolve_edges(edges: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
@@ -13,10 +14,22 @@ def resolve_edges(edges: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     leaves nulls, and one with several matches yields them all. Copies are removed before the
     joins, where they would multiply, and that already makes the result distinct.
     """
-    heavy = heavy_values(*[edges.select(end) for end in lookups])
+    lookups = {end: lookup.where(F.col(end).isNotNull()) for end, lookup in lookups.items()}
+    busy_ends, shared_ids = in_parallel(
+        edges.sparkSession,
+        lambda: heavy_values(*[edges.select(end) for end in lookups]),
+        lambda: heavy_values(*[lookup.select(end) for end, lookup in lookups.items()]),
+    )
     resolved = edges.distinct()
     for end, lookup in lookups.items():
-        resolved = salted_join(resolved, lookup.distinct(), [end], "left", heavy=heavy)
+        resolved = many_to_many_join(
+            resolved,
+            lookup.distinct(),
+            [end],
+            keep_unmatched=True,
+            heavy_left=busy_ends,
+            heavy_right=shared_ids,
+        )
     return resolved
 
 

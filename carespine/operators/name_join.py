@@ -21,14 +21,13 @@ from carespine.functions.similarity import (
     similarity_score,
     whole_score,
 )
-from carespine.operators.skew import salted_join
+from carespine.operators.skew import heavy_keys, salted_join
 from carespine.runtime.scratch import materialize, materialize_all
 from carespine.runtime.settings import DIRECT_BLOCK_NAMES
 
-# Below this threshold, pieces are about two characters long and nearly all names share one.
-MIN_INDEXED_THRESHOLD = 84
-
-# Lookups grow with the cube of a name's length, so longer names are indexed by length alone.
+# Names are indexed by their length alone where pieces would not pay: below this threshold they are
+# so short that nearly all names share one, and lookups grow with the cube of a name's length.
+MIN_PIECED_THRESHOLD = 84
 MAX_PIECED_LENGTH = 80
 
 
@@ -57,12 +56,12 @@ def similar_names(
     return (
         _candidates(left, right, list(block), math.floor(threshold), condition)
         .withColumn("_distance", indel_distance("left_key", "right_key"))
+        .where(100 * (length - distance) >= threshold * length)
         .select(
             *columns,
             similarity_score(distance, length).alias("match_score"),
             whole_score(distance, length).alias("whole_score"),
         )
-        .where(F.col("match_score") >= threshold)
     )
 
 
@@ -86,17 +85,19 @@ def _candidates(
         within_reach &= condition
     limit = DIRECT_BLOCK_NAMES.get(left.sparkSession)
     crowded = left.groupBy(*block).count().where(F.col("count") > limit).select(*block)
-    if threshold < MIN_INDEXED_THRESHOLD or crowded.isEmpty():
+    if threshold == 0 or crowded.isEmpty():
         return salted_join(right, left, block, condition=within_reach)
 
     crowded = materialize(crowded, "crowded-blocks")
     sparse = left.join(crowded, block, "left_anti")
     direct = salted_join(right, sparse, block, condition=within_reach)
+    pieces = _own_pieces(right.join(crowded, block, "left_semi"), threshold)
     indexed = salted_join(
-        _own_pieces(right.join(crowded, block, "left_semi"), threshold),
+        pieces,
         _partner_pieces(left.join(crowded, block, "left_semi"), threshold).hint("merge"),
         [*block, "piece"],
         condition=within_reach,
+        heavy=heavy_keys(pieces, [*block, "piece"], limit),
     )
     return direct.unionByName(indexed.drop("piece").distinct())
 
@@ -114,13 +115,12 @@ def _within_reach(threshold: int) -> Column:
 
 def _own_pieces(right: DataFrame, threshold: int) -> DataFrame:
     """Cut each name into one piece more than the edits that any partner may be away."""
-    numbered = right.selectExpr(
-        "*",
-        "bigint(right_length) AS _length",
-        f"explode(sequence(0L, {_piece_count('right_length', threshold)} - 1)) AS _number",
-        "0 AS _shift",
+    last = f"IF({_is_pieced(threshold)}, {_piece_count(threshold)} - 1, 0)"
+    return (
+        right.selectExpr("*", "bigint(right_length) AS _length", "0 AS _shift")
+        .selectExpr("*", f"explode(sequence(0L, {last})) AS _number")
+        .select(*right.columns, _piece("right_key", threshold))
     )
-    return numbered.select(*right.columns, _piece("right_key", threshold))
 
 
 def _partner_pieces(left: DataFrame, threshold: int) -> DataFrame:
@@ -133,25 +133,27 @@ def _partner_pieces(left: DataFrame, threshold: int) -> DataFrame:
     shortest = f"(left_length * {threshold} + {199 - threshold}) div {200 - threshold}"
     longest = f"left_length * {200 - threshold} div {threshold}"
     budget = f"(left_length + _length) * {100 - threshold} div 100"
-    unpieced = f"_length > {MAX_PIECED_LENGTH}"
+    pieced = _is_pieced(threshold)
     return (
         left.selectExpr("*", f"explode(sequence({shortest}, {longest})) AS _length")
-        .selectExpr("*", f"explode(sequence(0L, IF({unpieced}, 0, {budget}))) AS _number")
+        .selectExpr("*", f"explode(sequence(0L, IF({pieced}, {budget}, 0))) AS _number")
         .selectExpr("*", "explode(sequence(-_number, _number, 2)) AS _shift")
-        .where(f"{unpieced} OR abs(left_length - _length - _shift) <= {budget} - _number")
+        .where(f"NOT {pieced} OR abs(left_length - _length - _shift) <= {budget} - _number")
         .select(*left.columns, _piece("left_key", threshold))
     )
 
 
-def _piece_count(length: str, threshold: int) -> str:
-    return f"(2 * {length} * {100 - threshold} div {threshold} + 1)"
+def _is_pieced(threshold: int) -> str:
+    return f"(_length <= {MAX_PIECED_LENGTH if threshold >= MIN_PIECED_THRESHOLD else 0})"
+
+
+def _piece_count(threshold: int) -> str:
+    return f"(2 * _length * {100 - threshold} div {threshold} + 1)"
 
 
 def _piece(key: str, threshold: int) -> Column:
     """Hash piece `_number` of a name of `_length`, read from `key` at a distance of `_shift`."""
-    count = _piece_count("_length", threshold)
+    count = _piece_count(threshold)
     start, end = f"(_length * _number div {count})", f"(_length * (_number + 1) div {count})"
     text = f"substring({key}, int({start} + _shift + 1), int({end} - {start}))"
-    return F.expr(
-        f"xxhash64(_length, _number, IF(_length > {MAX_PIECED_LENGTH}, '', {text}))"
-    ).alias("piece")
+    return F.expr(f"xxhash64(_length, _number, IF({_is_pieced(threshold)}, {text}, '')) AS piece")

@@ -1,19 +1,21 @@
 """PageRank of an undirected graph, to a proven relative error.
 
-On an undirected graph the iteration has a real spectrum, so Chebyshev's semi-iterative method
-applies (Golub and Varga, 1961) and needs less than a third of the plain method's steps.
+Two things keep the iteration short. A leaf's rank follows from its one neighbour's, so leaves are
+folded into that neighbour and only the remaining core is iterated. And on an undirected graph the
+iteration has a real spectrum, so Chebyshev's semi-iterative method applies (Golub and Varga, 1961)
+and needs less than a third of the plain method's steps.
 """
 
-from collections.abc import Iterator
+import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carespine.operators.edges import both_directions, degrees
 from carespine.operators.skew import HeavyKeys, heavy_keys, salted_join
-from carespine.runtime.scratch import materialize
+from carespine.runtime.scratch import materialize, materialize_all
 
-STEPS_PER_CHECKPOINT = 8
+MAX_STEPS_PER_CHECKPOINT = 6
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -23,75 +25,84 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     """
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
-    nodes = materialize(degrees(edges), "degrees")
-    node_count = nodes.count()
-    if not node_count:
-        return nodes.withColumn("rank", F.lit(0.0))
-
-    # An arc from each node to itself carries its own state through the same shuffle as its inflow.
-    arcs = materialize(both_directions(edges).union(nodes.select("node", "node")), "arcs")
+    arcs, nodes = both_directions(edges), materialize(degrees(edges), "degrees")
     heavy = heavy_keys(arcs, ["node"])
-    state = nodes.withColumns({"guess": F.lit(1 / node_count), "earlier": F.lit(0.0)})
-    weights = _chebyshev_weights(damping)
-    while True:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            state = _step(arcs, heavy, state, damping, node_count, next(weights))
+    arcs = salted_join(arcs, nodes, ["node"], heavy=heavy)
+    arcs = salted_join(arcs, nodes.toDF("neighbour", "reach"), ["neighbour"], heavy=heavy)
+    arcs = materialize(arcs, "arcs")
+
+    # Ranks are computed with a mean of 1 and divided by the number of nodes at the end.
+    core = _core_ranks(arcs.where("degree > 1"), heavy, damping, tolerance)
+    shares = core.selectExpr("node AS neighbour", "rank / degree AS share")
+    leaves = salted_join(arcs.where("degree = 1"), shares, ["neighbour"], "left", heavy=heavy)
+    # Two leaves that have only each other keep the mean rank.
+    leaf_rank = 1 - damping + damping * F.coalesce("share", F.lit(1.0))
+    ranks = core.union(leaves.select("node", "degree", leaf_rank))
+    return ranks.withColumn("rank", F.col("rank") / nodes.count())
+
+
+def _core_ranks(arcs: DataFrame, heavy: HeavyKeys, damping: float, tolerance: float) -> DataFrame:
+    """The ranks of the nodes that `arcs` start from; `reach` is the other end's degree."""
+    state = arcs.groupBy("node", "degree").agg(F.count_if(F.col("reach") == 1).alias("leaves"))
+    # An arc from each node to itself carries its state through the same shuffle as its inflow.
+    inner = arcs.where("reach > 1").select("node", "neighbour").union(state.select("node", "node"))
+    state = state.selectExpr("*", "1D AS guess", "0D AS earlier", "0 AS step")
+    inner, state = materialize_all(arcs=inner, ranks=state)
+    # With this filter spelled out, every step reads the arcs alike and reuses one shuffle of them.
+    inner, steps = inner.where("neighbour IS NOT NULL"), MAX_STEPS_PER_CHECKPOINT
+    while steps > 0:
+        for _ in range(min(steps, MAX_STEPS_PER_CHECKPOINT)):
+            sent = salted_join(inner, state.drop("rank").hint("merge"), ["node"], heavy=heavy)
+            state = _next_state(sent, damping)
         state = materialize(state, "ranks")
-        if _is_within(state, damping, tolerance):
-            return state.select("node", "degree", "rank")
-
-
-def _chebyshev_weights(damping: float) -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - weight * damping**2 / 4)
-        yield weight
-
-
-def _step(
-    arcs: DataFrame,
-    heavy: HeavyKeys,
-    state: DataFrame,
-    damping: float,
-    node_count: int,
-    weight: float,
-) -> DataFrame:
-    """Apply the PageRank equation to `guess`, giving `rank`, and extrapolate the next guess."""
-    is_own = F.col("node") == F.col("neighbour")
+        steps = _steps_to_go(state, damping, tolerance)
+    return state.select("node", "degree", "rank")
 
-    def own(column: str) -> Column:
-        return F.max(F.when(is_own, F.col(column))).alias(column)
 
-    inflow = F.sum(F.when(~is_own, F.col("guess") / F.col("degree")))
-    senders = state.select("node", "degree", "guess", "earlier")
+def _next_state(sent: DataFrame, damping: float) -> DataFrame:
+    """Apply the PageRank equation to `guess`, giving `rank`, and extrapolate the next guess."""
+    own_state = [
+        F.expr(f"max(IF(node = neighbour, {column}, NULL)) AS {column}")
+        for column in ("degree", "leaves", "guess", "earlier", "step")
+    ]
+    inflow = F.expr("sum(IF(node = neighbour, 0, guess / degree)) AS inflow")
+    from_leaves = f"leaves * ({1 - damping}D + {damping}D * guess / degree)"
+    rank = f"{1 - damping}D + {damping}D * (inflow + {from_leaves})"
+    # Computing the weight from a column, not a literal, lets all steps share their generated code.
+    pace = _convergence_rate(damping)
+    weight = f"IF(step = 0, 1, {2 / damping}D * cosh(step * {pace}D) / cosh((step + 1) * {pace}D))"
     return (
-        salted_join(arcs, senders, ["node"], heavy=heavy)
-        .groupBy("neighbour")
-        .agg(
-            own("degree"),
-            own("guess"),
-            own("earlier"),
-            ((1 - damping) / node_count + damping * inflow).alias("rank"),
-        )
+        sent.groupBy("neighbour")
+        .agg(inflow, *own_state)
         .selectExpr(
             "neighbour AS node",
             "degree",
-            "rank",
-            f"earlier + {weight!r}D * (rank - earlier) AS guess",
+            "leaves",
+            f"{rank} AS rank",
+            f"earlier + {weight} * ({rank} - earlier) AS guess",
             "guess AS earlier",
+            "step + 1 AS step",
         )
     )
 
 
-def _is_within(state: DataFrame, damping: float, tolerance: float) -> bool:
-    """Whether the ranks are provably close enough.
+def _steps_to_go(state: DataFrame, damping: float, tolerance: float) -> int:
+    """0 if the ranks are provably close enough, else an estimate of the steps that will take.
 
-    On rank per degree, the equation averages over neighbours and so shrinks the largest error
-    by `damping`. The largest change in its last application thus bounds the error of every node.
+    On rank per degree, the equation averages over neighbours and so shrinks the largest error by
+    `damping`. The largest change in its last application thus bounds the error of every node.
     """
     change, smallest = state.selectExpr(
         "max(abs(rank - earlier) / degree)", "min(rank / degree)"
     ).first()
-    error = change * damping / (1 - damping)
-    return error <= tolerance * (smallest - error)
+    if not change:
+        return 0
+    if smallest <= 0:
+        return MAX_STEPS_PER_CHECKPOINT
+    error, allowed = change * damping / (1 - damping), smallest * tolerance / (1 + tolerance)
+    return max(0, math.ceil(math.log(error / allowed) / _convergence_rate(damping)))
+
+
+def _convergence_rate(damping: float) -> float:
+    """The natural logarithm of the factor by which a Chebyshev step shrinks the error."""
+    return math.acosh(1 / damping)

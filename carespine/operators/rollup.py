@@ -30,8 +30,14 @@ class OrderedList:
         return F.array_join(entries["_text"], SEPARATOR).alias(self.name)
 
     def in_stages(self, rows: DataFrame, key: str) -> DataFrame:
-        order = list(dict.fromkeys([self.by, self.value]))
-        return _list_in_slices(self, rows.select(key, *order), key, order)
+        # Equal entries cannot be told apart by a slice boundary, so they are counted instead.
+        order = [F.col(self.by).alias("_by"), F.col(self.value).alias("_value")]
+        repeats = F.repeat(F.concat(F.lit(SEPARATOR), "_value"), (F.count("*") - 1).cast("int"))
+        runs = rows.select(key, *order).groupBy(key, "_by", "_value")
+        runs = runs.agg(
+            F.struct("_by", "_value").alias("_place"), F.concat("_value", repeats).alias("_run")
+        )
+        return _list_in_slices(OrderedList(self.name, "_run", "_place"), runs, key, "_place")
 
 
 @dataclass(frozen=True)
@@ -45,7 +51,7 @@ class DistinctList:
         return F.array_join(F.sort_array(F.collect_set(self.value)), SEPARATOR).alias(self.name)
 
     def in_stages(self, rows: DataFrame, key: str) -> DataFrame:
-        return _list_in_slices(self, rows.select(key, self.value).distinct(), key, [self.value])
+        return _list_in_slices(self, rows.select(key, self.value).distinct(), key, self.value)
 
 
 @dataclass(frozen=True)
@@ -94,8 +100,8 @@ def attach_rollups(spine: DataFrame, rollups: Sequence[DataFrame], key: str) ->
 
 
 def _list_in_slices(
-    measure: OrderedList | DistinctList, rows: DataFrame, key: str, order: Sequence[str]
+    measure: OrderedList | DistinctList, rows: DataFrame, key: str, order: str
 ) -> DataFrame:
-    sliced = slice_in_order(rows.where(F.col(measure.value).isNotNull()), [key], order)
+    sliced = slice_in_order(rows.where(F.col(measure.value).isNotNull()), [key], [order])
     pieces = sliced.groupBy(key, SLICE).agg(measure.aggregate())
     return pieces.groupBy(key).agg(OrderedList(measure.name, measure.name, by=SLICE).aggregate())

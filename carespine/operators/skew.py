@@ -117,14 +117,30 @@ def salted_join(
     return joined.drop("_salt", *twins.values())
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner equi-join in which either side may have heavy keys; the heavy side is split."""
-    heavy_right = heavy_keys(right, on)
-    on_the_right = heavy_right.contains(on)
-    joined = salted_join(left, right.where(~on_the_right), on)
+def many_to_many_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    keep_unmatched: bool = False,
+    heavy_left: HeavyKeys | None = None,
+    heavy_right: HeavyKeys | None = None,
+) -> DataFrame:
+    """An equi-join in which either side may have heavy keys; each key's heavy side is split.
+
+    It is an inner join, or a left join with `keep_unmatched`.
+    """
+    if heavy_right is None:
+        heavy_right = heavy_keys(right, on)
+    flipped, how = heavy_right.contains(on), "left" if keep_unmatched else "inner"
+    joined = salted_join(left.where(~flipped), right.where(~flipped), on, how, heavy=heavy_left)
     if not heavy_right:
         return joined
-    return joined.unionByName(salted_join(right.where(on_the_right), left, on, heavy=heavy_right))
+    left, right = left.where(flipped), right.where(flipped)
+    joined = joined.unionByName(salted_join(right, left, on, heavy=heavy_right))
+    if not keep_unmatched:
+        return joined
+    unmatched = salted_join(left, right.select(*on).distinct(), on, "left_anti", heavy=heavy_left)
+    return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
@@ -139,6 +155,15 @@ def spread_small_input(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def sorted_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort rows that come straight from files, breaking ties by the split that they lie in.
+
+    A plain sort would send all rows that tie, such as a mass of copies, to one task.
+    """
+    numbered = rows.withColumn("_split", F.spark_partition_id())
+    return numbered.orderBy(*order, "_split").drop("_split")
+
+
 def slice_in_order(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespine import __version__
+from carespine.operators.skew import sorted_evenly
 from carespine.plans.bridge import bridge_ccn_npi, bridge_ccn_npi_exact
 from carespine.plans.coverage import coverage_report
 from carespine.plans.inputs import STATE_COLUMNS, BuildOptions, SourcePaths, load_source
@@ -181,7 +182,7 @@ class _Build:
         return wanted and name == "bridge_npi_taxonomy"
 
     def _in_order(self, name: str, rows: DataFrame) -> DataFrame:
-        return rows.orderBy("npi", "slot") if self._is_sorted(name) else rows
+        return sorted_evenly(rows, ["npi", "slot"]) if self._is_sorted(name) else rows
 
     def _is_complete(self, name: str) -> bool:
         marks = {read_marker(self.spark, marker) for marker in self._markers(name)}

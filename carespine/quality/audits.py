@@ -11,8 +11,7 @@ from carespine.functions.fields import (
     is_organization,
 )
 from carespine.functions.slots import code_column, present_slots, slot_codes, switch_column
-from carespine.operators.edges import resolve_edges
-from carespine.operators.skew import heavy_keys, salted_join
+from carespine.operators.skew import heavy_keys, heavy_values, salted_join
 from carespine.plans.tables import dim_npi, reassignment_ids
 from carespine.sources.tables import read_table
 
@@ -77,8 +76,11 @@ def resolution_counts(enrollments: DataFrame, reassignments: DataFrame) -> DataF
     )
     statuses = enrollments.groupBy("enrlmt_id").agg(status)
     sides = {"reasgn_enrollment_id": "ind_status", "rcv_enrollment_id": "bill_status"}
-    links = reassignment_ids(reassignments).groupBy(*sides).count()
-    resolved = resolve_edges(links, {end: statuses.toDF(end, name) for end, name in sides.items()})
+    ids = reassignment_ids(reassignments)
+    heavy = heavy_values(*[ids.select(end) for end in sides])
+    resolved = ids.groupBy(*sides).count()
+    for end, name in sides.items():
+        resolved = salted_join(resolved, statuses.toDF(end, name), [end], "left", heavy=heavy)
     outcomes = [
         F.coalesce(name, F.when(F.col(end).isNull(), "blank").otherwise("unknown")).alias(name)
         for end, name in sides.items()

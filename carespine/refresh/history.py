@@ -55,6 +55,9 @@ def provider_versions(providers: DataFrame, updates: DataFrame) -> DataFrame:
         "npi", F.col("updated_at").alias("valid_from"), F.struct(*TRACKED_COLUMNS).alias("record")
     )
     heavy, by_time = heavy_keys(updates, ["npi"]), [F.asc_nulls_first("valid_from")]
+    if heavy:
+        # Heavy and light NPIs are sequenced apart, so the records are read several times.
+        records = materialize(records, "provider-records")
     starts = (
         in_sequence(records, ["npi"], by_time, F.col("record"), heavy)
         .where("NOT previous <=> record")

@@ -68,16 +68,18 @@ def refresh_stored_master(
         lambda: materialize(_rows_without_facilities(latest, reassignments), "rebuilt-rows"),
     )
 
-    relinked = relinks.select(F.explode(F.array("old_npi", "new_npi")).alias("npi")).distinct()
-    bystanders = before.join(relinked, "npi", "left_semi").join(latest, "npi", "left_anti")
-    affected = rebuilt.unionByName(bystanders.select(*rebuilt.columns))
+    relinked = relinks.select(F.explode(F.array("old_npi", "new_npi")))
+    touched = latest.select("npi").union(relinked).distinct()
+    old_rows = materialize(before.join(touched, "npi", "left_semi"), "old-rows")
+    only_relinked = old_rows.join(latest, "npi", "left_anti")
+    affected = rebuilt.unionByName(only_relinked.select(*rebuilt.columns))
     links_now = links.join(relinks, "ccn", "left_anti").unionByName(new_links(relinks))
     after = attach_rollups(affected, [facility_rollup(links_now)], "npi")
 
     row = F.struct(*before.columns)
     change_type = F.when(F.col("old_row").isNull(), "insert").otherwise("update")
     changes = (
-        after.join(before.select("npi", row.alias("old_row")), "npi", "left")
+        after.join(old_rows.select("npi", row.alias("old_row")), "npi", "left")
         .where(~row.eqNullSafe(F.col("old_row")))
         .select(*before.columns, change_type.alias("change_type"))
     )

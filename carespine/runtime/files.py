@@ -70,6 +70,12 @@ def write_marker(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder and all that is in it, if it exists."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+
+
 def reads_less_than(rows: DataFrame, size: int) -> bool:
     """Whether a DataFrame comes from files that together hold fewer than `size` bytes."""
     spark = rows.sparkSession

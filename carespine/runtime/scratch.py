@@ -9,16 +9,20 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carespine.runtime.files import join_path
+from carespine.runtime.files import join_path, remove_folder
 from carespine.runtime.threads import parallel_map
 
-_RUN_FOLDER = f"carespine-{uuid.uuid4().hex}"
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 _FOLDER_LOCK = threading.Lock()
 
+# The subfolder of this process, followed by those of the open `temporary_scratch` blocks.
+_run_folders = [f"carespine-{uuid.uuid4().hex}"]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -35,7 +39,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside this run's part of the shared folder."""
-    return join_path(shared_folder(spark), _RUN_FOLDER, f"{label}-{uuid.uuid4().hex}")
+    return join_path(shared_folder(spark), _run_folders[-1], f"{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch tables that this process makes in a block apart, and remove them after it.
+
+    Results that were not written to a folder of the caller's cannot be read afterwards.
+    """
+    _run_folders.append(f"carespine-{uuid.uuid4().hex}")
+    try:
+        yield
+    finally:
+        remove_folder(spark, join_path(shared_folder(spark), _run_folders.pop()))
 
 
 def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:

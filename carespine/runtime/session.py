@@ -10,6 +10,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Fall back from generated methods that are too long for the JVM to compile, and keep the
+    # compiled ones for the next step of an iteration.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Most collected lists have a few entries, so far more than the default 128 fit in memory.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "20000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

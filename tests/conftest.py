@@ -15,6 +15,8 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
         # No result may depend on the session's time zone, so tests run in one far from UTC.
         "spark.sql.session.timeZone": "Pacific/Honolulu",
     }

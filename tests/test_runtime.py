@@ -2,7 +2,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from carespine.runtime.scratch import materialize, shared_folder
+from carespine.runtime.files import exists
+from carespine.runtime.scratch import materialize, shared_folder, temporary_scratch
 from carespine.runtime.threads import in_parallel
 from tests.support.sessions import configured
 
@@ -20,6 +21,13 @@ def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark, tmp_path
     assert files and all(str(tmp_path) in file for file in files)
 
 
+def test_temporary_scratch_removes_only_its_own_tables(spark):
+    kept = materialize(spark.range(3), "kept")
+    with temporary_scratch(spark):
+        removed = materialize(kept, "removed").inputFiles()
+    assert kept.count() == 3 and not any(exists(spark, file) for file in removed)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -66,10 +66,12 @@ def test_salted_join_refuses_joins_that_it_would_get_wrong(skewed):
         salted_join(skewed, skewed, ["key"], "full")
 
 
-def test_many_to_many_join_with_other_heavy_keys_on_each_side(spark, skewed, any_scale):
-    rows = [("cold", number) for number in range(30)] + [("hot", 0), ("hot", 1)]
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_many_to_many_join_with_other_heavy_keys_on_each_side(spark, skewed, any_scale, how):
+    rows = [(key, n) for key in ("cold", None) for n in range(30)] + [("hot", 0), ("hot", 1)]
     other = spark.createDataFrame(rows, "key string, value int")
-    assert_same_table(many_to_many_join(skewed, other, ["key"]), skewed.join(other, "key"))
+    joined = many_to_many_join(skewed, other, ["key"], keep_unmatched=how == "left")
+    assert_same_table(joined, skewed.join(other, "key", how))
 
 
 def test_positions_and_neighbours_continue_across_slices(skewed, any_scale):
