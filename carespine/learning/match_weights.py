@@ -8,6 +8,7 @@ import math
 from collections.abc import Mapping
 from itertools import product
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,6 @@ FIELDS = ("name", "first_word", "address")
 ITERATIONS = 20
 START_MATCH_SHARE, START_M, START_U = 0.01, 0.9, 0.1
 
-WEIGHTS = "field string, agree_count bigint, m_prob double, u_prob double, match_share double"
-
 # Whether a pair agrees in each of the fields.
 Pattern = tuple[bool, ...]
 PATTERNS = list(product([False, True], repeat=len(FIELDS)))
@@ -34,8 +33,10 @@ def learned_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how often each field agrees in true links (`m_prob`) and in other pairs."""
     counts = agreement_patterns(*ProviderModel(spark, data_dir).stored_match_sides())
     match_share, m_probs, u_probs = estimate_weights(counts)
-    rows = zip(FIELDS, _agreeing(counts), m_probs, u_probs, [match_share] * len(FIELDS))
-    return spark.createDataFrame(list(rows), WEIGHTS)
+    weights = pa.table(
+        {"field": FIELDS, "agree_count": _agreeing(counts), "m_prob": m_probs, "u_prob": u_probs}
+    )
+    return spark.createDataFrame(weights).withColumn("match_share", F.lit(match_share))
 
 
 def agreement_patterns(

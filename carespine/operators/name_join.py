@@ -80,6 +80,7 @@ def _measured(names: DataFrame, side: str, block: Sequence[str]) -> DataFrame:
 def _candidates(
     left: DataFrame, right: DataFrame, block: list[str], threshold: int, condition: Column | None
 ) -> DataFrame:
+    """Each pair that may reach the threshold, once."""
     within_reach = _within_reach(threshold)
     if condition is not None:
         within_reach &= condition
@@ -91,18 +92,19 @@ def _candidates(
     crowded = materialize(crowded, "crowded-blocks")
     sparse = left.join(crowded, block, "left_anti")
     direct = salted_join(right, sparse, block, condition=within_reach)
+
+    on = [*block, "piece"]
     pieces = _own_pieces(right.join(crowded, block, "left_semi"), threshold)
+    lookups = _partner_pieces(left.join(crowded, block, "left_semi"), threshold)
+    # The planner takes the lookups to be as few as their names, and must not broadcast them.
     indexed = salted_join(
-        pieces,
-        _partner_pieces(left.join(crowded, block, "left_semi"), threshold).hint("merge"),
-        [*block, "piece"],
-        condition=within_reach,
-        heavy=heavy_keys(pieces, [*block, "piece"], limit),
-    )
-    return direct.unionByName(indexed.drop("piece").distinct())
+        pieces, lookups.hint("merge"), on, "inner", within_reach, heavy_keys(pieces, on, limit)
+    ).drop("piece")
+    return direct.unionByName(indexed.distinct() if threshold >= MIN_PIECED_THRESHOLD else indexed)
 
 
 def _within_reach(threshold: int) -> Column:
+    """False only for pairs whose tallies or lengths prove that they miss the threshold."""
     budget = f"{100 - threshold} * (left_length + right_length)"
     tally_gap = (
         "bit_count(left_tally_low ^ right_tally_low) + "

@@ -24,6 +24,8 @@ HASH_BUCKETS = 4_096
 FULL_BUCKET_FACTOR = 2
 
 MAX_BROADCAST_ROWS = 100_000
+
+# Parquet's usual row group, which is read by one task however it is split.
 SINGLE_SPLIT_BYTES = 128 * 1024 * 1024
 
 SLICE = "_slice"

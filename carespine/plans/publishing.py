@@ -3,7 +3,7 @@
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carespine.operators.sequence import in_sequence
@@ -53,8 +53,9 @@ def write_sheet_extracts(
 ) -> DataFrame:
     """Write each state's rows, in NPI order, as CSV files of at most `row_limit` rows.
 
-    Each extract is one file in `extracts.csv/extract_state=<state>/extract_no=<n>`. The manifest,
-    one row per extract, is written as `extract_manifest` and returned.
+    `master` has one row per NPI and may be filtered in any way. Each extract is one file in
+    `extracts.csv/region=<state>/extract_no=<n>`. The manifest, one row per extract, is returned and
+    also written, with that `region`, as `extract_manifest`.
     """
     if row_limit < 1:
         raise ValueError("row_limit must be at least 1")
@@ -64,11 +65,11 @@ def write_sheet_extracts(
     numbered = materialize(numbered, "extract-numbers")
     # Most states fit one sheet, so the wide rows are joined only to what overflows it.
     overflow = materialize(numbered.where("extract_no > 1").drop("state"), "extract-overflow")
-    folders = ["extract_state", "extract_no"]
+    folders = ["region", "extract_no"]
     extracts = (
         master.join(overflow, "npi", "left")
         .fillna({"extract_no": 1})
-        .withColumn("extract_state", F.col("state"))
+        .withColumn("region", _region_name())
         .repartition(*folders)
         .sortWithinPartitions(*folders, "npi")
         .write.partitionBy(*folders)
@@ -78,13 +79,22 @@ def write_sheet_extracts(
         F.count("*").alias("row_count"),
         F.min("npi").alias("first_npi"),
         F.max("npi").alias("last_npi"),
+        _region_name().alias("region"),
     )
     _, stored = in_parallel(
         master.sparkSession,
         lambda: extracts.save(output_path(out_dir, "extracts", "csv"), "csv", "overwrite"),
         lambda: write_output(manifest, out_dir, "extract_manifest"),
     )
-    return stored
+    return stored.drop("region")
+
+
+def _region_name() -> Column:
+    """A folder name for `state` that is safe and distinct on any file system, whatever its text."""
+    state = F.col("state")
+    readable = F.substring(F.regexp_replace(state, "[^A-Za-z0-9]+", "_"), 1, 30)
+    other = F.concat(readable, F.lit("-"), F.substring(F.sha2(state, 256), 1, 16))
+    return F.when(state.isNull(), "none").when(state.rlike(r"\A[A-Z]{2}\z"), state).otherwise(other)
 
 
 def _measure_columns(table: DataFrame) -> DataFrame:

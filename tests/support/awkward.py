@@ -19,7 +19,7 @@ NPIS = [f"{number * 37:010d}" for number in range(1, 260)]
 CCNS = [f"{number:06d}" for number in range(85)] + ["1", "12", "123", "1234", "12345", ""]
 ENROLLMENT_IDS = {kind: [f"{kind}{number}" for number in range(70)] for kind in "IO"}
 ZIPS = ["004170001", "00417", "10001-2222", " 10001 ", "1-0-0-02", "20002", "123", "", None]
-STATES = ["NY", "NY", "TX", "ny", " NY", "", None]
+STATES = ["NY", "NY", "TX", "ny", " NY", "Île/" * 80, "", None]
 CITIES = ["ALDER", "alder ", "BIRCH", "ÉLAN", "", None]
 STREETS = ["1 Main St", "1 MAIN ST.", "2 Oak Ave, #4", "2 OAK AVE 4", "...", "", None]
 CODES = ["282N00000X", "207Q00000X", "207R00000X", "A", "B", "C", " ", "", None]

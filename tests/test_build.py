@@ -188,7 +188,7 @@ def test_each_extract_is_one_ordered_file_within_the_limit(spark, tmp_path, any_
         (None, 1, 2, "91", "92"),
     ]
     assert len(list(tmp_path.glob("extracts.csv/*/*/*.csv"))) == 5
-    second = csv_rows(tmp_path / "extracts.csv/extract_state=NY/extract_no=2")
+    second = csv_rows(tmp_path / "extracts.csv/region=NY/extract_no=2")
     assert second == [{"npi": npi, "state": "NY"} for npi in npis["NY"][10:20]]
 
 

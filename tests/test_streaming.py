@@ -51,3 +51,10 @@ def test_a_crashed_stream_resumes_without_losing_or_doubling(
     deliver(2)
     result = job(spark, str(data_dir), out_dir, files_per_batch=1)
     assert_same_table(result, run_sql(awkward_dir, f"FROM {{{STATEMENTS[job]}}}"))
+
+
+def test_claims_without_a_problem_are_accepted_whole_and_once(spark, sample_dir, tmp_path):
+    screening.stream_claims_screening(spark, sample_dir, str(tmp_path))
+    accepted = spark.read.parquet(str(tmp_path / "claims_accepted")).drop("batch")
+    clean = "SELECT DISTINCT * FROM payer_claims ANTI JOIN {claim_problems} USING (claim_id)"
+    assert_same_table(accepted, run_sql(sample_dir, clean))
