@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespine.functions.fields import is_individual, is_organization
+from carespine.operators.joins import many_to_many_join, salted_join
 from carespine.operators.overlap import overlapping_sets
-from carespine.operators.skew import heavy_keys, heavy_values, many_to_many_join, salted_join
+from carespine.operators.skew import heavy_keys, heavy_values
 from carespine.plans.model import ProviderModel
 from carespine.runtime.scratch import materialize, materialize_all
 from carespine.runtime.threads import in_parallel

@@ -94,7 +94,7 @@ _JOBS = (
     billing.billing_network_rank,
     billing.billing_network_communities,
     link_classifier.learned_link_classifier,
-    link_classifier.unjudged_link_scores,
+    link_classifier.unlabelled_link_scores,
     match_weights.learned_match_weights,
     org_taxonomy.learned_org_taxonomy,
     group_segments.learned_billing_group_segments,

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespine.functions.fields import ORGANIZATION, is_active
+from carespine.operators.joins import salted_join
 from carespine.operators.rollup import attach_rollups
-from carespine.operators.skew import salted_join
-from carespine.plans.bridge import HIGH_CONFIDENCE, bridge_ccn_npi
+from carespine.plans.bridge import HIGH_CONFIDENCE
 from carespine.plans.jobs import build_table
 from carespine.plans.master import facility_rollup, taxonomy_rollup
 from carespine.plans.model import ProviderModel
 from carespine.plans.tables import organizations_in
-from carespine.runtime.scratch import materialize
 
 GENERAL_HOSPITAL = "282N00000X"
 
@@ -46,8 +45,7 @@ def state_organizations(
 
 def bridged_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the organizations that have facilities, with the facility numbers and scores."""
-    facilities, organizations = ProviderModel(spark, data_dir).stored_match_sides()
-    links = materialize(bridge_ccn_npi(facilities, organizations), "facility-links")
+    _, organizations, links = ProviderModel(spark, data_dir).stored_match()
     return with_facilities(organizations.join(facility_rollup(links), "npi"))
 
 
@@ -55,9 +53,7 @@ def high_confidence_links(
     spark: SparkSession, data_dir: str, min_score: float = HIGH_CONFIDENCE
 ) -> DataFrame:
     """List the single facility links that score high enough to be trusted without a look."""
-    facilities, organizations = ProviderModel(spark, data_dir).stored_match_sides()
-    # A facility's best candidate is the same at any threshold, and a high one prunes more.
-    links = materialize(bridge_ccn_npi(facilities, organizations, min_score), "facility-links")
+    _, organizations, links = ProviderModel(spark, data_dir).stored_match()
     return trusted_links(links, organizations, min_score)
 
 

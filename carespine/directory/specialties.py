@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from carespine.functions.fields import blank_to_null, is_filled, is_individual
 from carespine.operators.dedup import top_per_key
-from carespine.operators.skew import heavy_keys, salted_join
+from carespine.operators.joins import salted_join
+from carespine.operators.skew import heavy_keys
 from carespine.plans.model import ProviderModel
 from carespine.plans.tables import bridge_npi_taxonomy
 from carespine.runtime.scratch import materialize

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carespine.operators.skew import heavy_keys, salted_join
+from carespine.operators.joins import salted_join
+from carespine.operators.skew import heavy_keys
 from carespine.plans.model import ProviderModel
 
 

@@ -7,8 +7,8 @@ from carespine.billing.claims import each_claim_once
 from carespine.functions.fields import is_digits, zip5
 from carespine.functions.names import name_key
 from carespine.operators.dedup import first_per_key
+from carespine.operators.joins import salted_join
 from carespine.operators.name_join import similar_names
-from carespine.operators.skew import salted_join
 from carespine.plans.bridge import DEFAULT_THRESHOLD, keyed_organizations
 from carespine.plans.model import ProviderModel
 from carespine.runtime.scratch import materialize_all

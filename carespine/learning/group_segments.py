@@ -6,7 +6,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carespine.operators.skew import salted_join
+from carespine.operators.joins import salted_join
 from carespine.plans.model import ProviderModel
 from carespine.runtime.scratch import materialize
 from carespine.sources.sinks import write_output

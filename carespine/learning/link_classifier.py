@@ -1,4 +1,4 @@
-"""A classifier for facility links, trained on manual verdicts.
+"""A classifier for facility links, trained on manual labels.
 
 The fixed threshold sees only names. The classifier also weighs the address and whether the
 facility's category fits the organization's taxonomy, so it recognizes trade names and namesakes.
@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from carespine.functions.fields import address_key, or_empty, place_key
 from carespine.functions.names import name_key, name_words
 from carespine.functions.similarity import name_similarity
-from carespine.matching.verdicts import judged_pairs, with_both_records
+from carespine.matching.labels import labelled_pairs, with_both_records
 from carespine.plans.bridge import DEFAULT_THRESHOLD, bridge_ccn_npi
 from carespine.plans.model import ProviderModel
 from carespine.plans.tables import organizations_in
 from carespine.runtime.files import join_path
 from carespine.runtime.scratch import materialize, materialize_all
 from carespine.runtime.threads import in_parallel
-from carespine.sources.sinks import output_folder, write_output
+from carespine.sources.sinks import output_folder, replaceable, write_output
 
 TEST_FROM = "2026-10-01T00:00:00Z"
 
@@ -42,14 +42,14 @@ log = logging.getLogger(__name__)
 def learned_link_classifier(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, test_from: str = TEST_FROM
 ) -> DataFrame:
-    """Train on the pairs last judged before `test_from`, and score all judged pairs.
+    """Train on the pairs last labelled before `test_from`, and score all labelled pairs.
 
     The model is saved as `link_classifier`, for use with `score_pairs`. Its accuracy on the later
     pairs is written beside that of the fixed threshold as `link_classifier_accuracy`.
     """
     tables, out_dir = ProviderModel(spark, data_dir), output_folder(spark, out_dir)
     providers = tables.providers("primary_taxonomy")
-    pairs = judged_pairs(tables.source("link_reviews"), tables.facilities(), providers)
+    pairs = labelled_pairs(tables.source("link_reviews"), tables.facilities(), providers)
     is_early = F.col("reviewed_at") < F.lit(test_from).cast("timestamp")
     examples = pair_features(pairs).select(
         "ccn",
@@ -62,37 +62,38 @@ def learned_link_classifier(
     examples = materialize(examples, "link-examples")
     model = train_link_model(examples.where("split = 'train'"))
     scored = _predict(model, examples)
+    model_path = replaceable(spark, join_path(out_dir, "link_classifier"), "metadata", "stages")
     in_parallel(
         spark,
-        lambda: model.write().overwrite().save(join_path(out_dir, "link_classifier")),
+        lambda: model.write().overwrite().save(model_path),
         lambda: _report_accuracy(scored.where("split = 'test'"), out_dir),
     )
     return scored.select("ccn", "npi", "split", "label", "probability", "predicted")
 
 
-def unjudged_link_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the facility links that have no verdict yet, to check the doubtful ones first."""
+def unlabelled_link_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the facility links that have no label yet, to check the doubtful ones first."""
     tables = ProviderModel(spark, data_dir)
-    verdicts = tables.source("link_reviews")
+    labels = tables.source("link_reviews")
     facilities, providers = materialize_all(
         facilities=tables.facilities(), providers=tables.providers("primary_taxonomy")
     )
-    examples = pair_features(judged_pairs(verdicts, facilities, providers))
+    examples = pair_features(labelled_pairs(labels, facilities, providers))
     model, links = in_parallel(
         spark,
         lambda: train_link_model(materialize(examples, "link-examples")),
         lambda: materialize(bridge_ccn_npi(facilities, organizations_in(providers)), "links"),
     )
-    unjudged = with_both_records(
-        links.join(verdicts, ["ccn", "npi"], "left_anti"), facilities, providers
+    unlabelled = with_both_records(
+        links.join(labels, ["ccn", "npi"], "left_anti"), facilities, providers
     )
-    return score_pairs(model, unjudged).select(
+    return score_pairs(model, unlabelled).select(
         "ccn", "facility_name", "npi", "org_name", "match_score", "probability", "predicted"
     )
 
 
 def score_pairs(model: PipelineModel, pairs: DataFrame) -> DataFrame:
-    """Add `probability` and `predicted` to pairs from `matching.verdicts.with_both_records`."""
+    """Add `probability` and `predicted` to pairs from `matching.labels.with_both_records`."""
     return _predict(model, pair_features(pairs)).select(*pairs.columns, "probability", "predicted")
 
 
@@ -138,7 +139,7 @@ def train_link_model(examples: DataFrame) -> PipelineModel:
     """Fit a logistic regression to `pair_features` with a boolean `label`.
 
     Two prior examples, a match that agrees in everything and a non-match that agrees in nothing,
-    keep the fit defined when the verdicts are few or all alike.
+    keep the fit defined when the labels are few or all alike.
     """
     priors = examples.sparkSession.range(2, numPartitions=1).select(
         *[F.col("id").cast("double").alias(name) for name in ["target", *AGREEMENTS]],

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carespine.functions.fields import address_key
 from carespine.functions.names import name_key, name_words
-from carespine.operators.skew import salted_join
+from carespine.operators.joins import salted_join
 from carespine.plans.bridge import DEFAULT_THRESHOLD, matching_names
 from carespine.plans.model import ProviderModel
 from carespine.runtime.scratch import materialize

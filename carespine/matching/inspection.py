@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespine.operators.dedup import top_per_key
+from carespine.operators.joins import many_to_many_join, salted_join
 from carespine.operators.nearest import nearest_names
 from carespine.operators.sequence import in_sequence
-from carespine.operators.skew import heavy_values, many_to_many_join, salted_join
+from carespine.operators.skew import heavy_values
 from carespine.plans.bridge import (
     DEFAULT_THRESHOLD,
     HIGH_CONFIDENCE,
-    bridge_ccn_npi,
     keyed_facilities,
     keyed_organizations,
     matching_names,
@@ -31,8 +31,7 @@ def fuzzy_candidate_pairs(
 
 def unbridged_facility_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain why each unlinked facility found no organization, and show its nearest miss."""
-    facilities, organizations = ProviderModel(spark, data_dir).stored_match_sides()
-    return nearest_misses(facilities, organizations, bridge_ccn_npi(facilities, organizations))
+    return nearest_misses(*ProviderModel(spark, data_dir).stored_match())
 
 
 def link_review_sample(spark: SparkSession, data_dir: str, per_stratum: int = 10) -> DataFrame:

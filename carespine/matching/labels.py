@@ -1,15 +1,16 @@
-"""Manual verdicts on whether a facility and an organization are the same."""
+"""Pairs of a facility and an organization that were labelled by hand as the same or not."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carespine.operators.dedup import first_per_key
-from carespine.operators.skew import heavy_values, salted_join
+from carespine.operators.joins import salted_join
+from carespine.operators.skew import heavy_values
 
 
-def judged_pairs(verdicts: DataFrame, facilities: DataFrame, providers: DataFrame) -> DataFrame:
-    """Each judged pair of known records, with its latest verdict as `label` and both records."""
-    latest = first_per_key(verdicts, ["ccn", "npi"], [F.desc("reviewed_at"), F.desc("review_id")])
+def labelled_pairs(labels: DataFrame, facilities: DataFrame, providers: DataFrame) -> DataFrame:
+    """Each labelled pair of known records, with its latest `label` and both records."""
+    latest = first_per_key(labels, ["ccn", "npi"], [F.desc("reviewed_at"), F.desc("review_id")])
     pairs = latest.select("ccn", "npi", "reviewed_at", F.col("is_match").alias("label"))
     return with_both_records(pairs, facilities, providers)
 

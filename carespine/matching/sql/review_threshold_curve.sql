@@ -6,7 +6,7 @@ WITH confusion AS (
            count(*) FILTER (NOT label AND NOT accepted) AS true_neg
     FROM (
         SELECT range::INT AS threshold, label, (100 * (n - d) >= range * n) IS TRUE AS accepted
-        FROM range(50, 101) LEFT JOIN {judged_pairs} ON true
+        FROM range(50, 101) LEFT JOIN {labelled_pairs} ON true
     )
     GROUP BY threshold
 )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carespine.functions.names import name_key
 from carespine.functions.similarity import indel_distance, whole_score
-from carespine.matching.verdicts import judged_pairs
+from carespine.matching.labels import labelled_pairs
 from carespine.operators.dedup import top_per_key
 from carespine.plans.bridge import HIGH_CONFIDENCE, best_npi, keyed_facilities, matching_names
 from carespine.plans.model import ProviderModel
@@ -25,10 +25,10 @@ def match_threshold_sweep(spark: SparkSession, data_dir: str, lowest: int = 75)
 
 
 def review_threshold_curve(spark: SparkSession, data_dir: str, lowest: int = 50) -> DataFrame:
-    """Measure each threshold's precision and recall against manual verdicts; mark the best."""
+    """Measure each threshold's precision and recall against manual labels; mark the best."""
     model = ProviderModel(spark, data_dir)
     providers = model.providers("org_name")
-    pairs = judged_pairs(model.source("link_reviews"), model.facilities(), providers)
+    pairs = labelled_pairs(model.source("link_reviews"), model.facilities(), providers)
     return accuracy_by_threshold(pairs, lowest)
 
 
@@ -67,7 +67,7 @@ def coverage_by_threshold(
 
 
 def accuracy_by_threshold(pairs: DataFrame, lowest: int = 50) -> DataFrame:
-    """Per whole threshold from `lowest`: the confusion counts of `judged_pairs` and their F1."""
+    """Per whole threshold from `lowest`: the confusion counts of `labelled_pairs` and their F1."""
     keys = pairs.select(
         "label", name_key("name").alias("left_key"), name_key("org_name").alias("right_key")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carespine.functions.fields import address_key, place_key
 from carespine.functions.names import name_key
 from carespine.functions.similarity import name_similarity
-from carespine.operators.skew import salted_join
+from carespine.operators.joins import salted_join
 from carespine.plans.bridge import (
     DEFAULT_THRESHOLD,
     HIGH_CONFIDENCE,
@@ -14,7 +14,6 @@ from carespine.plans.bridge import (
     matching_records,
 )
 from carespine.plans.model import ProviderModel
-from carespine.runtime.scratch import materialize
 from carespine.sources.sinks import write_output
 
 CITY_METHOD = "name+city_fuzzy"
@@ -24,8 +23,7 @@ def second_pass_city_match(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Retry the unlinked facilities against their whole city, and write the extended bridge."""
-    facilities, organizations = ProviderModel(spark, data_dir).stored_match_sides()
-    links = materialize(bridge_ccn_npi(facilities, organizations), "facility-links")
+    facilities, organizations, links = ProviderModel(spark, data_dir).stored_match()
     extended = extend_by_city(facilities, organizations, links)
     return write_output(extended, out_dir, "bridge_ccn_npi_extended")
 
@@ -39,8 +37,7 @@ def approx_statewide_name_match(
 
 def address_link_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the only organization at an unlinked facility's address, which finds trade names."""
-    facilities, organizations = ProviderModel(spark, data_dir).stored_match_sides()
-    links = materialize(bridge_ccn_npi(facilities, organizations), "facility-links")
+    facilities, organizations, links = ProviderModel(spark, data_dir).stored_match()
     return sole_occupants(facilities.join(links, "ccn", "left_anti"), organizations)
 
 

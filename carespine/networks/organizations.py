@@ -9,12 +9,12 @@ from carespine.operators.chains import roots_cutting_loops
 from carespine.operators.components import connected_components
 from carespine.operators.dedup import top_per_key
 from carespine.operators.groups import with_group_totals
+from carespine.operators.joins import salted_join
 from carespine.operators.name_join import similar_names
-from carespine.operators.skew import heavy_keys, salted_join
-from carespine.plans.bridge import DEFAULT_THRESHOLD, bridge_ccn_npi
+from carespine.operators.skew import heavy_keys
+from carespine.plans.bridge import DEFAULT_THRESHOLD
 from carespine.plans.model import ProviderModel
 from carespine.runtime.scratch import materialize
-from carespine.runtime.threads import in_parallel
 
 # Where a parent is looked for, nearest first.
 PARENT_SCOPES = ("zip5", "state", "national")
@@ -33,12 +33,8 @@ def subpart_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 def health_system_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group organizations into systems by parent links and shared enrolling entities."""
     model = ProviderModel(spark, data_dir)
-    facilities, organizations = model.stored_match_sides()
-    systems, links = in_parallel(
-        spark,
-        lambda: related_organizations(organizations, model.source("enrollments")),
-        lambda: materialize(bridge_ccn_npi(facilities, organizations), "facility-links"),
-    )
+    _, organizations, links = model.stored_match()
+    systems = related_organizations(organizations, model.source("enrollments"))
     return describe_systems(systems, links)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespine.operators.chains import follow_pointers
-from carespine.operators.skew import salted_join
+from carespine.operators.joins import salted_join
 from carespine.sources.tables import read_table
 
 

@@ -7,7 +7,7 @@ length. A chain of n steps takes about log2(n) passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carespine.operators.skew import salted_join
+from carespine.operators.joins import salted_join
 from carespine.runtime.scratch import materialize
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carespine.operators.edges import both_directions, degrees
-from carespine.operators.skew import HeavyKeys, heavy_keys, salted_join
+from carespine.operators.joins import salted_join
+from carespine.operators.skew import HeavyKeys, heavy_keys
 from carespine.runtime.scratch import materialize
 
 # A further level or sweep is made only if it promises at least this much modularity.

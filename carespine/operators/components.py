@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carespine.operators.skew import salted_join
+from carespine.operators.joins import salted_join
 from carespine.runtime.scratch import materialize
 
 # The edges that a task collapses at one time, which bounds its memory.

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carespine.operators.skew import heavy_values, many_to_many_join
+from carespine.operators.joins import many_to_many_join
+from carespine.operators.skew import heavy_values
 from carespine.runtime.threads import in_parallel
 
 

@@ -21,7 +21,8 @@ from carespine.functions.similarity import (
     similarity_score,
     whole_score,
 )
-from carespine.operators.skew import heavy_keys, salted_join
+from carespine.operators.joins import salted_join
+from carespine.operators.skew import keys_above
 from carespine.runtime.scratch import materialize, materialize_all
 from carespine.runtime.settings import DIRECT_BLOCK_NAMES
 
@@ -98,7 +99,7 @@ def _candidates(
     lookups = _partner_pieces(left.join(crowded, block, "left_semi"), threshold)
     # The planner takes the lookups to be as few as their names, and must not broadcast them.
     indexed = salted_join(
-        pieces, lookups.hint("merge"), on, "inner", within_reach, heavy_keys(pieces, on, limit)
+        pieces, lookups.hint("merge"), on, "inner", within_reach, keys_above(pieces, on, limit)
     ).drop("piece")
     return direct.unionByName(indexed.distinct() if threshold >= MIN_PIECED_THRESHOLD else indexed)
 

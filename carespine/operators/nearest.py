@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carespine.functions.indel import distance_table
-from carespine.operators.skew import salted_join
+from carespine.operators.joins import salted_join
 from carespine.runtime.scratch import materialize
 from carespine.runtime.settings import DIRECT_BLOCK_NAMES, SHUFFLE_PARTITIONS
 

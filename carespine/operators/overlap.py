@@ -9,7 +9,8 @@ large part of all sets is the top of nearly all of them and yields next to no ca
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carespine.operators.skew import heavy_keys, heavy_values, salted_join
+from carespine.operators.joins import salted_join
+from carespine.operators.skew import heavy_values, keys_above
 from carespine.runtime.scratch import materialize
 from carespine.runtime.settings import DIRECT_BLOCK_NAMES
 
@@ -30,7 +31,7 @@ def overlapping_sets(memberships: DataFrame) -> DataFrame:
         below_top.toDF("member", "set_b", "top_b"),
         ["member"],
         condition=F.col("set_a") < F.col("set_b"),
-        heavy=heavy_keys(below_top, ["member"], many_sets),
+        heavy=keys_above(below_top, ["member"], many_sets),
     )
 
     # Of two top members, only the lower-ranked one can also be in the other set.

@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carespine.operators.skew import SLICE, HeavyKeys, heavy_keys, slice_in_order
+from carespine.operators.partitioning import SLICE, slice_in_order
+from carespine.operators.skew import heavy_keys
 
 SEPARATOR = "; "
 
@@ -71,13 +72,10 @@ class DistinctCount:
 Measure = OrderedList | DistinctList | DistinctCount
 
 
-def roll_up(
-    rows: DataFrame, key: str, measures: Sequence[Measure], heavy: HeavyKeys | None = None
-) -> DataFrame:
+def roll_up(rows: DataFrame, key: str, measures: Sequence[Measure]) -> DataFrame:
     """One row per non-null key with a column for each measure."""
     rows = rows.where(F.col(key).isNotNull())
-    if heavy is None:
-        heavy = heavy_keys(rows, [key])
+    heavy = heavy_keys(rows, [key])
     is_heavy = heavy.contains([key])
     light = rows.where(~is_heavy).groupBy(key).agg(*[measure.aggregate() for measure in measures])
     if not heavy:

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carespine.operators.skew import SLICE, HeavyKeys, heavy_keys, slice_in_order
+from carespine.operators.partitioning import SLICE, slice_in_order
+from carespine.operators.skew import HeavyKeys, heavy_keys
 
 
 def in_sequence(

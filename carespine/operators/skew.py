@@ -1,4 +1,4 @@
-"""Finding keys that are too large for one task, and spreading their rows over several.
+"""Finding the keys that are too large for one task, so that operators can split them.
 
 Only where rows go depends on what is found here, never which rows come out.
 """
@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carespine.runtime.files import reads_less_than
-from carespine.runtime.scratch import materialize
 from carespine.runtime.settings import ROWS_PER_GROUP, SHUFFLE_PARTITIONS, SKEW_CHECK_MIN_BYTES
 
 # A key outside the heaviest thousand holds less than a thousandth of the rows.
@@ -23,13 +22,6 @@ MAX_HEAVY_KEYS = 1_000
 HASH_BUCKETS = 4_096
 FULL_BUCKET_FACTOR = 2
 
-MAX_BROADCAST_ROWS = 100_000
-
-# Parquet's usual row group, which is read by one task however it is split.
-SINGLE_SPLIT_BYTES = 128 * 1024 * 1024
-
-SLICE = "_slice"
-
 
 @dataclass(frozen=True)
 class HeavyKeys:
@@ -48,27 +40,28 @@ class HeavyKeys:
         return F.expr(f"xxhash64({columns}) IN ({hashes})" if self else "false")
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> HeavyKeys:
+def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
     """Find the keys that hold both many rows and a noticeable share of the table.
 
-    On a table without skew this is one scan of the key columns and next to no shuffle. Pass `limit`
-    where the work on a key grows faster than its rows: every key above it then counts.
+    On a table without skew this is one scan of the key columns and next to no shuffle.
     """
     spark = rows.sparkSession
-    hashed = rows.select(F.xxhash64(*keys).alias("key_hash"))
-    if limit is None:
-        if reads_less_than(hashed, SKEW_CHECK_MIN_BYTES.get(spark)):
-            return HeavyKeys()
-        limit = ROWS_PER_GROUP.get(spark)
-        bucket = F.pmod("key_hash", HASH_BUCKETS)
-        sizes = dict(hashed.groupBy(bucket).count().collect())
-        too_full = max(limit, FULL_BUCKET_FACTOR * sum(sizes.values()) / HASH_BUCKETS)
-        suspects = [number for number, size in sizes.items() if size > too_full]
-        if not suspects:
-            return HeavyKeys()
-        hashed = hashed.where(bucket.isin(suspects))
+    if reads_less_than(rows.select(*keys), SKEW_CHECK_MIN_BYTES.get(spark)):
+        return HeavyKeys()
+    limit, bucket = ROWS_PER_GROUP.get(spark), F.pmod(F.xxhash64(*keys), HASH_BUCKETS)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    too_full = max(limit, FULL_BUCKET_FACTOR * sum(sizes.values()) / HASH_BUCKETS)
+    suspects = [number for number, size in sizes.items() if size > too_full]
+    return keys_above(rows.where(bucket.isin(suspects)), keys, limit) if suspects else HeavyKeys()
+
+
+def keys_above(rows: DataFrame, keys: Sequence[str], limit: int) -> HeavyKeys:
+    """Count each key and take the heaviest of those with more than `limit` rows.
+
+    Use this in place of `heavy_keys` where the work on a key grows faster than its rows.
+    """
     heaviest = (
-        hashed.groupBy("key_hash")
+        rows.groupBy(F.xxhash64(*keys).alias("key_hash"))
         .agg(F.count("*").alias("size"))
         .where(F.col("size") > limit)
         .orderBy(F.desc("size"), "key_hash")
@@ -76,104 +69,10 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -
     )
     if not heaviest:
         return HeavyKeys()
-    parts = min(math.ceil(heaviest[0].size / limit), SHUFFLE_PARTITIONS.get(spark))
+    parts = min(math.ceil(heaviest[0].size / limit), SHUFFLE_PARTITIONS.get(rows.sparkSession))
     return HeavyKeys(tuple(row.key_hash for row in heaviest), parts)
 
 
 def heavy_values(*columns: DataFrame) -> HeavyKeys:
     """The heavy keys of several one-column tables of the same type, found in a single pass."""
     return heavy_keys(reduce(DataFrame.union, columns).toDF("key"), ["key"])
-
-
-def salted_join(
-    skewed: DataFrame,
-    other: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    condition: Column | None = None,
-    heavy: HeavyKeys | None = None,
-) -> DataFrame:
-    """An equi-join that spreads each heavy key of `skewed` over several tasks.
-
-    The rows of `other` are repeated for heavy keys only. The salt is a hash of the row, so a
-    retried task sends every row to the same place; remove exact copies beforehand, since they
-    share a salt. `how` is inner, left, left_semi or left_anti, `condition` is an extra join
-    predicate. The search for heavy keys reads `skewed`; if that is costly to compute, pass the
-    `heavy` keys of the table that it comes from.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would repeat unmatched rows of the replicated side")
-    if heavy is None:
-        heavy = heavy_keys(skewed, on)
-    keys = list(on)
-    if heavy:
-        parts = F.when(heavy.contains(on), heavy.parts).otherwise(1).cast("long")
-        skewed = skewed.withColumn("_salt", F.pmod(F.xxhash64(*skewed.columns), parts))
-        other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-        keys.append("_salt")
-    twins = {key: f"_other_{key}" for key in keys}
-    predicates = [F.col(key) == F.col(twin) for key, twin in twins.items()]
-    if condition is not None:
-        predicates.append(condition)
-    joined = skewed.join(other.withColumnsRenamed(twins), predicates, how)
-    return joined.drop("_salt", *twins.values())
-
-
-def many_to_many_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    keep_unmatched: bool = False,
-    heavy_left: HeavyKeys | None = None,
-    heavy_right: HeavyKeys | None = None,
-) -> DataFrame:
-    """An equi-join in which either side may have heavy keys; each key's heavy side is split.
-
-    It is an inner join, or a left join with `keep_unmatched`.
-    """
-    if heavy_right is None:
-        heavy_right = heavy_keys(right, on)
-    flipped, how = heavy_right.contains(on), "left" if keep_unmatched else "inner"
-    joined = salted_join(left.where(~flipped), right.where(~flipped), on, how, heavy=heavy_left)
-    if not heavy_right:
-        return joined
-    left, right = left.where(flipped), right.where(flipped)
-    joined = joined.unionByName(salted_join(right, left, on, heavy=heavy_right))
-    if not keep_unmatched:
-        return joined
-    unmatched = salted_join(left, right.select(*on).distinct(), on, "left_anti", heavy=heavy_left)
-    return joined.unionByName(unmatched, allowMissingColumns=True)
-
-
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Mark a table of short rows for broadcast, but only if a count shows that it is small."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
-
-
-def spread_small_input(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Before costly per-row work, deal out an input that is too small to be read in many splits."""
-    if not reads_less_than(rows, SINGLE_SPLIT_BYTES):
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-
-
-def sorted_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort rows that come straight from files, breaking ties by the split that they lie in.
-
-    A plain sort would send all rows that tie, such as a mass of copies, to one task.
-    """
-    numbered = rows.withColumn("_split", F.spark_partition_id())
-    return numbered.orderBy(*order, "_split").drop("_split")
-
-
-def slice_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
-    """Cut the rows into even runs of their sort order, numbered in the column `SLICE`.
-
-    Where the cuts fall depends on Spark's range sampling, so the result is stored: every later
-    reader, and every retry, sees the same slices.
-    """
-    slices = SHUFFLE_PARTITIONS.get(rows.sparkSession)
-    ranged = rows.repartitionByRange(slices, *keys, *order)
-    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()), "slices")

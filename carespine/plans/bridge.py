@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carespine.functions.names import match_name, name_key
+from carespine.operators.joins import many_to_many_join, salted_join
 from carespine.operators.name_join import similar_names
-from carespine.operators.skew import many_to_many_join, salted_join
 from carespine.runtime.scratch import materialize
 
 # The score from which a link is made, and the one from which it is trusted without a look.

@@ -16,10 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespine import __version__
-from carespine.operators.skew import sorted_evenly
+from carespine.operators.partitioning import sorted_evenly
 from carespine.plans.bridge import bridge_ccn_npi, bridge_ccn_npi_exact
 from carespine.plans.coverage import coverage_report
-from carespine.plans.inputs import STATE_COLUMNS, BuildOptions, SourcePaths, load_source
+from carespine.plans.inputs import (
+    PARQUET_BUILD,
+    STATE_COLUMNS,
+    BuildOptions,
+    SourcePaths,
+    load_source,
+)
 from carespine.plans.master import master
 from carespine.plans.tables import (
     bridge_npi_taxonomy,
@@ -120,6 +126,16 @@ def run_build(
     return BuildResult(build.out_dir, stored, frozenset(build.reused))
 
 
+def current_table(
+    spark: SparkSession, sources: SourcePaths, out_dir: str, name: str
+) -> DataFrame | None:
+    """A table of a Parquet build with default options, if it is there and still up to date."""
+    if not exists(spark, output_path(out_dir, name)):
+        return None
+    build = _Build(spark, sources, out_dir, PARQUET_BUILD, resume=True)
+    return read_output(spark, out_dir, name) if build.is_complete(name) else None
+
+
 class _Build:
     """The state of one run. Tables that do not depend on each other are built side by side."""
 
@@ -148,6 +164,11 @@ class _Build:
             self._fingerprints[name] = hashlib.sha256(text.encode()).hexdigest()
         return self._fingerprints[name]
 
+    def is_complete(self, name: str) -> bool:
+        """Whether every copy of a table was finished from the present sources and options."""
+        marks = {read_marker(self.spark, marker) for marker in self._markers(name)}
+        return marks == {self.fingerprint(name)}
+
     def get(self, name: str) -> DataFrame:
         """A source or table, produced by the first thread that asks for it."""
         with self._locks[name]:
@@ -159,7 +180,7 @@ class _Build:
         if name not in STEPS:
             path = getattr(self.sources, name)
             return load_source(self.spark, name, path, self.options, self.out_dir)
-        if self.resume and self._is_complete(name):
+        if self.resume and self.is_complete(name):
             self.reused.add(name)
             return read_output(self.spark, self._folders["parquet"], name)
         inputs = parallel_map(self.spark, self.get, STEPS[name].inputs)
@@ -184,10 +205,6 @@ class _Build:
     def _in_order(self, name: str, rows: DataFrame) -> DataFrame:
         return sorted_evenly(rows, ["npi", "slot"]) if self._is_sorted(name) else rows
 
-    def _is_complete(self, name: str) -> bool:
-        marks = {read_marker(self.spark, marker) for marker in self._markers(name)}
-        return marks == {self.fingerprint(name)}
-
     def _markers(self, name: str) -> list[str]:
         return [
             join_path(output_path(folder, name, file_format), FINGERPRINT_FILE)

@@ -71,6 +71,9 @@ class BuildOptions:
             raise ValueError(f"file_format must be one of {', '.join(FILE_FORMATS)}")
 
 
+PARQUET_BUILD = BuildOptions(file_format="parquet")
+
+
 def load_source(
     spark: SparkSession, source: str, path: str | None, options: BuildOptions, out_dir: str
 ) -> DataFrame:

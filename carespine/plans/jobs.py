@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carespine.plans.bridge import DEFAULT_THRESHOLD
 from carespine.plans.build import run_build
-from carespine.plans.inputs import BuildOptions, SourcePaths, load_registry_files
+from carespine.plans.inputs import PARQUET_BUILD, BuildOptions, SourcePaths, load_registry_files
 from carespine.plans.publishing import (
     SHEET_ROWS,
     measure_copies,
@@ -20,15 +20,13 @@ from carespine.plans.publishing import (
 from carespine.sources.sinks import output_folder
 from carespine.sources.tables import table_path
 
-PARQUET = BuildOptions(file_format="parquet")
-
 
 def build_table(
     spark: SparkSession, data_dir: str, table: str, out_dir: str | None = None, **options: object
 ) -> DataFrame:
     """Build one table, and those it needs, as Parquet; `options` are those of `BuildOptions`."""
-    sources = SourcePaths.in_folder(data_dir)
-    return run_build(spark, sources, out_dir, replace(PARQUET, **options), [table]).tables[table]
+    sources, chosen = SourcePaths.in_folder(data_dir), replace(PARQUET_BUILD, **options)
+    return run_build(spark, sources, out_dir, chosen, [table]).tables[table]
 
 
 def build_master(
@@ -44,7 +42,7 @@ def build_national_trusted_unique(
 ) -> DataFrame:
     """The usual national run: one row per NPI taken on trust, no reassignments, Parquet only."""
     sources = replace(SourcePaths.in_folder(data_dir), enrollments=None, reassignments=None)
-    options = replace(PARQUET, trusted_unique=True)
+    options = replace(PARQUET_BUILD, trusted_unique=True)
     return run_build(spark, sources, out_dir, options).tables["master"]
 
 
@@ -57,7 +55,7 @@ def build_master_from_monthly_files(
     """
     registry = files or table_path(data_dir, "registry_lines")
     sources = replace(SourcePaths.in_folder(data_dir), registry=registry)
-    options = replace(PARQUET, quarantine_lines=True)
+    options = replace(PARQUET_BUILD, quarantine_lines=True)
     return run_build(spark, sources, out_dir, options).tables["master"]
 
 
@@ -74,7 +72,7 @@ def build_state_slice(
 def resume_build(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Finish a stopped build in `out_dir`; list each table's rows and whether it was reused."""
     sources = SourcePaths.in_folder(data_dir)
-    return run_build(spark, sources, out_dir, PARQUET, resume=True).summary()
+    return run_build(spark, sources, out_dir, PARQUET_BUILD, resume=True).summary()
 
 
 def build_dim_npi(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from carespine.operators.rollup import (
     attach_rollups,
     roll_up,
 )
-from carespine.operators.skew import HeavyKeys, heavy_values
+from carespine.runtime.threads import in_parallel
 
 PRIMARY_MARK = "*"
 
@@ -19,24 +19,17 @@ def master(
     providers: DataFrame, taxonomies: DataFrame, reassignments: DataFrame, links: DataFrame
 ) -> DataFrame:
     """Attach the four rollups to the identity table, keeping each of its rows once."""
-    heavy = heavy_values(
-        taxonomies.select("npi"),
-        reassignments.select("ind_npi"),
-        reassignments.select("bill_npi"),
-        links.select("npi"),
+    rollups = in_parallel(
+        providers.sparkSession,
+        lambda: taxonomy_rollup(taxonomies),
+        lambda: outgoing_rollup(reassignments),
+        lambda: incoming_rollup(reassignments),
+        lambda: facility_rollup(links),
     )
-    # Most builds have no heavy NPI at all; otherwise each rollup looks for its own.
-    known = None if heavy else heavy
-    rollups = [
-        taxonomy_rollup(taxonomies, known),
-        outgoing_rollup(reassignments, known),
-        incoming_rollup(reassignments, known),
-        facility_rollup(links, known),
-    ]
     return attach_rollups(providers, rollups, "npi")
 
 
-def taxonomy_rollup(taxonomies: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
+def taxonomy_rollup(taxonomies: DataFrame) -> DataFrame:
     """Per NPI, all its codes in slot order with the primary ones marked, and how many differ."""
     mark = F.when(F.col("is_primary"), PRIMARY_MARK).otherwise("")
     labelled = taxonomies.withColumn("label", F.concat("taxonomy_code", mark))
@@ -44,10 +37,10 @@ def taxonomy_rollup(taxonomies: DataFrame, heavy: HeavyKeys | None = None) -> Da
         OrderedList("all_taxonomies", "label", by="slot"),
         DistinctCount("taxonomy_count", "taxonomy_code"),
     ]
-    return roll_up(labelled, "npi", measures, heavy)
+    return roll_up(labelled, "npi", measures)
 
 
-def outgoing_rollup(reassignments: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
+def outgoing_rollup(reassignments: DataFrame) -> DataFrame:
     """Per individual, the organizations that they may bill under."""
     resolved = reassignments.where("bill_npi IS NOT NULL").withColumnRenamed("ind_npi", "npi")
     measures = [
@@ -55,20 +48,20 @@ def outgoing_rollup(reassignments: DataFrame, heavy: HeavyKeys | None = None) ->
         DistinctList("reassigns_to_billing_orgs", "bill_org_name"),
         DistinctCount("reassignment_out_count", "bill_npi"),
     ]
-    return roll_up(resolved, "npi", measures, heavy)
+    return roll_up(resolved, "npi", measures)
 
 
-def incoming_rollup(reassignments: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
+def incoming_rollup(reassignments: DataFrame) -> DataFrame:
     """Per billing organization, the individuals who may bill under it."""
     resolved = reassignments.where("ind_npi IS NOT NULL").withColumnRenamed("bill_npi", "npi")
     measures = [
         DistinctList("receives_reassignment_from_npis", "ind_npi"),
         DistinctCount("reassignment_in_count", "ind_npi"),
     ]
-    return roll_up(resolved, "npi", measures, heavy)
+    return roll_up(resolved, "npi", measures)
 
 
-def facility_rollup(links: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
+def facility_rollup(links: DataFrame) -> DataFrame:
     """Per organization, the numbers, names and scores of its facilities, all in CCN order."""
     scored = links.withColumn("score_text", F.col("match_score").cast("string"))
     measures = [
@@ -76,4 +69,4 @@ def facility_rollup(links: DataFrame, heavy: HeavyKeys | None = None) -> DataFra
         OrderedList("linked_ccn_names", "facility_name", by="ccn"),
         OrderedList("ccn_match_scores", "score_text", by="ccn"),
     ]
-    return roll_up(scored, "npi", measures, heavy)
+    return roll_up(scored, "npi", measures)

@@ -1,21 +1,36 @@
-"""The build's tables as the analysis jobs see them: derived from a data folder when asked for."""
+"""The build's tables as the analysis jobs see them.
+
+A table that a Parquet build with default options has left in the data folder is reused for as long
+as its sources are unchanged. Any other is derived from the sources when a job asks for it.
+"""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carespine.plans import tables
 from carespine.plans.bridge import bridge_ccn_npi
+from carespine.plans.build import current_table
+from carespine.plans.inputs import SourcePaths
 from carespine.runtime.scratch import materialize, materialize_all
 from carespine.sources.tables import read_table
 
 
+class Matched(NamedTuple):
+    """Both sides of the facility match and the links between them, all cheap to read again."""
+
+    facilities: DataFrame
+    organizations: DataFrame
+    links: DataFrame
+
+
 @dataclass(frozen=True)
 class ProviderModel:
-    """Shorthand for the inputs of the jobs that run on a data folder.
+    """The inputs of the jobs that run on a data folder.
 
-    The functions behind those jobs take plain DataFrames, so they run just as well on the stored
-    output of an earlier build. `through` is the last identity column that the caller needs.
+    `through` is the last identity column that the caller needs. The `stored_` methods return
+    tables on disk, for jobs that read them more than once.
     """
 
     spark: SparkSession
@@ -27,37 +42,57 @@ class ProviderModel:
 
     def providers(self, through: str = "tin_status") -> DataFrame:
         """The identity table, dim_npi."""
+        if built := self._built("dim_npi"):
+            return built.select(tables.identity_columns(through))
         return tables.dim_npi(self.source("npi_registry"), through=through)
 
     def organizations(self, through: str = "zip5") -> DataFrame:
         """The organizations of the identity table."""
+        if built := self._built("dim_npi"):
+            return tables.organizations_in(built).select(tables.identity_columns(through))
         return tables.dim_organizations(self.source("npi_registry"), through)
 
     def taxonomies(self) -> DataFrame:
         """The long table of specialties, bridge_npi_taxonomy."""
-        return tables.bridge_npi_taxonomy(self.source("npi_registry"))
+        built = self._built("bridge_npi_taxonomy")
+        return built or tables.bridge_npi_taxonomy(self.source("npi_registry"))
 
     def facilities(self) -> DataFrame:
         """The facility table, dim_ccn."""
-        return tables.dim_ccn(self.source("facilities"))
+        return self._built("dim_ccn") or tables.dim_ccn(self.source("facilities"))
 
     def reassignments(self) -> DataFrame:
         """The resolved reassignments, rel_reassignment."""
+        if built := self._built("rel_reassignment"):
+            return built
         return tables.rel_reassignment(self.source("enrollments"), self.source("reassignments"))
 
     def billing_links(self) -> DataFrame:
         """The distinct pairs of an individual's NPI and an NPI that they may bill under."""
+        if built := self._built("rel_reassignment"):
+            return tables.resolved_pairs(built)
         return tables.billing_links(self.source("enrollments"), self.source("reassignments"))
 
     def stored_billing_links(self) -> DataFrame:
-        """`billing_links` in a scratch table, for jobs that read them more than once."""
+        """`billing_links` on disk."""
         return materialize(self.billing_links(), "billing-links")
 
     def stored_match_sides(self) -> list[DataFrame]:
-        """`facilities` and `organizations` in scratch tables, for jobs that read them again."""
+        """`facilities` and `organizations` on disk."""
         return materialize_all(facilities=self.facilities(), organizations=self.organizations())
 
     def stored_facility_links(self) -> DataFrame:
-        """The links from facilities to organizations, bridge_ccn_npi, in a scratch table."""
-        links = bridge_ccn_npi(self.facilities(), self.organizations())
-        return materialize(links, "facility-links")
+        """The links from facilities to organizations, bridge_ccn_npi, on disk."""
+        return self._links_between(self.facilities(), self.organizations())
+
+    def stored_match(self) -> Matched:
+        """`stored_match_sides` together with their links."""
+        sides = self.stored_match_sides()
+        return Matched(*sides, self._links_between(*sides))
+
+    def _links_between(self, facilities: DataFrame, organizations: DataFrame) -> DataFrame:
+        built = self._built("bridge_ccn_npi")
+        return built or materialize(bridge_ccn_npi(facilities, organizations), "facility-links")
+
+    def _built(self, name: str) -> DataFrame | None:
+        return current_table(self.spark, SourcePaths.in_folder(self.data_dir), self.data_dir, name)

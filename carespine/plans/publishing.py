@@ -15,6 +15,7 @@ from carespine.sources.sinks import (
     FILE_FORMATS,
     output_path,
     read_output,
+    replaceable,
     write_output,
 )
 
@@ -59,6 +60,7 @@ def write_sheet_extracts(
     """
     if row_limit < 1:
         raise ValueError("row_limit must be at least 1")
+    path = replaceable(master.sparkSession, output_path(out_dir, "extracts", "csv"), "region=")
     numbered = in_sequence(master.select("state", "npi"), ["state"], ["npi"]).selectExpr(
         "state", "npi", f"int((position - 1) div {row_limit} + 1) AS extract_no"
     )
@@ -83,7 +85,7 @@ def write_sheet_extracts(
     )
     _, stored = in_parallel(
         master.sparkSession,
-        lambda: extracts.save(output_path(out_dir, "extracts", "csv"), "csv", "overwrite"),
+        lambda: extracts.save(path, "csv", "overwrite"),
         lambda: write_output(manifest, out_dir, "extract_manifest"),
     )
     return stored.drop("region")

@@ -27,6 +27,11 @@ REASSIGNMENT_COLUMNS = (
 ).split()
 
 
+def identity_columns(through: str) -> list[str]:
+    """The identity columns up to and including `through`."""
+    return IDENTITY_COLUMNS[: IDENTITY_COLUMNS.index(through) + 1]
+
+
 def identity_rows(registry: DataFrame, *carried: str) -> DataFrame:
     """The cleaned identity columns of each registry row, followed by the `carried` columns."""
     derived = {
@@ -55,7 +60,7 @@ def dim_npi(
     The columns after `through` only break ties among rows that agree up to there. Leaving them out
     therefore changes no value, and spares reading their source columns.
     """
-    rows = identity_rows(registry).select(IDENTITY_COLUMNS[: IDENTITY_COLUMNS.index(through) + 1])
+    rows = identity_rows(registry).select(identity_columns(through))
     return rows if trusted_unique else first_per_key(rows, ["npi"])
 
 
@@ -135,12 +140,16 @@ def rel_reassignment(enrollments: DataFrame, reassignments: DataFrame) -> DataFr
 
 
 def billing_links(enrollments: DataFrame, reassignments: DataFrame) -> DataFrame:
-    """The distinct (`ind_npi`, `bill_npi`) of `rel_reassignment` with both ends resolved."""
+    """The `resolved_pairs` of `rel_reassignment`, without carrying names through the joins."""
     npis = enrollments.where(is_filled("npi")).select("enrlmt_id", "npi")
     lookups = {
         "reasgn_enrollment_id": npis.toDF("reasgn_enrollment_id", "ind_npi"),
         "rcv_enrollment_id": npis.toDF("rcv_enrollment_id", "bill_npi"),
     }
-    resolved = resolve_edges(reassignment_ids(reassignments), lookups)
+    return resolved_pairs(resolve_edges(reassignment_ids(reassignments), lookups))
+
+
+def resolved_pairs(resolved: DataFrame) -> DataFrame:
+    """The distinct (`ind_npi`, `bill_npi`) of the reassignments that have both."""
     both_ends = "ind_npi IS NOT NULL AND bill_npi IS NOT NULL"
     return resolved.where(both_ends).select("ind_npi", "bill_npi").distinct()

@@ -11,8 +11,10 @@ from carespine.functions.fields import (
     is_organization,
 )
 from carespine.functions.slots import code_column, present_slots, slot_codes, switch_column
-from carespine.operators.skew import heavy_keys, heavy_values, salted_join
-from carespine.plans.tables import dim_npi, reassignment_ids
+from carespine.operators.joins import salted_join
+from carespine.operators.skew import heavy_keys, heavy_values
+from carespine.plans.model import ProviderModel
+from carespine.plans.tables import reassignment_ids
 from carespine.sources.tables import read_table
 
 
@@ -30,8 +32,8 @@ def reassignment_resolution_audit(spark: SparkSession, data_dir: str) -> DataFra
 
 def enrollment_registry_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each enrolled NPI for a missing, deactivated or contradictory registry record."""
-    providers = dim_npi(read_table(spark, data_dir, "npi_registry"), through="state")
-    return reconcile_enrollments(read_table(spark, data_dir, "enrollments"), providers)
+    model = ProviderModel(spark, data_dir)
+    return reconcile_enrollments(model.source("enrollments"), model.providers("state"))
 
 
 def slot_issues(registry: DataFrame) -> DataFrame:

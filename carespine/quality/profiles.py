@@ -42,9 +42,9 @@ def header_drift(lines: DataFrame, column_map: ColumnMap = REGISTRY_HEADERS) ->
     """Per file: its missing columns, unknown headers, taxonomy slots and usable lines."""
     parsed = parse_lines(lines, column_map, required="npi")
     header_lines = lines.where("line_no = 1").select("file_name")
-    verdicts = parsed.data.select("file_name", F.col("reason").isNull().alias("accepted"))
+    outcomes = parsed.data.select("file_name", F.col("reason").isNull().alias("accepted"))
     files = (
-        verdicts.unionByName(header_lines, allowMissingColumns=True)
+        outcomes.unionByName(header_lines, allowMissingColumns=True)
         .groupBy("file_name")
         .agg(
             F.count_if("accepted").alias("accepted_lines"),

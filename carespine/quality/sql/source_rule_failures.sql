@@ -1,4 +1,4 @@
-WITH verdicts AS (
+WITH labels AS (
     SELECT 'npi_registry' AS source_table, 'npi_format' AS rule,
            NOT coalesce(npi SIMILAR TO '[0-9]{10}', false) AS failed
     FROM npi_registry
@@ -35,7 +35,7 @@ WITH verdicts AS (
         ('facilities', ['key_repeated', 'zip_format', 'ccn_format'])
     ) AS sources(source_table, names)
 )
-SELECT source_table, rule, count(verdicts.rule) AS checked_rows,
+SELECT source_table, rule, count(labels.rule) AS checked_rows,
        count(*) FILTER (failed) AS failed_rows
-FROM rules LEFT JOIN verdicts USING (source_table, rule)
+FROM rules LEFT JOIN labels USING (source_table, rule)
 GROUP BY source_table, rule

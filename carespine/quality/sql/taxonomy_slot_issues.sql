@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH labelled AS (
     SELECT npi,
            entity_type IN ('1', '2') AND count(taxonomy_code) = 0 AS no_code,
            count(taxonomy_code) > 0 AND count(taxonomy_code) FILTER (is_primary) = 0 AS no_primary,
@@ -11,6 +11,6 @@ WITH judged AS (
     GROUP BY source_row, npi, entity_type
 )
 SELECT npi, issue, count(*) AS source_rows
-FROM (UNPIVOT judged ON COLUMNS(* EXCLUDE (npi)) INTO NAME issue VALUE found)
+FROM (UNPIVOT labelled ON COLUMNS(* EXCLUDE (npi)) INTO NAME issue VALUE found)
 WHERE found
 GROUP BY npi, issue

@@ -44,7 +44,7 @@ def check_sources(spark: SparkSession, sources: Mapping[str, DataFrame], out_dir
 
 
 def failure_rules(source: str) -> dict[str, Column]:
-    """For each rule that can be judged on one row of a source, the condition of failing it."""
+    """For each rule that can be checked on one row of a source, the condition of failing it."""
     bad_npi = ~is_digits(F.col("npi"), NPI_DIGITS)
     match source:
         case "npi_registry":
@@ -69,13 +69,13 @@ def failure_rules(source: str) -> dict[str, Column]:
 
 
 def _check(source: str, rows: DataFrame, out_dir: str) -> DataFrame:
-    rules, judged = failure_rules(source), rows
+    rules, checked = failure_rules(source), rows
     if source in SOURCE_KEYS:
-        judged = _with_repeat_counts(rows, SOURCE_KEYS[source])
+        checked = _with_repeat_counts(rows, SOURCE_KEYS[source])
         rules["key_repeated"] = F.col("repeat_count").isNotNull()
 
     failed_rules = F.array_compact(F.array(*[F.when(fails, rule) for rule, fails in rules.items()]))
-    failing = judged.where(reduce(lambda one, other: one | other, rules.values()))
+    failing = checked.where(reduce(lambda one, other: one | other, rules.values()))
     quarantine = write_output(
         failing.select(*rows.columns, failed_rules.alias("failed_rules")),
         out_dir,

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from carespine.billing.claims import each_claim_once
 from carespine.functions.calendar import first_midnight_from
 from carespine.operators.dedup import first_per_key
+from carespine.operators.joins import salted_join
 from carespine.operators.sequence import in_sequence
-from carespine.operators.skew import heavy_keys, heavy_values, salted_join
+from carespine.operators.skew import heavy_keys, heavy_values
 from carespine.plans.model import ProviderModel
 from carespine.plans.tables import identity_rows
 from carespine.runtime.scratch import materialize

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from carespine.functions.fields import is_active
 from carespine.operators.dedup import first_per_key
-from carespine.plans.tables import IDENTITY_COLUMNS, dim_npi, identity_rows
+from carespine.plans.model import ProviderModel
+from carespine.plans.tables import IDENTITY_COLUMNS, identity_rows
 from carespine.sources.keyed_table import KeyedTable, open_table
 from carespine.sources.sinks import output_folder
-from carespine.sources.tables import read_table
 
 VERSION_COLUMNS = ("updated_at", "update_id")
 
@@ -24,22 +24,24 @@ def registry_weekly_upsert(
 
     The table is created from the monthly registry if `out_dir` does not hold it yet.
     """
+    model = ProviderModel(spark, data_dir)
     table = open_table(
         spark,
         output_folder(spark, out_dir),
         "dim_npi",
         keys=["npi"],
-        initial=lambda: without_version(dim_npi(read_table(spark, data_dir, "npi_registry"))),
+        initial=lambda: without_version(model.providers()),
     )
-    for batch in delivery_batches(read_table(spark, data_dir, "registry_updates"), batch_count):
+    for batch in delivery_batches(model.source("registry_updates"), batch_count):
         merge_identity_updates(table, batch)
     return table.read().drop("updated_at")
 
 
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List field by field what the updates change in the monthly identity table."""
-    updated = identity_rows(latest_updates(read_table(spark, data_dir, "registry_updates")))
-    return field_changes(dim_npi(read_table(spark, data_dir, "npi_registry")), updated)
+    model = ProviderModel(spark, data_dir)
+    updated = identity_rows(latest_updates(model.source("registry_updates")))
+    return field_changes(model.providers(), updated)
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:

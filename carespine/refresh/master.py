@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carespine.operators.joins import salted_join
 from carespine.operators.rollup import attach_rollups
-from carespine.operators.skew import salted_join
 from carespine.plans.bridge import DEFAULT_THRESHOLD, bridge_ccn_npi
 from carespine.plans.master import (
     facility_rollup,

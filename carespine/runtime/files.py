@@ -27,7 +27,7 @@ def escape_glob(path: str) -> str:
 
 def data_files(spark: SparkSession, pattern: str) -> list[DataFile]:
     """List the data files of a file, folder or glob. Finding none is an error."""
-    file_system, path = _locate(spark, pattern)
+    file_system, path = locate(spark, pattern)
     found = sorted(_walk(file_system, file_system.globStatus(path) or []))
     if not found:
         raise FileNotFoundError(f"no file matches {pattern}")
@@ -36,7 +36,7 @@ def data_files(spark: SparkSession, pattern: str) -> list[DataFile]:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
@@ -44,13 +44,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is present."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.exists(path)
 
 
 def read_marker(spark: SparkSession, location: str) -> str | None:
     """The text of a small marker file, or None if there is no such file."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     if not file_system.exists(path):
         return None
     stream = file_system.open(path)
@@ -62,7 +62,7 @@ def read_marker(spark: SparkSession, location: str) -> str | None:
 
 def write_marker(spark: SparkSession, location: str, text: str) -> None:
     """Create or rewrite a small marker file."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     stream = file_system.create(path, True)
     try:
         stream.write(text.encode())
@@ -70,26 +70,21 @@ def write_marker(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
-def remove_folder(spark: SparkSession, folder: str) -> None:
-    """Delete a folder and all that is in it, if it exists."""
-    file_system, path = _locate(spark, folder)
-    file_system.delete(path, True)
-
-
 def reads_less_than(rows: DataFrame, size: int) -> bool:
     """Whether a DataFrame comes from files that together hold fewer than `size` bytes."""
     spark = rows.sparkSession
     uris = rows.inputFiles()
     total = 0
     for uri in uris:
-        file_system, path = _locate(spark, spark._jvm.java.net.URI(uri))
+        file_system, path = locate(spark, spark._jvm.java.net.URI(uri))
         total += file_system.getFileStatus(path).getLen()
         if total >= size:
             return False
     return bool(uris)
 
 
-def _locate(spark: SparkSession, location: Any) -> tuple[Any, Any]:
+def locate(spark: SparkSession, location: Any) -> tuple[Any, Any]:
+    """The Hadoop file system and path objects of a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 

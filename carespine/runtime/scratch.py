@@ -14,7 +14,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carespine.runtime.files import join_path, remove_folder
+from carespine.runtime.files import join_path, locate
 from carespine.runtime.threads import parallel_map
 
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
@@ -48,11 +48,15 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 
     Results that were not written to a folder of the caller's cannot be read afterwards.
     """
-    _run_folders.append(f"carespine-{uuid.uuid4().hex}")
+    name = f"carespine-{uuid.uuid4().hex}"
+    file_system, own_folder = locate(spark, join_path(shared_folder(spark), name))
+    file_system.mkdirs(own_folder)
+    _run_folders.append(name)
     try:
         yield
     finally:
-        remove_folder(spark, join_path(shared_folder(spark), _run_folders.pop()))
+        _run_folders.remove(name)
+        file_system.delete(own_folder, True)
 
 
 def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:

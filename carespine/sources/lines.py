@@ -1,6 +1,6 @@
 """Line-by-line loading of CSV files that may be damaged.
 
-Each line is one record and is judged alone, so a cut-off line or a stray quote cannot swallow its
+Each line is one record and is checked alone, so a cut-off line or a stray quote cannot swallow its
 neighbours. Every line is either accepted or rejected with a reason. Headers are data too: they are
 joined to the lines, so any number of files and layouts takes the same plan.
 """
@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carespine.operators.skew import broadcast_if_few, spread_small_input
+from carespine.operators.joins import broadcast_if_few
+from carespine.operators.partitioning import spread_small_input
 from carespine.runtime.files import data_files, escape_glob
 from carespine.runtime.scratch import materialize
 from carespine.sources.extracts import is_parquet
@@ -27,7 +28,7 @@ _FIELD_CONTENT = rf'"?+((?<="){_QUOTED_TEXT}|[^",]*+)"?,'
 
 @dataclass(frozen=True)
 class ParsedLines:
-    """CSV files split into fields and judged line by line.
+    """CSV files split into fields and checked line by line.
 
     `headers` has one row per file with a well-formed header: `file_name`, the `header` fields and
     the `positions` (from 1, or 0) of the mapped columns. `data` has one row per other line, with

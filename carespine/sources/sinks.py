@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from carespine.runtime.files import join_path
+from carespine.runtime.files import child_names, join_path
 from carespine.runtime.scratch import new_folder
 
 # The copies that each output format stands for.
@@ -20,6 +20,9 @@ CSV_WRITE_OPTIONS = {
 }
 CSV_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n"}
 
+# How the names of Spark's data files, and of the markers beside them, begin.
+_WRITTEN_BY_SPARK = ("part-", "_", ".")
+
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The folder that a job writes to: `out_dir`, or a new one in the shared scratch space."""
@@ -31,6 +34,17 @@ def output_path(out_dir: str, table: str, file_format: str = "parquet") -> str:
     return join_path(out_dir, f"{table}.{file_format}")
 
 
+def replaceable(spark: SparkSession, path: str, *own_names: str) -> str:
+    """Return `path` if it is free or holds only earlier output; anything else is never replaced.
+
+    `own_names` are further beginnings of names that such output has.
+    """
+    for name in child_names(spark, path):
+        if not name.startswith(_WRITTEN_BY_SPARK + own_names):
+            raise FileExistsError(f"will not replace {path}: {name} is not earlier output")
+    return path
+
+
 def write_output(
     rows: DataFrame, out_dir: str | None, table: str, file_format: str = "parquet"
 ) -> DataFrame:
@@ -38,7 +52,8 @@ def write_output(
     spark = rows.sparkSession
     out_dir = output_folder(spark, out_dir)
     options = CSV_WRITE_OPTIONS if file_format == "csv" else {}
-    rows.write.save(output_path(out_dir, table, file_format), file_format, "overwrite", **options)
+    path = replaceable(spark, output_path(out_dir, table, file_format))
+    rows.write.save(path, file_format, "overwrite", **options)
     return read_output(spark, out_dir, table, file_format, rows.schema)
 
 

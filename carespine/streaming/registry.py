@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from carespine.functions.calendar import MICROS_PER_HOUR, week_start
 from carespine.functions.fields import blank_to_null, is_active, is_organization
+from carespine.operators.joins import salted_join
 from carespine.operators.sequence import in_sequence
-from carespine.operators.skew import heavy_keys, salted_join
+from carespine.operators.skew import heavy_keys
 from carespine.plans.tables import bridge_npi_taxonomy
 from carespine.refresh.identity import VERSION_COLUMNS, unapplied_updates, without_version
 from carespine.sources.keyed_table import KeyedTable, open_table

@@ -10,7 +10,7 @@ from carespine.functions.fields import (
     is_digits,
     is_organization,
 )
-from carespine.operators.skew import salted_join
+from carespine.operators.joins import salted_join
 from carespine.plans.model import ProviderModel
 from carespine.runtime.scratch import materialize
 from carespine.runtime.threads import in_parallel

@@ -51,7 +51,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "inpatient_services": maker.rows(maker.service, 300),
         "nonprofit_filings": maker.rows(maker.filing, 90),
         "payer_claims": maker.rows(maker.claim, 500),
-        "link_reviews": [maker.verdict(number) for number in range(300)],
+        "link_reviews": [maker.label(number) for number in range(300)],
     }
 
 
@@ -167,7 +167,7 @@ class _Maker(random.Random):
             "paid_amount": self.choice([Decimal("10.01"), Decimal("-3.50"), None]),
         }
 
-    def verdict(self, number):
+    def label(self, number):
         return {
             "review_id": number,
             "ccn": self.hot([*CCNS, "999999"]),

@@ -7,16 +7,23 @@ from pathlib import Path
 
 import pytest
 
+from carespine.billing.groups import facility_clinician_roster
 from carespine.cli import main
 from carespine.plans.build import FINGERPRINT_FILE, TABLES, run_build
 from carespine.plans.inputs import BuildOptions, SourcePaths
-from carespine.plans.jobs import build_bridge_npi_taxonomy, build_master_from_monthly_files
+from carespine.plans.jobs import (
+    build_bridge_npi_taxonomy,
+    build_master,
+    build_master_from_monthly_files,
+)
+from carespine.plans.model import ProviderModel
 from carespine.plans.publishing import report_oversized_tables, write_sheet_extracts
 from carespine.quality.validation import validate_sources
 from carespine.sources.layouts import FACILITY_HEADERS, ColumnMaps
 from carespine.sources.sinks import read_output
+from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_table, rows_of, run_sql
-from tests.support.folders import write_csv
+from tests.support.folders import write_csv, write_data_folder
 
 HOSPITAL, REHAB, PRACTICE = "1700000001", "1700000002", "1700000010"
 STONE, NG, DIAZ = "1700000020", "1700000021", "1700000030"
@@ -120,7 +127,7 @@ def test_a_restart_reuses_exactly_what_is_complete_and_current(spark, tmp_path):
     untouched = sorted((out / "dim_npi.parquet").iterdir())
 
     (out / "rel_reassignment.csv" / FINGERPRINT_FILE).unlink()
-    (out / "rel_reassignment.csv" / "torn.csv").write_text("ind_npi\n17")
+    (out / "rel_reassignment.csv" / "part-torn.csv").write_text("ind_npi\n17")
     assert rebuilt() == {"rel_reassignment"}
 
     assert rebuilt(threshold=80) == {"bridge_ccn_npi", "master", "coverage_report"}
@@ -132,6 +139,23 @@ def test_a_restart_reuses_exactly_what_is_complete_and_current(spark, tmp_path):
     assert sorted((out / "dim_npi.parquet").iterdir()) == untouched
 
 
+def test_jobs_reuse_a_build_in_the_data_folder_until_a_source_changes(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path, **awkward_tables())
+    build_master(spark, data_dir, out_dir=data_dir)
+    model = ProviderModel(spark, data_dir)
+
+    def reads(table, name):
+        return all(f"/{name}.parquet" in file for file in table.inputFiles())
+
+    assert reads(model.stored_facility_links(), "bridge_ccn_npi")
+    roster = facility_clinician_roster(spark, data_dir)
+    assert_same_table(roster, run_sql(data_dir, "FROM {facility_clinician_roster}"))
+
+    (tmp_path / "facilities.parquet").touch()
+    assert reads(model.facilities(), "facilities") and reads(model.organizations(), "dim_npi")
+    assert not reads(model.stored_facility_links(), "bridge_ccn_npi")
+
+
 def test_command_line_build_with_a_renamed_header_and_no_reassignments(spark, tmp_path, capsys):
     overrides, out = {"facilities": {"fac_name": "Facility Name"}}, str(tmp_path / "out")
     sources = write_example(tmp_path, ColumnMaps().with_overrides(overrides))

@@ -16,10 +16,10 @@ from carespine.learning.group_segments import learned_billing_group_segments
 from carespine.learning.link_classifier import (
     learned_link_classifier,
     score_pairs,
-    unjudged_link_scores,
+    unlabelled_link_scores,
 )
 from carespine.learning.org_taxonomy import learned_org_taxonomy
-from carespine.matching.verdicts import with_both_records
+from carespine.matching.labels import with_both_records
 from carespine.networks.billing import billing_network_communities, billing_network_rank
 from carespine.plans.model import ProviderModel
 from carespine.sources.sinks import read_output
@@ -83,13 +83,13 @@ def test_communities_are_modular_repeatable_and_within_networks(spark, sample_di
 def test_link_classifier_beats_the_threshold_and_can_be_reloaded(spark, tmp_path):
     data_dir = str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
     scored = learned_link_classifier(spark, data_dir, str(tmp_path))
-    judged = run_sql(
+    labelled = run_sql(
         data_dir,
         """SELECT ccn, npi, if(reviewed_at < '2026-10-01 00:00:00+00', 'train', 'test'), label,
                   (match_score >= 88) IS TRUE = label
-           FROM {judged_pairs}""",
+           FROM {labelled_pairs}""",
     )
-    rows, expected = rows_of(scored), rows_of(judged)
+    rows, expected = rows_of(scored), rows_of(labelled)
     assert [row[:4] for row in rows] == [row[:4] for row in expected]
     accuracy = np.mean([row[3] == row[5] for row in rows if row[2] == "test"])
     baseline = np.mean([row[4] for row in expected if row[2] == "test"])
@@ -105,7 +105,7 @@ def test_link_classifier_beats_the_threshold_and_can_be_reloaded(spark, tmp_path
     assert rows_of(rescored.select(columns)) == rows_of(scored.select(columns))
 
 
-def test_held_out_verdicts_do_not_reach_the_link_classifier(spark, awkward_dir, tmp_path):
+def test_held_out_labels_do_not_reach_the_link_classifier(spark, awkward_dir, tmp_path):
     flipped = with_table_replaced(
         awkward_dir,
         tmp_path / "flipped",
@@ -119,10 +119,10 @@ def test_held_out_verdicts_do_not_reach_the_link_classifier(spark, awkward_dir,
     assert all(0 <= chance <= 1 and predicted == (chance >= 0.5) for *_, chance, predicted in first)
 
 
-def test_every_link_without_a_verdict_is_scored(spark, sample_dir):
-    unjudged = "SELECT ccn, npi FROM {bridge_ccn_npi} ANTI JOIN link_reviews USING (ccn, npi)"
-    scores = unjudged_link_scores(spark, sample_dir).toArrow()
-    assert rows_of(scores.select(["ccn", "npi"])) == rows_of(run_sql(sample_dir, unjudged))
+def test_every_link_without_a_label_is_scored(spark, sample_dir):
+    unlabelled = "SELECT ccn, npi FROM {bridge_ccn_npi} ANTI JOIN link_reviews USING (ccn, npi)"
+    scores = unlabelled_link_scores(spark, sample_dir).toArrow()
+    assert rows_of(scores.select(["ccn", "npi"])) == rows_of(run_sql(sample_dir, unlabelled))
     assert np.mean(scores["predicted"].to_pylist()) > 0.7
 
 

@@ -72,8 +72,8 @@ def test_only_exact_codes_get_a_label(spark):
 
 def test_digits_must_be_ascii_and_fill_the_text(spark):
     rows = [("007",), ("007\n",), ("00７",), ("07",), (None,)]
-    verdicts = evaluate(spark, "text string", rows, fields.is_digits(F.col("text"), 3))
-    assert verdicts == [True, False, False, False, False]
+    answers = evaluate(spark, "text string", rows, fields.is_digits(F.col("text"), 3))
+    assert answers == [True, False, False, False, False]
 
 
 def test_primary_code_is_the_first_marked_one_or_else_the_first_slot(spark):

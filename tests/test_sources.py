@@ -88,8 +88,8 @@ def test_each_line_is_accepted_or_rejected_on_its_own(spark, tmp_path):
     }
     pattern = write_files(tmp_path, a="\n".join(["Name (Legal),ID", *outcomes]), b='"ID\n6')
     records = parse_lines(read_lines(spark, pattern), COLUMN_MAP, required="id").records()
-    judged = rows_of(records.select("file_name", "line_no", "id", "name", "reason"))
-    assert [row[2:] for row in judged] == [*outcomes.values(), (None, None, "bad_header")]
+    checked = rows_of(records.select("file_name", "line_no", "id", "name", "reason"))
+    assert [row[2:] for row in checked] == [*outcomes.values(), (None, None, "bad_header")]
 
 
 def test_csv_output_keeps_every_character(spark, tmp_path):
@@ -104,6 +104,15 @@ def test_csv_output_has_blanks_for_null_and_empty(spark, tmp_path):
     assert file.read_text() == "id,empty,absent,flag\n007,,,true\n"
 
 
+@pytest.mark.parametrize("foreign", ["table.csv", "table.csv/notes.txt"])
+def test_output_never_replaces_files_of_another_origin(spark, tmp_path, foreign):
+    (tmp_path / foreign).parent.mkdir(exist_ok=True)
+    (tmp_path / foreign).write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_output(spark.range(1), str(tmp_path), "table", "csv")
+    assert (tmp_path / foreign).read_text() == "keep"
+
+
 class TestKeyedTable:
     @pytest.fixture
     def rows(self, spark):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carespine.operators.dedup import first_per_key
 from carespine.operators.edges import resolve_edges
+from carespine.operators.joins import many_to_many_join, salted_join
 from carespine.operators.rollup import (
     DistinctCount,
     DistinctList,
@@ -15,7 +16,8 @@ from carespine.operators.rollup import (
     roll_up,
 )
 from carespine.operators.sequence import in_sequence
-from carespine.operators.skew import heavy_keys, many_to_many_join, salted_join
+from carespine.operators.skew import heavy_keys
+from carespine.runtime.scratch import materialize
 from tests.support.compare import assert_same_table, rows_of
 from tests.support.sessions import SPLIT_EVERYTHING, configured
 
@@ -48,7 +50,7 @@ def test_salting_spreads_a_heavy_key_over_tasks(spark):
     rows = spark.range(3000).select(F.lit("hot").alias("key"), "id").repartition(2)
     lookup = spark.createDataFrame([("hot", 1)], "key string, value int")
     with configured(spark, {**SPLIT_EVERYTHING, "spark.sql.shuffle.partitions": "16"}):
-        joined = salted_join(rows.checkpoint(), lookup, ["key"])
+        joined = salted_join(materialize(rows, "rows"), lookup, ["key"])
         loads = Counter(rows_of(joined.select(F.spark_partition_id())))
     assert loads.total() == 3000 and max(loads.values()) < 1000
 
