@@ -38,8 +38,9 @@ class Extract(NamedTuple):
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether a path holds Parquet rather than text files. It must match at least one file."""
-    return all(file.path.endswith(".parquet") for file in data_files(spark, path))
+    """Whether a path, or else each of its files, is named as Parquet. It must match some file."""
+    files = data_files(spark, path)
+    return path.rstrip("/").endswith(".parquet") or all(f.path.endswith(".parquet") for f in files)
 
 
 def read_parquet_extract(spark: SparkSession, path: str, column_map: ColumnMap) -> Extract:

@@ -8,7 +8,7 @@ from carespine.plans.bridge import DEFAULT_THRESHOLD, matching_records
 from carespine.plans.model import ProviderModel
 from carespine.plans.tables import organizations_in
 from carespine.sources.sinks import output_folder
-from carespine.streaming.feeds import FILES_PER_BATCH, BatchLog, drain, read_feed
+from carespine.streaming.feeds import FILES_PER_BATCH, BatchLog, drain, read_feed, without_repeats
 
 FINDINGS = "update_id bigint, ccn string, npi string, match_score double, finding string"
 
@@ -27,12 +27,9 @@ def stream_facility_candidates(
     def append_findings(batch: DataFrame, batch_id: int) -> None:
         findings.append(link_findings(batch, facilities, links), batch_id)
 
-    updates = (
-        organizations_in(read_feed(spark, data_dir, "registry_updates", files_per_batch))
-        .select("update_id", "npi", "org_name", zip5("zip").alias("zip5"))
-        .dropDuplicates(["update_id"])
-    )
-    drain(updates, append_findings, out_dir, "link_findings")
+    feed = organizations_in(read_feed(spark, data_dir, "registry_updates", files_per_batch))
+    updates = feed.select("update_id", "npi", "org_name", zip5("zip").alias("zip5"))
+    drain(without_repeats(updates, ["update_id"]), append_findings, out_dir, "link_findings")
     return findings.read()
 
 

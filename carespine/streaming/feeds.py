@@ -7,6 +7,7 @@ dropped or counted twice. State therefore grows with the ids seen, and is kept o
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from carespine.runtime.files import child_names, data_files, join_path
@@ -47,6 +48,21 @@ def read_feed(
     return reader.parquet(pattern)
 
 
+def without_repeats(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Let only the first row of each key through, however much later another arrives.
+
+    A stream's deduplication has no map-side step of its own. Exact copies are therefore thinned
+    out batch by batch before its shuffle, so that a mass of them does not flood one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema.toNullable()).dropDuplicates(keys)
+
+
 def drain(
     stream: DataFrame,
     write_batch: Callable[[DataFrame, int], None],

@@ -7,13 +7,13 @@ from carespine.functions.calendar import MICROS_PER_HOUR, week_start
 from carespine.functions.fields import blank_to_null, is_active, is_organization
 from carespine.operators.joins import salted_join
 from carespine.operators.sequence import in_sequence
-from carespine.operators.skew import heavy_keys
+from carespine.operators.skew import HeavyKeys, heavy_keys
 from carespine.plans.tables import bridge_npi_taxonomy
 from carespine.refresh.identity import VERSION_COLUMNS, unapplied_updates, without_version
 from carespine.sources.keyed_table import KeyedTable, open_table
 from carespine.sources.sinks import output_folder
 from carespine.sources.tables import read_table
-from carespine.streaming.feeds import FILES_PER_BATCH, BatchLog, drain, read_feed
+from carespine.streaming.feeds import FILES_PER_BATCH, BatchLog, drain, read_feed, without_repeats
 
 # Deliveries are weekly, so an update that takes more than eight days has missed one.
 LATE_AFTER_HOURS = 192
@@ -58,12 +58,12 @@ def stream_provider_status(
         log.append(batch, batch_id)
         events = log.read()
         heavy = heavy_keys(events, ["npi"])
-        touched = batch.select("npi").distinct()
-        statuses.upsert(status_summary(salted_join(events, touched, ["npi"], heavy=heavy)))
+        touched = salted_join(events, batch.select("npi").distinct(), ["npi"], heavy=heavy)
+        statuses.upsert(status_summary(touched, heavy))
 
     feed = read_feed(spark, data_dir, "registry_updates", files_per_batch)
     arrivals = feed.select("npi", *VERSION_COLUMNS, is_active().alias("active"))
-    drain(arrivals.dropDuplicates(["update_id"]), update_statuses, out_dir, "provider_status")
+    drain(without_repeats(arrivals, ["update_id"]), update_statuses, out_dir, "provider_status")
     return statuses.read()
 
 
@@ -93,11 +93,11 @@ def merge_taxonomies(bridge: KeyedTable, updates: DataFrame) -> None:
     bridge.upsert(rows.unionByName(versions, allowMissingColumns=True))
 
 
-def status_summary(events: DataFrame) -> DataFrame:
+def status_summary(events: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
     """From distinct status events, each NPI's present status and how often it has flipped."""
     flips = F.expr("NOT previous <=> active")
     return (
-        in_sequence(events, ["npi"], VERSION_COLUMNS, F.col("active"))
+        in_sequence(events, ["npi"], VERSION_COLUMNS, F.col("active"), heavy)
         .groupBy("npi")
         .agg(
             F.count("*").alias("update_count"),
@@ -124,7 +124,7 @@ def weekly_counts(updates: DataFrame) -> DataFrame:
         F.expr("stack(2, true, string(update_id), false, npi) AS (is_update, fact)"),
     )
     return (
-        facts.dropDuplicates(["week_start", "state", "is_update", "fact"])
+        without_repeats(facts, ["week_start", "state", "is_update", "fact"])
         .groupBy("week_start", "state")
         .agg(
             F.expr("count_if(is_update) AS update_count"),

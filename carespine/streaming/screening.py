@@ -16,7 +16,7 @@ from carespine.runtime.scratch import materialize
 from carespine.runtime.threads import in_parallel
 from carespine.sources.sinks import output_folder
 from carespine.sources.tables import SCHEMAS
-from carespine.streaming.feeds import FILES_PER_BATCH, BatchLog, drain, read_feed
+from carespine.streaming.feeds import FILES_PER_BATCH, BatchLog, drain, read_feed, without_repeats
 
 ROLES = ("billing", "rendering", "attending")
 PROBLEMS = "provider_role string, npi string, problem string"
@@ -46,7 +46,7 @@ def stream_claims_screening(
         )
 
     claims = read_feed(spark, data_dir, "payer_claims", files_per_batch)
-    drain(claims.dropDuplicates(["claim_id"]), screen, out_dir, "claims_screening")
+    drain(without_repeats(claims, ["claim_id"]), screen, out_dir, "claims_screening")
     return quarantine.read().select("claim_id", "provider_role", "npi", "problem")
 
 
