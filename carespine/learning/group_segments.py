@@ -77,5 +77,8 @@ def _codes_in(mixes: DataFrame) -> list[str]:
 def _cluster(vectors: DataFrame, segments: int) -> DataFrame:
     if vectors.isEmpty():
         return vectors.withColumn("segment", F.lit(0))
-    k_means = KMeans(k=segments, predictionCol="segment", seed=0, initSteps=3, maxIter=50)
+    # The block solver fails when there are fewer distinct vectors than segments.
+    k_means = KMeans(
+        k=segments, predictionCol="segment", solver="row", seed=0, initSteps=3, maxIter=50
+    )
     return k_means.fit(vectors).transform(vectors)

@@ -1,7 +1,7 @@
 """Evidence for choosing the match threshold: coverage, ambiguity, precision and recall.
 
-Pairs are scored once. Each threshold's figures are then sums over a histogram of whole
-scores, which has at most 101 rows.
+Pairs are scored once. Each threshold's figures are then sums over a histogram of whole scores,
+which has at most 101 rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -17,7 +17,8 @@ from carespine.operators.joins import salted_join
 from carespine.operators.skew import HeavyKeys, heavy_keys
 from carespine.runtime.scratch import materialize
 
-# A further level or sweep is made only if it promises at least this much modularity.
+# Merging or moving ends when it adds less than this share of the modularity reached so far. An
+# absolute limit would not do: in a dense graph, the first levels gain next to nothing.
 MIN_GAIN = 0.005
 
 
@@ -28,12 +29,13 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
     if not volume:
         return degrees(edges).withColumn("community", F.col("node"))
 
-    graph, levels = arcs, []
+    graph, levels, gains = arcs, [], []
     while True:
         hubs = heavy_keys(graph, ["node"])
         merges = materialize(_best_merges(graph, hubs, volume), "merges")
         levels.append(merges)
-        if 2 * merges.agg(F.sum("gain")).first()[0] / volume < MIN_GAIN:
+        gains.append(merges.agg(F.sum("gain")).first()[0])
+        if gains[-1] <= MIN_GAIN * sum(gains):
             break
         graph = _redirect(_redirect(graph, "node", merges, hubs), "neighbour", merges, hubs)
         graph = graph.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
@@ -55,7 +57,7 @@ def _best_merges(graph: DataFrame, heavy: HeavyKeys, volume: int) -> DataFrame:
         "node",
         "neighbour AS target",
         f"weight - size * (other / {volume}) AS gain",
-        "other > size OR (other = size AND xxhash64(neighbour) < xxhash64(node)) AS upward",
+        "other > size OR (other = size AND xxhash64(neighbour) > xxhash64(node)) AS upward",
     )
     best = F.max(F.struct("gain", F.xxhash64("target").alias("tie"), "target", "upward"))
     wishes = options.where("gain > 0").groupBy("node").agg(best.alias("best")).where("best.upward")
@@ -82,7 +84,7 @@ def _refine(arcs: DataFrame, volume: int, members: DataFrame) -> DataFrame:
         if quality <= best_quality + MIN_GAIN / 10:
             break
         best, best_quality = members, quality
-        if promised < MIN_GAIN:
+        if promised <= MIN_GAIN * abs(quality):
             break
         moves = f"best.pull > staying AND xxhash64(node, {sweep}) > 0"
         members = options.selectExpr(

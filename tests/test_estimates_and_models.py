@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel
 
 from carespine.billing.groups import approx_group_size_quantiles
 from carespine.directory.specialties import approx_specialty_counts
-from carespine.learning.group_segments import learned_billing_group_segments
+from carespine.learning.group_segments import learned_billing_group_segments, segment_groups
 from carespine.learning.link_classifier import (
     learned_link_classifier,
     score_pairs,
@@ -170,6 +170,16 @@ def test_segments_are_tight_and_stable(spark, sample_dir, tmp_path):
     assert stored == [(*key, pytest.approx(share)) for key, share in means.stack().items() if share]
 
 
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_fewer_distinct_mixes_than_segments(spark, kinds):
+    mixes = [(f"npi{n}", 6, {"A": 1 + n % kinds, "B": 5 - n % kinds}) for n in range(9)]
+    schema = "bill_npi string, member_count bigint, mix map<string, bigint>"
+    assignments, _ = segment_groups(spark.createDataFrame(mixes, schema))
+    rows = assignments.collect()
+    assert len({row.segment for row in rows}) == kinds
+    assert [row.distance for row in rows] == pytest.approx([0] * 9)
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -9,6 +9,7 @@ from carespine.operators.communities import modularity_communities
 from carespine.operators.components import connected_components
 from carespine.operators.overlap import overlapping_sets
 from carespine.operators.pagerank import pagerank
+from carespine.runtime.scratch import materialize
 from tests.support import brute
 from tests.support.compare import rows_of
 
@@ -77,6 +78,15 @@ def test_communities_recover_planted_groups(spark, any_scale):
     assert brute.modularity(edges, brute.partition_of(rows_of(found))) >= 0.65
 
 
+def test_communities_form_in_dense_graphs_where_first_mergers_gain_little(spark):
+    cliques = [[f"c{clique}n{node}" for node in range(220)] for clique in range(4)]
+    edges = [pair for clique in cliques for pair in combinations(clique, 2)]
+    edges += pairwise(clique[0] for clique in cliques)
+    found = modularity_communities(materialize(edge_table(spark, edges), "edges"))
+    labels = rows_of(found.select("node", "community"))
+    assert brute.partition_of(labels) == set(map(frozenset, cliques))
+
+
 def test_overlaps_with_members_that_are_in_most_sets(spark, any_scale):
     chance, sets = random.Random(2), defaultdict(set)
     for name in [f"set{number}" for number in range(60)]:
