@@ -4,7 +4,7 @@ Each task collapses the edges it holds into stars around local roots. A node tha
 saw ties their roots together, and those ties are the next, smaller graph. Roots are chosen by a
 fresh hash at each level, so a constant share of the nodes drops out every time and the levels are
 logarithmic in number, whatever the graph's shape. The edge count never grows, and a hub costs one
-row per task.
+row per task. Once few edges are left, one task finishes them.
 """
 
 import itertools
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from carespine.operators.joins import salted_join
 from carespine.runtime.scratch import materialize
+from carespine.runtime.settings import ROWS_PER_GROUP
 
 # The edges that a task collapses at one time, which bounds its memory.
 EDGES_PER_CHUNK = 1_000_000
@@ -28,20 +29,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each `node` of a two-column table of non-null text ids with its `component`.
+    """Label each `node` of a two-column table of non-null ids with its `component`.
 
-    The label is the id of some member; which one is left open.
+    Ids are texts or integers. The label is the id of some member; which one is left open.
     """
     levels = []
     for level in itertools.count():
-        stars = materialize(_local_stars(edges.toDF("one", "other"), level), "stars")
+        edges = materialize(edges.toDF("one", "other"), "edges")
+        if edges.count() <= min(ROWS_PER_GROUP.get(edges.sparkSession), EDGES_PER_CHUNK):
+            stars = _collapsed(_ranked(edges, level).coalesce(1)).toDF("node", "component")
+            levels.append(materialize(stars, "stars"))
+            break
+        # An edge goes where its higher-ranked end is; rebalancing splits the partition of a hub.
+        placed = _ranked(edges, level).withColumn("home", F.greatest("one_rank", "other_rank"))
+        stars = materialize(_collapsed(placed.hint("rebalance", "home")), "stars")
         roots = stars.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
         roots = materialize(roots, "roots").withColumn("component", F.col("roots")[0])
         levels.append(roots.select("node", "component"))
-        edges = roots.select("component", F.explode("roots")).where("col <> component")
-        if edges.isEmpty():
-            break
-        edges = edges.distinct()
+        edges = roots.select("component", F.explode("roots")).where("col <> component").distinct()
 
     labels = levels.pop()
     for finer in reversed(levels):
@@ -50,16 +55,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return materialize(labels, "components") if levels else labels
 
 
-def _local_stars(edges: DataFrame, level: int) -> DataFrame:
-    ranked = edges.select(
+def _ranked(edges: DataFrame, level: int) -> DataFrame:
+    return edges.select(
         "one",
         "other",
         F.xxhash64("one", F.lit(level)).alias("one_rank"),
         F.xxhash64("other", F.lit(level)).alias("other_rank"),
     )
-    # An edge goes where its higher-ranked end is; rebalancing splits the partition of a hub.
-    placed = ranked.withColumn("home", F.greatest("one_rank", "other_rank"))
-    return placed.hint("rebalance", "home").mapInArrow(_collapse, "node string, root string")
+
+
+def _collapsed(ranked: DataFrame) -> DataFrame:
+    id_type = ranked.schema["one"].dataType.simpleString()
+    return ranked.mapInArrow(_collapse, f"node {id_type}, root {id_type}")
 
 
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
