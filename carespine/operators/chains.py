@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carespine.operators.joins import salted_join
-from carespine.runtime.scratch import materialize
+from carespine.runtime.scratch import materialize, supersede
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -56,6 +56,6 @@ def _walk(pointers: DataFrame, find_loop_heads: bool) -> DataFrame:
             (finishes | descends).alias("news"),
         )
         settled = walks.where("finished").withColumn("news", F.lit(False))
-        walks = materialize(doubled.unionByName(settled).hint("rebalance"), "walks")
+        walks = supersede(walks, doubled.unionByName(settled).hint("rebalance"), "walks")
         if walks.where("news").isEmpty():
             return walks

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carespine.operators.edges import both_directions, degrees
 from carespine.operators.joins import salted_join
 from carespine.operators.skew import HeavyKeys, heavy_keys
-from carespine.runtime.scratch import materialize
+from carespine.runtime.scratch import materialize, release, supersede
 
 # Merging or moving ends when it adds less than this share of the modularity reached so far. An
 # absolute limit would not do: in a dense graph, the first levels gain next to nothing.
@@ -74,8 +74,8 @@ def _refine(arcs: DataFrame, volume: int, members: DataFrame) -> DataFrame:
     """
     heavy = heavy_keys(arcs, ["node"])
     best, best_quality = members, -1.0
+    members = materialize(members, "members")
     for sweep in itertools.count():
-        members = materialize(members, "members")
         options = materialize(_node_options(arcs, heavy, volume, members), "node-options")
         quality, promised = options.selectExpr(
             f"sum(staying - degree * (degree / {volume})) / {volume}",
@@ -83,6 +83,8 @@ def _refine(arcs: DataFrame, volume: int, members: DataFrame) -> DataFrame:
         ).first()
         if quality <= best_quality + MIN_GAIN / 10:
             break
+        if sweep:
+            release(best)
         best, best_quality = members, quality
         if promised <= MIN_GAIN * abs(quality):
             break
@@ -90,6 +92,8 @@ def _refine(arcs: DataFrame, volume: int, members: DataFrame) -> DataFrame:
         members = options.selectExpr(
             "node", "degree", f"IF({moves}, best.target, community) AS community"
         )
+        members = supersede(options, members, "members")
+    release(options)
     return best
 
 

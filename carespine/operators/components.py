@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carespine.operators.joins import salted_join
-from carespine.runtime.scratch import materialize
+from carespine.runtime.scratch import materialize, supersede
 from carespine.runtime.settings import ROWS_PER_GROUP
 
 # The edges that a task collapses at one time, which bounds its memory.
@@ -38,13 +38,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(edges.toDF("one", "other"), "edges")
         if edges.count() <= min(ROWS_PER_GROUP.get(edges.sparkSession), EDGES_PER_CHUNK):
             stars = _collapsed(_ranked(edges, level).coalesce(1)).toDF("node", "component")
-            levels.append(materialize(stars, "stars"))
+            levels.append(supersede(edges, stars, "stars"))
             break
         # An edge goes where its higher-ranked end is; rebalancing splits the partition of a hub.
         placed = _ranked(edges, level).withColumn("home", F.greatest("one_rank", "other_rank"))
-        stars = materialize(_collapsed(placed.hint("rebalance", "home")), "stars")
+        stars = supersede(edges, _collapsed(placed.hint("rebalance", "home")), "stars")
         roots = stars.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
-        roots = materialize(roots, "roots").withColumn("component", F.col("roots")[0])
+        roots = supersede(stars, roots, "roots").withColumn("component", F.col("roots")[0])
         levels.append(roots.select("node", "component"))
         edges = roots.select("component", F.explode("roots")).where("col <> component").distinct()
 

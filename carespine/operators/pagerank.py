@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carespine.operators.edges import both_directions, degrees
 from carespine.operators.joins import salted_join
 from carespine.operators.skew import HeavyKeys, heavy_keys
-from carespine.runtime.scratch import materialize, materialize_all
+from carespine.runtime.scratch import materialize, materialize_all, supersede
 
 MAX_STEPS_PER_CHECKPOINT = 6
 
@@ -52,10 +52,11 @@ def _core_ranks(arcs: DataFrame, heavy: HeavyKeys, damping: float, tolerance: fl
     # With this filter spelled out, every step reads the arcs alike and reuses one shuffle of them.
     inner, steps = inner.where("neighbour IS NOT NULL"), MAX_STEPS_PER_CHECKPOINT
     while steps > 0:
+        stored = state
         for _ in range(min(steps, MAX_STEPS_PER_CHECKPOINT)):
             sent = salted_join(inner, state.drop("rank").hint("merge"), ["node"], heavy=heavy)
             state = _next_state(sent, damping)
-        state = materialize(state, "ranks")
+        state = supersede(stored, state, "ranks")
         steps = _steps_to_go(state, damping, tolerance)
     return state.select("node", "degree", "rank")
 

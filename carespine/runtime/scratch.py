@@ -11,6 +11,8 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,8 +22,11 @@ from carespine.runtime.threads import parallel_map
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 _FOLDER_LOCK = threading.Lock()
 
-# The subfolder of this process, followed by those of the open `temporary_scratch` blocks.
-_run_folders = [f"carespine-{uuid.uuid4().hex}"]
+# The subfolder of this process, or that of the innermost `temporary_scratch` block of a thread.
+_run_folder = ContextVar("run_folder", default=f"carespine-{uuid.uuid4().hex}")
+
+# The folder that `materialize` made for each table that it returned.
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,23 +44,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside this run's part of the shared folder."""
-    return join_path(shared_folder(spark), _run_folders[-1], f"{label}-{uuid.uuid4().hex}")
+    return join_path(shared_folder(spark), _run_folder.get(), f"{label}-{uuid.uuid4().hex}")
 
 
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """Keep the scratch tables that this process makes in a block apart, and remove them after it.
+    """Keep the scratch tables that this thread makes in a block apart, and remove them after it.
 
     Results that were not written to a folder of the caller's cannot be read afterwards.
     """
     name = f"carespine-{uuid.uuid4().hex}"
     file_system, own_folder = locate(spark, join_path(shared_folder(spark), name))
     file_system.mkdirs(own_folder)
-    _run_folders.append(name)
+    token = _run_folder.set(name)
     try:
         yield
     finally:
-        _run_folders.remove(name)
+        _run_folder.reset(token)
         file_system.delete(own_folder, True)
 
 
@@ -64,7 +69,27 @@ def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None)
     spark = reader or rows.sparkSession
     path = new_folder(spark, label)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _own_tables[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again.
+
+    Only the very DataFrames that `materialize` returned are acted on; any other is left alone.
+    """
+    for table in tables:
+        if folder := _own_tables.pop(table, None):
+            file_system, path = locate(table.sparkSession, folder)
+            file_system.delete(path, True)
+
+
+def supersede(table: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+    """`materialize` the next state of an iteration, then `release` the `table` it came from."""
+    successor = materialize(rows, label)
+    release(table)
+    return successor
 
 
 def materialize_all(**tables: DataFrame) -> list[DataFrame]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,9 +17,10 @@ Result = TypeVar("Result")
 def parallel_map(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Apply `action` to each item in threads that keep the caller's job group and tags."""
+    """Apply `action` to each item in threads that keep the caller's job group and context."""
+    target = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, target(action), item) for item in items]
         return [future.result() for future in futures]
 
 
