@@ -1,21 +1,22 @@
 """Peer groups of billing organizations, by k-means over their members' specialty mix."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carespine.operators.joins import salted_join
+from carespine.operators.sequence import in_sequence
 from carespine.plans.model import ProviderModel
-from carespine.runtime.scratch import materialize
+from carespine.runtime.scratch import materialize, new_folder
 from carespine.sources.sinks import write_output
 
 SEGMENTS = 12
 MIN_MEMBERS = 5
 
-# The taxonomy list has under a thousand codes. Far more means that the column holds other data.
-MAX_CODES = 20_000
+# A squared distance below this is rounding error: the group lies on its segment's mean.
+_ROUNDING = 1e-14
 
 
 def learned_billing_group_segments(
@@ -46,32 +47,53 @@ def specialty_mixes(links: DataFrame, providers: DataFrame) -> DataFrame:
 
 
 def segment_groups(mixes: DataFrame, segments: int = SEGMENTS) -> tuple[DataFrame, DataFrame]:
-    """Each group's `segment` and `distance` to its mean, and each segment's mean code shares."""
-    codes = F.lit(_codes_in(mixes)).cast("array<string>")
-    members = F.col("member_count")
-    shares = F.transform(codes, lambda code: F.coalesce(F.col("mix")[code], F.lit(0)) / members)
-    vectors = mixes.select("bill_npi", "member_count", array_to_vector(shares).alias("features"))
-    assigned = materialize(_cluster(materialize(vectors, "mix-vectors"), segments), "segments")
-    mean = vector_to_array(Summarizer.mean(F.col("features")))
-    means = materialize(assigned.groupBy("segment").agg(mean.alias("mean")), "segment-means")
-
-    gaps = F.zip_with(vector_to_array(F.col("features")), "mean", lambda own, usual: own - usual)
-    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
-    # There is one mean per segment, so the broadcast is bounded.
-    assignments = assigned.join(F.broadcast(means), "segment").select(
-        "bill_npi", "member_count", "segment", distance.alias("distance")
-    )
-    mean_shares = means.select(
-        "segment", F.explode(F.map_from_arrays(codes, "mean")).alias("taxonomy_code", "mean_share")
+    """Each group's `segment` and `distance` to its mean, and each segment's mean code shares.
+
+    Work and storage follow the codes that each group has, not the number of codes there are.
+    """
+    shares = mixes.select("bill_npi", "member_count", F.explode("mix").alias("code", "members"))
+    shares = shares.withColumn("share", F.col("members") / F.col("member_count"))
+    assigned = _cluster(_sparse_vectors(shares), segments).select("bill_npi", "segment")
+    assigned = materialize(assigned, "segments")
+    shares = shares.join(assigned, "bill_npi")
+
+    # These two tables have one row per segment, so their broadcast is bounded.
+    sizes = F.broadcast(assigned.groupBy("segment").agg(F.count("*").alias("groups")))
+    totals = shares.groupBy("segment", "code").agg(F.sum("share").alias("total"))
+    means = totals.join(sizes, "segment").selectExpr("segment", "code", "total / groups AS mean")
+    means = materialize(means, "segment-means")
+    norms = F.broadcast(means.groupBy("segment").agg(F.expr("sum(mean * mean) AS norm")))
+
+    # A code that a group lacks adds its mean squared, which the segment's norm already holds.
+    squared = F.col("norm") + F.col("own_part")
+    assignments = (
+        salted_join(shares, means, ["segment", "code"])
+        .groupBy("bill_npi", "member_count", "segment")
+        .agg(F.expr("sum(share * (share - 2 * mean)) AS own_part"))
+        .join(norms, "segment")
+        .withColumn("distance", F.when(squared > _ROUNDING, F.sqrt(squared)).otherwise(0.0))
+        .select("bill_npi", "member_count", "segment", "distance")
     )
-    return assignments, mean_shares.where("mean_share > 0")
+    return assignments, means.toDF("segment", "taxonomy_code", "mean_share")
+
 
+def _sparse_vectors(shares: DataFrame) -> DataFrame:
+    """Each group's shares as stored `features`.
 
-def _codes_in(mixes: DataFrame) -> list[str]:
-    codes = mixes.select(F.explode(F.map_keys("mix")).alias("code")).distinct().take(MAX_CODES + 1)
-    if len(codes) > MAX_CODES:
-        raise ValueError(f"primary_taxonomy holds more than {MAX_CODES} different codes")
-    return sorted(row.code for row in codes)
+    No SQL function makes a sparse vector, so its fields are written and then read back as one.
+    """
+    spark = shares.sparkSession
+    codes = shares.select(F.lit(0).alias("all"), "code").distinct()
+    codes = materialize(in_sequence(codes, ["all"], ["code"]).drop("all"), "codes")
+    entry = F.struct((F.col("position") - 1).cast("int").alias("index"), "share")
+    entries = salted_join(shares, codes, ["code"]).groupBy("bill_npi")
+    entries = entries.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    fields = F.struct(F.lit(0), F.lit(codes.count()), "entries.index", "entries.share")
+    features = fields.cast(VectorUDT.sqlType().toNullable()).alias("features")
+    folder = new_folder(spark, "mix-vectors")
+    entries.select("bill_npi", features).write.parquet(folder)
+    schema = StructType().add("bill_npi", "string").add("features", VectorUDT())
+    return spark.read.schema(schema).parquet(folder)
 
 
 def _cluster(vectors: DataFrame, segments: int) -> DataFrame:

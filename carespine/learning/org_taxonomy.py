@@ -16,8 +16,10 @@ from carespine.sources.sinks import write_output
 # NPIs that end in these digits are held out, to measure accuracy on names not trained on.
 TEST_DIGITS = ("0", "1")
 
-# Words are hashed, so the model's size follows the number of codes and not the number of names.
+# The model has a weight per code and hashed word, and goes to every task. Where there are very many
+# codes, words share fewer hashes, so that it stays within this many weights.
 HASHED_WORDS = 2**14
+MAX_WEIGHTS = 2**24
 SMOOTHING = 0.3
 
 log = logging.getLogger(__name__)
@@ -46,16 +48,17 @@ def suggest_taxonomies(organizations: DataFrame) -> DataFrame:
     )
     kept = ["npi", "primary_taxonomy", "split"]
     named = organizations.withColumns({"split": split, "words": name_words("org_name")})
-    hasher = HashingTF(
-        numFeatures=HASHED_WORDS, binary=True, inputCol="words", outputCol="features"
-    )
-    examples = hasher.transform(materialize(named.select(*kept, "words"), "name-words"))
-    training = examples.where("split = 'train'")
-    if training.isEmpty():
+    examples = materialize(named.select(*kept, "words"), "name-words")
+    code_count = examples.where("split = 'train'").select("primary_taxonomy").distinct().count()
+    if not code_count:
         return examples.selectExpr(
             *kept, "string(NULL) AS predicted_taxonomy", "double(NULL) AS confidence"
         )
 
+    hashes = max(min(HASHED_WORDS, MAX_WEIGHTS // code_count), 1)
+    hasher = HashingTF(numFeatures=hashes, binary=True, inputCol="words", outputCol="features")
+    examples = hasher.transform(examples)
+    training = examples.where("split = 'train'")
     codes = StringIndexer(inputCol="primary_taxonomy", outputCol="label").fit(training)
     model = NaiveBayes(smoothing=SMOOTHING).fit(codes.transform(training))
     decoder = IndexToString(
