@@ -4,11 +4,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from carespine.billing import claims, groups
-from carespine.directory import lookups, relations, sites, specialties
+from carespine.billing import claims, groups, peers, retired
+from carespine.directory import lookups, published, relations, sites, specialties
 from carespine.enrichment import inpatient, tax_ids
 from carespine.learning import group_segments, link_classifier, match_weights, org_taxonomy
-from carespine.matching import inspection, tuning, vocabulary, wider
+from carespine.matching import crosswalk, enrollments, inspection, tuning, vocabulary, wider
 from carespine.networks import billing, organizations, successors
 from carespine.plans import jobs
 from carespine.quality import audits, profiles, validation
@@ -43,6 +43,7 @@ _JOBS = (
     lookups.bridged_providers,
     lookups.high_confidence_links,
     lookups.active_providers,
+    published.query_published_build,
     relations.taxonomies_per_provider,
     relations.billers_per_individual,
     relations.individuals_per_biller,
@@ -64,6 +65,8 @@ _JOBS = (
     wider.second_pass_city_match,
     wider.approx_statewide_name_match,
     wider.address_link_suggestions,
+    crosswalk.reviewed_facility_crosswalk,
+    enrollments.recover_enrollment_npis,
     groups.effective_billing_npis,
     groups.billing_group_profile,
     groups.billing_group_overlap,
@@ -71,6 +74,8 @@ _JOBS = (
     groups.approx_group_size_quantiles,
     claims.claim_level_relationships,
     claims.reassignment_proxy_check,
+    retired.claims_under_retired_npis,
+    peers.specialty_peer_payments,
     inpatient.inpatient_enrichment,
     tax_ids.nonprofit_ein_match,
     tax_ids.tin_backfill_from_claims,

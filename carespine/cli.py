@@ -1,4 +1,4 @@
-"""The command line: `build` from source files, `run` a job on a data folder, or list the `jobs`."""
+"""The command line: `build`, `refresh` and query a published folder, or `run` one of the `jobs`."""
 
 import argparse
 import inspect
@@ -11,14 +11,17 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from carespine.catalog import JOBS
+from carespine.directory.published import LOOKUPS, extract_sheets, look_up
 from carespine.plans.bridge import DEFAULT_THRESHOLD
 from carespine.plans.build import run_build
 from carespine.plans.inputs import BuildOptions, SourcePaths
 from carespine.plans.publishing import report_oversized_tables
+from carespine.refresh.master import refresh_published
 from carespine.runtime.scratch import temporary_scratch
 from carespine.runtime.session import start_session
 from carespine.sources.layouts import ColumnMaps
 from carespine.sources.sinks import FILE_FORMATS, write_output
+from carespine.sources.tables import SCHEMAS
 
 # How the text of a --set value becomes the type that a job's parameter declares.
 _CONVERTERS = {int: int, float: float, bool: {"true": True, "false": False}.__getitem__}
@@ -52,6 +55,28 @@ def _build(arguments: argparse.Namespace) -> None:
             report_oversized_tables(build)
 
 
+def _refresh(arguments: argparse.Namespace) -> None:
+    with _session() as spark:
+        updates = spark.read.schema(SCHEMAS["registry_updates"]).parquet(arguments.updates)
+        refresh_published(spark, arguments.published, updates).groupBy("change_type").count().show()
+
+
+def _look_up(arguments: argparse.Namespace) -> None:
+    answer, tables = LOOKUPS[arguments.lookup]
+    settings = _job_settings(answer, arguments.set, given=len(tables))
+    with _session() as spark:
+        result = look_up(spark, arguments.published, arguments.lookup, **settings)
+        if arguments.out:
+            write_output(result, arguments.out, f"{arguments.lookup}_result", arguments.format)
+        else:
+            result.show(truncate=False)
+
+
+def _extract(arguments: argparse.Namespace) -> None:
+    with _session() as spark:
+        extract_sheets(spark, arguments.published, arguments.out).show(truncate=False)
+
+
 def _run(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     settings = _job_settings(job, arguments.set)
@@ -74,8 +99,8 @@ def _session() -> Iterator[SparkSession]:
         yield spark
 
 
-def _job_settings(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
-    parameters = dict(list(inspect.signature(job).parameters.items())[2:])
+def _job_settings(job: Callable, assignments: Sequence[str], given: int = 2) -> dict[str, object]:
+    parameters = dict(list(inspect.signature(job).parameters.items())[given:])
     settings = {}
     for assignment in assignments:
         name, _, text = assignment.partition("=")
@@ -110,13 +135,29 @@ def _parser() -> argparse.ArgumentParser:
     for switch, meaning in switches.items():
         build.add_argument(switch, action="store_true", help=meaning)
 
+    refresh = commands.add_parser("refresh", help="apply registry updates to a published folder")
+    refresh.set_defaults(command=_refresh)
+    refresh.add_argument("--updates", required=True, help="Parquet path or glob of the updates")
+
+    lookup = commands.add_parser("lookup", help="answer a lookup from a published folder")
+    lookup.set_defaults(command=_look_up)
+    lookup.add_argument("lookup", choices=LOOKUPS)
+    lookup.add_argument("--out", help="folder for the answer; without it, the first rows are shown")
+
+    extract = commands.add_parser("extract", help="cut a published master into spreadsheet files")
+    extract.set_defaults(command=_extract)
+    extract.add_argument("--out", required=True, help="output folder")
+    for command in (refresh, lookup, extract):
+        command.add_argument("--published", required=True, help="the output folder of a build")
+
     run = commands.add_parser("run", help="run a job on a data folder and write its result")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="folder of <table>.parquet source tables")
     run.add_argument("--out", required=True, help="output folder")
-    run.add_argument("--format", choices=["csv", "parquet"], default="parquet")
-    run.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
+    for command in (lookup, run):
+        command.add_argument("--format", choices=["csv", "parquet"], default="parquet")
+        command.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     return parser

@@ -7,7 +7,7 @@ from carespine.functions.fields import ORGANIZATION, is_active
 from carespine.operators.joins import salted_join
 from carespine.operators.rollup import attach_rollups
 from carespine.plans.bridge import HIGH_CONFIDENCE
-from carespine.plans.jobs import build_table
+from carespine.plans.jobs import stored_master
 from carespine.plans.master import facility_rollup, taxonomy_rollup
 from carespine.plans.model import ProviderModel
 from carespine.plans.tables import organizations_in
@@ -38,14 +38,16 @@ def state_organizations(
     state: str = "NY",
     entity_type: str = ORGANIZATION,
 ) -> DataFrame:
-    """Store the national master as Parquet and read one state's organizations from it."""
-    stored = build_table(spark, data_dir, "master", out_dir, sort_taxonomies=False)
-    return in_state(stored, state, entity_type)
+    """Read one state's organizations from the national master, storing that first if need be."""
+    return in_state(stored_master(spark, data_dir, out_dir), state, entity_type)
 
 
 def bridged_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the organizations that have facilities, with the facility numbers and scores."""
-    _, organizations, links = ProviderModel(spark, data_dir).stored_match()
+    model = ProviderModel(spark, data_dir)
+    if master := model.built("master"):
+        return with_facilities(master)
+    _, organizations, links = model.stored_match()
     return with_facilities(organizations.join(facility_rollup(links), "npi"))
 
 
@@ -60,6 +62,8 @@ def high_confidence_links(
 def active_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider directory, with all specialties and without deactivated NPIs."""
     model = ProviderModel(spark, data_dir)
+    if master := model.built("master"):
+        return active_entries(master)
     return active_directory(model.providers("primary_taxonomy"), model.taxonomies())
 
 
@@ -69,13 +73,13 @@ def count_organizations(providers: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("org_count"), F.asc_nulls_last("state"))
 
 
-def with_primary_taxonomy(providers: DataFrame, code: str) -> DataFrame:
+def with_primary_taxonomy(providers: DataFrame, code: str = GENERAL_HOSPITAL) -> DataFrame:
     """NPI, name and place of the providers with this primary taxonomy."""
     chosen = providers.where(F.col("primary_taxonomy") == code)
     return chosen.select("npi", "org_name", "city", "state")
 
 
-def in_state(master: DataFrame, state: str, entity_type: str) -> DataFrame:
+def in_state(master: DataFrame, state: str = "NY", entity_type: str = ORGANIZATION) -> DataFrame:
     """One state's providers of one type. On a stored master, both filters reach the scan."""
     return master.where((F.col("state") == state) & (F.col("entity_type") == entity_type))
 
@@ -99,3 +103,8 @@ def active_directory(providers: DataFrame, taxonomies: DataFrame) -> DataFrame:
     """Individuals and organizations with their places and taxonomy lists."""
     active = providers.where(is_active()).select(*DIRECTORY_COLUMNS)
     return attach_rollups(active, [taxonomy_rollup(taxonomies)], "npi")
+
+
+def active_entries(master: DataFrame) -> DataFrame:
+    """`active_directory` from a master, which has the taxonomy lists already."""
+    return master.where(is_active()).select(*DIRECTORY_COLUMNS, "all_taxonomies", "taxonomy_count")

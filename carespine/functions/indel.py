@@ -17,6 +17,11 @@ WORD_BITS = 64
 # The pairs that advance together in a distance table; their state then stays in the CPU's cache.
 _STRIP_CELLS = 24_000
 
+# The pairs of a row that are scored to set its bar, and the share of a row from which scoring all
+# of it in one sweep is quicker than picking out single pairs.
+_TRIALS_PER_PLACE = 12
+_WHOLE_ROW_SHARE = 0.4
+
 # A letter tally has 128 bits: 32 classes of characters, each counted in unary up to 4. The letters
 # and the space have a class each, and all other characters share the remaining five.
 _TALLY_CLASSES, _TALLY_DEPTH = 32, 4
@@ -27,15 +32,55 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def paired_distances(left: Sequence[str], right: Sequence[str]) -> np.ndarray:
     """The distance between each left name and the right name beside it."""
+    return chosen_distances(left, right, np.arange(len(left)), np.arange(len(left)))
+
+
+def chosen_distances(
+    left: Sequence[str], right: Sequence[str], rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    """The distances of the pairs `left[rows[i]]`, `right[columns[i]]`."""
     patterns, texts = _Letters(left), _Letters(right)
     masks = patterns.masks_for(texts)
-    rows = texts.longest_first
-    common = np.empty(len(rows), np.int64)
-    steps = (masks[letters, rows[: len(letters)]] for letters in texts.columns(rows))
-    common[rows] = _common_lengths(steps, rows.shape)
-    for row in np.flatnonzero(patterns.lengths > WORD_BITS):
-        common[row] = _long_common_lengths(left[row], [right[row]])[0]
-    return patterns.lengths + texts.lengths - 2 * common
+    pairs = np.argsort(-texts.lengths[columns])
+    own, common = rows[pairs], np.empty(len(pairs), np.int64)
+    steps = (masks[letters, own[: len(letters)]] for letters in texts.columns(columns[pairs]))
+    common[pairs] = _common_lengths(steps, pairs.shape)
+    for pair in np.flatnonzero(patterns.lengths[rows] > WORD_BITS):
+        common[pair] = _long_common_lengths(left[rows[pair]], [right[columns[pair]]])[0]
+    return patterns.lengths[rows] + texts.lengths[columns] - 2 * common
+
+
+def contending_distances(
+    left: np.ndarray, right: np.ndarray, places: int, lowest_score: int
+) -> np.ndarray:
+    """A `distance_table` with -1 for the pairs that were ruled out without being scored.
+
+    Those are pairs that cannot reach `lowest_score`, or be among the best `places` of their row.
+    Letter tallies give each pair a best possible score. A row's most promising pairs are scored
+    first, and then only those that could still equal them.
+    """
+    ours, theirs = _Letters(left).lengths[:, None], _Letters(right).lengths
+    halves = zip(letter_tallies(left).T, letter_tallies(right).T)
+    gaps = sum(np.bitwise_count(own[:, None] ^ other) for own, other in halves)
+    gaps, lengths = np.maximum(gaps, np.abs(ours - theirs)), ours + theirs
+    least_loss, possible = gaps / lengths, 100 * gaps <= (100 - lowest_score) * lengths
+    distances = np.full(lengths.shape, -1, np.int32)
+
+    def score(chosen: np.ndarray) -> None:
+        whole = chosen.mean(axis=1) > _WHOLE_ROW_SHARE
+        if whole.any():
+            distances[whole] = distance_table(left[whole], right)
+        rows, columns = np.nonzero(chosen & (distances < 0))
+        if len(rows):
+            distances[rows, columns] = chosen_distances(left, right, rows, columns)
+
+    trials = places * _TRIALS_PER_PLACE
+    if len(right) > trials:
+        score(possible & (least_loss <= np.partition(least_loss, trials)[:, trials, None]))
+        losses = np.where(distances < 0, np.inf, distances / lengths)
+        possible &= least_loss <= np.partition(losses, places - 1)[:, places - 1, None]
+    score(possible & (distances < 0))
+    return distances
 
 
 def distance_table(left: Sequence[str], right: Sequence[str]) -> np.ndarray:

@@ -77,7 +77,7 @@ def nearest_misses(facilities: DataFrame, organizations: DataFrame, links: DataF
         unlinked.select(*_FACILITY_NAME).distinct(),
         names.select("zip5", "right_key", F.col("npi").alias("right_id")),
         ["zip5"],
-    )
+    ).select(*_FACILITY_NAME, "right_id", "match_score")
     nearest = materialize(nearest.toDF(*_FACILITY_NAME, "best_npi", "best_score"), "nearest")
     org_names = organizations.selectExpr("npi AS best_npi", "org_name AS best_org_name")
     rivals = names.where("right_key <> ''").groupBy("zip5").agg(F.sum("org_count").alias("rivals"))

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from carespine.functions.names import name_key
 from carespine.functions.similarity import indel_distance, whole_score
 from carespine.matching.labels import labelled_pairs
-from carespine.operators.dedup import top_per_key
-from carespine.plans.bridge import HIGH_CONFIDENCE, best_npi, keyed_facilities, matching_names
+from carespine.operators.nearest import nearest_names
+from carespine.plans.bridge import HIGH_CONFIDENCE, best_npi, keyed_facilities, organization_names
 from carespine.plans.model import ProviderModel
-from carespine.runtime.scratch import materialize
+from carespine.runtime.scratch import materialize, materialize_all
 
 TOP_SCORE = 100
 
@@ -43,15 +43,18 @@ def coverage_by_threshold(
 ) -> DataFrame:
     """Per whole threshold from `lowest`: linked, unlinked and ambiguous facilities, and NPIs."""
     name = ["zip5", "left_key"]
-    pairs = matching_names(facilities, organizations, lowest)
-    best_two = top_per_key(pairs, name, [F.desc("match_score"), "npi"], 2, "place")
+    copies, partners = materialize_all(
+        facility_names=keyed_facilities(facilities).groupBy(*name).count(),
+        organization_names=organization_names(organizations).withColumnRenamed("npi", "right_id"),
+    )
+    best_two = nearest_names(copies.select(name), partners, ["zip5"], 2, lowest)
+    best_two = best_two.withColumnRenamed("right_id", "npi")
     is_rival = (F.col("place") == 2) | (F.col("org_count") > 1)
     outcomes = best_two.groupBy(*name).agg(
         best_npi().alias("npi"),
         F.max("whole_score").alias("best"),
         F.max(F.when(is_rival, F.col("whole_score"))).alias("second"),
     )
-    copies = keyed_facilities(facilities).groupBy(*name).count()
     outcomes = materialize(outcomes.join(copies, name), "match-outcomes")
 
     npis = outcomes.groupBy("npi").agg(F.max("best").alias("best"))

@@ -12,6 +12,7 @@ from carespine.plans.bridge import (
     HIGH_CONFIDENCE,
     bridge_ccn_npi,
     matching_records,
+    prepare_facilities,
 )
 from carespine.plans.model import ProviderModel
 from carespine.sources.sinks import write_output
@@ -61,10 +62,9 @@ def statewide_pairs(
 ) -> DataFrame:
     """All pairs in one state that reach the threshold. The index that finds them loses none."""
     pairs = matching_records(
-        facilities.select("ccn", "name", "state"),
+        prepare_facilities(facilities.select("ccn", "name", "state"), block=["state"]),
         organizations.select("npi", "org_name", "state"),
         threshold,
-        block=["state"],
     )
     return pairs.select("ccn", "npi", "state", "match_score")
 

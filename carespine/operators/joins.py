@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carespine.operators.skew import HeavyKeys, heavy_keys
+from carespine.runtime.scratch import materialize
 
 MAX_BROADCAST_ROWS = 100_000
 
@@ -17,31 +18,62 @@ def salted_join(
     how: str = "inner",
     condition: Column | None = None,
     heavy: HeavyKeys | None = None,
+    from_files: bool = False,
 ) -> DataFrame:
     """An equi-join that spreads each heavy key of `skewed` over several tasks.
 
     The rows of `other` are repeated for heavy keys only. The salt is a hash of the row, so a
-    retried task sends every row to the same place; remove exact copies beforehand, since they
-    share a salt. `how` is inner, left, left_semi or left_anti, `condition` is an extra join
-    predicate. The search for heavy keys reads `skewed`; if that is costly to compute, pass the
-    `heavy` keys of the table that it comes from.
+    retried task sends every row to the same place. Exact copies then share a salt: remove them
+    beforehand, or say that `skewed` comes `from_files` with no shuffle in between, so that a row's
+    position is fixed and can serve instead. `how` is inner, left, left_semi or left_anti,
+    `condition` is an extra join predicate. The search for heavy keys reads `skewed`; if that is
+    costly to compute, pass the `heavy` keys of the table that it comes from.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched rows of the replicated side")
     if heavy is None:
         heavy = heavy_keys(skewed, on)
-    keys = list(on)
-    if heavy:
-        parts = F.when(heavy.contains(on), heavy.parts).otherwise(1).cast("long")
-        skewed = skewed.withColumn("_salt", F.pmod(F.xxhash64(*skewed.columns), parts))
-        other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-        keys.append("_salt")
-    twins = {key: f"_other_{key}" for key in keys}
-    predicates = [F.col(key) == F.col(twin) for key, twin in twins.items()]
-    if condition is not None:
-        predicates.append(condition)
-    joined = skewed.join(other.withColumnsRenamed(twins), predicates, how)
-    return joined.drop("_salt", *twins.values())
+    if not heavy:
+        return _join(skewed, other, on, how, condition)
+    parts = F.when(heavy.contains(on), heavy.parts).otherwise(1).cast("long")
+    salt = F.xxhash64(*([F.monotonically_increasing_id()] if from_files else skewed.columns))
+    skewed = skewed.withColumn("_salt", F.pmod(salt, parts))
+    other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return _join(skewed, other, [*on, "_salt"], how, condition)
+
+
+def tiled_join(
+    split: DataFrame, other: DataFrame, on: Sequence[str], rows_per_tile: int, condition: Column
+) -> DataFrame:
+    """An inner equi-join for work that grows with the product of a key's rows on both sides.
+
+    Every key with more than `rows_per_tile` distinct rows in `split` is cut into tiles of that
+    size, however many such keys there are, and its rows of `other` go to each tile.
+    """
+    tiles = split.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_tile).alias("_tiles"))
+    crowded = materialize(tiles.where("_tiles > 1"), "crowded-keys")
+    count = F.coalesce("_tiles", F.lit(1))
+    split = lookup_join(split, crowded, on, "left").select(
+        *split.columns, F.pmod(F.xxhash64(*split.columns), count).alias("_salt")
+    )
+    other = lookup_join(other, crowded, on, "left").select(
+        *other.columns, F.explode(F.sequence(F.lit(0), count - 1)).alias("_salt")
+    )
+    # The planner takes exploded rows to be as few as their origins, and must not broadcast them.
+    return _join(split, other.hint("merge"), [*on, "_salt"], "inner", condition)
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a stored table of short rows, one per key.
+
+    The table is broadcast if a count shows that it is small, so that `rows` stay where they are.
+    Otherwise this is a `salted_join`.
+    """
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return _join(rows, F.broadcast(table), on, how, None)
+    return salted_join(rows, table, on, how)
 
 
 def many_to_many_join(
@@ -73,3 +105,14 @@ def many_to_many_join(
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Mark a table of short rows for broadcast, but only if a count shows that it is small."""
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: Column | None
+) -> DataFrame:
+    twins = {key: f"_other_{key}" for key in keys}
+    predicates = [F.col(key) == F.col(twin) for key, twin in twins.items()]
+    if condition is not None:
+        predicates.append(condition)
+    joined = left.join(right.withColumnsRenamed(twins), predicates, how)
+    return joined.drop("_salt", *twins.values())

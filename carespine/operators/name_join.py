@@ -11,6 +11,7 @@ No pair that reaches the threshold is missed, and few others are ever scored:
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +22,11 @@ from carespine.functions.similarity import (
     similarity_score,
     whole_score,
 )
-from carespine.operators.joins import salted_join
-from carespine.operators.skew import keys_above
-from carespine.runtime.scratch import materialize, materialize_all
+from carespine.operators.joins import salted_join, tiled_join
+from carespine.operators.skew import HeavyKeys, heavy_keys
+from carespine.runtime.scratch import materialize
 from carespine.runtime.settings import DIRECT_BLOCK_NAMES
+from carespine.runtime.threads import in_parallel
 
 # Names are indexed by their length alone where pieces would not pay: below this threshold they are
 # so short that nearly all names share one, and lookups grow with the cube of a name's length.
@@ -32,8 +34,25 @@ MIN_PIECED_THRESHOLD = 84
 MAX_PIECED_LENGTH = 80
 
 
+class LeftNames(NamedTuple):
+    """A left side that is measured and stored, with its crowded blocks if it has any."""
+
+    names: DataFrame
+    columns: list[str]
+    crowded: DataFrame | None
+
+
+def prepare_left(left: DataFrame, block: Sequence[str]) -> LeftNames:
+    """Do the left side's share of `similar_names` once, for any number of right sides."""
+    names = materialize(_measured(left, "left", block), "left-names")
+    limit = DIRECT_BLOCK_NAMES.get(left.sparkSession)
+    crowded = names.groupBy(*block).count().where(F.col("count") > limit).select(*block)
+    stored = None if crowded.isEmpty() else materialize(crowded, "crowded-blocks")
+    return LeftNames(names.where("left_length > 0"), left.columns, stored)
+
+
 def similar_names(
-    left: DataFrame,
+    left: DataFrame | LeftNames,
     right: DataFrame,
     block: Sequence[str],
     threshold: float,
@@ -49,13 +68,19 @@ def similar_names(
     if not 0 <= threshold <= 100:
         raise ValueError(f"threshold must lie between 0 and 100, not {threshold}")
     columns = list(dict.fromkeys([*left.columns, *right.columns]))
-    left, right = materialize_all(
-        left_names=_measured(left, "left", block), right_names=_measured(right, "right", block)
+
+    def prepare_right() -> tuple[DataFrame, HeavyKeys]:
+        names = materialize(_measured(right, "right", block), "right-names")
+        return names.where("right_length > 0"), heavy_keys(names, block)
+
+    prepared, (names, heavy) = in_parallel(
+        right.sparkSession,
+        lambda: left if isinstance(left, LeftNames) else prepare_left(left, block),
+        prepare_right,
     )
-    left, right = left.where("left_length > 0"), right.where("right_length > 0")
     distance, length = F.col("_distance"), F.col("left_length") + F.col("right_length")
     return (
-        _candidates(left, right, list(block), math.floor(threshold), condition)
+        _candidates(prepared, names, heavy, list(block), math.floor(threshold), condition)
         .withColumn("_distance", indel_distance("left_key", "right_key"))
         .where(100 * (length - distance) >= threshold * length)
         .select(
@@ -79,28 +104,27 @@ def _measured(names: DataFrame, side: str, block: Sequence[str]) -> DataFrame:
 
 
 def _candidates(
-    left: DataFrame, right: DataFrame, block: list[str], threshold: int, condition: Column | None
+    left: LeftNames,
+    right: DataFrame,
+    heavy: HeavyKeys,
+    block: list[str],
+    threshold: int,
+    condition: Column | None,
 ) -> DataFrame:
     """Each pair that may reach the threshold, once."""
     within_reach = _within_reach(threshold)
     if condition is not None:
         within_reach &= condition
-    limit = DIRECT_BLOCK_NAMES.get(left.sparkSession)
-    crowded = left.groupBy(*block).count().where(F.col("count") > limit).select(*block)
-    if threshold == 0 or crowded.isEmpty():
-        return salted_join(right, left, block, condition=within_reach)
-
-    crowded = materialize(crowded, "crowded-blocks")
-    sparse = left.join(crowded, block, "left_anti")
-    direct = salted_join(right, sparse, block, condition=within_reach)
-
-    on = [*block, "piece"]
-    pieces = _own_pieces(right.join(crowded, block, "left_semi"), threshold)
-    lookups = _partner_pieces(left.join(crowded, block, "left_semi"), threshold)
-    # The planner takes the lookups to be as few as their names, and must not broadcast them.
-    indexed = salted_join(
-        pieces, lookups.hint("merge"), on, "inner", within_reach, keys_above(pieces, on, limit)
-    ).drop("piece")
+    if threshold == 0 or left.crowded is None:
+        return salted_join(right, left.names, block, condition=within_reach, heavy=heavy)
+
+    sparse = left.names.join(left.crowded, block, "left_anti")
+    direct = salted_join(right, sparse, block, condition=within_reach, heavy=heavy)
+
+    pieces = _own_pieces(right.join(left.crowded, block, "left_semi"), threshold)
+    lookups = _partner_pieces(left.names.join(left.crowded, block, "left_semi"), threshold)
+    limit = DIRECT_BLOCK_NAMES.get(right.sparkSession)
+    indexed = tiled_join(pieces, lookups, [*block, "piece"], limit, within_reach).drop("piece")
     return direct.unionByName(indexed.distinct() if threshold >= MIN_PIECED_THRESHOLD else indexed)
 
 

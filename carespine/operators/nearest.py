@@ -1,9 +1,9 @@
-"""The most similar name in a block, however low it scores.
+"""The most similar names in a block, at scores too low for an index.
 
-Without a threshold, no index can rule a partner out: unrelated names score about as well as the
-winner. Each block's distinct names are therefore cut into tiles of bounded size, spread over the
-cluster. A tile is scored in one vectorized pass and emits only the winner for each of its names,
-so pairs never become rows.
+There, unrelated names score nearly as well as the winner and share every short piece of text with
+it. Each block's distinct names are therefore cut into tiles of bounded size, spread over the
+cluster. Within a tile, letter tallies rule out most pairs before they are scored, and only the
+winners of each name come out, so pairs never become rows.
 """
 
 import sys
@@ -16,28 +16,30 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carespine.functions.indel import distance_table
+from carespine.functions.indel import contending_distances
+from carespine.functions.similarity import similarity_score, whole_score
+from carespine.operators.dedup import top_per_key
 from carespine.operators.joins import salted_join
 from carespine.runtime.scratch import materialize
 from carespine.runtime.settings import DIRECT_BLOCK_NAMES, SHUFFLE_PARTITIONS
 
-# A tile's side, as a multiple of the direct block size.
-TILE_FACTOR = 2
-
 # Tasks receive this module with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def nearest_names(left: DataFrame, right: DataFrame, block: Sequence[str]) -> DataFrame:
-    """For each left name that has partners in its block, the best of them.
+def nearest_names(
+    left: DataFrame, right: DataFrame, block: Sequence[str], places: int = 1, lowest_score: int = 0
+) -> DataFrame:
+    """For each left name, its best `places` partners in its block that reach `lowest_score`.
 
     `left` has one row per block and `left_key`; `right` has one per block and `right_key`, with a
-    text `right_id`. The result has the block, `left_key`, `right_id` and `match_score`. Ties go to
-    the lowest id, and empty keys take no part. Both inputs are read more than once.
+    text `right_id`. The result has the block, `left_key`, `right_id`, any further columns of
+    `right`, `match_score`, `whole_score` and `place`. Ties go to the lowest id, and empty keys take
+    no part. Both inputs are read more than once.
     """
     spark = left.sparkSession
     left, right = left.where("left_key <> ''"), right.where("right_key <> ''")
-    tiles = F.ceil(F.count("*") / (TILE_FACTOR * DIRECT_BLOCK_NAMES.get(spark)))
+    tiles = F.ceil(F.count("*") / DIRECT_BLOCK_NAMES.get(spark))
     left_tiles = left.groupBy(*block).agg(tiles.alias("left_tiles"))
     right_tiles = right.groupBy(*block).agg(tiles.alias("right_tiles"))
     grid = materialize(left_tiles.join(right_tiles, list(block)), "tile-grid")
@@ -53,34 +55,50 @@ def nearest_names(left: DataFrame, right: DataFrame, block: Sequence[str]) -> Da
         )
 
     name = [*block, "left_key"]
-    schema = left.select(*name, F.lit("").alias("right_id"), F.lit(0.0).alias("score")).schema
+    partner = [column for column in right.columns if column not in (*block, "right_key")]
+
+    def tile_winners(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+        theirs = theirs.sort_by("right_id")
+        found = _best_pairs(ours["left_key"], theirs["right_key"], places, lowest_score)
+        sides = ours.select(name).take(found[0]), theirs.select(partner).take(found[1])
+        columns = [*sides[0].columns, *sides[1].columns, *found[2:]]
+        return pa.table(columns, names=[*name, *partner, "distance", "length"])
+
+    fields = left.select(name).dtypes + right.select(partner).dtypes
+    schema = "".join(f"`{column}` {kind}, " for column, kind in fields)
     winners = (
         tiled(left, "left", "right")
         .groupBy(*tile)
         .cogroup(tiled(right, "right", "left").groupBy(*tile))
-        .applyInArrow(lambda ours, theirs: _tile_winners(ours, theirs, name), schema.toNullable())
+        .applyInArrow(tile_winners, f"{schema} distance long, length long")
     )
-    return winners.groupBy(*name).agg(
-        F.min_by("right_id", F.struct(-F.col("score"), "right_id")).alias("right_id"),
-        F.max("score").alias("match_score"),
+    distance, length = F.col("distance"), F.col("length")
+    scored = winners.select(
+        *name,
+        *partner,
+        similarity_score(distance, length).alias("match_score"),
+        whole_score(distance, length).alias("whole_score"),
     )
+    return top_per_key(scored, name, [F.desc("match_score"), "right_id"], places, "place")
 
 
 def _each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))
 
 
-def _tile_winners(left: pa.Table, right: pa.Table, kept: list[str]) -> pa.Table:
-    """The best partner and score of each left name of a tile; either side may be empty."""
-    if not right.num_rows:
-        left = left.slice(0, 0)
-    right = right.sort_by("right_id")
-    ours, theirs = left["left_key"], right["right_key"]
+def _best_pairs(
+    ours: pa.ChunkedArray, theirs: pa.ChunkedArray, places: int, lowest_score: int
+) -> np.ndarray:
+    """Row, column, distance and total length of a tile's winners; either side may be empty."""
+    if not len(ours) or not len(theirs):
+        return np.empty((4, 0), np.int64)
+    distances = contending_distances(ours.to_numpy(), theirs.to_numpy(), places, lowest_score)
     lengths = pc.utf8_length(ours).to_numpy()[:, None] + pc.utf8_length(theirs).to_numpy()
-    loss = distance_table(ours.to_numpy(), theirs.to_numpy()) / lengths
-    winners = loss.argmin(axis=1) if loss.size else np.empty(0, np.int64)
-    return (
-        left.select(kept)
-        .append_column("right_id", right["right_id"].take(winners))
-        .append_column("score", pa.array(100 * (1 - loss[np.arange(len(winners)), winners])))
-    )
+    reached = (distances >= 0) & (100 * distances <= (100 - lowest_score) * lengths)
+    losses, found = np.where(reached, distances / lengths, np.inf), []
+    for _ in range(places):
+        rows = np.flatnonzero(losses.min(axis=1) < np.inf)
+        best = rows, losses.argmin(axis=1)[rows]
+        found.append(np.array([*best, distances[best], lengths[best]], np.int64))
+        losses[best] = np.inf
+    return np.hstack(found)

@@ -9,8 +9,8 @@ large part of all sets is the top of nearly all of them and yields next to no ca
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carespine.operators.joins import salted_join
-from carespine.operators.skew import heavy_values, keys_above
+from carespine.operators.joins import salted_join, tiled_join
+from carespine.operators.skew import heavy_values
 from carespine.runtime.scratch import materialize
 from carespine.runtime.settings import DIRECT_BLOCK_NAMES
 
@@ -25,13 +25,12 @@ def overlapping_sets(memberships: DataFrame) -> DataFrame:
     below_top = salted_join(shared, tops, ["set"], heavy=heavy).where("member <> top.member")
     below_top = materialize(below_top.select("member", "set", "top"), "set-prefixes")
 
-    many_sets = DIRECT_BLOCK_NAMES.get(memberships.sparkSession)
-    meetings = salted_join(
+    meetings = tiled_join(
         below_top.toDF("member", "set_a", "top_a"),
         below_top.toDF("member", "set_b", "top_b"),
         ["member"],
-        condition=F.col("set_a") < F.col("set_b"),
-        heavy=keys_above(below_top, ["member"], many_sets),
+        DIRECT_BLOCK_NAMES.get(memberships.sparkSession),
+        F.col("set_a") < F.col("set_b"),
     )
 
     # Of two top members, only the lower-ranked one can also be in the other set.
@@ -47,7 +46,7 @@ def overlapping_sets(memberships: DataFrame) -> DataFrame:
         )
     )
     return (
-        candidates.join(shared, ["set", "member"], "left")
+        salted_join(materialize(candidates, "set-pairs"), shared, ["set", "member"], "left")
         .selectExpr("set_a", "set_b", "count + int(reach IS NOT NULL) AS shared_count")
         .where("shared_count > 1")
     )

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carespine.operators.joins import salted_join
 from carespine.operators.partitioning import SLICE, slice_in_order
 from carespine.operators.skew import heavy_keys
 
@@ -85,9 +86,18 @@ def roll_up(rows: DataFrame, key: str, measures: Sequence[Measure]) -> DataFrame
     return light.unionByName(attach_rollups(heavy_rows.select(key).distinct(), staged, key))
 
 
-def attach_rollups(spine: DataFrame, rollups: Sequence[DataFrame], key: str) -> DataFrame:
-    """Left-join one-row-per-key rollups to a spine; missing lists are '' and missing counts 0."""
-    joined = reduce(lambda left, rollup: left.join(rollup, key, "left"), rollups, spine)
+def attach_rollups(
+    spine: DataFrame, rollups: Sequence[DataFrame], key: str, may_repeat: bool = False
+) -> DataFrame:
+    """Left-join one-row-per-key rollups to a spine; missing lists are '' and missing counts 0.
+
+    If the keys of a stored spine `may_repeat`, the much-repeated ones are spread over tasks.
+    """
+    heavy = may_repeat and heavy_keys(spine, [key])
+    joined = spine.select(key).distinct() if heavy else spine
+    joined = reduce(lambda left, rollup: left.join(rollup, key, "left"), rollups, joined)
+    if heavy:
+        joined = salted_join(spine, joined, [key], "left", heavy=heavy, from_files=True)
     filled = [
         F.coalesce(column, F.lit("" if kind == "string" else 0)).alias(column)
         for rollup in rollups

@@ -11,8 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carespine.runtime.files import reads_less_than
-from carespine.runtime.settings import ROWS_PER_GROUP, SHUFFLE_PARTITIONS, SKEW_CHECK_MIN_BYTES
+from carespine.runtime.settings import ROWS_PER_GROUP, SHUFFLE_PARTITIONS
 
 # A key outside the heaviest thousand holds less than a thousandth of the rows.
 MAX_HEAVY_KEYS = 1_000
@@ -43,25 +42,19 @@ class HeavyKeys:
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
     """Find the keys that hold both many rows and a noticeable share of the table.
 
-    On a table without skew this is one scan of the key columns and next to no shuffle.
+    On a table without skew this is one scan of the key columns and next to no shuffle. Where the
+    work on a key grows faster than its rows, a small share matters too: see `joins.tiled_join`.
     """
     spark = rows.sparkSession
-    if reads_less_than(rows.select(*keys), SKEW_CHECK_MIN_BYTES.get(spark)):
-        return HeavyKeys()
     limit, bucket = ROWS_PER_GROUP.get(spark), F.pmod(F.xxhash64(*keys), HASH_BUCKETS)
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    too_full = max(limit, FULL_BUCKET_FACTOR * sum(sizes.values()) / HASH_BUCKETS)
-    suspects = [number for number, size in sizes.items() if size > too_full]
-    return keys_above(rows.where(bucket.isin(suspects)), keys, limit) if suspects else HeavyKeys()
-
-
-def keys_above(rows: DataFrame, keys: Sequence[str], limit: int) -> HeavyKeys:
-    """Count each key and take the heaviest of those with more than `limit` rows.
-
-    Use this in place of `heavy_keys` where the work on a key grows faster than its rows.
-    """
+    sizes = rows.groupBy(bucket.alias("bucket")).count().toArrow().to_pydict()
+    too_full = max(limit, FULL_BUCKET_FACTOR * sum(sizes["count"]) / HASH_BUCKETS)
+    suspects = [number for number, size in zip(*sizes.values()) if size > too_full]
+    if not suspects:
+        return HeavyKeys()
     heaviest = (
-        rows.groupBy(F.xxhash64(*keys).alias("key_hash"))
+        rows.where(bucket.isin(suspects))
+        .groupBy(F.xxhash64(*keys).alias("key_hash"))
         .agg(F.count("*").alias("size"))
         .where(F.col("size") > limit)
         .orderBy(F.desc("size"), "key_hash")
@@ -69,7 +62,7 @@ def keys_above(rows: DataFrame, keys: Sequence[str], limit: int) -> HeavyKeys:
     )
     if not heaviest:
         return HeavyKeys()
-    parts = min(math.ceil(heaviest[0].size / limit), SHUFFLE_PARTITIONS.get(rows.sparkSession))
+    parts = min(math.ceil(heaviest[0].size / limit), SHUFFLE_PARTITIONS.get(spark))
     return HeavyKeys(tuple(row.key_hash for row in heaviest), parts)
 
 

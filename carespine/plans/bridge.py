@@ -4,14 +4,17 @@ Names are compared once per distinct block and key, however many records share t
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carespine.functions.names import match_name, name_key
 from carespine.operators.joins import many_to_many_join, salted_join
-from carespine.operators.name_join import similar_names
+from carespine.operators.name_join import LeftNames, prepare_left, similar_names
+from carespine.operators.skew import HeavyKeys, heavy_keys
 from carespine.runtime.scratch import materialize
+from carespine.runtime.threads import in_parallel
 
 # The score from which a link is made, and the one from which it is trusted without a look.
 DEFAULT_THRESHOLD = 88
@@ -61,20 +64,36 @@ def matching_names(
     )
 
 
+class PreparedFacilities(NamedTuple):
+    """Stored facilities with their name keys, ready to be matched any number of times."""
+
+    records: DataFrame
+    block: Sequence[str]
+    names: LeftNames
+    heavy_names: HeavyKeys
+
+
+def prepare_facilities(
+    facilities: DataFrame, block: Sequence[str] = ZIP_BLOCK
+) -> PreparedFacilities:
+    """Do the facilities' share of `matching_records`."""
+    records, name = materialize(keyed_facilities(facilities), "facilities"), [*block, "left_key"]
+    names = prepare_left(records.select(name).distinct(), block)
+    return PreparedFacilities(records, block, names, heavy_keys(records, name))
+
+
 def matching_records(
-    facilities: DataFrame,
-    organizations: DataFrame,
-    threshold: float = DEFAULT_THRESHOLD,
-    block: Sequence[str] = ZIP_BLOCK,
+    facilities: PreparedFacilities, organizations: DataFrame, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """`matching_names` spelled out per facility and organization, with the columns of both.
 
     The two inputs must have no column in common but those of the block.
     """
-    names = matching_names(facilities, organizations, threshold, block).drop("npi", "org_count")
-    matched = salted_join(keyed_organizations(organizations), names, [*block, "right_key"])
-    matched = materialize(matched, "matched-organizations")
-    return many_to_many_join(matched, keyed_facilities(facilities), [*block, "left_key"])
+    records, block, left_names, heavy = facilities
+    keyed, name = keyed_organizations(organizations), [*block, "right_key"]
+    names = similar_names(left_names, keyed.select(name).distinct(), block, threshold)
+    matched = materialize(salted_join(keyed, names, name), "matched-organizations")
+    return many_to_many_join(matched, records, [*block, "left_key"], heavy_right=heavy)
 
 
 def bridge_ccn_npi(
@@ -89,13 +108,16 @@ def bridge_ccn_npi(
     Ties go to the lowest NPI. A facility has at most one link; an organization may have several.
     """
     name = [*block, "left_key"]
-    best = (
-        matching_names(facilities, organizations, threshold, block)
-        .groupBy(*name)
-        .agg(best_npi().alias("npi"), F.max("match_score").alias("match_score"))
-    )
     keyed = keyed_facilities(facilities.select("ccn", "name", *block))
-    return _as_links(salted_join(keyed, best, name), method)
+    pairs, heavy = in_parallel(
+        facilities.sparkSession,
+        lambda: matching_names(facilities, organizations, threshold, block),
+        lambda: heavy_keys(keyed, name),
+    )
+    best = pairs.groupBy(*name).agg(
+        best_npi().alias("npi"), F.max("match_score").alias("match_score")
+    )
+    return _as_links(salted_join(keyed, best, name, heavy=heavy), method)
 
 
 def bridge_ccn_npi_exact(facilities: DataFrame, organizations: DataFrame) -> DataFrame:

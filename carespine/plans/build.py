@@ -1,12 +1,14 @@
 """Running the build: each table is computed once, written, and read back by those that need it.
 
 A finished table is marked with a fingerprint of the source files and options behind it. A restart
-reuses the tables whose mark still fits and rebuilds the others.
+reuses the tables whose mark still fits and rebuilds the others. A refreshed table keeps the mark of
+its build, so it is reused until the monthly sources change.
 """
 
 import hashlib
 import json
 import threading
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -34,8 +36,9 @@ from carespine.plans.tables import (
     organizations_in,
     rel_reassignment,
 )
-from carespine.runtime.files import data_files, exists, join_path, read_marker, write_marker
+from carespine.runtime.files import Listing, exists, join_path, read_marker, write_marker
 from carespine.runtime.threads import parallel_map
+from carespine.sources.published import WORK_FOLDER, finish_revision
 from carespine.sources.sinks import (
     FILE_FORMATS,
     output_folder,
@@ -44,10 +47,22 @@ from carespine.sources.sinks import (
     write_output,
 )
 
+# Inside a table's folder: its mark, its `Origin`, and what refreshes have added to it.
 FINGERPRINT_FILE = "_FINGERPRINT"
+ORIGIN_FILE = "_ORIGIN"
+REFRESH_FOLDER = "_refresh"
 
-# Later tables are computed from Parquet. A CSV-only build keeps that copy in this subfolder.
-WORK_FOLDER = "_work"
+
+class Origin(NamedTuple):
+    """Which run built a table, from inputs with which fingerprints, and how."""
+
+    run_id: str
+    fingerprint: str
+    inputs: dict[str, str]
+    options: dict[str, object]
+    state: str | None
+    is_sorted: bool
+    has_csv: bool
 
 
 class Step(NamedTuple):
@@ -73,7 +88,9 @@ STEPS = {
     "rel_reassignment": Step(rel_reassignment, ("enrollments", "reassignments")),
     "bridge_ccn_npi": Step(_facility_links, ("dim_ccn", "dim_npi"), ("threshold", "exact_names")),
     "master": Step(
-        master, ("dim_npi", "bridge_npi_taxonomy", "rel_reassignment", "bridge_ccn_npi")
+        master,
+        ("dim_npi", "bridge_npi_taxonomy", "rel_reassignment", "bridge_ccn_npi"),
+        ("trusted_unique",),
     ),
     "coverage_report": Step(
         coverage_report,
@@ -118,8 +135,8 @@ def run_build(
     is written if a needed source path matches no file.
     """
     build = _Build(spark, sources, output_folder(spark, out_dir), options or BuildOptions(), resume)
-    for name in tables:
-        build.fingerprint(name)
+    parallel_map(spark, build.fingerprint, lineage(*tables) - set(STEPS))
+    finish_revision(spark, build.out_dir)
     stored = dict(zip(tables, parallel_map(spark, build.get, tables)))
     if "coverage_report" in stored:
         stored["coverage_report"].show(truncate=False)
@@ -129,13 +146,52 @@ def run_build(
 def current_table(
     spark: SparkSession, sources: SourcePaths, out_dir: str, name: str
 ) -> DataFrame | None:
-    """A table of a Parquet build with default options, if it is there and still up to date."""
+    """A table of a Parquet build with default options, if it is there and matches the sources.
+
+    One that refreshes have moved on from the sources does not count.
+    """
     if not exists(spark, output_path(out_dir, name)):
         return None
+    folders = [output_path(out_dir, table) for table in lineage(name) & set(STEPS)]
+    if any(exists(spark, join_path(folder, REFRESH_FOLDER)) for folder in folders):
+        return None
     build = _Build(spark, sources, out_dir, PARQUET_BUILD, resume=True)
     return read_output(spark, out_dir, name) if build.is_complete(name) else None
 
 
+def lineage(*names: str) -> set[str]:
+    """These tables, and all tables and sources that they are made from."""
+    inputs = [lineage(*STEPS[name].inputs) for name in names if name in STEPS]
+    return set(names).union(*inputs)
+
+
+def read_origin(spark: SparkSession, table_folder: str) -> Origin:
+    """The origin that a finished table carries."""
+    text = read_marker(spark, join_path(table_folder, ORIGIN_FILE))
+    if not text or not read_marker(spark, join_path(table_folder, FINGERPRINT_FILE)):
+        raise ValueError(f"{table_folder} does not carry the marks of a finished build")
+    return Origin(**json.loads(text))
+
+
+def write_version(
+    rows: DataFrame, name: str, origin: Origin, out_dir: str, parquet_dir: str | None = None
+) -> DataFrame:
+    """Write and mark each copy of a table, and return it as stored."""
+
+    def in_order(table: DataFrame) -> DataFrame:
+        return sorted_evenly(table, ["npi", "slot"]) if origin.is_sorted else table
+
+    stored = write_output(in_order(rows), parquet_dir or out_dir, name)
+    copies = [output_path(parquet_dir or out_dir, name)]
+    if origin.has_csv:
+        write_output(in_order(stored), out_dir, name, "csv")
+        copies.append(output_path(out_dir, name, "csv"))
+    write_marker(rows.sparkSession, join_path(copies[0], ORIGIN_FILE), json.dumps(origin._asdict()))
+    for folder in copies:
+        write_marker(rows.sparkSession, join_path(folder, FINGERPRINT_FILE), origin.fingerprint)
+    return stored
+
+
 class _Build:
     """The state of one run. Tables that do not depend on each other are built side by side."""
 
@@ -153,6 +209,7 @@ class _Build:
         self._folders = dict.fromkeys(FILE_FORMATS[options.file_format], out_dir)
         self._folders.setdefault("parquet", join_path(out_dir, WORK_FOLDER))
         self._fingerprints: dict[str, str] = {}
+        self._listings: dict[str, Listing | None] = {}
         self._ready: dict[str, DataFrame] = {}
         self._locks = {name: threading.Lock() for name in [*STEPS, *vars(sources)]}
 
@@ -178,8 +235,7 @@ class _Build:
 
     def _produce(self, name: str) -> DataFrame:
         if name not in STEPS:
-            path = getattr(self.sources, name)
-            return load_source(self.spark, name, path, self.options, self.out_dir)
+            return load_source(self.spark, name, self._listings[name], self.options, self.out_dir)
         if self.resume and self.is_complete(name):
             self.reused.add(name)
             return read_output(self.spark, self._folders["parquet"], name)
@@ -191,20 +247,21 @@ class _Build:
         for marker in self._markers(name):
             if exists(self.spark, marker):
                 write_marker(self.spark, marker, "")
-        stored = write_output(self._in_order(name, rows), self._folders["parquet"], name)
-        if "csv" in self._folders:
-            write_output(self._in_order(name, stored), self._folders["csv"], name, "csv")
-        for marker in self._markers(name):
-            write_marker(self.spark, marker, self.fingerprint(name))
-        return stored
+        origin = Origin(
+            uuid.uuid4().hex,
+            self.fingerprint(name),
+            {needed: self.fingerprint(needed) for needed in STEPS[name].inputs},
+            self._options_of(name),
+            self.options.state,
+            self._is_sorted(name),
+            "csv" in self._folders,
+        )
+        return write_version(rows, name, origin, self.out_dir, self._folders["parquet"])
 
     def _is_sorted(self, name: str) -> bool:
         wanted = self.options.sort_taxonomies and not self.options.trusted_unique
         return wanted and name == "bridge_npi_taxonomy"
 
-    def _in_order(self, name: str, rows: DataFrame) -> DataFrame:
-        return sorted_evenly(rows, ["npi", "slot"]) if self._is_sorted(name) else rows
-
     def _markers(self, name: str) -> list[str]:
         return [
             join_path(output_path(folder, name, file_format), FINGERPRINT_FILE)
@@ -220,8 +277,9 @@ class _Build:
 
     def _source_facts(self, name: str) -> list[object]:
         path = getattr(self.sources, name)
+        files = self._listings[name] = Listing(self.spark, path) if path else None
         return [
-            data_files(self.spark, path) if path else None,
+            files and files.fingerprint(),
             dict(getattr(self.options.column_maps, name)),
             self.options.state if name in STATE_COLUMNS else None,
             self.options.quarantine_lines and name == "registry",

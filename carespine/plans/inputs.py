@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from carespine.functions.slots import ALL_SLOTS, code_column
 from carespine.plans.bridge import DEFAULT_THRESHOLD
+from carespine.runtime.files import Listing
 from carespine.runtime.scratch import materialize
 from carespine.runtime.threads import in_parallel
-from carespine.sources.extracts import Extract, is_parquet, read_csv_extract, read_parquet_extract
+from carespine.sources.extracts import Extract, read_csv_extract, read_parquet_extract
 from carespine.sources.layouts import REGISTRY_HEADERS, ColumnMap, ColumnMaps
 from carespine.sources.lines import parse_lines, read_lines
 from carespine.sources.sinks import FILE_FORMATS, write_output
@@ -75,41 +76,41 @@ PARQUET_BUILD = BuildOptions(file_format="parquet")
 
 
 def load_source(
-    spark: SparkSession, source: str, path: str | None, options: BuildOptions, out_dir: str
+    spark: SparkSession, source: str, files: Listing | None, options: BuildOptions, out_dir: str
 ) -> DataFrame:
-    """One source of a build under its mapped column names; empty if it has no path.
+    """One source of a build under its mapped column names; empty if it has no files.
 
     CSV is parsed once, into a scratch table. The code columns of taxonomy slots that no registry
     file has are left out, which is how later steps know the slots in use.
     """
     column_map = getattr(options.column_maps, source)
-    if not path:
+    if not files:
         return empty_table(spark, text_schema(column_map))
     in_state = F.lit(True)
     if options.state is not None and source in STATE_COLUMNS:
         in_state = F.col(STATE_COLUMNS[source]) == options.state
 
     if source == "registry" and options.quarantine_lines:
-        rows, present = load_registry_files(spark, path, out_dir, column_map)
-        rows = rows.where(in_state)
-    elif is_parquet(spark, path):
-        rows, present = read_parquet_extract(spark, path, column_map)
-        rows = rows.where(in_state)
+        rows, present = load_registry_files(spark, files, out_dir, column_map)
+    elif files.is_parquet:
+        rows, present = read_parquet_extract(spark, files.pattern, column_map)
     else:
-        rows, present = read_csv_extract(spark, path, column_map)
-        rows = materialize(rows.where(in_state), source)
-    return rows.drop(*{code_column(slot) for slot in ALL_SLOTS} - present)
+        rows, present = read_csv_extract(spark, files, column_map)
+    return rows.where(in_state).drop(*{code_column(slot) for slot in ALL_SLOTS} - present)
 
 
 def load_registry_files(
-    spark: SparkSession, path: str, out_dir: str, column_map: ColumnMap = REGISTRY_HEADERS
+    spark: SparkSession,
+    files: str | Listing,
+    out_dir: str,
+    column_map: ColumnMap = REGISTRY_HEADERS,
 ) -> Extract:
     """Load a glob of registry CSV files line by line and return the accepted rows.
 
     They are written as `registry_rows`; rejected lines go to `registry_quarantine` with their
     file, number, text and reason.
     """
-    parsed = parse_lines(read_lines(spark, path), column_map, required="npi")
+    parsed = parse_lines(read_lines(spark, files), column_map, required="npi")
     records = materialize(parsed.records(), "registry-records")
     accepted = records.where("reason IS NULL").drop("line_text", "reason")
     rejected = records.where("reason IS NOT NULL").drop(*column_map)

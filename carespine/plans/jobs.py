@@ -4,13 +4,15 @@ Each writes its tables to `out_dir`, or to a new scratch folder, and returns its
 stored. `carespine.plans.build.run_build` takes any paths and options.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carespine.plans.bridge import DEFAULT_THRESHOLD
-from carespine.plans.build import run_build
+from carespine.plans.build import TABLES, BuildResult, run_build
 from carespine.plans.inputs import PARQUET_BUILD, BuildOptions, SourcePaths, load_registry_files
+from carespine.plans.model import ProviderModel
 from carespine.plans.publishing import (
     SHEET_ROWS,
     measure_copies,
@@ -29,6 +31,19 @@ def build_table(
     return run_build(spark, sources, out_dir, chosen, [table]).tables[table]
 
 
+def current_build(
+    spark: SparkSession, data_dir: str, out_dir: str | None, tables: Sequence[str] = TABLES
+) -> BuildResult:
+    """Parquet tables of the present sources: those in `out_dir` if they are that, else new ones."""
+    return run_build(spark, SourcePaths.in_folder(data_dir), out_dir, PARQUET_BUILD, tables, True)
+
+
+def stored_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The master that either folder holds already; it is built only if neither does."""
+    built = ProviderModel(spark, data_dir).built("master")
+    return built or current_build(spark, data_dir, out_dir, ["master"]).tables["master"]
+
+
 def build_master(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
@@ -71,8 +86,7 @@ def build_state_slice(
 
 def resume_build(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Finish a stopped build in `out_dir`; list each table's rows and whether it was reused."""
-    sources = SourcePaths.in_folder(data_dir)
-    return run_build(spark, sources, out_dir, PARQUET_BUILD, resume=True).summary()
+    return current_build(spark, data_dir, out_dir).summary()
 
 
 def build_dim_npi(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -146,5 +160,5 @@ def spreadsheet_extracts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, row_limit: int = SHEET_ROWS - 1
 ) -> DataFrame:
     """Split the master into per-state CSV files that each fit one sheet, and list them."""
-    master = build_table(spark, data_dir, "master", sort_taxonomies=False)
+    master = stored_master(spark, data_dir, out_dir)
     return write_sheet_extracts(master, output_folder(spark, out_dir), row_limit)

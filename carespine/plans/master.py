@@ -16,9 +16,16 @@ PRIMARY_MARK = "*"
 
 
 def master(
-    providers: DataFrame, taxonomies: DataFrame, reassignments: DataFrame, links: DataFrame
+    providers: DataFrame,
+    taxonomies: DataFrame,
+    reassignments: DataFrame,
+    links: DataFrame,
+    trusted_unique: bool = False,
 ) -> DataFrame:
-    """Attach the four rollups to the identity table, keeping each of its rows once."""
+    """Attach the four rollups to the identity table, keeping each of its rows once.
+
+    An identity table that was only `trusted_unique` may repeat an NPI any number of times.
+    """
     rollups = in_parallel(
         providers.sparkSession,
         lambda: taxonomy_rollup(taxonomies),
@@ -26,7 +33,7 @@ def master(
         lambda: incoming_rollup(reassignments),
         lambda: facility_rollup(links),
     )
-    return attach_rollups(providers, rollups, "npi")
+    return attach_rollups(providers, rollups, "npi", may_repeat=trusted_unique)
 
 
 def taxonomy_rollup(taxonomies: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """The build's tables as the analysis jobs see them.
 
 A table that a Parquet build with default options has left in the data folder is reused for as long
-as its sources are unchanged. Any other is derived from the sources when a job asks for it.
+as its sources are unchanged. Any other is derived from the sources when a job asks for it. A folder
+with published tables and no sources serves too, for the jobs that need nothing else.
 """
 
 from dataclasses import dataclass
@@ -13,7 +14,9 @@ from carespine.plans import tables
 from carespine.plans.bridge import bridge_ccn_npi
 from carespine.plans.build import current_table
 from carespine.plans.inputs import SourcePaths
+from carespine.runtime.files import exists
 from carespine.runtime.scratch import materialize, materialize_all
+from carespine.sources.published import find_published
 from carespine.sources.tables import read_table
 
 
@@ -40,36 +43,44 @@ class ProviderModel:
         """A source table of the data folder."""
         return read_table(self.spark, self.data_dir, name)
 
+    def built(self, name: str) -> DataFrame | None:
+        """A table of the build, if the folder holds one that can be used as it is."""
+        sources = SourcePaths.in_folder(self.data_dir)
+        if exists(self.spark, sources.registry) or exists(self.spark, sources.facilities):
+            return current_table(self.spark, sources, self.data_dir, name)
+        published = find_published(self.spark, self.data_dir, name)
+        return self.spark.read.parquet(published) if published else None
+
     def providers(self, through: str = "tin_status") -> DataFrame:
         """The identity table, dim_npi."""
-        if built := self._built("dim_npi"):
+        if built := self.built("dim_npi"):
             return built.select(tables.identity_columns(through))
         return tables.dim_npi(self.source("npi_registry"), through=through)
 
     def organizations(self, through: str = "zip5") -> DataFrame:
         """The organizations of the identity table."""
-        if built := self._built("dim_npi"):
+        if built := self.built("dim_npi"):
             return tables.organizations_in(built).select(tables.identity_columns(through))
         return tables.dim_organizations(self.source("npi_registry"), through)
 
     def taxonomies(self) -> DataFrame:
         """The long table of specialties, bridge_npi_taxonomy."""
-        built = self._built("bridge_npi_taxonomy")
+        built = self.built("bridge_npi_taxonomy")
         return built or tables.bridge_npi_taxonomy(self.source("npi_registry"))
 
     def facilities(self) -> DataFrame:
         """The facility table, dim_ccn."""
-        return self._built("dim_ccn") or tables.dim_ccn(self.source("facilities"))
+        return self.built("dim_ccn") or tables.dim_ccn(self.source("facilities"))
 
     def reassignments(self) -> DataFrame:
         """The resolved reassignments, rel_reassignment."""
-        if built := self._built("rel_reassignment"):
+        if built := self.built("rel_reassignment"):
             return built
         return tables.rel_reassignment(self.source("enrollments"), self.source("reassignments"))
 
     def billing_links(self) -> DataFrame:
         """The distinct pairs of an individual's NPI and an NPI that they may bill under."""
-        if built := self._built("rel_reassignment"):
+        if built := self.built("rel_reassignment"):
             return tables.resolved_pairs(built)
         return tables.billing_links(self.source("enrollments"), self.source("reassignments"))
 
@@ -79,6 +90,10 @@ class ProviderModel:
 
     def stored_match_sides(self) -> list[DataFrame]:
         """`facilities` and `organizations` on disk."""
+        facilities, providers = self.built("dim_ccn"), self.built("dim_npi")
+        if facilities and providers:
+            organizations = tables.organizations_in(providers)
+            return [facilities, organizations.select(tables.identity_columns("zip5"))]
         return materialize_all(facilities=self.facilities(), organizations=self.organizations())
 
     def stored_facility_links(self) -> DataFrame:
@@ -91,8 +106,5 @@ class ProviderModel:
         return Matched(*sides, self._links_between(*sides))
 
     def _links_between(self, facilities: DataFrame, organizations: DataFrame) -> DataFrame:
-        built = self._built("bridge_ccn_npi")
+        built = self.built("bridge_ccn_npi")
         return built or materialize(bridge_ccn_npi(facilities, organizations), "facility-links")
-
-    def _built(self, name: str) -> DataFrame | None:
-        return current_table(self.spark, SourcePaths.in_folder(self.data_dir), self.data_dir, name)

@@ -16,7 +16,7 @@ from carespine.functions.fields import (
     tin_status,
     zip5,
 )
-from carespine.runtime.scratch import materialize
+from carespine.operators.joins import salted_join
 from carespine.runtime.threads import parallel_map
 from carespine.sources.sinks import output_folder, write_output
 from carespine.sources.tables import BUILD_SOURCES, read_table
@@ -71,7 +71,7 @@ def failure_rules(source: str) -> dict[str, Column]:
 def _check(source: str, rows: DataFrame, out_dir: str) -> DataFrame:
     rules, checked = failure_rules(source), rows
     if source in SOURCE_KEYS:
-        checked = _with_repeat_counts(rows, SOURCE_KEYS[source])
+        checked = with_repeat_counts(rows, SOURCE_KEYS[source])
         rules["key_repeated"] = F.col("repeat_count").isNotNull()
 
     failed_rules = F.array_compact(F.array(*[F.when(fails, rule) for rule, fails in rules.items()]))
@@ -94,11 +94,10 @@ def _check(source: str, rows: DataFrame, out_dir: str) -> DataFrame:
     )
 
 
-def _with_repeat_counts(rows: DataFrame, key: str) -> DataFrame:
-    # Exact copies share any salt made from the row. Joining two plain scans instead lets
-    # adaptive execution split a much-copied key by map task.
+def with_repeat_counts(rows: DataFrame, key: str) -> DataFrame:
+    """Add to the rows of a source the `repeat_count` of their key; null if it occurs once."""
     counts = rows.groupBy(key).agg(F.count("*").alias("repeat_count"))
-    return rows.join(materialize(counts.where("repeat_count > 1"), "repeated-keys"), key, "left")
+    return salted_join(rows, counts.where("repeat_count > 1"), [key], "left", from_files=True)
 
 
 def _is_bad_zip(column: str) -> Column:

@@ -8,33 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespine.functions.fields import is_active
-from carespine.operators.dedup import first_per_key
+from carespine.operators.joins import salted_join
+from carespine.plans.jobs import current_build
 from carespine.plans.model import ProviderModel
 from carespine.plans.tables import IDENTITY_COLUMNS, identity_rows
-from carespine.sources.keyed_table import KeyedTable, open_table
-from carespine.sources.sinks import output_folder
-
-VERSION_COLUMNS = ("updated_at", "update_id")
+from carespine.refresh.store import RecordTable, latest_updates, publish, published_state
+from carespine.sources.tables import read_table
 
 
 def registry_weekly_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_count: int = 3
 ) -> DataFrame:
-    """Merge the updates, batch after batch as delivered, into the stored identity table.
+    """Merge the updates, batch after batch as delivered, into the published identity table.
 
-    The table is created from the monthly registry if `out_dir` does not hold it yet.
+    The table is first built if `out_dir` does not hold one of the present monthly registry.
     """
-    model = ProviderModel(spark, data_dir)
-    table = open_table(
-        spark,
-        output_folder(spark, out_dir),
-        "dim_npi",
-        keys=["npi"],
-        initial=lambda: without_version(model.providers()),
-    )
-    for batch in delivery_batches(model.source("registry_updates"), batch_count):
-        merge_identity_updates(table, batch)
-    return table.read().drop("updated_at")
+    out_dir = current_build(spark, data_dir, out_dir, ["dim_npi"]).out_dir
+    table = RecordTable(spark, out_dir, "dim_npi")
+    for batch in delivery_batches(read_table(spark, data_dir, "registry_updates"), batch_count):
+        table.merge(batch)
+    publish(spark, out_dir, {"dim_npi": table.state()})
+    return with_update_ids(spark, out_dir, "dim_npi")
 
 
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,29 +38,10 @@ def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_changes(model.providers(), updated)
 
 
-def latest_updates(updates: DataFrame) -> DataFrame:
-    """The latest update of each NPI."""
-    return first_per_key(updates, ["npi"], [F.desc(column) for column in VERSION_COLUMNS])
-
-
-def without_version(rows: DataFrame) -> DataFrame:
-    """Rows of the monthly registry with null version columns, older than any update."""
-    return rows.selectExpr("*", "timestamp(NULL) AS updated_at", "bigint(NULL) AS update_id")
-
-
-def unapplied_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The latest update of each NPI, unless `stored` already has that version or a later one."""
-    version = F.struct(*VERSION_COLUMNS)
-    applied = stored.where("update_id IS NOT NULL").select(
-        F.col("npi").alias("stored_npi"), version.alias("stored_version")
-    )
-    outdated = (F.col("npi") == F.col("stored_npi")) & (version <= F.col("stored_version"))
-    return latest_updates(updates).join(applied, outdated, "left_anti")
-
-
-def merge_identity_updates(table: KeyedTable, updates: DataFrame) -> None:
-    """Merge one batch. Late and repeated updates change nothing, so any order of batches works."""
-    table.upsert(identity_rows(unapplied_updates(updates, table.read()), *VERSION_COLUMNS))
+def with_update_ids(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """A published table with the `update_id` behind each row; null for the monthly registry."""
+    rows, versions, _ = published_state(spark, out_dir, table)
+    return salted_join(rows, versions.drop("updated_at"), ["npi"], "left", from_files=True)
 
 
 def delivery_batches(updates: DataFrame, count: int) -> list[DataFrame]:

@@ -3,41 +3,54 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carespine.operators.joins import salted_join
-from carespine.operators.skew import heavy_keys
+from carespine.operators.joins import lookup_join, salted_join
 from carespine.plans.bridge import DEFAULT_THRESHOLD, FUZZY_METHOD, bridge_ccn_npi
-from carespine.plans.model import ProviderModel
-from carespine.plans.tables import identity_rows, organizations_in
-from carespine.refresh.identity import latest_updates
-from carespine.runtime.scratch import materialize
-from carespine.sources.keyed_table import KeyedTable, open_table
-from carespine.sources.sinks import output_folder
+from carespine.plans.jobs import current_build
+from carespine.plans.tables import organizations_in
+from carespine.refresh.store import (
+    RecordTable,
+    TableState,
+    lagging_npis,
+    origin_of,
+    publish,
+    published_state,
+)
+from carespine.runtime.scratch import materialize, materialize_all
+from carespine.sources.published import read_published
+from carespine.sources.tables import read_table
 
 
 def refresh_facility_links(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored facility links up to date with the updates, and return what changed.
+    """Bring the published facility links up to date with the updates, and return what changed.
 
-    The links are first made from the monthly registry if `out_dir` does not hold them yet.
+    The identity table is refreshed with them. Both are first built if `out_dir` does not hold a
+    build of the present sources.
     """
-    model = ProviderModel(spark, data_dir)
-    facilities, organizations = model.stored_match_sides()
-    bridge = open_table(
-        spark,
-        output_folder(spark, out_dir),
-        "bridge_ccn_npi",
-        keys=["ccn"],
-        initial=lambda: bridge_ccn_npi(facilities, organizations),
-    )
-    updated = materialize(
-        identity_rows(latest_updates(model.source("registry_updates"))), "updated"
-    )
-    changes = link_changes(bridge.read(), facilities, organizations, updated)
-    apply_link_changes(bridge, changes)
+    tables = ["dim_npi", "dim_ccn", "bridge_ccn_npi"]
+    out_dir = current_build(spark, data_dir, out_dir, tables).out_dir
+    providers = RecordTable(spark, out_dir, "dim_npi")
+    providers.merge(read_table(spark, data_dir, "registry_updates"))
+    links, changes = refreshed_links(spark, out_dir, providers.state())
+    publish(spark, out_dir, {"dim_npi": providers.state(), "bridge_ccn_npi": links})
     return changes.drop("facility_name")
 
 
+def refreshed_links(
+    spark: SparkSession, out_dir: str, providers: TableState
+) -> tuple[TableState, DataFrame]:
+    """The published links as they must be for these providers, and their `link_changes`."""
+    links = published_state(spark, out_dir, "bridge_ccn_npi")
+    threshold = origin_of(spark, out_dir, "bridge_ccn_npi").options["threshold"]
+    updated = lagging_npis(links.versions, providers.versions)
+    facilities = read_published(spark, out_dir, "dim_ccn")
+    changes = link_changes(links.rows, facilities, providers.rows, updated, threshold)
+    kept = lookup_join(links.rows, changes.select("ccn"), ["ccn"], "left_anti")
+    rows = kept.unionByName(new_links(changes))
+    return TableState(rows, providers.versions, not updated.isEmpty()), changes
+
+
 def link_changes(
     links: DataFrame,
     facilities: DataFrame,
@@ -45,7 +58,7 @@ def link_changes(
     updated: DataFrame,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """How `links` differs from a full rematch once the `updated` identities replace the old ones.
+    """How `links` differs from a full rematch with `providers`, whose `updated` NPIs are newer.
 
     A link to an untouched organization has already beaten all other untouched ones, so only the
     updated organizations can challenge it. A facility is compared with its whole ZIP again only
@@ -58,14 +71,12 @@ def link_changes(
         .join(salted_join(old, touched, ["old_npi"], "left"), "ccn", "left")
         .fillna({"reopened": False})
     )
-    standing = materialize(standing, "standing-links")
+    organizations = organizations_in(providers).select("npi", "org_name", "zip5")
+    standing, organizations = materialize_all(standing=standing, organizations=organizations)
 
-    columns = ["npi", "org_name", "zip5"]
-    challengers = organizations_in(updated).select(*columns)
-    untouched = organizations_in(providers).join(updated, "npi", "left_anti").select(*columns)
+    challengers = lookup_join(organizations, updated, ["npi"], "left_semi")
     reopened_zips = standing.where("reopened").select("zip5", "reopened").distinct()
-    busy_zips = heavy_keys(organizations_in(providers), ["zip5"])
-    everyone = salted_join(untouched.union(challengers), reopened_zips, ["zip5"], heavy=busy_zips)
+    everyone = salted_join(organizations, reopened_zips, ["zip5"])
     contenders = everyone.unionByName(challengers.withColumn("reopened", F.lit(False)))
     winners = bridge_ccn_npi(standing, contenders, threshold, block=["zip5", "reopened"])
 
@@ -104,8 +115,3 @@ def new_links(changes: DataFrame) -> DataFrame:
         F.col("new_score").alias("match_score"),
         F.lit(FUZZY_METHOD).alias("match_method"),
     )
-
-
-def apply_link_changes(bridge: KeyedTable, changes: DataFrame) -> None:
-    """Make the inserts, updates and deletes of `link_changes` in the stored bridge, all at once."""
-    bridge.upsert(new_links(changes), deleted_keys=changes.where("new_npi IS NULL"))

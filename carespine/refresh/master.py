@@ -1,103 +1,90 @@
-"""Refreshing a stored master by recomputing only the rows that the updates can affect."""
+"""Refreshing a published build, recomputing only the rows that the updates can affect."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carespine.operators.joins import salted_join
+from carespine.operators.joins import lookup_join
 from carespine.operators.rollup import attach_rollups
-from carespine.plans.bridge import DEFAULT_THRESHOLD, bridge_ccn_npi
+from carespine.plans.build import STEPS, TABLES
+from carespine.plans.coverage import coverage_report
+from carespine.plans.jobs import current_build
 from carespine.plans.master import (
     facility_rollup,
     incoming_rollup,
-    master,
     outgoing_rollup,
     taxonomy_rollup,
 )
-from carespine.plans.model import ProviderModel
-from carespine.plans.tables import bridge_npi_taxonomy, identity_rows
-from carespine.refresh.identity import latest_updates
-from carespine.refresh.links import apply_link_changes, link_changes, new_links
+from carespine.refresh.links import refreshed_links
+from carespine.refresh.store import RecordTable, TableState, lagging_npis, publish, published_state
 from carespine.runtime.scratch import materialize
-from carespine.runtime.threads import in_parallel
-from carespine.sources.keyed_table import KeyedTable, open_table
-from carespine.sources.sinks import output_folder
+from carespine.runtime.threads import in_parallel, parallel_map
+from carespine.sources.tables import read_table
 
 
 def refresh_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert into the stored master the rows that the registry updates change, and return them.
+    """Bring the published tables up to date with the updates; return the changed master rows.
 
-    The master and its facility links are first built if `out_dir` does not hold them yet.
+    The tables are first built if `out_dir` does not hold a build of the present sources.
     """
-    model, out_dir = ProviderModel(spark, data_dir), output_folder(spark, out_dir)
+    build = current_build(spark, data_dir, out_dir)
+    return refresh_published(spark, build.out_dir, read_table(spark, data_dir, "registry_updates"))
 
-    def first_links() -> DataFrame:
-        return bridge_ccn_npi(model.facilities(), model.organizations())
 
-    bridge, reassignments = in_parallel(
-        spark,
-        lambda: open_table(spark, out_dir, "bridge_ccn_npi", ["ccn"], first_links),
-        lambda: materialize(model.reassignments(), "reassignments"),
-    )
-
-    def first_master() -> DataFrame:
-        return master(model.providers(), model.taxonomies(), reassignments, bridge.read())
-
-    stored = open_table(spark, out_dir, "master", ["npi"], first_master)
-    updates = model.source("registry_updates")
-    return refresh_stored_master(stored, bridge, model.facilities(), reassignments, updates)
+def refresh_published(spark: SparkSession, out_dir: str, updates: DataFrame) -> DataFrame:
+    """Apply a batch of registry updates to all seven tables in `out_dir`, without their sources.
 
-
-def refresh_stored_master(
-    stored: KeyedTable,
-    bridge: KeyedTable,
-    facilities: DataFrame,
-    reassignments: DataFrame,
-    updates: DataFrame,
-    threshold: float = DEFAULT_THRESHOLD,
-) -> DataFrame:
-    """Refresh a master and its bridge; return the upserted rows with their `change_type`.
-
-    `updates` holds all updates since the master was built. The bridge is written last, so a run
-    that stops in between finds the same link changes again.
+    Afterwards they equal a full build over the updated registry. They change in one step, and not
+    at all if the batch holds nothing new. Returns the master rows that are new or differ, with a
+    `change_type` of 'insert' or 'update'.
     """
-    before, links = stored.read(), bridge.read()
-    latest = materialize(latest_updates(updates), "latest-updates")
-    relinks, rebuilt = in_parallel(
-        stored.spark,
-        lambda: link_changes(links, facilities, before, identity_rows(latest), threshold),
-        lambda: materialize(_rows_without_facilities(latest, reassignments), "rebuilt-rows"),
+    records = {name: RecordTable(spark, out_dir, name) for name in ("dim_npi", "bridge_npi_taxonomy")}
+    states = {name: published_state(spark, out_dir, name) for name in TABLES if name not in records}
+    parallel_map(spark, lambda table: table.merge(updates), records.values())
+    states |= {name: table.state() for name, table in records.items()}
+
+    states["bridge_ccn_npi"], _ = refreshed_links(spark, out_dir, states["dim_npi"])
+    inputs = [states[name] for name in STEPS["master"].inputs]
+    states["master"], changes = refreshed_master(states["master"], *inputs)
+    report = coverage_report(*[states[name].rows for name in STEPS["coverage_report"].inputs])
+    states["coverage_report"] = states["coverage_report"]._replace(
+        rows=report, is_new=states["master"].is_new
     )
-
-    relinked = relinks.select(F.explode(F.array("old_npi", "new_npi")))
-    touched = latest.select("npi").union(relinked).distinct()
-    old_rows = materialize(before.join(touched, "npi", "left_semi"), "old-rows")
-    only_relinked = old_rows.join(latest, "npi", "left_anti")
-    affected = rebuilt.unionByName(only_relinked.select(*rebuilt.columns))
-    links_now = links.join(relinks, "ccn", "left_anti").unionByName(new_links(relinks))
-    after = attach_rollups(affected, [facility_rollup(links_now)], "npi")
-
-    row = F.struct(*before.columns)
-    change_type = F.when(F.col("old_row").isNull(), "insert").otherwise("update")
-    changes = (
-        after.join(old_rows.select("npi", row.alias("old_row")), "npi", "left")
-        .where(~row.eqNullSafe(F.col("old_row")))
-        .select(*before.columns, change_type.alias("change_type"))
-    )
-    changes = materialize(changes, "master-changes")
-    stored.upsert(changes.drop("change_type"))
-    apply_link_changes(bridge, relinks)
+    publish(spark, out_dir, states)
     return changes
 
 
-def _rows_without_facilities(latest: DataFrame, reassignments: DataFrame) -> DataFrame:
-    """The master columns of the updated NPIs, all but those about facilities."""
-
-    def reassignments_at(end: str) -> DataFrame:
-        return salted_join(reassignments, latest.select("npi").toDF(end), [end], "left_semi")
+def refreshed_master(
+    before: TableState,
+    providers: TableState,
+    taxonomies: TableState,
+    reassignments: TableState,
+    links: TableState,
+) -> tuple[TableState, DataFrame]:
+    """The master of the given tables, from an earlier one, and its rows that are new or differ."""
+    versions = providers.versions.union(taxonomies.versions).distinct()
+    lagging, facilities = in_parallel(
+        before.rows.sparkSession,
+        lambda: lagging_npis(before.versions, versions),
+        lambda: materialize(facility_rollup(links.rows), "facility-lists"),
+    )
+    listed = before.rows.where("linked_ccns <> ''").select(facilities.columns)
+    relinked = listed.subtract(facilities).union(facilities.subtract(listed)).select("npi")
+    touched = materialize(lagging.union(relinked).distinct(), "touched")
+
+    def affected(rows: DataFrame, column: str = "npi", how: str = "left_semi") -> DataFrame:
+        return lookup_join(rows, touched.toDF(column), [column], how)
+
+    old_rows, *rollups = in_parallel(
+        touched.sparkSession,
+        lambda: materialize(affected(before.rows).distinct(), "old-rows"),
+        lambda: taxonomy_rollup(affected(taxonomies.rows)),
+        lambda: outgoing_rollup(affected(reassignments.rows, "ind_npi")),
+        lambda: incoming_rollup(affected(reassignments.rows, "bill_npi")),
+    )
+    new_rows = attach_rollups(affected(providers.rows), [*rollups, facilities], "npi")
+    new_rows = materialize(new_rows, "new-rows")
 
-    rollups = [
-        taxonomy_rollup(bridge_npi_taxonomy(latest)),
-        outgoing_rollup(reassignments_at("ind_npi")),
-        incoming_rollup(reassignments_at("bill_npi")),
-    ]
-    return attach_rollups(identity_rows(latest), rollups, "npi")
+    known = old_rows.selectExpr("npi", "'update' AS change_type").distinct()
+    changes = new_rows.subtract(old_rows).join(known, "npi", "left").fillna("insert", "change_type")
+    rows = affected(before.rows, how="left_anti").unionByName(new_rows)
+    return TableState(rows, versions, not touched.isEmpty()), changes

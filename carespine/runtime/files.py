@@ -1,18 +1,41 @@
 """File listings and marker files, on any file system that the Spark session can reach."""
 
+import json
 import re
-from collections.abc import Iterator
-from typing import Any, NamedTuple
+from typing import Any
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-class DataFile(NamedTuple):
-    """A file as the file system lists it."""
+class Listing:
+    """The data files of a file, folder or glob, as Spark lists them. Finding none is an error."""
 
-    path: str
-    size: int
-    modified_ms: int
+    def __init__(self, spark: SparkSession, pattern: str):
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        nothing = FileNotFoundError(f"no file matches {pattern}")
+        try:
+            self._files = reader.load(pattern)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                raise nothing from None
+            raise
+        self.pattern, self.paths = pattern, sorted(_input_paths(self._files))
+        if not self.paths:
+            raise nothing
+
+    @property
+    def is_parquet(self) -> bool:
+        """Whether the pattern, or else each file, is named as Parquet."""
+        named = self.pattern.rstrip("/").endswith(".parquet")
+        return named or all(path.endswith(".parquet") for path in self.paths)
+
+    def fingerprint(self) -> list[int | None]:
+        """Changes with any file's name, size or time. No data is read for it."""
+        hashes = [F.xxhash64(F.lit(seed), "path", "length", "modificationTime") for seed in (0, 1)]
+        return list(self._files.agg(*map(F.bit_xor, hashes)).collect()[0])
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -25,15 +48,6 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def data_files(spark: SparkSession, pattern: str) -> list[DataFile]:
-    """List the data files of a file, folder or glob. Finding none is an error."""
-    file_system, path = locate(spark, pattern)
-    found = sorted(_walk(file_system, file_system.globStatus(path) or []))
-    if not found:
-        raise FileNotFoundError(f"no file matches {pattern}")
-    return found
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     file_system, path = locate(spark, folder)
@@ -70,31 +84,32 @@ def write_marker(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is still free."""
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def reads_less_than(rows: DataFrame, size: int) -> bool:
     """Whether a DataFrame comes from files that together hold fewer than `size` bytes."""
-    spark = rows.sparkSession
-    uris = rows.inputFiles()
-    total = 0
-    for uri in uris:
-        file_system, path = locate(spark, spark._jvm.java.net.URI(uri))
+    paths, total = _input_paths(rows), 0
+    for location in paths:
+        file_system, path = locate(rows.sparkSession, location)
         total += file_system.getFileStatus(path).getLen()
         if total >= size:
             return False
-    return bool(uris)
+    return bool(paths)
 
 
-def locate(spark: SparkSession, location: Any) -> tuple[Any, Any]:
+def locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system and path objects of a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def _walk(file_system: Any, statuses: Any) -> Iterator[DataFile]:
-    for status in statuses:
-        path = status.getPath()
-        if path.getName().startswith(("_", ".")):
-            continue
-        if status.isDirectory():
-            yield from _walk(file_system, file_system.listStatus(path))
-        else:
-            yield DataFile(path.toString(), status.getLen(), status.getModificationTime())
+def _input_paths(rows: DataFrame) -> list[str]:
+    """`inputFiles`, fetched from the JVM as one JSON text rather than in a call per file."""
+    mapper = getattr(rows.sparkSession._jvm, "com.fasterxml.jackson.databind.ObjectMapper")()
+    return [unquote(uri) for uri in json.loads(mapper.writeValueAsString(rows._jdf.inputFiles()))]

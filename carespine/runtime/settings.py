@@ -19,9 +19,6 @@ class Setting:
 # A key with more rows than this is heavy, and its rows are spread over several tasks.
 ROWS_PER_GROUP = Setting("spark.carespine.rowsPerGroup", 50_000)
 
-# Inputs smaller than this are light work for a single task and are not searched for heavy keys.
-SKEW_CHECK_MIN_BYTES = Setting("spark.carespine.skewCheckMinBytes", 8 * 1024 * 1024)
-
 # A name is compared directly with at most this many others; larger blocks are indexed or tiled.
 DIRECT_BLOCK_NAMES = Setting("spark.carespine.directBlockNames", 1_000)
 

@@ -4,31 +4,18 @@ Spark's CSV reader binds the files of one read by position, which silently swaps
 release reorders them. Files are therefore grouped by their header and each group is bound by name.
 """
 
-import csv
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
-from posixpath import basename
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from carespine.runtime.files import data_files, escape_glob
+from carespine.runtime.files import Listing
 from carespine.runtime.threads import parallel_map
 from carespine.sources.layouts import ColumnMap
+from carespine.sources.records import read_headers, read_records
 from carespine.sources.tables import empty_table, text_schema
 
-# Standard CSV with doubled quotes. Without column pruning, Spark checks every record's width.
-_STRICT_CSV = {
-    "header": True,
-    "escape": '"',
-    "mode": "FAILFAST",
-    "unescapedQuoteHandling": "RAISE_ERROR",
-    "columnPruning": False,
-}
-
 
 class Extract(NamedTuple):
     """Source rows with every mapped column, and which of these some file really has."""
@@ -37,38 +24,30 @@ class Extract(NamedTuple):
     present: frozenset[str]
 
 
-def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether a path, or else each of its files, is named as Parquet. It must match some file."""
-    files = data_files(spark, path)
-    return path.rstrip("/").endswith(".parquet") or all(f.path.endswith(".parquet") for f in files)
-
-
 def read_parquet_extract(spark: SparkSession, path: str, column_map: ColumnMap) -> Extract:
     """Read Parquet files whose columns bear either the source headers or the mapped names."""
     rows = spark.read.option("mergeSchema", True).parquet(path)
     return bind_columns(rows, [column_map.get(name, name) for name in rows.columns], column_map)
 
 
-def read_csv_extract(spark: SparkSession, path: str, column_map: ColumnMap) -> Extract:
-    """Read a CSV file, folder or glob whose files may differ in their columns.
+def read_csv_extract(spark: SparkSession, files: str | Listing, column_map: ColumnMap) -> Extract:
+    """Parse a CSV file, folder or glob, whose files may differ in their columns, into scratch.
 
-    Empty fields are null. Files are read in parallel splits unless they have line breaks inside
-    quoted values. A broken record fails the read; `carespine.sources.lines` sets such records
-    aside instead.
+    Empty fields are null. A broken record fails the read; `carespine.sources.lines` sets such
+    records aside instead.
     """
-    files = [file.path for file in data_files(spark, path)]
-    headers = parallel_map(spark, lambda file: _header(spark, file), files)
-    multiline_names = _names_of_multiline_files(spark, files)
-    groups = defaultdict(list)
-    for file, header in zip(files, headers):
-        if header:
-            groups[header, basename(file) in multiline_names].append(escape_glob(file))
+    listing = files if isinstance(files, Listing) else Listing(spark, files)
+    groups = read_headers(spark, listing.paths)
+
+    def read_group(header: tuple[str, ...]) -> Extract:
+        mapped = set(header).intersection(column_map.values())
+        positions = sorted(map(header.index, mapped)) or [0]
+        wanted = {f"field_{position}": position for position in positions}
+        rows = read_records(spark, groups[header], header, wanted)
+        return bind_columns(rows, [header[position] for position in positions], column_map)
 
     parts = [Extract(empty_table(spark, text_schema(column_map)), frozenset())]
-    for (header, multiline), paths in groups.items():
-        reader = spark.read.options(**_STRICT_CSV, multiLine=multiline)
-        rows = reader.schema(text_schema(_by_position(header))).csv(paths)
-        parts.append(bind_columns(rows, header, column_map))
+    parts += parallel_map(spark, read_group, groups)
     return Extract(
         reduce(DataFrame.unionByName, [part.rows for part in parts]),
         frozenset().union(*[part.present for part in parts]),
@@ -80,25 +59,9 @@ def bind_columns(rows: DataFrame, header: Sequence[str], column_map: ColumnMap)
 
     Headers compare exactly, the first of a repeated one counts, and an absent one gives nulls.
     """
-    fields = _by_position(header)
+    fields = [f"field_{position}" for position in range(len(header))]
     found = {
         column: fields[header.index(name)] for column, name in column_map.items() if name in header
     }
     columns = [f"string({found.get(column, 'NULL')}) AS `{column}`" for column in column_map]
     return Extract(rows.toDF(*fields).selectExpr(*columns), frozenset(found))
-
-
-def _by_position(header: Sequence[str]) -> list[str]:
-    return [f"field_{position}" for position in range(len(header))]
-
-
-def _header(spark: SparkSession, file: str) -> tuple[str, ...]:
-    first = spark.read.text(escape_glob(file)).where(F.trim("value") != "").first()
-    return tuple(next(csv.reader([first.value]))) if first else ()
-
-
-def _names_of_multiline_files(spark: SparkSession, files: Sequence[str]) -> set[str]:
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = spark.read.text([escape_glob(file) for file in files])
-    names = lines.where(quotes.bitwiseAND(1) == 1).select("_metadata.file_name").distinct()
-    return {unquote(row.file_name) for row in names.collect()}

@@ -6,7 +6,6 @@ previous state readable. An upsert costs as much as its own rows. One writer at
 """
 
 import re
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,10 +20,15 @@ _COMMITTED = "_COMMITTED"
 
 
 class KeyedTable:
-    """A stored table in which all rows of a key are replaced or deleted together."""
+    """A stored table in which all rows of a key are replaced or deleted together.
 
-    def __init__(self, spark: SparkSession, folder: str, keys: list[str]):
-        self.spark, self.folder, self.keys = spark, folder, keys
+    With a `base`, the table starts as those rows without copying them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: list[str], base: DataFrame | None = None
+    ):
+        self.spark, self.folder, self.keys, self.base = spark, folder, keys, base
 
     def exists(self) -> bool:
         """Whether anything has been committed yet."""
@@ -32,13 +36,14 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned DataFrame."""
-        parts = self._live_parts()
-        if not parts:
+        parts, snapshot = self._live_parts(), self.base
+        if parts and parts[0].endswith("snapshot"):
+            snapshot = self.spark.read.parquet(parts.pop(0))
+        if snapshot is None:
             raise FileNotFoundError(f"no table has been stored in {self.folder}")
-        snapshot = self.spark.read.parquet(parts[0])
-        if len(parts) == 1:
+        if not parts:
             return snapshot
-        changes = self.spark.read.schema(_as_changes(snapshot, 0).schema).parquet(*parts[1:])
+        changes = self.spark.read.schema(_as_changes(snapshot, 0).schema).parquet(*parts)
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_part"))
         current = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
         same_key = [snapshot[key].eqNullSafe(changes[key]) for key in self.keys]
@@ -53,7 +58,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
         """Replace the rows of each key in `rows` and drop those of `deleted_keys`, in one step."""
         parts = self._live_parts()
-        if not parts:
+        if not parts and self.base is None:
             self.replace(rows)
             return
         number = self._next_number()
@@ -83,7 +88,7 @@ class KeyedTable:
         return 1 + max((int(name.split("-")[0]) for name in self._part_names()), default=0)
 
     def _live_parts(self) -> list[str]:
-        """The newest committed snapshot, followed by the committed changes after it."""
+        """The newest committed snapshot, if any, followed by the committed changes after it."""
         live: list[str] = []
         for name in reversed(self._part_names()):
             path = join_path(self.folder, name)
@@ -91,21 +96,7 @@ class KeyedTable:
                 live.insert(0, path)
                 if name.endswith("snapshot"):
                     return live
-        return []
-
-
-def open_table(
-    spark: SparkSession,
-    out_dir: str,
-    name: str,
-    keys: list[str],
-    initial: Callable[[], DataFrame] | None = None,
-) -> KeyedTable:
-    """The keyed table `name` in `out_dir`. A new one starts as `initial()` or its first upsert."""
-    table = KeyedTable(spark, join_path(out_dir, name), keys)
-    if initial and not table.exists():
-        table.replace(initial())
-    return table
+        return live
 
 
 def _as_changes(rows: DataFrame, number: int, deleted: bool = False) -> DataFrame:

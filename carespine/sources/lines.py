@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from carespine.operators.joins import broadcast_if_few
 from carespine.operators.partitioning import spread_small_input
-from carespine.runtime.files import data_files, escape_glob
+from carespine.runtime.files import Listing, escape_glob
 from carespine.runtime.scratch import materialize
-from carespine.sources.extracts import is_parquet
 from carespine.sources.layouts import ColumnMap
 from carespine.sources.tables import SCHEMAS
 
@@ -58,15 +57,16 @@ class ParsedLines:
         return frozenset(columns[row.pos] for row in found.distinct().collect())
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, files: str | Listing) -> DataFrame:
     """The lines of a file, folder or glob as `file_name`, `line_no` (from 1) and `line_text`.
 
     Text files are named by their full path and read in parallel splits, each numbered from the
     line counts of the splits before it. A Parquet path is taken to hold such lines already.
     """
-    if is_parquet(spark, path):
-        return spark.read.schema(SCHEMAS["registry_lines"]).parquet(path)
-    text = spark.read.text([escape_glob(file.path) for file in data_files(spark, path)]).select(
+    listing = files if isinstance(files, Listing) else Listing(spark, files)
+    if listing.is_parquet:
+        return spark.read.schema(SCHEMAS["registry_lines"]).parquet(listing.pattern)
+    text = spark.read.text([escape_glob(path) for path in listing.paths]).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespine.functions.fields import zip5
-from carespine.plans.bridge import DEFAULT_THRESHOLD, matching_records
+from carespine.plans.bridge import (
+    DEFAULT_THRESHOLD,
+    PreparedFacilities,
+    matching_records,
+    prepare_facilities,
+)
 from carespine.plans.model import ProviderModel
 from carespine.plans.tables import organizations_in
 from carespine.sources.sinks import output_folder
@@ -22,10 +27,10 @@ def stream_facility_candidates(
     """Append each organization update that matches a facility to the table `link_findings`."""
     model, out_dir = ProviderModel(spark, data_dir), output_folder(spark, out_dir)
     findings = BatchLog(spark, out_dir, "link_findings", FINDINGS)
-    facilities, links = model.facilities(), model.stored_facility_links()
+    targets = linked_facilities(model.facilities(), model.stored_facility_links())
 
     def append_findings(batch: DataFrame, batch_id: int) -> None:
-        findings.append(link_findings(batch, facilities, links), batch_id)
+        findings.append(link_findings(batch, targets), batch_id)
 
     feed = organizations_in(read_feed(spark, data_dir, "registry_updates", files_per_batch))
     updates = feed.select("update_id", "npi", "org_name", zip5("zip").alias("zip5"))
@@ -33,15 +38,16 @@ def stream_facility_candidates(
     return findings.read()
 
 
+def linked_facilities(facilities: DataFrame, links: DataFrame) -> PreparedFacilities:
+    """The facilities with their present links, prepared once for all batches."""
+    present = links.selectExpr("ccn", "npi AS linked_npi", "match_score AS linked_score")
+    return prepare_facilities(facilities.select("ccn", "name", "zip5").join(present, "ccn", "left"))
+
+
 def link_findings(
-    updates: DataFrame,
-    facilities: DataFrame,
-    links: DataFrame,
-    threshold: float = DEFAULT_THRESHOLD,
+    updates: DataFrame, targets: PreparedFacilities, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Each matching update and facility, with how it compares to the facility's present link."""
-    present = links.selectExpr("ccn", "npi AS linked_npi", "match_score AS linked_score")
-    targets = facilities.select("ccn", "name", "zip5").join(present, "ccn", "left")
     finding = (
         F.when(F.col("linked_npi").isNull(), "new_link")
         .when(F.col("linked_npi") == F.col("npi"), "same_npi")

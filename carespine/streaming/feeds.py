@@ -10,8 +10,8 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from carespine.runtime.files import child_names, data_files, join_path
-from carespine.runtime.scratch import materialize
+from carespine.runtime.files import Listing, child_names, join_path
+from carespine.runtime.scratch import materialize, temporary_scratch
 from carespine.sources.tables import SCHEMAS, empty_table, table_path
 
 FILES_PER_BATCH = 1_000
@@ -41,7 +41,7 @@ def read_feed(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files of a source table, oldest first, with its declared schema."""
-    data_files(spark, table_path(data_dir, table))
+    Listing(spark, table_path(data_dir, table))
     # As a glob, the path may name a single file as well as a folder.
     pattern = join_path(data_dir, f"{{{table}}}.parquet")
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
@@ -74,12 +74,13 @@ def drain(
 
     Each batch is stored first. That runs the stream's stateful operators exactly once, and lets
     the writer read the batch as often as it likes in the caller's session, where adaptive
-    execution is on.
+    execution is on. A batch's scratch tables are removed as soon as it is written.
     """
     spark = stream.sparkSession
 
     def land_and_write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(materialize(batch, f"{name}-batch", spark), batch_id)
+        with temporary_scratch(spark):
+            write_batch(materialize(batch, f"{name}-batch", spark), batch_id)
 
     writer = (
         stream.writeStream.outputMode(output_mode)

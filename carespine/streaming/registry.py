@@ -1,16 +1,19 @@
 """Tables kept current from the feed of registry updates, whatever order they arrive in."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespine.functions.calendar import MICROS_PER_HOUR, week_start
 from carespine.functions.fields import blank_to_null, is_active, is_organization
-from carespine.operators.joins import salted_join
 from carespine.operators.sequence import in_sequence
 from carespine.operators.skew import HeavyKeys, heavy_keys
-from carespine.plans.tables import bridge_npi_taxonomy
-from carespine.refresh.identity import VERSION_COLUMNS, unapplied_updates, without_version
-from carespine.sources.keyed_table import KeyedTable, open_table
+from carespine.plans.jobs import current_build
+from carespine.refresh.identity import with_update_ids
+from carespine.refresh.store import VERSION_COLUMNS, RecordTable, origin_of, publish
+from carespine.runtime.files import join_path, read_marker, write_marker
+from carespine.sources.keyed_table import KeyedTable
 from carespine.sources.sinks import output_folder
 from carespine.sources.tables import read_table
 from carespine.streaming.feeds import FILES_PER_BATCH, BatchLog, drain, read_feed, without_repeats
@@ -18,7 +21,8 @@ from carespine.streaming.feeds import FILES_PER_BATCH, BatchLog, drain, read_fee
 # Deliveries are weekly, so an update that takes more than eight days has missed one.
 LATE_AFTER_HOURS = 192
 
-STATUS_EVENTS = "npi string, updated_at timestamp, update_id bigint, active boolean"
+# The number of state rows over which the events of a heavy NPI are spread.
+HISTORY_PARTS = 256
 
 
 def stream_taxonomy_bridge_upsert(
@@ -27,16 +31,19 @@ def stream_taxonomy_bridge_upsert(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep the long taxonomy table current, replacing each updated provider's rows as a whole."""
-    out_dir = output_folder(spark, out_dir)
+    """Keep the long taxonomy table current, replacing each updated provider's rows as a whole.
 
-    def monthly_rows() -> DataFrame:
-        return without_version(bridge_npi_taxonomy(read_table(spark, data_dir, "npi_registry")))
-
-    bridge = open_table(spark, out_dir, "bridge_npi_taxonomy", ["npi"], monthly_rows)
+    Each micro-batch is merged durably, and the table is published once the feed is drained. The
+    checkpoint belongs to the table's build, so the feed is read again from its start after a new one.
+    """
+    name = "bridge_npi_taxonomy"
+    out_dir = current_build(spark, data_dir, out_dir, [name]).out_dir
+    bridge = RecordTable(spark, out_dir, name)
+    checkpoint = f"taxonomy_bridge-{origin_of(spark, out_dir, name).run_id}"
     updates = read_feed(spark, data_dir, "registry_updates", files_per_batch)
-    drain(updates, lambda batch, _: merge_taxonomies(bridge, batch), out_dir, "taxonomy_bridge")
-    return bridge.read().where("taxonomy_code IS NOT NULL").drop("updated_at")
+    drain(updates, lambda batch, _: bridge.merge(batch), out_dir, checkpoint)
+    publish(spark, out_dir, {name: bridge.state()})
+    return with_update_ids(spark, out_dir, name)
 
 
 def stream_provider_status(
@@ -47,23 +54,19 @@ def stream_provider_status(
 ) -> DataFrame:
     """Track each NPI's deactivations and reactivations in the stored table `provider_status`.
 
-    A late update can split any earlier run of statuses, so all status events are logged and the
-    NPIs that a batch touches are summarized again from that log.
+    A late update can split any earlier run of statuses. The stream therefore keeps each NPI's
+    events in keyed state, and a batch brings out the histories of only the NPIs that it touches.
     """
     out_dir = output_folder(spark, out_dir)
-    log = BatchLog(spark, out_dir, "status_events", STATUS_EVENTS)
-    statuses = open_table(spark, out_dir, "provider_status", ["npi"])
+    statuses = KeyedTable(spark, join_path(out_dir, "provider_status"), ["npi"])
+    feed = read_feed(spark, data_dir, "registry_updates", files_per_batch)
+    heavy = _ever_heavy(read_table(spark, data_dir, "registry_updates"), statuses.folder)
 
-    def update_statuses(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch, batch_id)
-        events = log.read()
-        heavy = heavy_keys(events, ["npi"])
-        touched = salted_join(events, batch.select("npi").distinct(), ["npi"], heavy=heavy)
-        statuses.upsert(status_summary(touched, heavy))
+    def update_statuses(histories: DataFrame, _: int) -> None:
+        events = histories.select("npi", F.inline("events")).distinct()
+        statuses.upsert(status_summary(events, heavy))
 
-    feed = read_feed(spark, data_dir, "registry_updates", files_per_batch)
-    arrivals = feed.select("npi", *VERSION_COLUMNS, is_active().alias("active"))
-    drain(without_repeats(arrivals, ["update_id"]), update_statuses, out_dir, "provider_status")
+    drain(status_histories(feed, heavy), update_statuses, out_dir, "status_histories", "update")
     return statuses.read()
 
 
@@ -75,22 +78,22 @@ def stream_weekly_update_counts(
 ) -> DataFrame:
     """Count updates per week and state, correcting a stored week whenever a late one arrives."""
     out_dir = output_folder(spark, out_dir)
-    stored = open_table(spark, out_dir, "weekly_update_counts", ["week_start", "state"])
+    stored = KeyedTable(spark, join_path(out_dir, "weekly_update_counts"), ["week_start", "state"])
     counts = weekly_counts(read_feed(spark, data_dir, "registry_updates", files_per_batch))
     drain(counts, lambda batch, _: stored.upsert(batch), out_dir, "weekly_counts", "update")
     return stored.read()
 
 
-def merge_taxonomies(bridge: KeyedTable, updates: DataFrame) -> None:
-    """Replace the taxonomy rows of the NPIs for which a batch brings a newer record.
+def status_histories(updates: DataFrame, heavy: HeavyKeys) -> DataFrame:
+    """Each NPI's set of status `events`, in several parts if it is heavy.
 
-    Each such NPI also gets a row with a null code. It records the version even of an update
-    without codes, so that an older one arriving later cannot bring rows back.
+    An update joins one part of its NPI and touches the others, so that all of them come out.
     """
-    newer = unapplied_updates(updates, bridge.read())
-    versions = newer.select("npi", *VERSION_COLUMNS)
-    rows = bridge_npi_taxonomy(newer, *VERSION_COLUMNS)
-    bridge.upsert(rows.unionByName(versions, allowMissingColumns=True))
+    parts = F.when(heavy.contains(["npi"]), heavy.parts).otherwise(1)
+    event = F.struct(*VERSION_COLUMNS, is_active().alias("active"))
+    own = F.when(F.pmod(F.xxhash64("update_id"), parts) == F.col("part"), event)
+    spread = updates.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return spread.groupBy("npi", "part").agg(F.collect_set(own).alias("events"))
 
 
 def status_summary(events: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
@@ -133,3 +136,13 @@ def weekly_counts(updates: DataFrame) -> DataFrame:
             F.expr("count_if(is_update AND is_late) AS late_count"),
         )
     )
+
+
+def _ever_heavy(updates: DataFrame, folder: str) -> HeavyKeys:
+    """The NPIs that are heavy now or were in an earlier run, whose state must stay spread."""
+    spark, marker = updates.sparkSession, join_path(folder, "_HEAVY_NPIS")
+    earlier = json.loads(read_marker(spark, marker) or "[]")
+    hashes = sorted({*earlier, *heavy_keys(updates, ["npi"]).hashes})
+    if hashes != earlier:
+        write_marker(spark, marker, json.dumps(hashes))
+    return HeavyKeys(tuple(hashes), HISTORY_PARTS)

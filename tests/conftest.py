@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from carespine.plans.jobs import build_master
 from carespine.runtime.session import start_session
 from tests.support.awkward import awkward_tables
 from tests.support.folders import write_data_folder
@@ -34,8 +35,15 @@ def any_scale(request, spark):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples):
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +54,11 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def awkward_build(spark, awkward_dir, tmp_path_factory):
+    """The output folder of a build of the awkward rows. Tests that write to it take a copy."""
+    out_dir = str(tmp_path_factory.mktemp("build"))
+    build_master(spark, awkward_dir, out_dir)
+    return out_dir

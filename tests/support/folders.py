@@ -36,3 +36,8 @@ def write_csv(path: Path, headers: Mapping[str, str], rows: Iterable[Mapping]) -
         writer.writerow(headers.values())
         writer.writerows([row.get(column) for column in headers] for row in rows)
     return str(path)
+
+
+def files_in(folder: str) -> dict[Path, int]:
+    """Every file and folder below a folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*")}

@@ -1,10 +1,10 @@
 """Each job whose result can be stated exactly, with the SQL statement that does so."""
 
-from carespine.billing import claims, groups
-from carespine.directory import lookups, relations, sites, specialties
+from carespine.billing import claims, groups, peers, retired
+from carespine.directory import lookups, published, relations, sites, specialties
 from carespine.enrichment import inpatient, tax_ids
 from carespine.learning import match_weights
-from carespine.matching import inspection, tuning, vocabulary, wider
+from carespine.matching import crosswalk, enrollments, inspection, tuning, vocabulary, wider
 from carespine.networks import billing, organizations, successors
 from carespine.plans import jobs
 from carespine.quality import audits, profiles, validation
@@ -85,4 +85,9 @@ STATEMENTS = {
     organizations.organization_duplicate_clusters: "organization_duplicate_clusters",
     billing.billing_network_components: "billing_network_components",
     match_weights.learned_match_weights: "match_weights",
+    published.query_published_build: "all_lookups",
+    crosswalk.reviewed_facility_crosswalk: "facility_crosswalk",
+    enrollments.recover_enrollment_npis: "suggested_enrollment_npis",
+    retired.claims_under_retired_npis: "claims_under_retired_npis",
+    peers.specialty_peer_payments: "specialty_peer_payments",
 }

@@ -1,16 +1,17 @@
-"""Spark settings for tests."""
+"""Spark settings and measurements for tests."""
 
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carespine.runtime.settings import DIRECT_BLOCK_NAMES, ROWS_PER_GROUP, SKEW_CHECK_MIN_BYTES
+from carespine.runtime.settings import DIRECT_BLOCK_NAMES, ROWS_PER_GROUP
 
 # Makes a few dozen rows take the paths meant for billions: salting, slicing, indexing and tiling.
 SPLIT_EVERYTHING = {
     ROWS_PER_GROUP.name: "12",
-    SKEW_CHECK_MIN_BYTES.name: "0",
     DIRECT_BLOCK_NAMES.name: "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -31,3 +32,21 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of Spark jobs that an action starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    tasks = rows.select("*", F.spark_partition_id().alias("task")).toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)

@@ -94,6 +94,34 @@ def test_master_of_the_example(example):
     ]
 
 
+def test_the_other_tables_of_the_example(example):
+    tables = {name: rows_of(table) for name, table in example.tables.items()}
+    organization, person = ("2", "Organization (Type 2)"), ("1", "Individual (Type 1)")
+    identities = [
+        (HOSPITAL, *organization, "Riverside Regional Hospital", "", "60601", "282N00000X"),
+        (REHAB, *organization, "Riverside Regional Hospital Rehab Unit", "", "60601", "283X00000X"),
+        (PRACTICE, *organization, PRACTICE_NAME, "", "60602", "207RC0000X"),
+        (STONE, *person, None, "Anna Stone", "60602", "207RC0000X"),
+        (NG, *person, None, "Ben Ng", "60602", "207RC0000X"),
+        (DIAZ, *person, None, "Carol Diaz", "61602", "207Q00000X"),
+    ]
+    assert [row[:5] + row[12:14] for row in tables["dim_npi"]] == identities
+    assert {row[14] for row in tables["dim_npi"]} == {"suppressed_unavail"}
+    assert [row[:15] for row in tables["master"]] == tables["dim_npi"]
+    primaries = [(row[0], row[-1], True, 1) for row in identities]
+    assert tables["bridge_npi_taxonomy"] == sorted([*primaries, (STONE, "207RI0011X", False, 2)])
+    assert tables["rel_reassignment"] == [
+        (STONE, "Anna Stone", "I20", PRACTICE, PRACTICE_NAME, "O10"),
+        (NG, "Ben Ng", "I21", PRACTICE, PRACTICE_NAME, "O10"),
+    ]
+    assert tables["dim_ccn"] == [
+        (ccn, name, None, None, None, zip_code, zip_code, None)
+        for ccn, name, zip_code in sorted(EXAMPLE["facilities"][1:])
+    ]
+    link = ("140123", HOSPITAL_FACILITY, HOSPITAL, 100.0, "name+zip5_fuzzy")
+    assert tables["bridge_ccn_npi"] == [link]
+
+
 def test_csv_is_the_default_and_the_coverage_report_keeps_its_order(example):
     published = {path.name for path in Path(example.out_dir).glob("[!_]*")}
     assert published == {f"{table}.csv" for table in TABLES}

@@ -1,9 +1,7 @@
 """Jobs without one right answer are held to error bounds and held-out accuracy."""
 
-import os
 import shutil
 from collections import Counter, defaultdict
-from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -80,8 +78,8 @@ def test_communities_are_modular_repeatable_and_within_networks(spark, sample_di
         assert rows_of(billing_network_communities(spark, sample_dir)) == rows
 
 
-def test_link_classifier_beats_the_threshold_and_can_be_reloaded(spark, tmp_path):
-    data_dir = str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+def test_link_classifier_beats_the_threshold_and_can_be_reloaded(spark, samples, tmp_path):
+    data_dir = str(samples / "sf0.1")
     scored = learned_link_classifier(spark, data_dir, str(tmp_path))
     labelled = run_sql(
         data_dir,

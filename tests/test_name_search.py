@@ -72,4 +72,4 @@ def test_nearest_names_finds_the_best_partner_with_the_lowest_id(spark, any_scal
         [(*name, ids[name]) for name in RIGHT], "block string, right_key string, right_id string"
     )
     expected = sorted((*name, right_id, -loss) for name, (loss, right_id) in best.items())
-    assert rows_of(nearest_names(left, right, ["block"])) == expected
+    assert rows_of(nearest_names(left, right, ["block"]).drop("whole_score", "place")) == expected

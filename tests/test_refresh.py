@@ -1,53 +1,178 @@
-"""After a refresh, a stored table equals a full rebuild, however the refresh was interrupted."""
+"""After a refresh, the published tables equal a full rebuild, however it was interrupted."""
 
+import shutil
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
-from carespine.refresh import master
-from carespine.refresh.identity import (
-    delivery_batches,
-    merge_identity_updates,
-    registry_weekly_upsert,
-)
+from carespine.cli import main
+from carespine.plans.build import TABLES, run_build
+from carespine.plans.inputs import BuildOptions, SourcePaths
+from carespine.plans.jobs import build_dim_npi, build_table
+from carespine.plans.model import ProviderModel
+from carespine.refresh import store
+from carespine.refresh.identity import delivery_batches, registry_weekly_upsert, with_update_ids
 from carespine.refresh.links import refresh_facility_links
-from carespine.sources.keyed_table import open_table
-from carespine.sources.tables import read_table
+from carespine.refresh.master import refresh_master, refresh_published
+from carespine.refresh.releases import run_releases
+from carespine.sources import published
+from carespine.sources.sinks import read_output
+from carespine.sources.tables import read_table, table_path
+from carespine.streaming.registry import stream_taxonomy_bridge_upsert
 from tests.support.awkward import awkward_tables
-from tests.support.compare import assert_same_table, run_sql
-from tests.support.folders import write_data_folder
+from tests.support.compare import assert_same_table, rows_of, run_sql
+from tests.support.folders import arrow_table, files_in, write_data_folder
 
 REFRESHED = "WITH npi_registry AS {refreshed_registry} "
 
+# The tables that each job must bring up to date.
+KEPT_CURRENT = {
+    registry_weekly_upsert: ["dim_npi"],
+    stream_taxonomy_bridge_upsert: ["bridge_npi_taxonomy"],
+    refresh_facility_links: ["bridge_ccn_npi"],
+    refresh_master: [*TABLES, "master"],
+}
+
+
+@pytest.fixture
+def out_dir(awkward_build, tmp_path):
+    return str(shutil.copytree(awkward_build, tmp_path / "out"))
+
+
+@pytest.fixture
+def updates(spark, awkward_dir):
+    return read_table(spark, awkward_dir, "registry_updates")
+
+
+def assert_published(out_dir, data_dir, tables=TABLES, registry=REFRESHED):
+    """The tables, read as plain Parquet, equal a build from scratch."""
+    for name in tables:
+        stored = pq.read_table(Path(out_dir, f"{name}.parquet"))
+        assert_same_table(stored, run_sql(data_dir, f"{registry}FROM {{{name}}}"))
+
 
-def test_batches_may_be_merged_in_any_order_and_again(spark, awkward_dir, tmp_path):
-    no_updates = write_data_folder(tmp_path / "data", npi_registry=awkward_tables()["npi_registry"])
-    registry_weekly_upsert(spark, no_updates, str(tmp_path))
-    table = open_table(spark, str(tmp_path), "dim_npi", ["npi"])
-    early, middle, late = delivery_batches(read_table(spark, awkward_dir, "registry_updates"), 3)
-    for batch in (late, middle, late, early):
-        merge_identity_updates(table, batch)
+@pytest.mark.parametrize("job", KEPT_CURRENT, ids=lambda job: job.__name__)
+def test_refreshes_follow_the_monthly_builds_of_one_folder(spark, tmp_path, job):
+    sources, tables, out_dir = awkward_tables(), KEPT_CURRENT[job], str(tmp_path / "out")
+    data_dir = write_data_folder(tmp_path / "data", **sources)
+    for month, built_first in enumerate([True, True, False]):
+        registry = arrow_table("npi_registry", sources["npi_registry"][:: month + 1])
+        pq.write_table(registry, table_path(data_dir, "npi_registry"))
+        if built_first:
+            build_table(spark, data_dir, tables[-1], out_dir)
+            assert_published(out_dir, data_dir, tables[-1:], registry="")
+        job(spark, data_dir, out_dir)
+        assert_published(out_dir, data_dir, tables)
+
+
+def test_a_stream_starts_over_after_a_rebuild_from_the_same_registry(spark, awkward_dir, out_dir):
+    stream_taxonomy_bridge_upsert(spark, awkward_dir, out_dir)
+    build_table(spark, awkward_dir, "bridge_npi_taxonomy", out_dir)
+    stream_taxonomy_bridge_upsert(spark, awkward_dir, out_dir)
+    assert_published(out_dir, awkward_dir, ["bridge_npi_taxonomy"])
+    stored = pq.read_table(Path(out_dir, "bridge_npi_taxonomy.parquet"), columns=["npi", "slot"])
+    assert stored == stored.sort_by([("npi", "ascending"), ("slot", "ascending")])
+
+
+def test_batches_may_be_merged_in_any_order_and_again(spark, awkward_dir, out_dir, updates):
+    early, middle, late = delivery_batches(updates, 3)
+    for batches in [(late, middle), (late, early)]:
+        table = store.RecordTable(spark, out_dir, "dim_npi")
+        for batch in batches:
+            table.merge(batch)
+        store.publish(spark, out_dir, {"dim_npi": table.state()})
     expected = run_sql(awkward_dir, "FROM {updated_identities}")
-    assert_same_table(table.read().drop("updated_at"), expected)
+    assert_same_table(with_update_ids(spark, out_dir, "dim_npi"), expected)
 
 
-def test_the_stored_bridge_equals_a_full_rematch(spark, awkward_dir, tmp_path):
-    changes = refresh_facility_links(spark, awkward_dir, str(tmp_path)).collect()
+def test_the_master_catches_up_with_a_bridge_that_was_refreshed_alone(spark, awkward_dir, out_dir):
+    changes = refresh_facility_links(spark, awkward_dir, out_dir).collect()
     assert {row.change_type for row in changes} >= {"added", "removed", "relinked"}
-    assert refresh_facility_links(spark, awkward_dir, str(tmp_path)).isEmpty()
-    stored = open_table(spark, str(tmp_path), "bridge_ccn_npi", ["ccn"]).read()
-    assert_same_table(stored, run_sql(awkward_dir, REFRESHED + "FROM {bridge_ccn_npi}"))
+    assert refresh_facility_links(spark, awkward_dir, out_dir).isEmpty()
+    expected = run_sql(awkward_dir, "FROM {master_changes}")
+    assert_same_table(refresh_master(spark, awkward_dir, out_dir), expected)
+    assert_published(out_dir, awkward_dir)
+
+
+def stop_at_call(function, last):
+    calls = []
+
+    def stopping(*arguments):
+        calls.append(arguments)
+        if len(calls) >= last:
+            raise InterruptedError
+        return function(*arguments)
 
+    return stopping
 
-def test_a_master_refresh_survives_a_stop_between_its_two_writes(
-    spark, awkward_dir, tmp_path, monkeypatch
+
+def test_a_refresh_that_stops_while_writing_changes_nothing(
+    spark, awkward_dir, out_dir, updates, monkeypatch
 ):
-    def stop(*_):
-        raise InterruptedError
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(store, "write_version", stop_at_call(store.write_version, 3))
+        refresh_published(spark, out_dir, updates)
+    assert_published(out_dir, awkward_dir, registry="")
+
+    expected = run_sql(awkward_dir, "FROM {master_changes}")
+    assert_same_table(refresh_published(spark, out_dir, updates), expected)
+    assert_published(out_dir, awkward_dir)
+    before = files_in(out_dir)
+    assert refresh_published(spark, out_dir, updates).isEmpty()
+    assert files_in(out_dir) == before
+
 
+def test_a_refresh_that_stops_after_its_commit_is_whole(
+    spark, awkward_dir, out_dir, updates, monkeypatch
+):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(master, "apply_link_changes", stop)
-        master.refresh_master(spark, awkward_dir, str(tmp_path))
+        patch.setattr(published, "move", stop_at_call(published.move, 4))
+        refresh_published(spark, out_dir, updates)
+    for name in TABLES:
+        expected = run_sql(awkward_dir, f"{REFRESHED}FROM {{{name}}}")
+        assert_same_table(published.read_published(spark, out_dir, name), expected)
+
+    assert refresh_master(spark, awkward_dir, out_dir).isEmpty()
+    assert_published(out_dir, awkward_dir)
+
+
+def test_the_command_keeps_the_builds_threshold_and_its_csv_copies(spark, awkward_dir, tmp_path):
+    options, out_dir = BuildOptions("both", threshold=70), str(tmp_path / "out")
+    run_build(spark, SourcePaths.in_folder(awkward_dir), out_dir, options)
+    feed = table_path(awkward_dir, "registry_updates")
+    main(["refresh", "--published", out_dir, "--updates", feed])
+
+    registry = run_sql(awkward_dir, "FROM {refreshed_registry}").to_pylist()
+    later = write_data_folder(tmp_path / "later", **awkward_tables() | {"npi_registry": registry})
+    expected = build_table(spark, later, "bridge_ccn_npi", threshold=70)
+    assert_same_table(read_output(spark, out_dir, "bridge_ccn_npi"), expected)
+    in_csv = read_output(spark, out_dir, "bridge_ccn_npi", "csv", expected.schema)
+    assert_same_table(in_csv, expected.replace("", None))
+
+
+def test_tables_of_different_builds_are_not_refreshed_together(spark, empty_dir, out_dir, updates):
+    build_dim_npi(spark, empty_dir, out_dir)
+    with pytest.raises(ValueError, match="different builds"):
+        refresh_published(spark, out_dir, updates)
+
+
+def test_analyses_of_the_monthly_registry_do_not_pick_up_a_refreshed_table(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path, **awkward_tables())
+    registry_weekly_upsert(spark, data_dir, data_dir, batch_count=1)
+    monthly = run_sql(data_dir, "FROM {dim_npi}")
+    assert_same_table(ProviderModel(spark, data_dir).providers(), monthly)
+
 
-    assert master.refresh_master(spark, awkward_dir, str(tmp_path)).isEmpty()
-    for name, key in [("master", "npi"), ("bridge_ccn_npi", "ccn")]:
-        stored = open_table(spark, str(tmp_path), name, [key]).read()
-        assert_same_table(stored, run_sql(awkward_dir, REFRESHED + f"FROM {{{name}}}"))
+def test_each_release_reports_the_rows_that_it_added_and_removed(spark, tmp_path):
+    provider = {"npi": "1", "entity_type": "1", "taxonomy_code_1": "A"}
+    moment = awkward_tables()["registry_updates"][0]["updated_at"]
+    update = {**provider, "taxonomy_code_1": "B", "update_id": 1, "updated_at": moment}
+    registry = [provider, provider, {"npi": "2"}]
+    data_dir = write_data_folder(tmp_path, npi_registry=registry, registry_updates=[update])
+    stages = [SourcePaths.in_folder(data_dir), read_table(spark, data_dir, "registry_updates")]
+    report = {row[:2]: row[2:] for row in rows_of(run_releases(spark, stages))}
+    assert len(report) == 14
+    assert report[1, "master"] == (2, 2, 0) and report[2, "master"] == (2, 1, 1)
+    assert report[2, "bridge_npi_taxonomy"] == (1, 1, 2)
+    assert report[2, "coverage_report"] == (12, 1, 1) and report[2, "dim_ccn"] == (0, 0, 0)

@@ -2,8 +2,14 @@ from unittest.mock import Mock
 
 import pytest
 
-from carespine.runtime.files import exists
-from carespine.runtime.scratch import materialize, shared_folder, temporary_scratch
+from carespine.runtime.files import Listing, exists
+from carespine.runtime.scratch import (
+    materialize,
+    release,
+    shared_folder,
+    supersede,
+    temporary_scratch,
+)
 from carespine.runtime.threads import in_parallel
 from tests.support.sessions import configured
 
@@ -28,6 +34,30 @@ def test_temporary_scratch_removes_only_its_own_tables(spark):
     assert kept.count() == 3 and not any(exists(spark, file) for file in removed)
 
 
+def test_a_superseded_table_is_removed_and_no_other_ever_is(spark, tmp_path):
+    first = materialize(spark.range(3), "numbers")
+    files = first.inputFiles()
+    second = supersede(first, first.where("id > 0"), "numbers")
+    assert not any(exists(spark, file) for file in files)
+
+    second.write.parquet(str(tmp_path / "own"))
+    own = spark.read.parquet(str(tmp_path / "own"))
+    release(own, second.select("id"))
+    assert own.count() == second.count() == 2
+
+
+def test_a_listing_notices_any_change_of_its_files_but_not_of_markers(spark, tmp_path):
+    (tmp_path / "inner").mkdir()
+    (tmp_path / "inner" / "a 100%.csv").write_text("1")
+    listing = Listing(spark, str(tmp_path))
+    assert [path.rpartition("/")[2] for path in listing.paths] == ["a 100%.csv"]
+    before = listing.fingerprint()
+    (tmp_path / "_SUCCESS").write_text("x")
+    assert Listing(spark, str(tmp_path)).fingerprint() == before
+    (tmp_path / "inner" / "a 100%.csv").write_text("12")
+    assert Listing(spark, str(tmp_path)).fingerprint() != before
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,6 +1,9 @@
 """Readers and writers. The CSV texts, damaged ones included, are made up for these tests."""
 
+import csv
 import gzip
+import io
+import random
 from pathlib import Path
 
 import pytest
@@ -11,7 +14,7 @@ from carespine.sources.layouts import ColumnMaps
 from carespine.sources.lines import parse_lines, read_lines
 from carespine.sources.sinks import write_output
 from tests.support.compare import rows_of
-from tests.support.sessions import configured
+from tests.support.sessions import configured, count_jobs
 
 COLUMN_MAP = {"id": "ID", "name": "Name (Legal)", "zip": "Zip.Code"}
 ODD_TEXTS = [" a ", "\tb\t", 'c "c"', '"', "d,e", "f\\", '\\"', "g\nh", "i\r\nj", "k\r", "#𠮷"]
@@ -38,7 +41,29 @@ def test_files_of_one_glob_are_each_bound_by_their_own_header(spark, tmp_path):
     assert rows_of(rows) == [(*row, None) for row in names.items()]
 
 
-@pytest.mark.parametrize("record", ["2", "2,b,c", '2,"b\n3,"c"'])
+@pytest.mark.parametrize("split_bytes", [97, 400])
+def test_stray_quotes_and_quoted_line_breaks_are_read_in_splits(spark, tmp_path, split_bytes):
+    fields = ['5" PIPE', "plain", '""', '"a\nb"', '"\n\n"', '"x"",""\n9,""y"",z\n"', '",\n"']
+    fields.append('"' + "1,2,3\n" * 90 + '"')
+    choose = random.Random(0).choice
+    text = "".join(f"{number},{choose(fields)},{choose(fields[:-1])}\n" for number in range(40))
+    pattern = write_files(tmp_path, mixed=f"ID,Name (Legal),Zip.Code\n{text}")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        rows = read_csv_extract(spark, pattern, COLUMN_MAP).rows
+    expected = [tuple(field or None for field in row) for row in csv.reader(io.StringIO(text))]
+    assert rows_of(rows) == sorted(expected)
+    assert len(rows.inputFiles()) > 4
+
+
+def test_more_files_take_no_more_jobs(spark, tmp_path):
+    def jobs_for(files):
+        pattern = write_files(tmp_path, **{f"f{n}": f"ID\n{n}\n" for n in range(files)})
+        return count_jobs(spark, lambda: read_csv_extract(spark, pattern, COLUMN_MAP))
+
+    assert jobs_for(2) == jobs_for(24)
+
+
+@pytest.mark.parametrize("record", ["2", "2,b,c", '2,"b\n3,"c"', '2,"b\n3,c'])
 def test_a_broken_record_fails_the_read(spark, tmp_path, record):
     pattern = write_files(tmp_path, broken=f"ID,Other\n1,a\n{record}\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
