@@ -32,9 +32,10 @@ def build_shard(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return cells
 
 
-def read_counts(cells: np.ndarray, shard_bounds: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The count of each key in shards that lie end to end. A key's shard is its remainder."""
-    shard = keys.view(np.int64) % (len(shard_bounds) - 1)
+def read_counts(
+    cells: np.ndarray, shard_bounds: np.ndarray, shard: np.ndarray, keys: np.ndarray
+) -> np.ndarray:
+    """The count of each key in its own one of some shards that lie end to end."""
     first, size = shard_bounds[shard], np.diff(shard_bounds)[shard]
     levels, asking = np.zeros(len(keys), np.intp), np.arange(len(keys))
     for level in range(1, len(_READ_AS)):

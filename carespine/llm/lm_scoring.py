@@ -9,6 +9,7 @@ its shards and the probes travel to them instead, with the same scores.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,7 @@ from carespine.llm.arrays import (
     struct_array,
     sum_each,
 )
-from carespine.llm.count_filter import build_shard, read_counts
-from carespine.llm.ngrams import Tokens, gram_key, successors_key
+from carespine.llm.ngrams import Probe, Tokens, gram_key, probe_statistics, store_statistics
 from carespine.llm.texts import piece_slices, text_digest, text_function
 from carespine.operators.joins import salted_join
 from carespine.runtime.scratch import materialize
@@ -98,10 +98,10 @@ def score_documents(
     """
     rows = docs.select("doc_id", "text")
     if 8 * (model.shards.agg(F.sum("size")).first()[0] or 0) <= max_broadcast_bytes:
-        inputs, counter = [F.col("text")], _broadcast_counter(model)
+        inputs, prober = [F.col("text")], _broadcast_prober(model)
     else:
         rows = _with_probe_results(rows, model)
-        inputs, counter = [F.col("text"), F.col("probed")], _attached_counter
+        inputs, prober = [F.col("text"), F.col("probed")], _attached_prober
     common, least_common = _common_words(model.vocabulary, max_broadcast_words)
     common = docs.sparkSession.sparkContext.broadcast(common)
     order, denominator = model.order, model.denominator
@@ -116,7 +116,7 @@ def score_documents(
             n_tokens=np.diff(bounds),
             base_score=sum_each(np.log10((counts + 1) / denominator)[codes], bounds),
             rare=list_array(hashes[rare].view(np.int64), bounds_of(sum_each(rare, bounds))),
-            score=tokens.log10_probability(order, denominator, counter(*probed)),
+            score=tokens.log10_probability(order, denominator, prober(*probed)),
         )
 
     result = "n_tokens long, base_score double, rare array<long>, score double"
@@ -145,8 +145,8 @@ def _count_grams(docs: DataFrame, order: int) -> DataFrame:
                     yield _pack(histories[ends - 1], tokens.tags()[ends], False, buckets)
 
     layout = "bucket long, is_word boolean, stems binary, tags binary, counts binary"
-    partial = docs.select("text").mapInArrow(count_pieces, layout).groupBy("bucket", "is_word")
-    return partial.applyInArrow(_sum_bucket, "key long, is_word boolean, count long, repeats long")
+    pieces = docs.select("text").mapInArrow(count_pieces, layout).groupBy("bucket", "is_word")
+    return pieces.applyInArrow(_sum_bucket, "key long, is_word boolean, count long, repeats long")
 
 
 def _pack(stems: np.ndarray, tags: np.ndarray, is_word: bool, buckets: int) -> pa.RecordBatch:
@@ -204,28 +204,27 @@ def _sum_by_key(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]
 def _fill_shard(rows: pa.Table) -> pa.Table:
     keys, *values = (rows[name].to_numpy() for name in ("key", "is_word", "count", "repeats"))
     first, is_word, counts, repeats = _sum_by_key(keys, *values)
-    keys, followed = keys[first].view(np.uint64), repeats > 0
-    cells = build_shard(
-        np.concatenate([keys, successors_key(keys[followed])]),
-        np.concatenate([np.where(is_word, counts, counts - 1), (counts - repeats)[followed]]),
+    cells = store_statistics(
+        keys[first].view(np.uint64),
+        np.where(is_word, counts, counts - 1),
+        np.where(repeats, counts - repeats, 0),
     )
     return pa.table({"shard": rows["shard"][:1], "size": [len(cells)], "cells": [cells.tobytes()]})
 
 
-def _broadcast_counter(model: LanguageModel) -> Callable[[], Callable[[np.ndarray], np.ndarray]]:
+def _broadcast_prober(model: LanguageModel) -> Callable[[], Probe]:
     sizes = dict(model.shards.select("shard", "size").collect())
     bounds = bounds_of([sizes.get(shard, 1) for shard in range(model.shard_count)])
     cells = np.zeros(bounds[-1], np.uint64)
     for shard, _, own in model.shards.toLocalIterator():
         cells[bounds[shard] : bounds[shard + 1]] = np.frombuffer(own, np.uint64)
     shared = model.shards.sparkSession.sparkContext.broadcast(cells)
-    return lambda: lambda keys: read_counts(shared.value, bounds, keys)
+    return lambda: partial(probe_statistics, shared.value, bounds)
 
 
-def _attached_counter(probed: pa.Array) -> Callable[[np.ndarray], np.ndarray]:
-    found = probed.flatten().sort(by="key")
-    keys, counts = found.field("key").to_numpy(), found.field("count").to_numpy()
-    return lambda wanted: look_up(keys, counts, wanted.view(np.int64), 0)
+def _attached_prober(probed: pa.Array) -> Probe:
+    keys, *numbers = (column.to_numpy() for column in probed.flatten().sort(by="key").flatten())
+    return lambda wanted: tuple(look_up(keys, own, wanted.view(np.int64), 0) for own in numbers)
 
 
 def _with_probe_results(rows: DataFrame, model: LanguageModel) -> DataFrame:
@@ -234,15 +233,14 @@ def _with_probe_results(rows: DataFrame, model: LanguageModel) -> DataFrame:
 
     def wanted_keys(texts: pa.Array) -> pa.Array:
         tokens = Tokens(texts)
-        keys = tokens.keys(order)
-        keys = np.stack([*keys, *map(successors_key, keys[:-1])], axis=1).view(np.int64)
+        keys = np.stack(tokens.keys(order), axis=1).view(np.int64)
         return pa.array([np.unique(own) for own in np.split(keys, tokens.bounds[1:-1])])
 
     def probe(shard: pa.Table, wanted: pa.Table) -> pa.Table:
         cells = np.frombuffer(b"".join(shard["cells"].to_pylist()) or bytes(8), np.uint64)
         keys = wanted["key"].to_numpy()
-        counts = read_counts(cells, np.array([0, len(cells)]), keys.view(np.uint64))
-        return pa.table({"key": keys[counts > 0], "count": counts[counts > 0]})
+        numbers = probe_statistics(cells, np.array([0, len(cells)]), keys.view(np.uint64))
+        return pa.table([keys, *numbers], ["key", "count", "successors"]).filter(numbers[0] > 0)
 
     rows = rows.withColumn("digest", text_digest("text"))
     key = F.explode(text_function(wanted_keys, "array<long>")("text")).alias("key")
@@ -250,9 +248,9 @@ def _with_probe_results(rows: DataFrame, model: LanguageModel) -> DataFrame:
     keys = wanted.select("key").distinct()
     keys = keys.withColumn("shard", F.pmod("key", F.lit(model.shard_count))).groupBy("shard")
     found = model.shards.groupBy("shard").cogroup(keys)
-    found = found.applyInArrow(probe, "key long, count double")
+    found = found.applyInArrow(probe, "key long, count double, successors double")
     probed = salted_join(wanted, found, ["key"]).groupBy("digest")
-    probed = probed.agg(F.collect_list(F.struct("key", "count")).alias("probed"))
+    probed = probed.agg(F.collect_list(F.struct("key", "count", "successors")).alias("probed"))
     return salted_join(rows, probed, ["digest"], "left")
 
 

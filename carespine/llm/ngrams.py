@@ -6,10 +6,14 @@ import numpy as np
 import pyarrow as pa
 
 from carespine.llm.arrays import GOLDEN, bounds_of, factorize, mix, ranges, sum_each
+from carespine.llm.count_filter import build_shard, read_counts
 from carespine.llm.texts import BETWEEN_SPACES, Words, split_words
 
 END = np.uint64(1)
 
+# From n-gram keys to their stored counts and their numbers of different successors.
+Probe = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 
 class Tokens:
     """The tokens of some texts: each text's words, then an end mark.
@@ -43,30 +47,25 @@ class Tokens:
             keys.append(gram_key(np.roll(keys[-1], 1), self.tags()))
         return keys
 
-    def log10_probability(
-        self, order: int, denominator: int, count: Callable[[np.ndarray], np.ndarray]
-    ) -> np.ndarray:
+    def log10_probability(self, order: int, denominator: int, probe: Probe) -> np.ndarray:
         """Each text's probability under Witten-Bell interpolation (their method B).
 
         After a history seen c times with s different successors, a token that followed it 1 + r
         times has the probability (r + s * p) / c, where p is that after the next shorter history.
-        At the bottom are add-one unigrams. `count` gives a unigram's count, a longer n-gram's r,
-        and under `successors_key` a history's s.
+        At the bottom are add-one unigrams. The stored count of a longer n-gram is its r.
         """
         keys = self.keys(order)
         distinct, codes = factorize(keys[0])
-        seen = count(distinct)
+        seen, followers = probe(distinct)
         chances = np.minimum((seen[codes] + 1) / denominator, 1)
         for history_length, gram_keys in enumerate(keys[1:], start=1):
-            successors = np.zeros(len(distinct))
-            successors[seen > 1] = count(successors_key(distinct[seen > 1]))
             history = np.roll(codes, 1)
-            known = np.flatnonzero((successors[history] > 0) & (self.depth >= history_length))
-            total, successors = seen[history[known]], successors[history[known]]
+            known = np.flatnonzero((followers[history] > 0) & (self.depth >= history_length))
+            total, successors = seen[history[known]], followers[history[known]]
             own_limit = seen[codes]
 
             distinct, codes = factorize(gram_keys)
-            repeats = count(distinct)
+            repeats, followers = probe(distinct)
             # An n-gram is no more frequent than its parts, which corrects most false positives.
             ceiling = np.maximum(np.minimum(total, own_limit[known]) - 1, 0)
             own = np.minimum(repeats[codes[known]], ceiling)
@@ -81,6 +80,17 @@ def gram_key(history: np.ndarray, tag: np.ndarray) -> np.ndarray:
     return mix(history * GOLDEN + tag)
 
 
-def successors_key(history: np.ndarray) -> np.ndarray:
-    """The key under which a history's number of different successors is stored."""
-    return mix(~history)
+def store_statistics(keys: np.ndarray, counts: np.ndarray, successors: np.ndarray) -> np.ndarray:
+    """The cells of a filter shard with two numbers for each n-gram."""
+    return build_shard(np.concatenate([keys, mix(~keys)]), np.concatenate([counts, successors]))
+
+
+def probe_statistics(
+    cells: np.ndarray, shard_bounds: np.ndarray, keys: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Read both numbers back from the shard that each key's remainder names."""
+    shard = keys.view(np.int64) % (len(shard_bounds) - 1)
+    counts, successors = read_counts(cells, shard_bounds, shard, keys), np.zeros(len(keys))
+    stored = np.flatnonzero(counts)
+    successors[stored] = read_counts(cells, shard_bounds, shard[stored], mix(~keys[stored]))
+    return counts, successors
