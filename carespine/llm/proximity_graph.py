@@ -15,6 +15,7 @@ ENTRY_POINTS = 32
 
 _BATCH = 256
 _EXPANDED = 1
+_SHORTEST_LENGTH = 1e-9
 
 
 def build_graph(vectors: np.ndarray, degree: int, beam: int, slack: float) -> np.ndarray:
@@ -22,7 +23,7 @@ def build_graph(vectors: np.ndarray, degree: int, beam: int, slack: float) -> np
 
     The last column leads from each point to the next, so that every point can be reached.
     """
-    points, count = _on_sphere(vectors), len(vectors)
+    points, count = _as_points(_turned_inside_out(vectors)), len(vectors)
     half_norms = np.einsum("ij,ij->i", points, points) / 2
     graph = np.full((count + 1, degree + degree // 2), count, np.int32)
     inserted = 1
@@ -41,12 +42,12 @@ def build_graph(vectors: np.ndarray, degree: int, beam: int, slack: float) -> np
 def beam_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
     """For each query, the `beam` points of largest inner product that the graph leads to."""
     count = len(vectors)
-    points = _on_sphere(vectors)
+    points = _as_points(vectors)
     graph = _without_repeats(np.vstack([graph, np.full_like(graph[:1], count)]), count)
-    longest = np.argsort(points[:count, -1], kind="stable")[:ENTRY_POINTS]
+    longest = np.argsort(-np.linalg.norm(points[:count], axis=1), kind="stable")[:ENTRY_POINTS]
     entries = np.union1d(np.arange(min(count, ENTRY_POINTS)), longest)
     scale = np.abs(queries).max(axis=1, keepdims=True)
-    queries = np.pad(queries / np.where(scale > 0, scale, 1), ((0, 0), (0, 1))).astype(np.float32)
+    queries = (queries / np.where(scale > 0, scale, 1)).astype(np.float32)
     unbiased, width = np.zeros(count + 1, np.float32), min(beam, count)
     batches = (queries[start : start + _BATCH] for start in range(0, len(queries), _BATCH))
     return np.vstack([_greedy(points, unbiased, graph, own, entries, width)[0] for own in batches])
@@ -57,7 +58,8 @@ def robust_prune(
 ) -> np.ndarray:
     """Choose up to `degree` of each node's candidates, nearest first.
 
-    A candidate is passed over if a chosen one is `slack` times closer to it than the node is.
+    A candidate is passed over if a chosen one is `slack` times closer to it than the node is. Slots
+    left over go to those passed over, lest the centre of a tight cluster be its only way in.
     """
     empty = len(points) - 1
     chosen = np.full((len(nodes), degree), empty, np.int32)
@@ -68,24 +70,32 @@ def robust_prune(
         products = offsets @ offsets.transpose(0, 2, 1)
         squares = np.einsum("ijj->ij", products)
         waiting = np.where((offered != empty) & (offered != nodes[batch, None]), squares, np.inf)
-        rows = np.arange(len(offered))
+        rows, unused = np.arange(len(offered)), waiting.copy()
         for slot in range(degree):
             best = waiting.argmin(axis=1)
-            chosen[batch, slot] = np.where(waiting[rows, best] < np.inf, offered[rows, best], empty)
+            best = np.where(waiting[rows, best] < np.inf, best, unused.argmin(axis=1))
+            chosen[batch, slot] = np.where(unused[rows, best] < np.inf, offered[rows, best], empty)
+            unused[rows, best] = np.inf
             apart = squares + squares[rows, best, None] - 2 * products[rows, best]
             waiting[slack**2 * apart <= squares] = np.inf
     return chosen
 
 
-def _on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Points whose distances rank as inner products do, centred, and a last row for empty slots.
+def _turned_inside_out(vectors: np.ndarray) -> np.ndarray:
+    """The same directions with the inverse root of their lengths, for choosing neighbours.
 
-    One more coordinate gives all vectors the same length (Bachrach et al., 2014).
+    Long vectors win most searches by inner product, but would lie at the rim of a graph built on
+    plain distances. Here they lie near its centre, where most edges lead (after Zhou et al., 2019).
     """
     scaled = vectors / np.abs(vectors).max()
-    squares = np.einsum("ij,ij->i", scaled, scaled)
-    points = np.column_stack([scaled, np.sqrt(squares.max() - squares)])
-    return np.pad(points - points.mean(axis=0), ((0, 1), (0, 0))).astype(np.float32)
+    lengths = np.linalg.norm(scaled, axis=1, keepdims=True)
+    return scaled / np.maximum(lengths, _SHORTEST_LENGTH) ** 1.5
+
+
+def _as_points(vectors: np.ndarray) -> np.ndarray:
+    """Centred and scaled for single precision, with a last row for empty slots."""
+    scaled = vectors / np.abs(vectors).max()
+    return np.pad(scaled - np.median(scaled, axis=0), ((0, 1), (0, 0))).astype(np.float32)
 
 
 def _greedy(
