@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from carespine.llm import bloom
 from carespine.llm.arrays import list_array, matrix_rows, mix, struct_array, window_hashes
-from carespine.llm.frames import join_lookup, packed, unpacked
+from carespine.llm.frames import packed, unpacked
 from carespine.llm.texts import ALPHANUMERIC, Words, split_words, text_digest, text_function
-from carespine.operators.joins import salted_join
+from carespine.operators.joins import lookup_join, salted_join
 from carespine.runtime.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -47,7 +47,7 @@ def benchmark_overlaps(
     for, but not listed. Other columns are ignored.
     """
     scanned, hits = _search(docs, benchmark, window)
-    rows = join_lookup(scanned.select("doc_id", "digest", "n_words"), hits, "digest", "left")
+    rows = lookup_join(scanned.select("doc_id", "digest", "n_words"), hits, ["digest"], "left")
     lists = [F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids")]
     return rows.select("doc_id", "n_words", *lists)
 
@@ -56,7 +56,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     """The rows in which `benchmark_overlaps` finds nothing, with all their columns."""
     _, hits = _search(docs, benchmark, window)
     rows = packed(docs, doc_id=F.col("doc_id"), digest=text_digest("text"))
-    return unpacked(join_lookup(rows, hits.select("digest"), "digest", "left_anti"))
+    return unpacked(lookup_join(rows, hits.select("digest"), ["digest"], "left_anti"))
 
 
 def winnow(hashes: np.ndarray, run: int) -> np.ndarray:

@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carespine.operators.joins import MAX_BROADCAST_ROWS, salted_join
-
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
     """Each row as one struct column `row`, so that no column clashes with the `working` ones."""
@@ -17,14 +15,3 @@ def unpacked(rows: DataFrame, **changed: Column) -> DataFrame:
     names = rows.schema["row"].dataType.names
     columns = [changed.pop(name.lower(), F.col("row")[name]).alias(name) for name in names]
     return rows.select(*columns, *(column.alias(name) for name, column in changed.items()))
-
-
-def join_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join a stored table of short rows, one per key.
-
-    The table is broadcast if a count shows that it is small, so that `rows` stay where they are.
-    Otherwise both are shuffled, and each heavy key of `rows` is spread over several tasks.
-    """
-    if table.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), key, how)
-    return salted_join(rows, table, [key], how)

@@ -11,7 +11,7 @@ FURNITURE, ARTICLE, MAIN, LINK = 1, 2, 4, 8
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset(
     """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s
-    samp small span strike strong sub sup time tt u var wbr""".split()
+    samp small span strike strong sub sup svg time tt u var wbr""".split()
 )
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
 

@@ -60,7 +60,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disguised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document, with surrogates in place of its personal data."""
-    return disguise(read_corpus_table(spark, data_dir, "documents"))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return replace_entities(docs, surrogate_key(spark), with_count=True)
 
 
 def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,13 +120,9 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
-def disguise(docs: DataFrame) -> DataFrame:
-    """`replace_entities` under the session's key, keeping any column n_chars true to the text."""
-    disguised = replace_entities(docs, docs.sparkSession.conf.get(SURROGATE_SECRET, TRIAL_SECRET))
-    if "n_chars" not in docs.columns:
-        return disguised
-    recounted = F.when(F.col("n_replaced") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return disguised.withColumn("n_chars", recounted)
+def surrogate_key(spark: SparkSession) -> str:
+    """The key that the session names for surrogates."""
+    return spark.conf.get(SURROGATE_SECRET, TRIAL_SECRET)
 
 
 def cycling_weights(sources: DataFrame) -> DataFrame:

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespine.llm.arrays import struct_array
-from carespine.llm.frames import join_lookup
 from carespine.llm.kneser_ney import CharacterModel, Spelling, estimate
 from carespine.llm.texts import piece_slices, text_function
+from carespine.operators.joins import lookup_join
 from carespine.runtime.scratch import materialize
 
 UNDETERMINED = "und"
@@ -113,7 +113,7 @@ def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
     rows = labelled.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
     rates = rows.groupBy("lang").agg((texts_per_language / F.count("*")).alias("rate"))
     draw = F.pmod(F.xxhash64("text"), 1 << 40) / (1 << 40)
-    chosen = join_lookup(rows, materialize(rates, "rates"), "lang").where(draw < F.col("rate"))
+    chosen = lookup_join(rows, materialize(rates, "rates"), ["lang"]).where(draw < F.col("rate"))
     chosen = chosen.select("lang", "text").where(F.col("text").rlike(r"\p{L}")).distinct()
     calibrating = F.crc32("text") % CALIBRATION_FOLDS == 0
     return materialize(chosen.withColumn("calibrating", calibrating), "sample")

@@ -156,7 +156,7 @@ def _extract(page: Page, partners: Sequence[Page], separator: str) -> tuple:
 
 
 def _template_lines(page: Page, partners: Sequence[Page], body: set[int], marked: bool) -> set[int]:
-    """The lines that most partners share.
+    """The lines that enough partners share: the more a line looks like the article, the more.
 
     A partner that carries the same article says nothing about the template and has no vote. That
     shows in its sharing most of a marked article, or else every line that could be the article.
@@ -168,12 +168,9 @@ def _template_lines(page: Page, partners: Sequence[Page], body: set[int], marked
     copy_size = max(size(body) / (2 if marked else 1), 1)
     alignments = [common_subsequence(page.lines, partner.lines) for partner in partners]
     voters = [places for places in alignments if size(body.intersection(places)) < copy_size]
-    majority, everyone = len(voters) // 2 + 1, max(len(voters), MIN_WITNESSES)
-    return {
-        place
-        for place, votes in Counter(itertools.chain.from_iterable(voters)).items()
-        if votes >= (everyone if marked and place in body else majority)
-    }
+    quorum = max(len(voters), MIN_WITNESSES) if marked else len(voters) // 2 + 1
+    votes = Counter(itertools.chain.from_iterable(voters))
+    return {place for place, count in votes.items() if place not in body or count >= quorum}
 
 
 def _body(roles: bytes) -> tuple[set[int], bool]:

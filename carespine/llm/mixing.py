@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carespine.llm.frames import join_lookup, packed, unpacked
+from carespine.llm.frames import packed, unpacked
 from carespine.llm.texts import BETWEEN_SPACES, count_words, text_function
+from carespine.operators.joins import lookup_join
 from carespine.runtime.scratch import materialize
 
 # The seeded order of a source is cut into 2 ** STRETCH_BITS stretches.
@@ -52,7 +53,7 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     the rows and the seed only. Other columns are ignored.
     """
     sizes = _sizes(docs, mixture)
-    planned = join_lookup(sizes, _quotas(sizes, mixture), "key")
+    planned = lookup_join(sizes, _quotas(sizes, mixture), ["key"])
     copies = _copies().alias("copies")
     return planned.select("doc_id", "key.source", "size", "source_size", "target", copies)
 
@@ -63,7 +64,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     The column `epoch` numbers a row's copies from 0, and replaces any column of that name.
     """
     quotas = _quotas(_sizes(docs, mixture), mixture)
-    rows = join_lookup(packed(docs, key=F.struct("source"), draw=_draw(mixture)), quotas, "key")
+    rows = lookup_join(packed(docs, key=F.struct("source"), draw=_draw(mixture)), quotas, ["key"])
     rows = rows.select("row", F.posexplode(F.array_repeat(F.lit(True), _copies().cast("int"))))
     return unpacked(rows, epoch=F.col("pos"))
 
@@ -133,7 +134,7 @@ def _quotas(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     crossing = crossing.where("wanted > 0 AND wanted <= words")
     place = F.struct("key", "stretch").alias("place")
     crossing = materialize(crossing.select(place, "wanted"), "crossing")
-    inside = join_lookup(rows.select("*", place), crossing, "place")
+    inside = lookup_join(rows.select("*", place), crossing, ["place"])
     inside = inside.groupBy("key", "wanted", "draw").agg(words)
     inside = inside.withColumn("taken", still_wanted("draw") > F.col("words") / 2)
     last_draw = F.coalesce(F.max(F.when(F.col("taken"), F.col("draw"))), F.min("draw") - 1)

@@ -14,12 +14,12 @@ A comparison is a likelihood estimate from both sketches, then a count on the fu
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carespine.llm.frames import join_lookup, packed, unpacked
+from carespine.llm.frames import packed, unpacked
 from carespine.llm.shingles import Likeness
 from carespine.llm.texts import text_digest, text_function
 from carespine.operators.components import connected_components
 from carespine.operators.dedup import first_per_key
-from carespine.operators.joins import salted_join
+from carespine.operators.joins import lookup_join, salted_join
 from carespine.runtime.scratch import materialize
 
 # One side of a tile holds about this many shingles. A text counts as at least the smaller number,
@@ -40,7 +40,7 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     labels = nodes.select("digest", F.col("keeper.doc_id").alias("first_id"))
     rows = sketches.select("serial", "doc_id", "digest", "sketch.n_shingles")
     component = F.coalesce("first_id", "doc_id")
-    return join_lookup(rows, labels, "digest", "left").select(
+    return lookup_join(rows, labels, ["digest"], "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -55,9 +55,9 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """
     _, nodes = _group_texts(docs, likeness)
     rows = packed(docs, doc_id=F.col("doc_id"), digest=text_digest("text"))
-    alone = join_lookup(rows, nodes.select("digest"), "digest", "left_anti")
+    alone = lookup_join(rows, nodes.select("digest"), ["digest"], "left_anti")
     winners = nodes.where(F.col("digest") == F.col("keeper.digest")).select("digest")
-    copies = join_lookup(rows, winners, "digest", "left_semi")
+    copies = lookup_join(rows, winners, ["digest"], "left_semi")
     copies = copies.withColumn("tie", F.xxhash64(F.col("row").cast("string")))
     kept = first_per_key(copies, ["digest"], [F.asc_nulls_last("doc_id"), F.asc("tie")])
     return unpacked(alone.select("row").union(kept.select("row")))
@@ -96,14 +96,14 @@ def _bucket_members(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     banded = banded.select("node", "band", F.xxhash64(band, values).alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
     shared = materialize(shared.where("size > 1").drop("size"), "buckets")
-    return materialize(join_lookup(banded, shared, "bucket").where("node <> pivot"), "members")
+    return materialize(lookup_join(banded, shared, ["bucket"]).where("node <> pivot"), "members")
 
 
 def _with_texts(nodes: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
     """The sketch and text of each node that shares a bucket."""
     involved = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
     wanted = materialize(nodes.join(involved, "node").select("digest", "node", "sketch"), "wanted")
-    found = join_lookup(texts, wanted.select("digest"), "digest", "left_semi")
+    found = lookup_join(texts, wanted.select("digest"), ["digest"], "left_semi")
     found = found.select("digest", "text").dropDuplicates(["digest"])
     return materialize(found.join(wanted, "digest").drop("digest"), "candidates")
 
@@ -130,7 +130,7 @@ def _tile_links(
         F.coalesce("component", "node").alias("group"),
         F.greatest("sketch.n_shingles", F.lit(LEAST_SHINGLES)).alias("weight"),
     )
-    members = join_lookup(members.drop("pivot"), materialize(facts, "facts"), "node")
+    members = lookup_join(members.drop("pivot"), materialize(facts, "facts"), ["node"])
     weights = members.groupBy("bucket", "group").agg(F.sum("weight").alias("weight"))
     largest, total = F.max("weight"), F.sum("weight")
     layouts = weights.groupBy("bucket").agg(
@@ -139,7 +139,7 @@ def _tile_links(
         F.ceil(largest / BLOCK_SHINGLES).alias("settled_blocks"),
     )
     layouts = materialize(layouts.where("open_blocks > 0"), "layouts")
-    seats = _seats(join_lookup(members, layouts, "bucket"))
+    seats = _seats(lookup_join(members, layouts, ["bucket"]))
     tiles = seats.join(candidates, "node").groupBy("bucket", "band", "block", "other_block")
     links = tiles.applyInArrow(lambda tile: likeness.link_tile(tile), "one long, other long")
     return materialize(links, "links")

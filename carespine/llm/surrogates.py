@@ -30,7 +30,9 @@ REDRAWS = 16
 _ENTITY = ["kind", "value"]
 
 
-def replace_entities(docs: DataFrame, key: str, given_names: GivenNames = GIVEN_NAMES) -> DataFrame:
+def replace_entities(
+    docs: DataFrame, key: str, given_names: GivenNames = GIVEN_NAMES, with_count: bool = False
+) -> DataFrame:
     """Every row of `docs` with all its columns, and surrogates in its `text`.
 
     Found are e-mail addresses, phone, card, IBAN and social security numbers, IP addresses,
@@ -38,8 +40,9 @@ def replace_entities(docs: DataFrame, key: str, given_names: GivenNames = GIVEN_
     that text. The same `key` and corpus give the same surrogates; keep the key secret, and with it
     the query plans, which hold a value derived from it.
 
-    The column `n_replaced` counts the mentions, and replaces any column of that name. Null, empty
-    and clean texts stay as they are. Repeated rows come back repeated and equal.
+    A column `n_chars` is counted anew where the text changes. `with_count` adds the number of
+    mentions as `n_replaced`, in place of any column of that name. Null, empty and clean texts stay
+    as they are. Repeated rows come back repeated and equal.
     """
     swaps = given_name_swaps(given_names, key)
     rows = packed(docs, text=F.col("text"))
@@ -69,12 +72,14 @@ def replace_entities(docs: DataFrame, key: str, given_names: GivenNames = GIVEN_
 
     between = F.split(F.col("row.text"), mention_pattern(F.col("names")))
     woven = F.zip_with(between, "replacements", lambda gap, new: F.concat_ws("", gap, new))
-    changed = unpacked(
-        found.join(replacements, "serial", "left"),
-        text=F.coalesce(F.array_join(woven, ""), "row.text"),
-        n_replaced=F.size("mentions").cast("long"),
-    )
-    return unpacked(rows.where(~suspect), n_replaced=F.lit(0).cast("long")).union(changed)
+    text = F.coalesce(F.array_join(woven, ""), "row.text")
+    changed = found.join(replacements, "serial", "left").withColumn("text", text)
+    new_columns, clean_columns = {"text": F.col("text")}, {}
+    if length_type := dict(docs.dtypes).get("n_chars"):
+        new_columns["n_chars"] = F.length("text").cast(length_type)
+    if with_count:
+        new_columns["n_replaced"], clean_columns["n_replaced"] = F.size("mentions"), F.lit(0)
+    return unpacked(rows.where(~suspect), **clean_columns).union(unpacked(changed, **new_columns))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
