@@ -7,12 +7,13 @@ that the stage before it kept. All but the last return the columns that they wer
 from pyspark.sql import DataFrame, SparkSession
 
 from carespine.llm.decontamination import drop_contaminated
-from carespine.llm.jobs import cycling_weights, disguise, read_corpus_table
+from carespine.llm.jobs import cycling_weights, read_corpus_table, surrogate_key
 from carespine.llm.language_id import drop_unidentified, train_identifier
 from carespine.llm.mixing import Mixture, mix_sources
 from carespine.llm.near_duplicates import drop_near_duplicates
 from carespine.llm.shingles import Likeness
-from carespine.runtime.scratch import materialize
+from carespine.llm.surrogates import replace_entities
+from carespine.runtime.scratch import new_folder, temporary_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def disguise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data and secrets."""
-    return disguise(docs)[docs.columns]
+    return replace_entities(docs, surrogate_key(spark))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,5 +54,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result in the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        result = new_folder(spark, name)
+        with temporary_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
