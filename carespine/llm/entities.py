@@ -4,7 +4,9 @@ Every pattern matches the private value alone. Its context, such as a title befo
 `token =` before a secret, is only looked at, so that it stays in the text.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,7 +32,9 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Seño
 SECRET_WORDS = "token secret password passwd api_key api-key apikey access_key secret_key".split()
 
 # The published prefixes of some services' credentials.
-SECRET_PREFIX = "(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|sk[-_](?:live_|test_)?)"
+_PLAIN_PREFIXES = ("AKIA", "ASIA", "AIza")
+_PUNCTUATED_PREFIXES = ("gh[pousr]_", "github_pat_", "glpat-", "xox[abprs]-", "sk[-_](?:live_)?")
+SECRET_PREFIX = f"(?:{'|'.join(_PLAIN_PREFIXES + _PUNCTUATED_PREFIXES)})"
 
 _START, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
 _CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,40}+(?:-?\p{Lu}\p{Ll}{1,40}+){0,2}"
@@ -45,7 +49,8 @@ SHAPES = {
     "card": r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
-    "ipv6": rf"(?=[0-9A-Fa-f]{{4}}:)(?:(?:{_HEX}:){{7}}|(?:{_HEX}:){{1,6}}:(?:{_HEX}:){{0,5}}){_HEX}",
+    "ipv6": "(?=[0-9A-Fa-f]{4}:)"
+    rf"(?:(?:{_HEX}:){{7}}|(?:{_HEX}:){{1,6}}:(?:{_HEX}:){{0,5}}){_HEX}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
     r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){7,12}",
 }
@@ -55,14 +60,19 @@ _SECRETS = (
     rf"(?<=[=:] {{0,2}})(?<={_ASSIGNED})(?=[\w+/-]*\d)[\w+/-]{{8,}}+",
 )
 
-# Only a value with a digit, @, =, : or a known prefix can have one of the shapes or be a secret.
-_TELLTALE = rf"[0-9@=:]|{SECRET_PREFIX}"
+# Every value with one of the shapes, and every secret, has one of these or a prefix of letters.
+_TELLTALE = "[0-9@=:_-]"
+
+# Every name starts with a capitalised word, or a title with its full stop, before a capital.
+_TWO_CAPITALS = rf"\p{{Lu}}\p{{L}}{{1,40}}+(?: |\.(?<=(?:{'|'.join(TITLES)})\.) )\p{{Lu}}"
 
 
 def may_hold_entities(text: Column, given_names: GivenNames) -> Column:
-    """A quick test that is true for every text in which anything is found."""
-    structured = text.rlike(_TELLTALE) & text.rlike(_any_of([*SHAPES.values(), *_SECRETS]))
-    return F.coalesce(structured | text.rlike(_full_name(given_names)), F.lit(False))
+    """True for every text in which anything is found. Cheap tests rule out most texts first."""
+    hints = reduce(operator.or_, map(text.contains, _PLAIN_PREFIXES), text.rlike(_TELLTALE))
+    structured = hints & text.rlike(_any_of([*SHAPES.values(), *_SECRETS]))
+    named = text.rlike(_TWO_CAPITALS) & text.rlike(_full_name(given_names))
+    return F.coalesce(structured | named, F.lit(False))
 
 
 def person_names(text: Column, given_names: GivenNames) -> Column:
@@ -77,7 +87,8 @@ def mention_pattern(names: Column) -> Column:
     spellings = F.concat(names, F.transform(names, lambda name: F.upper(name)))
     longest_first = F.sort_array(spellings, asc=False)
     fixed = "|".join([*SHAPES.values(), *_SECRETS])
-    return F.concat(F.concat_ws("|", F.lit(f"{_START}(?:{fixed}"), longest_first), F.lit(f"){_END}"))
+    alternatives = F.concat_ws("|", F.lit(fixed), longest_first)
+    return F.concat(F.lit(f"{_START}(?:"), alternatives, F.lit(f"){_END}"))
 
 
 def entity_of(mention: Column, names: Column, given_names: GivenNames) -> Column:
@@ -112,4 +123,4 @@ def _full_name(given_names: GivenNames) -> str:
     known = "|".join(name for group in given_names.values() for name in group) or "(?!)"
     titled = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}(?:{_CAPITALISED} )?"
     introduced = rf"(?:{titled}|(?:(?:{known}) ){{1,3}})(?:\p{{Lu}}\. )?{_CAPITALISED}"
-    return rf"(?=\p{{Lu}}){_any_of([introduced])}"
+    return f"(?={_TWO_CAPITALS}){_any_of([introduced])}"
