@@ -4,8 +4,8 @@ Sources share a budget of words by weight. One that would be repeated more than
 stops there, and what it cannot take is shared among the others, until none is above its cap.
 
 A source with a target of 2.4 epochs gives each document twice, and a third time those that come
-first in a seeded order, up to 0.4 of its words. That point in the order is found from word totals
-per stretch of it, so no source is sorted as a whole. Texts are never shuffled to find it.
+first in a seeded order, up to 0.4 of its words. That point is found from the word totals of ever
+shorter stretches of the order, so no source is sorted, and texts are never shuffled.
 """
 
 from collections.abc import Callable
@@ -20,8 +20,8 @@ from carespine.llm.texts import BETWEEN_SPACES, count_words, text_function
 from carespine.operators.joins import lookup_join
 from carespine.runtime.scratch import materialize
 
-# The seeded order of a source is cut into 2 ** STRETCH_BITS stretches.
-STRETCH_BITS = 14
+# Each pass cuts what is left of a source's seeded order into 2 ** STRETCH_BITS stretches.
+STRETCH_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -113,30 +113,31 @@ def _sizes(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 def _quotas(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     """Each source's target, its whole `epochs`, and the `last_draw` that is taken once more."""
-    rows = sizes.withColumn("stretch", F.shiftright("draw", 64 - STRETCH_BITS))
-    words = F.sum("size").alias("words")
-    stretches = materialize(rows.groupBy("key", "stretch").agg(words), "stretches")
-    sources = stretches.groupBy("key.source").agg(F.sum("words").alias("source_size"))
+    sources = sizes.groupBy("key.source").agg(F.sum("size").alias("source_size"))
     sources = materialize(mixture.weights(sources), "sources")
     targets = fill_targets(sources, mixture.budget, mixture.max_epochs)
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     quotas = targets.select(
         F.struct("source").alias("key"), "source_size", "target", epochs.alias("epochs")
     )
-
-    def still_wanted(order: str) -> Column:
-        so_far = F.sum("words").over(Window.partitionBy("key").orderBy(order))
-        return F.col("wanted") - (so_far - F.col("words"))
-
-    rest = F.col("target") - F.col("epochs") * F.col("source_size")
-    crossing = stretches.join(quotas.select("key", rest.alias("wanted")), "key")
-    crossing = crossing.withColumn("wanted", still_wanted("stretch"))
-    crossing = crossing.where("wanted > 0 AND wanted <= words")
-    place = F.struct("key", "stretch").alias("place")
-    crossing = materialize(crossing.select(place, "wanted"), "crossing")
-    inside = lookup_join(rows.select("*", place), crossing, ["place"])
-    inside = inside.groupBy("key", "wanted", "draw").agg(words)
-    inside = inside.withColumn("taken", still_wanted("draw") > F.col("words") / 2)
-    last_draw = F.coalesce(F.max(F.when(F.col("taken"), F.col("draw"))), F.min("draw") - 1)
-    cuts = inside.groupBy("key").agg(last_draw.alias("last_draw"))
-    return materialize(quotas.join(cuts, "key", "left"), "quotas")
+    rests = quotas.selectExpr("key", "target - epochs * source_size AS wanted")
+    return materialize(quotas.join(_last_draws(sizes, rests), "key", "left"), "quotas")
+
+
+def _last_draws(sizes: DataFrame, rests: DataFrame) -> DataFrame:
+    """The draw of each source up to which its documents come nearest to the `wanted` words."""
+    words = F.col("words")
+    so_far = F.sum(words).over(Window.partitionBy("key").orderBy("stretch"))
+    for shift in reversed(range(0, 64, STRETCH_BITS)):
+        sizes = sizes.select("key", "size", "draw", F.shiftright("draw", shift).alias("stretch"))
+        stretches = sizes.groupBy("key", "stretch").agg(
+            F.sum("size").alias("words"), F.min("draw").alias("first"), F.max("draw").alias("last")
+        )
+        rests = stretches.join(rests.select("key", "wanted"), "key")
+        rests = rests.withColumn("wanted", F.col("wanted") - (so_far - words))
+        rests = materialize(rests.where("wanted > 0 AND wanted <= words"), "crossings")
+        if rests.where("first < last").isEmpty():
+            break
+        inside = lookup_join(sizes, rests.select("key", "stretch"), ["key", "stretch"])
+        sizes = materialize(inside, "sizes")
+    return rests.selectExpr("key", "IF(wanted > words / 2, last, last - 1) AS last_draw")
