@@ -1,4 +1,4 @@
-"""Blocked Bloom filters on hashed keys. All bits of a key lie in one 64-bit cell: one read a probe."""
+"""Blocked Bloom filters on hashed keys: all bits of a key lie in one 64-bit cell."""
 
 import numpy as np
 

@@ -23,7 +23,7 @@ _LANES = ("low", "high")
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """What surrounds a turn's role and text (by default as in ChatML), and whose turns are learned."""
+    """What surrounds a turn's role and text (as in ChatML), and whose turns are learned."""
 
     before_role: str = "<|im_start|>"
     after_role: str = "\n"

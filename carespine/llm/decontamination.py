@@ -52,7 +52,9 @@ def benchmark_overlaps(
     return rows.select("doc_id", "n_words", *lists)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
+) -> DataFrame:
     """The rows in which `benchmark_overlaps` finds nothing, with all their columns."""
     _, hits = _search(docs, benchmark, window)
     rows = packed(docs, doc_id=F.col("doc_id"), digest=text_digest("text"))
@@ -82,7 +84,9 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFra
 
     def fingerprint_documents(texts: pa.Array) -> pa.Array:
         words = split_words(texts, ALPHANUMERIC)
-        found = [_fingerprints(words, width, words.counts >= width, sieve.value) for width in widths]
+        found = [
+            _fingerprints(words, width, words.counts >= width, sieve.value) for width in widths
+        ]
         return struct_array(n_words=words.counts, prints=_by_text(found, len(texts)))
 
     scan = text_function(fingerprint_documents, f"n_words long, prints {_PRINTS}")
@@ -92,8 +96,9 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFra
     suspects = scanned.where(F.size("prints") > 0).dropDuplicates(["digest"])
     probes = materialize(suspects.select("digest", F.inline("prints")), "probes")
     spans = _extend(salted_join(probes, items, ["fingerprint", "width"]), window)
+    runs = F.transform(F.collect_set("span"), lambda span: F.sequence(span[0], span[1]))
     hits = spans.groupBy("digest").agg(
-        F.sort_array(F.collect_set("word")).alias("words"),
+        F.sort_array(F.array_distinct(F.flatten(runs))).alias("words"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
     hits = hits.select("digest", _as_spans(F.col("words")).alias("spans"), "item_ids")
@@ -107,13 +112,14 @@ def _item_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
         found = [_fingerprints(words, int(width), widths == width) for width in np.unique(widths)]
         return _by_text(found, len(texts))
 
-    prints = benchmark.select("item_id", F.inline(text_function(fingerprint_items, _PRINTS)("text")))
+    fingerprint = text_function(fingerprint_items, _PRINTS)
+    prints = benchmark.select("item_id", F.inline(fingerprint("text")))
     prints = prints.drop("start").withColumnsRenamed({"before": "leading", "after": "trailing"})
     return materialize(prints.distinct(), "items")
 
 
 def _sieve(items: DataFrame, count: int) -> np.ndarray:
-    """A Bloom filter of the items' fingerprints. At most one row per cell reaches the driver."""
+    """A Bloom filter of the items' fingerprints. At most one row per cell is collected."""
     cells = min(bloom.cells_for(count, FILTER_BITS_PER_FINGERPRINT), MAX_FILTER_BYTES // 8)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +174,7 @@ def _by_text(found: Sequence[tuple[np.ndarray, pa.StructArray]], texts: int) ->
 
 
 def _extend(hits: DataFrame, window: int) -> DataFrame:
-    """The words of each hit that extends to a whole window. Zero stands for a text's edge."""
+    """The first and last word of each hit that extends to a whole window. Zero is a text's edge."""
 
     def agreeing(own: str, other: str) -> Column:
         run = F.size(own)
@@ -181,7 +187,7 @@ def _extend(hits: DataFrame, window: int) -> DataFrame:
     first = F.col("start") - agreeing("before", "leading")
     last = F.col("start") + gram - 1 + agreeing("after", "trailing")
     whole = hits.where(last - first + 1 >= F.col("width"))
-    return whole.select("digest", "item_id", F.explode(F.sequence(first, last)).alias("word"))
+    return whole.select("digest", "item_id", F.array(first, last).alias("span"))
 
 
 def _as_spans(words: Column) -> Column:

@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 # The roles of a line, as bits.
-FURNITURE, ARTICLE, MAIN, LINK = 1, 2, 4, 8
+FURNITURE, ARTICLE, MAIN, LINK, FORM = 1, 2, 4, 8, 16
 
 # Elements of HTML that have no content, that do not break a line, and that surround an article.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -13,7 +13,7 @@ _INLINE = frozenset(
     """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s
     samp small span strike strong sub sup svg time tt u var wbr""".split()
 )
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
+_FURNITURE_TAGS = frozenset("aside button dialog footer header menu nav select".split())
 
 # The open elements that the start of each of these ends.
 _IMPLIED_ENDS = {
@@ -35,7 +35,7 @@ _FURNITURE_WORDS = frozenset(
 )
 
 # Class names that describe a state or a subject rather than the element's role.
-_DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-")
+_DESCRIPTIVE = ("has-", "with-", "no-", "layout-", "content-sidebar-", "tag-", "category-")
 
 _ATTRIBUTES = r"""[^>=]*(?:=\s*(?:"[^"]*"|'[^']*')?[^>=]*)*"""
 _MARKUP = re.compile(
@@ -126,7 +126,9 @@ def _roles_inside(tag: str, attributes: str, outer: int) -> int:
     found = _ATTRIBUTE.findall(attributes.lower()) if attributes else ()
     values = {name: "".join(value) for name, *value in found}
     if tag == "main" or values.get("role") == "main":
-        return outer & ~FURNITURE | MAIN
+        return outer & ~(FURNITURE | FORM) | MAIN
+    if tag == "form":
+        outer |= FORM
     if tag == "article" or values.get("itemprop") == "articlebody":
         outer |= ARTICLE
     if tag in _FURNITURE_TAGS and not (tag == "header" and outer & ARTICLE):

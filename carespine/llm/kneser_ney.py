@@ -62,7 +62,7 @@ class Spelling:
         return totals
 
     def _stretches(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Bounded stretches of n-grams: where each starts, its distinct n-grams, and their order."""
+        """For each bounded stretch: its start, its distinct n-grams, and their sequence."""
         for start in range(0, len(self.symbols) - self.order + 1, _GRAMS_AT_ONCE):
             symbols = self.symbols[start : start + _GRAMS_AT_ONCE + self.order - 1]
             distinct, codes = factorize(window_hashes(symbols, self.order))
@@ -83,8 +83,10 @@ def estimate(grams: np.ndarray, counts: np.ndarray) -> CharacterModel:
         histories, history = np.unique(_hash_rows(grams[:, :-1]), return_inverse=True)
         totals = np.bincount(history, counts)
         left_over = discount * np.bincount(history) / totals
-        levels.append((_hash_rows(grams), (counts - discount) / totals[history], histories, left_over))
-        _, first, counts = np.unique(_hash_rows(grams[:, 1:]), return_index=True, return_counts=True)
+        kept = (counts - discount) / totals[history]
+        levels.append((_hash_rows(grams), kept, histories, left_over))
+        suffixes = _hash_rows(grams[:, 1:])
+        _, first, counts = np.unique(suffixes, return_index=True, return_counts=True)
         grams = grams[first, 1:]
     keys, shares, histories, weights = map(np.concatenate, zip(*levels))
     by_key, by_history = np.argsort(keys), np.argsort(histories)

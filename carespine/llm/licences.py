@@ -1,8 +1,8 @@
 """Licence scanning with a positional index of the templates' rarest words.
 
 Each template is posted under its words of highest inverse document frequency, with their positions.
-Every such word in a text votes for a place where the template would start. Where enough votes agree,
-the template's key phrases are verified around that place. It is one scan with no shuffle.
+Every such word in a text votes for a place where the template would start. Where enough votes
+agree, the template's key phrases are verified around that place. It is one scan with no shuffle.
 """
 
 from collections.abc import Sequence

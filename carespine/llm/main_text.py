@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carespine.llm.alignment import common_subsequence
-from carespine.llm.html_lines import ARTICLE, FURNITURE, LINK, MAIN, text_lines
+from carespine.llm.html_lines import ARTICLE, FORM, FURNITURE, LINK, MAIN, text_lines
 from carespine.llm.texts import piece_slices, text_function
 from carespine.runtime.settings import SHUFFLE_PARTITIONS
 
@@ -33,6 +33,9 @@ PARTNERS = 4
 # Inside a marked article, a line goes only if all partners share it and there are this many.
 MIN_WITNESSES = 3
 
+# Shares of a page's text from which a partner may be carrying the same article.
+MOST, NEARLY_ALL = 0.5, 0.8
+
 _ROWS_PER_BATCH = 256
 _SEPARATOR = "\x01"
 _PARSED = pa.struct({"lines": pa.string(), "roles": pa.binary(), "ranges": pa.list_(pa.int32())})
@@ -100,7 +103,7 @@ def _order_key() -> Column:
 def _cuts(keys: DataFrame) -> tuple[list[str], list[str], list[str]]:
     """For each cut: the first key after it, and the keys REACH pages before and after it.
 
-    At most 2 * REACH keys per shuffle partition come to the driver.
+    At most 2 * REACH keys per shuffle partition are collected.
     """
 
     def rims(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,15 +162,21 @@ def _template_lines(page: Page, partners: Sequence[Page], body: set[int], marked
     """The lines that enough partners share: the more a line looks like the article, the more.
 
     A partner that carries the same article says nothing about the template and has no vote. That
-    shows in its sharing most of a marked article, or else every line that could be the article.
+    shows in its sharing most of a marked article. Where none is marked, sharing nearly everything
+    may also mean a short article, which is believed if enough partners agree and leave some over.
     """
 
     def size(places: Iterable[int]) -> int:
         return sum(len(page.lines[place]) for place in places)
 
-    copy_size = max(size(body) / (2 if marked else 1), 1)
+    def sharing_less_than(share: float) -> list[list[int]]:
+        limit = max(share * size(body), 1)
+        return [places for places in alignments if size(body.intersection(places)) < limit]
+
     alignments = [common_subsequence(page.lines, partner.lines) for partner in partners]
-    voters = [places for places in alignments if size(body.intersection(places)) < copy_size]
+    voters = sharing_less_than(MOST if marked else 1)
+    if not marked and len(voters) < MIN_WITNESSES:
+        voters = sharing_less_than(NEARLY_ALL)
     quorum = max(len(voters), MIN_WITNESSES) if marked else len(voters) // 2 + 1
     votes = Counter(itertools.chain.from_iterable(voters))
     return {place for place, count in votes.items() if place not in body or count >= quorum}
@@ -176,9 +185,11 @@ def _template_lines(page: Page, partners: Sequence[Page], body: set[int], marked
 def _body(roles: bytes) -> tuple[set[int], bool]:
     """The lines that the markup leaves room for, and whether it marks them as the article."""
     for required, excluded in (
+        (ARTICLE, FURNITURE | FORM),
+        (MAIN, FURNITURE | FORM | LINK),
+        (0, FURNITURE | FORM | LINK),
+        # Some frameworks wrap the whole page in a form.
         (ARTICLE, FURNITURE),
-        (MAIN, FURNITURE | LINK),
-        (0, FURNITURE | LINK),
     ):
         places = {at for at, role in enumerate(roles) if role & (required | excluded) == required}
         if any(not roles[place] & LINK for place in places):

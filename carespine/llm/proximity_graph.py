@@ -39,7 +39,9 @@ def build_graph(vectors: np.ndarray, degree: int, beam: int, slack: float) -> np
     return np.column_stack([pruned, (everyone + 1) % count]).astype(np.int32)
 
 
-def beam_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
+def beam_search(
+    vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int
+) -> np.ndarray:
     """For each query, the `beam` points of largest inner product that the graph leads to."""
     count = len(vectors)
     points = _as_points(vectors)

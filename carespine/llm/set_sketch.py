@@ -64,7 +64,9 @@ class JointEstimate:
     The evidence is how many registers are greater, smaller and equal, given both sets' sizes.
     """
 
-    def __init__(self, one: np.ndarray, other: np.ndarray, size: np.ndarray, other_size: np.ndarray):
+    def __init__(
+        self, one: np.ndarray, other: np.ndarray, size: np.ndarray, other_size: np.ndarray
+    ):
         self.greater = np.count_nonzero(one > other, axis=1)[:, None]
         self.smaller = np.count_nonzero(one < other, axis=1)[:, None]
         self.equal = one.shape[1] - self.greater - self.smaller

@@ -96,8 +96,8 @@ class Likeness:
             rivals = np.flatnonzero(waiting & (groups != groups[member]))
             rivals = rivals[~(earlier[rivals] == earlier[member]).any(axis=1)]
             if len(rivals):
-                own = registers[member : member + 1]
-                rivals = rivals[self._plausible(own, registers[rivals], sizes[member], sizes[rivals])]
+                own, theirs = registers[member : member + 1], registers[rivals]
+                rivals = rivals[self._plausible(own, theirs, sizes[member], sizes[rivals])]
             if not len(rivals):
                 continue
             overlaps = overlaps or _Overlaps(self.shingle_sets(tile["text"].combine_chunks()))

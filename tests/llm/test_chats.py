@@ -12,8 +12,13 @@ from tests.llm.tables import assert_same_rows
 PLAIN = ChatTemplate(before_role="[", after_role="]", after_text=";")
 
 
+@pytest.fixture
+def table_of(spark, folder):
+    return lambda turns: read_corpus_table(spark, folder(conversations=turns), "conversations")
+
+
 @pytest.mark.parametrize("turns_per_part", [1_000, 3])
-def test_exactly_the_maximal_conversations_stay(spark, folder, turns_per_part):
+def test_exactly_the_maximal_conversations_stay(table_of, turns_per_part):
     chance = random.Random(0)
     moves = [("user", "a"), ("user", "b"), ("assistant", "a")]
     chats = [tuple(chance.choices(moves, k=chance.randint(1, 6))) for _ in range(400)]
@@ -22,7 +27,7 @@ def test_exactly_the_maximal_conversations_stay(spark, folder, turns_per_part):
         for number, chat in enumerate(chats)
         for place, move in enumerate(chat)
     ]
-    table = read_corpus_table(spark, folder(conversations=turns[::-1] + turns[:99]), "conversations")
+    table = table_of(turns[::-1] + turns[:99])
 
     rendered = {}
     for row in sorted(format_chats(table, PLAIN, turns_per_part).collect()):
@@ -45,11 +50,12 @@ def test_spans_cover_what_the_assistant_says_and_no_python_runs(spark, folder, c
     assert not re.search("Python|Arrow|Pandas|RDD", capsys.readouterr().out)
 
 
-def test_odd_turns(spark, folder):
+def test_odd_turns(spark, folder, table_of):
     long = "x" * 1_000_000
     turns = [(1, 0, None, None), (1, None, "user", long), (None, 0, "user", "nobody's")]
-    turns += [(2, 0, "user", "tie"), (2, 0, "bot", "tie"), (3, 5, "bot", "tie"), (3, 5, "user", "tie")]
-    result = format_chats(read_corpus_table(spark, folder(conversations=turns), "conversations"), PLAIN)
+    turns += [(2, 0, "user", "tie"), (2, 0, "bot", "tie")]
+    turns += [(3, 5, "bot", "tie"), (3, 5, "user", "tie")]
+    result = format_chats(table_of(turns), PLAIN)
     assert_same_rows(result, [(1, 0, 2, 1), (2, 0, 2, 2)])
     assert result.where("conv_id = 1").first().text == f"[user]{long};[unknown];"
     assert training_chats(spark, folder(conversations=[])).isEmpty()

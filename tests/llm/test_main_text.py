@@ -74,6 +74,13 @@ def test_versions_of_one_article_do_not_erase_each_other(spark, folder):
     assert texts_of(spark, folder(pages=pages)) == expected
 
 
+def test_a_lone_near_copy_erases_nothing_and_a_form_may_wrap_the_page(spark, folder):
+    story = "A long story. " * 30
+    pages = [(n, f"http://a.test/{n}", f"<p>{story}<p>v{n}") for n in range(2)]
+    pages.append((2, "http://b.test/", "<form>Search<article>Story</article></form>"))
+    assert texts_of(spark, folder(pages=pages)) == [f"{story}v0", f"{story}v1", "Story"]
+
+
 def test_odd_pages(spark, folder):
     long = [f"line {number}" for number in range(30_000)]
     pages = [(1, None, "<p>a"), (2, "http://a.test/", None), (3, "", ""), (None, "?", "𠮷")]

@@ -55,7 +55,8 @@ def test_the_mix_follows_the_plan_and_depends_on_the_seed_only(spark, folder, mo
     monkeypatch.setattr(mixing, "STRETCH_BITS", 2)
     mixed = mix_sources(docs.repartition(5), Mixture(cycling_weights))
     assert mixed.columns == docs.columns
-    assert rows_of(mixed["doc_id", "epoch"]) == [(key, n) for key, count in plan for n in range(count)]
+    repeats = [(doc_id, epoch) for doc_id, copies in plan for epoch in range(copies)]
+    assert rows_of(mixed["doc_id", "epoch"]) == repeats
     assert rows_of(plan_mixture(docs, Mixture(cycling_weights, seed=1))["doc_id", "copies"]) != plan
 
 

@@ -1,3 +1,4 @@
+import itertools
 import math
 
 import numpy as np
@@ -34,7 +35,7 @@ def test_recall_against_brute_force(spark, folder, monkeypatch, shape):
     rows = rows_of(neighbours.search_index(index, table.where("vec_id % 20 = 0"), count=20))
 
     queries, exact = range(0, len(vectors), 20), {}
-    assert [row[:2] for row in rows] == [(query, rank) for query in queries for rank in range(1, 21)]
+    assert [row[:2] for row in rows] == list(itertools.product(queries, range(1, 21)))
     for query in queries:
         scores = np.cumsum(vectors.astype(float) * vectors[query], axis=1)[:, -1]
         scores[query] = -np.inf

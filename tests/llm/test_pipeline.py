@@ -27,10 +27,12 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder, sample
     firsts = {row[0] for row in brute.duplicate_groups(known, 5, 80) if row[-1]}
     assert after["near_dedup"] == sorted({doc for doc in known if doc[0] in firsts})
     leaks = {row[0] for row in brute.contamination(after["near_dedup"], items) if row[-1]}
-    assert leaks and after["decontamination"] == [d for d in after["near_dedup"] if d[0] not in leaks]
+    clean = [doc for doc in after["near_dedup"] if doc[0] not in leaks]
+    assert leaks and after["decontamination"] == clean
     assert dict(after["pii"]).keys() == dict(after["decontamination"]).keys()
     assert "jo.doe" not in dict(after["pii"])[-3]
-    assert set(after["mixing"]) < set(after["pii"]) and len(set(after["mixing"])) < len(after["mixing"])
+    assert set(after["mixing"]) < set(after["pii"])
+    assert len(set(after["mixing"])) < len(after["mixing"])
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, folder):
