@@ -37,7 +37,7 @@ def disguise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share; `epoch` numbers the repeats."""
+    """Repeat or leave out documents until each source has its share; `epoch` numbers repeats."""
     return mix_sources(docs, Mixture(cycling_weights))
 
 
