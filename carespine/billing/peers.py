@@ -24,8 +24,8 @@ def payments_among_peers(claims: DataFrame, providers: DataFrame) -> DataFrame:
     """One row per individual with a primary taxonomy who rendered a claim.
 
     It has their `claim_count` and `paid_total`, and of all such rows of that taxonomy, their own
-    included: the `peer_count`, the exact `peer_median`, and the `share_below` that was paid strictly
-    less. A specialty is ranked in slices, so it may hold most of the table.
+    included: the `peer_count`, the exact `peer_median`, and the `share_below` that was paid
+    strictly less. A specialty is ranked in slices, so it may hold most of the table.
     """
     rendered = claims.where(is_filled("rendering_npi"))
     totals = each_claim_once(rendered, "rendering_npi", "paid_amount")

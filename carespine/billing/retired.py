@@ -16,7 +16,8 @@ def claims_under_retired_npis(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the claims that name a replaced NPI, with the successor that they should have used."""
     model = ProviderModel(spark, data_dir)
     successors = final_successors(model.source("npi_registry"))
-    return retired_mentions(model.source("payer_claims"), successors, model.providers("entity_type"))
+    providers = model.providers("entity_type")
+    return retired_mentions(model.source("payer_claims"), successors, providers)
 
 
 def retired_mentions(claims: DataFrame, successors: DataFrame, providers: DataFrame) -> DataFrame:

@@ -35,8 +35,9 @@ LOOKUPS = {
 }
 
 REPORT_COLUMNS = (
-    "lookup npi ccn state org_count entity_type org_name individual_name city zip5 primary_taxonomy "
-    "all_taxonomies taxonomy_count linked_ccns ccn_match_scores facility_name match_score"
+    "lookup npi ccn state org_count entity_type org_name individual_name city zip5 "
+    "primary_taxonomy all_taxonomies taxonomy_count linked_ccns ccn_match_scores "
+    "facility_name match_score"
 ).split()
 
 

@@ -22,7 +22,8 @@ WITH damaged AS MATERIALIZED (
     )
     GROUP BY ALL
 ), links AS (
-    SELECT DISTINCT nullif(reasgn_bnft_enrlmt_id, '') AS one, nullif(rcv_bnft_enrlmt_id, '') AS other
+    SELECT DISTINCT
+        nullif(reasgn_bnft_enrlmt_id, '') AS one, nullif(rcv_bnft_enrlmt_id, '') AS other
     FROM reassignments
 ), stakes AS (
     SELECT enrlmt_id, count(*) AS reassignment_count

@@ -1,7 +1,6 @@
 """Refreshing a published build, recomputing only the rows that the updates can affect."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carespine.operators.joins import lookup_join
 from carespine.operators.rollup import attach_rollups
@@ -15,7 +14,14 @@ from carespine.plans.master import (
     taxonomy_rollup,
 )
 from carespine.refresh.links import refreshed_links
-from carespine.refresh.store import RecordTable, TableState, lagging_npis, publish, published_state
+from carespine.refresh.store import (
+    RECORD_TABLES,
+    RecordTable,
+    TableState,
+    lagging_npis,
+    publish,
+    published_state,
+)
 from carespine.runtime.scratch import materialize
 from carespine.runtime.threads import in_parallel, parallel_map
 from carespine.sources.tables import read_table
@@ -37,7 +43,7 @@ def refresh_published(spark: SparkSession, out_dir: str, updates: DataFrame) ->
     at all if the batch holds nothing new. Returns the master rows that are new or differ, with a
     `change_type` of 'insert' or 'update'.
     """
-    records = {name: RecordTable(spark, out_dir, name) for name in ("dim_npi", "bridge_npi_taxonomy")}
+    records = {name: RecordTable(spark, out_dir, name) for name in RECORD_TABLES}
     states = {name: published_state(spark, out_dir, name) for name in TABLES if name not in records}
     parallel_map(spark, lambda table: table.merge(updates), records.values())
     states |= {name: table.state() for name, table in records.items()}

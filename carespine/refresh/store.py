@@ -31,7 +31,9 @@ from carespine.sources.tables import empty_table
 VERSION_COLUMNS = ("updated_at", "update_id")
 
 _VERSIONS = "npi string, updated_at timestamp, update_id bigint"
-_FROM_RECORDS = {"dim_npi": identity_rows, "bridge_npi_taxonomy": bridge_npi_taxonomy}
+
+# The tables that are made from registry records alone, and how.
+RECORD_TABLES = {"dim_npi": identity_rows, "bridge_npi_taxonomy": bridge_npi_taxonomy}
 
 
 class TableState(NamedTuple):
@@ -47,7 +49,7 @@ def published_state(spark: SparkSession, out_dir: str, table: str) -> TableState
     origin = origin_of(spark, out_dir, table)
     for name, fingerprint in origin.inputs.items():
         if name in STEPS and origin_of(spark, out_dir, name).fingerprint != fingerprint:
-            raise ValueError(f"{table} and {name} in {out_dir} are of different builds: build again")
+            raise ValueError(f"{table} and {name} in {out_dir} come from different builds")
     if origin.state or origin.options.get("exact_names"):
         raise ValueError("a build of one state, or with exact names, cannot be refreshed")
     versions = join_path(published_path(spark, out_dir, table), REFRESH_FOLDER, "versions")
@@ -73,7 +75,7 @@ class RecordTable:
         finish_revision(spark, out_dir)
         rows, versions, _ = published_state(spark, out_dir, name)
         pending = join_path(published_path(spark, out_dir, name), "_pending")
-        self._derive = _FROM_RECORDS[name]
+        self._derive = RECORD_TABLES[name]
         self._rows = KeyedTable(spark, join_path(pending, "rows"), ["npi"], rows)
         self._versions = KeyedTable(spark, join_path(pending, "versions"), ["npi"], versions)
 

@@ -2,8 +2,8 @@
 
 A published table is plain Parquet in `<folder>/<table>.parquet`, which any tool can read. New
 versions are first written under `_revisions`; once all are complete, the revision is committed and
-they are moved into place. A writer that stops earlier has changed nothing. If it stops while moving,
-`read_published` finds the rest in the revision, and the next writer finishes the moves.
+they are moved into place. A writer that stops earlier has changed nothing. If it stops while
+moving, `read_published` finds the rest in the revision, and the next writer finishes the moves.
 
 The versions that were replaced stay in the revision's folder `replaced`, for going back or for a
 retention job to remove. One writer at a time is assumed.

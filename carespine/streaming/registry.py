@@ -16,7 +16,7 @@ from carespine.runtime.files import join_path, read_marker, write_marker
 from carespine.sources.keyed_table import KeyedTable
 from carespine.sources.sinks import output_folder
 from carespine.sources.tables import read_table
-from carespine.streaming.feeds import FILES_PER_BATCH, BatchLog, drain, read_feed, without_repeats
+from carespine.streaming.feeds import FILES_PER_BATCH, drain, read_feed, without_repeats
 
 # Deliveries are weekly, so an update that takes more than eight days has missed one.
 LATE_AFTER_HOURS = 192
@@ -34,7 +34,7 @@ def stream_taxonomy_bridge_upsert(
     """Keep the long taxonomy table current, replacing each updated provider's rows as a whole.
 
     Each micro-batch is merged durably, and the table is published once the feed is drained. The
-    checkpoint belongs to the table's build, so the feed is read again from its start after a new one.
+    checkpoint belongs to the table's build, so after a new one the feed is read from its start.
     """
     name = "bridge_npi_taxonomy"
     out_dir = current_build(spark, data_dir, out_dir, [name]).out_dir

@@ -89,9 +89,11 @@ def test_most_pairs_of_a_crowded_zip_are_never_scored(spark, samples, places, lo
     right = np.sort(names[names.zip5 == names.zip5.mode()[0]].right_key.to_numpy())
     # Made-up facility names: organization names that lost about a fifth of their characters.
     chance = random.Random(0).random
-    left = np.array(["X" + "".join(c for c in name if chance() > 0.2) for name in right[::10]], object)
+    damaged = ["X" + "".join(c for c in name if chance() > 0.2) for name in right[::10]]
+    left = np.array(damaged, object)
 
-    found, exact = contending_distances(left, right, places, lowest_score), distance_table(left, right)
+    found = contending_distances(left, right, places, lowest_score)
+    exact = distance_table(left, right)
     assert len(right) > 1_000 and (found >= 0).mean() < 0.2
     assert (found[found >= 0] == exact[found >= 0]).all()
     losses = exact / np.add.outer([*map(len, left)], [*map(len, right)])

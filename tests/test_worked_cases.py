@@ -146,10 +146,11 @@ def test_the_sweep_counts_a_score_up_to_and_including_its_threshold(run):
 
 
 def test_triage_names_the_reason_and_the_lowest_of_equally_near_npis(run):
-    registry = [organization("2", NAME_84), organization("1", NAME_84[::-1]), organization("0", "Z")]
+    registry = list(map(organization, "210", [NAME_84, NAME_84[::-1], "Z"]))
     facilities = [facility("a", NAME), facility("b", "The Inc"), facility("c", NAME, "20002")]
     columns = "ccn", "reason", "best_npi", "best_score"
-    assert run(unbridged_facility_triage, *columns, npi_registry=registry, facilities=facilities) == [
+    tables = {"npi_registry": registry, "facilities": facilities}
+    assert run(unbridged_facility_triage, *columns, **tables) == [
         ("a", "below_threshold", "1", 84.0),
         ("b", "empty_name", None, None),
         ("c", "no_candidate", None, None),
