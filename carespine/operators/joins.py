@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from carespine.operators.skew import HeavyKeys, heavy_keys
 from carespine.runtime.scratch import materialize
 
-MAX_BROADCAST_ROWS = 100_000
+# At a few dozen bytes a row, this keeps a broadcast under about 100 MB.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def salted_join(
