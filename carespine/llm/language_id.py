@@ -16,16 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespine.llm.arrays import struct_array
-from carespine.llm.kneser_ney import CharacterModel, Spelling, estimate
+from carespine.llm.kneser_ney import ALPHABET_SIZE, CharacterModel, Spelling, estimate
 from carespine.llm.texts import piece_slices, text_function
 from carespine.operators.joins import lookup_join
 from carespine.runtime.scratch import materialize
 
 UNDETERMINED = "und"
 
-# One sampled text in so many calibrates the rejection; a language with too few never rejects.
+# One sampled text in so many calibrates the rejection. A language with too few of them rejects only
+# what its model predicts worse than blind guessing.
 CALIBRATION_FOLDS = 4
 MIN_CALIBRATION_TEXTS = 10
+UNCALIBRATED = (math.log2(ALPHABET_SIZE), 0.0)
 
 # At this length, chance adds as much to the variance of a text's bits per symbol as its subject.
 NOISY_LENGTH = 200
@@ -46,7 +48,7 @@ class LanguageIdentifier:
         """A struct of the prediction columns that `identify_languages` describes."""
         order, languages = self.order, list(self.models)
         models = spark.sparkContext.broadcast(list(self.models.values()))
-        limits = np.array([self.limits.get(name, (0, math.inf)) for name in languages])
+        limits = np.array([self.limits.get(name, UNCALIBRATED) for name in languages])
 
         def predict_language(texts: pa.Array) -> pa.Array:
             if not languages:
