@@ -1,6 +1,7 @@
 """A page's visible text as lines, each with what the markup around it says about its role."""
 
 import html
+import itertools
 import re
 from collections import Counter
 
@@ -55,6 +56,8 @@ def text_lines(page: str) -> list[tuple[str, int]]:
     """The non-empty blocks of a page in order, with references decoded, and the roles of each.
 
     Broken markup is tolerated: stray end tags are ignored, and open elements end with their parent.
+    Where nothing marks the main part, it is the smallest element around the headline that holds
+    most of the page's plain text.
     """
     reader = _Reader()
     parts = _MARKUP.split(page)
@@ -66,8 +69,7 @@ def text_lines(page: str) -> list[tuple[str, int]]:
             reader.open(tag.lower(), attributes)
         if text:
             reader.add_text(text)
-    reader.end_line()
-    return reader.lines
+    return reader.finish()
 
 
 class _Reader:
@@ -76,6 +78,20 @@ class _Reader:
         self.tags, self.roles, self.depths = [""], [0], Counter()
         self.pending: list[str] = []
         self.linked = 0
+        self.first_lines: list[int] = []
+        self.around_headline: list[range] = []
+
+    def finish(self) -> list[tuple[str, int]]:
+        self.end_line()
+        if any(roles & (ARTICLE | MAIN) for _, roles in self.lines):
+            return self.lines
+        plain = [0, *itertools.accumulate(len(line) * (not roles) for line, roles in self.lines)]
+        for part in self.around_headline:
+            if len(part) > 1 and 2 * (plain[part.stop] - plain[part.start]) > plain[-1]:
+                for place in part:
+                    self.lines[place] = self.lines[place][0], self.lines[place][1] | MAIN
+                break
+        return self.lines
 
     def add_text(self, text: str) -> None:
         self.pending.append(html.unescape(text))
@@ -100,6 +116,7 @@ class _Reader:
             self.end_line()
         self.tags.append(tag)
         self.roles.append(roles)
+        self.first_lines.append(len(self.lines))
         self.depths[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -117,7 +134,12 @@ class _Reader:
     def _pop(self) -> str:
         if self.roles[-1] != self.roles[-2]:
             self.end_line()
-        self.roles.pop()
+        roles, held = self.roles.pop(), range(self.first_lines.pop(), len(self.lines))
+        if self.around_headline:
+            if self.around_headline[0].start in held:
+                self.around_headline.append(held)
+        elif self.tags[-1] == "h1" and held and not roles:
+            self.around_headline.append(held)
         self.depths[self.tags[-1]] -= 1
         return self.tags.pop()
 

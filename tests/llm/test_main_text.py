@@ -67,6 +67,15 @@ def test_what_differs_on_every_page_goes_by_its_markup(spark, folder):
     assert texts_of(spark, folder(pages=pages)) == expected
 
 
+def test_without_any_marks_the_element_around_the_headline_is_the_main_part(spark, folder):
+    page = """<div>Offer {n}</div><div><div><h1>Title {n}</h1><p>By {n}</div><div><p>{story}</div>
+        </div><div><p>Remark {n}</div>"""
+    stories = [f"The story, number {n}, at some length." for n in range(2)]
+    pages = [(n, f"http://a.test/{n}", page.format(n=n, story=stories[n])) for n in range(2)]
+    expected = [f"Title {n} By {n} {stories[n]}" for n in range(2)]
+    assert texts_of(spark, folder(pages=pages)) == expected
+
+
 def test_versions_of_one_article_do_not_erase_each_other(spark, folder):
     page = "<article><p>The same long paragraph in each version.<p>v{}</article>"
     pages = [(n, f"http://a.test/story?v={n}", page.format(n)) for n in range(6)]
