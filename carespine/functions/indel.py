@@ -22,6 +22,9 @@ _STRIP_CELLS = 24_000
 _TRIALS_PER_PLACE = 12
 _WHOLE_ROW_SHARE = 0.4
 
+# The bar is lowered by more than single precision can err, so that ties always pass it.
+_ROUNDING = 1e-6
+
 # A letter tally has 128 bits: 32 classes of characters, each counted in unary up to 4. The letters
 # and the space have a class each, and all other characters share the remaining five.
 _TALLY_CLASSES, _TALLY_DEPTH = 32, 4
@@ -59,27 +62,28 @@ def contending_distances(
     Letter tallies give each pair a best possible score. A row's most promising pairs are scored
     first, and then only those that could still equal them.
     """
-    ours, theirs = _Letters(left).lengths[:, None], _Letters(right).lengths
+    ours = np.fromiter(map(len, left), np.float32)[:, None]
+    theirs = np.fromiter(map(len, right), np.float32)
     halves = zip(letter_tallies(left).T, letter_tallies(right).T)
     gaps = sum(np.bitwise_count(own[:, None] ^ other) for own, other in halves)
-    gaps, lengths = np.maximum(gaps, np.abs(ours - theirs)), ours + theirs
-    least_loss, possible = gaps / lengths, 100 * gaps <= (100 - lowest_score) * lengths
-    distances = np.full(lengths.shape, -1, np.int32)
-
-    def score(chosen: np.ndarray) -> None:
-        whole = chosen.mean(axis=1) > _WHOLE_ROW_SHARE
-        if whole.any():
-            distances[whole] = distance_table(left[whole], right)
-        rows, columns = np.nonzero(chosen & (distances < 0))
-        if len(rows):
-            distances[rows, columns] = chosen_distances(left, right, rows, columns)
-
-    trials = places * _TRIALS_PER_PLACE
+    least_loss = np.maximum(gaps, np.abs(ours - theirs)) / (ours + theirs)
+    distances = np.full(least_loss.shape, -1, np.int32)
+
+    bar, trials = 1 - lowest_score / 100, places * _TRIALS_PER_PLACE
     if len(right) > trials:
-        score(possible & (least_loss <= np.partition(least_loss, trials)[:, trials, None]))
-        losses = np.where(distances < 0, np.inf, distances / lengths)
-        possible &= least_loss <= np.partition(losses, places - 1)[:, places - 1, None]
-    score(possible & (distances < 0))
+        rows = np.repeat(np.arange(len(left)), trials)
+        columns = np.argpartition(least_loss, trials)[:, :trials].ravel()
+        distances[rows, columns] = chosen_distances(left, right, rows, columns)
+        losses = (distances[rows, columns] / (ours[rows, 0] + theirs[columns])).reshape(-1, trials)
+        bar = np.minimum(bar, np.sort(losses)[:, places - 1, None])
+
+    contending = least_loss <= np.float32(bar + _ROUNDING)
+    whole = np.count_nonzero(contending, axis=1) > _WHOLE_ROW_SHARE * len(right)
+    if whole.any():
+        distances[whole] = distance_table(left[whole], right)
+    rows, columns = np.nonzero(contending & (distances < 0))
+    if len(rows):
+        distances[rows, columns] = chosen_distances(left, right, rows, columns)
     return distances
 
 

@@ -37,7 +37,8 @@ def salted_join(
     if not heavy:
         return _join(skewed, other, on, how, condition)
     parts = F.when(heavy.contains(on), heavy.parts).otherwise(1).cast("long")
-    salt = F.xxhash64(*([F.monotonically_increasing_id()] if from_files else skewed.columns))
+    hashable = [column for column, kind in skewed.dtypes if "map<" not in kind]
+    salt = F.xxhash64(*([F.monotonically_increasing_id()] if from_files else hashable))
     skewed = skewed.withColumn("_salt", F.pmod(salt, parts))
     other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return _join(skewed, other, [*on, "_salt"], how, condition)

@@ -42,6 +42,14 @@ class LeftNames(NamedTuple):
     crowded: DataFrame | None
 
 
+class RightNames(NamedTuple):
+    """A right side that is measured and stored, with its heavy blocks."""
+
+    names: DataFrame
+    columns: list[str]
+    heavy: HeavyKeys
+
+
 def prepare_left(left: DataFrame, block: Sequence[str]) -> LeftNames:
     """Do the left side's share of `similar_names` once, for any number of right sides."""
     names = materialize(_measured(left, "left", block), "left-names")
@@ -51,9 +59,15 @@ def prepare_left(left: DataFrame, block: Sequence[str]) -> LeftNames:
     return LeftNames(names.where("left_length > 0"), left.columns, stored)
 
 
+def prepare_right(right: DataFrame, block: Sequence[str]) -> RightNames:
+    """Do the right side's share of `similar_names`."""
+    names = materialize(_measured(right, "right", block), "right-names")
+    return RightNames(names.where("right_length > 0"), right.columns, heavy_keys(names, block))
+
+
 def similar_names(
     left: DataFrame | LeftNames,
-    right: DataFrame,
+    right: DataFrame | RightNames,
     block: Sequence[str],
     threshold: float,
     condition: Column | None = None,
@@ -68,19 +82,14 @@ def similar_names(
     if not 0 <= threshold <= 100:
         raise ValueError(f"threshold must lie between 0 and 100, not {threshold}")
     columns = list(dict.fromkeys([*left.columns, *right.columns]))
-
-    def prepare_right() -> tuple[DataFrame, HeavyKeys]:
-        names = materialize(_measured(right, "right", block), "right-names")
-        return names.where("right_length > 0"), heavy_keys(names, block)
-
-    prepared, (names, heavy) = in_parallel(
-        right.sparkSession,
+    sides = in_parallel(
+        (right.names if isinstance(right, RightNames) else right).sparkSession,
         lambda: left if isinstance(left, LeftNames) else prepare_left(left, block),
-        prepare_right,
+        lambda: right if isinstance(right, RightNames) else prepare_right(right, block),
     )
     distance, length = F.col("_distance"), F.col("left_length") + F.col("right_length")
     return (
-        _candidates(prepared, names, heavy, list(block), math.floor(threshold), condition)
+        _candidates(*sides, list(block), math.floor(threshold), condition)
         .withColumn("_distance", indel_distance("left_key", "right_key"))
         .where(100 * (length - distance) >= threshold * length)
         .select(
@@ -104,26 +113,21 @@ def _measured(names: DataFrame, side: str, block: Sequence[str]) -> DataFrame:
 
 
 def _candidates(
-    left: LeftNames,
-    right: DataFrame,
-    heavy: HeavyKeys,
-    block: list[str],
-    threshold: int,
-    condition: Column | None,
+    left: LeftNames, right: RightNames, block: list[str], threshold: int, condition: Column | None
 ) -> DataFrame:
     """Each pair that may reach the threshold, once."""
-    within_reach = _within_reach(threshold)
+    within_reach, names, heavy = _within_reach(threshold), right.names, right.heavy
     if condition is not None:
         within_reach &= condition
     if threshold == 0 or left.crowded is None:
-        return salted_join(right, left.names, block, condition=within_reach, heavy=heavy)
+        return salted_join(names, left.names, block, condition=within_reach, heavy=heavy)
 
     sparse = left.names.join(left.crowded, block, "left_anti")
-    direct = salted_join(right, sparse, block, condition=within_reach, heavy=heavy)
+    direct = salted_join(names, sparse, block, condition=within_reach, heavy=heavy)
 
-    pieces = _own_pieces(right.join(left.crowded, block, "left_semi"), threshold)
+    pieces = _own_pieces(names.join(left.crowded, block, "left_semi"), threshold)
     lookups = _partner_pieces(left.names.join(left.crowded, block, "left_semi"), threshold)
-    limit = DIRECT_BLOCK_NAMES.get(right.sparkSession)
+    limit = DIRECT_BLOCK_NAMES.get(names.sparkSession)
     indexed = tiled_join(pieces, lookups, [*block, "piece"], limit, within_reach).drop("piece")
     return direct.unionByName(indexed.distinct() if threshold >= MIN_PIECED_THRESHOLD else indexed)
 

@@ -52,10 +52,16 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
     suspects = [number for number, size in zip(*sizes.values()) if size > too_full]
     if not suspects:
         return HeavyKeys()
+    counts = rows.where(bucket.isin(suspects)).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return heavy_among(counts, keys, "_rows")
+
+
+def heavy_among(counts: DataFrame, keys: Sequence[str], size: str) -> HeavyKeys:
+    """The heavy keys of a table whose rows per key are already counted, in the column `size`."""
+    spark = counts.sparkSession
+    limit = ROWS_PER_GROUP.get(spark)
     heaviest = (
-        rows.where(bucket.isin(suspects))
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .agg(F.count("*").alias("size"))
+        counts.select(F.xxhash64(*keys).alias("key_hash"), F.col(size).alias("size"))
         .where(F.col("size") > limit)
         .orderBy(F.desc("size"), "key_hash")
         .take(MAX_HEAVY_KEYS)

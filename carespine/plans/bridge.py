@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from carespine.functions.names import match_name, name_key
 from carespine.operators.joins import many_to_many_join, salted_join
-from carespine.operators.name_join import LeftNames, prepare_left, similar_names
-from carespine.operators.skew import HeavyKeys, heavy_keys
+from carespine.operators.name_join import LeftNames, prepare_left, prepare_right, similar_names
+from carespine.operators.skew import HeavyKeys, heavy_among
 from carespine.runtime.scratch import materialize
 from carespine.runtime.threads import in_parallel
 
@@ -77,9 +77,8 @@ def prepare_facilities(
     facilities: DataFrame, block: Sequence[str] = ZIP_BLOCK
 ) -> PreparedFacilities:
     """Do the facilities' share of `matching_records`."""
-    records, name = materialize(keyed_facilities(facilities), "facilities"), [*block, "left_key"]
-    names = prepare_left(records.select(name).distinct(), block)
-    return PreparedFacilities(records, block, names, heavy_keys(records, name))
+    records = materialize(keyed_facilities(facilities).where("left_key <> ''"), "facilities")
+    return PreparedFacilities(records, block, *_counted_names(records, block))
 
 
 def matching_records(
@@ -92,7 +91,7 @@ def matching_records(
     records, block, left_names, heavy = facilities
     keyed, name = keyed_organizations(organizations), [*block, "right_key"]
     names = similar_names(left_names, keyed.select(name).distinct(), block, threshold)
-    matched = materialize(salted_join(keyed, names, name), "matched-organizations")
+    matched = materialize(salted_join(keyed, names.drop("copies"), name), "matched-organizations")
     return many_to_many_join(matched, records, [*block, "left_key"], heavy_right=heavy)
 
 
@@ -109,15 +108,16 @@ def bridge_ccn_npi(
     """
     name = [*block, "left_key"]
     keyed = keyed_facilities(facilities.select("ccn", "name", *block))
-    pairs, heavy = in_parallel(
+    (left, heavy), right = in_parallel(
         facilities.sparkSession,
-        lambda: matching_names(facilities, organizations, threshold, block),
-        lambda: heavy_keys(keyed, name),
+        lambda: _counted_names(keyed, block),
+        lambda: prepare_right(organization_names(organizations, block), block),
     )
+    pairs = similar_names(left, right, block, threshold)
     best = pairs.groupBy(*name).agg(
         best_npi().alias("npi"), F.max("match_score").alias("match_score")
     )
-    return _as_links(salted_join(keyed, best, name, heavy=heavy), method)
+    return _as_links(salted_join(keyed.where("left_key <> ''"), best, name, heavy=heavy), method)
 
 
 def bridge_ccn_npi_exact(facilities: DataFrame, organizations: DataFrame) -> DataFrame:
@@ -135,6 +135,13 @@ def best_npi() -> Column:
     return F.min_by("npi", F.struct(-F.col("match_score"), "npi"))
 
 
+def _counted_names(keyed: DataFrame, block: Sequence[str]) -> tuple[LeftNames, HeavyKeys]:
+    """The distinct names of keyed facilities. Their counts tell which are heavy, with no rescan."""
+    name = [*block, "left_key"]
+    left = prepare_left(keyed.groupBy(*name).agg(F.count("*").alias("copies")), block)
+    return left, heavy_among(left.names, name, "copies")
+
+
 def _as_links(matched: DataFrame, method: str) -> DataFrame:
     return matched.select(
         "ccn",

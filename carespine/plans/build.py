@@ -38,7 +38,7 @@ from carespine.plans.tables import (
 )
 from carespine.runtime.files import Listing, exists, join_path, read_marker, write_marker
 from carespine.runtime.threads import parallel_map
-from carespine.sources.published import WORK_FOLDER, finish_revision
+from carespine.sources.published import FINGERPRINT_FILE, WORK_FOLDER, finish_revision
 from carespine.sources.sinks import (
     FILE_FORMATS,
     output_folder,
@@ -47,8 +47,7 @@ from carespine.sources.sinks import (
     write_output,
 )
 
-# Inside a table's folder: its mark, its `Origin`, and what refreshes have added to it.
-FINGERPRINT_FILE = "_FINGERPRINT"
+# Inside a table's folder: its `Origin`, and what refreshes have added to it.
 ORIGIN_FILE = "_ORIGIN"
 REFRESH_FOLDER = "_refresh"
 

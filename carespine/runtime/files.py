@@ -9,6 +9,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Up to this many files are looked at one by one; more are left to a job.
+_FEW_FILES = 32
+
 
 class Listing:
     """The data files of a file, folder or glob, as Spark lists them. Finding none is an error."""
@@ -32,8 +35,11 @@ class Listing:
         named = self.pattern.rstrip("/").endswith(".parquet")
         return named or all(path.endswith(".parquet") for path in self.paths)
 
-    def fingerprint(self) -> list[int | None]:
+    def fingerprint(self) -> list[object]:
         """Changes with any file's name, size or time. No data is read for it."""
+        if len(self.paths) <= _FEW_FILES:
+            statuses = {path: _status(self._files.sparkSession, path) for path in self.paths}
+            return [(path, s.getLen(), s.getModificationTime()) for path, s in statuses.items()]
         hashes = [F.xxhash64(F.lit(seed), "path", "length", "modificationTime") for seed in (0, 1)]
         return list(self._files.agg(*map(F.bit_xor, hashes)).collect()[0])
 
@@ -62,6 +68,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def modified_ms(spark: SparkSession, location: str) -> int:
+    """When a file was last changed; 0 if it does not exist."""
+    return _status(spark, location).getModificationTime() if exists(spark, location) else 0
+
+
 def read_marker(spark: SparkSession, location: str) -> str | None:
     """The text of a small marker file, or None if there is no such file."""
     file_system, path = locate(spark, location)
@@ -96,8 +107,7 @@ def reads_less_than(rows: DataFrame, size: int) -> bool:
     """Whether a DataFrame comes from files that together hold fewer than `size` bytes."""
     paths, total = _input_paths(rows), 0
     for location in paths:
-        file_system, path = locate(rows.sparkSession, location)
-        total += file_system.getFileStatus(path).getLen()
+        total += _status(rows.sparkSession, location).getLen()
         if total >= size:
             return False
     return bool(paths)
@@ -109,6 +119,11 @@ def locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def _status(spark: SparkSession, location: str) -> Any:
+    file_system, path = locate(spark, location)
+    return file_system.getFileStatus(path)
+
+
 def _input_paths(rows: DataFrame) -> list[str]:
     """`inputFiles`, fetched from the JVM as one JSON text rather than in a call per file."""
     mapper = getattr(rows.sparkSession._jvm, "com.fasterxml.jackson.databind.ObjectMapper")()

@@ -14,23 +14,33 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carespine.runtime.files import child_names, exists, join_path, move, write_marker
+from carespine.runtime.files import child_names, exists, join_path, modified_ms, move, write_marker
 from carespine.sources.sinks import output_path
 
 # Later tables are computed from Parquet. A CSV-only build keeps that copy in this subfolder.
 WORK_FOLDER = "_work"
 
+# The mark that a table's folder gets last, once it is complete.
+FINGERPRINT_FILE = "_FINGERPRINT"
+
 _REVISIONS = "_revisions"
 _COMMITTED = "_COMMITTED"
 
 
 def find_published(spark: SparkSession, out_dir: str, table: str) -> str | None:
-    """The folder that holds the present Parquet copy of a table, if there is one."""
+    """The folder that holds the present Parquet copy of a table, if there is one.
+
+    Builds in different formats can leave two copies in a folder. The later one counts.
+    """
     revision = _committed_revision(spark, out_dir)
-    folders = [join_path(revision, "new")] if revision else []
-    paths = [output_path(folder, table) for folder in (*folders, out_dir)]
-    paths.append(output_path(join_path(out_dir, WORK_FOLDER), table))
-    return next((path for path in paths if exists(spark, path)), None)
+    if revision and exists(spark, unmoved := output_path(join_path(revision, "new"), table)):
+        return unmoved
+    paths = [output_path(folder, table) for folder in (out_dir, join_path(out_dir, WORK_FOLDER))]
+
+    def finished_at(path: str) -> int:
+        return modified_ms(spark, join_path(path, FINGERPRINT_FILE))
+
+    return max((path for path in paths if exists(spark, path)), key=finished_at, default=None)
 
 
 def published_path(spark: SparkSession, out_dir: str, table: str) -> str:

@@ -151,6 +151,11 @@ def test_the_command_keeps_the_builds_threshold_and_its_csv_copies(spark, awkwar
     assert_same_table(in_csv, expected.replace("", None))
 
 
+def test_a_later_build_in_another_format_is_the_one_that_is_read(spark, empty_dir, out_dir):
+    run_build(spark, SourcePaths.in_folder(empty_dir), out_dir, BuildOptions("csv"), ["dim_npi"])
+    assert published.read_published(spark, out_dir, "dim_npi").isEmpty()
+
+
 def test_tables_of_different_builds_are_not_refreshed_together(spark, empty_dir, out_dir, updates):
     build_dim_npi(spark, empty_dir, out_dir)
     with pytest.raises(ValueError, match="different builds"):

@@ -46,11 +46,14 @@ def test_a_superseded_table_is_removed_and_no_other_ever_is(spark, tmp_path):
     assert own.count() == second.count() == 2
 
 
-def test_a_listing_notices_any_change_of_its_files_but_not_of_markers(spark, tmp_path):
+@pytest.mark.parametrize("others", [0, 40])
+def test_a_listing_notices_any_change_of_its_files_but_not_of_markers(spark, tmp_path, others):
+    for number in range(others):
+        (tmp_path / f"other{number}.csv").write_text("1")
     (tmp_path / "inner").mkdir()
     (tmp_path / "inner" / "a 100%.csv").write_text("1")
     listing = Listing(spark, str(tmp_path))
-    assert [path.rpartition("/")[2] for path in listing.paths] == ["a 100%.csv"]
+    assert listing.paths[0].endswith("/inner/a 100%.csv") and len(listing.paths) == 1 + others
     before = listing.fingerprint()
     (tmp_path / "_SUCCESS").write_text("x")
     assert Listing(spark, str(tmp_path)).fingerprint() == before
