@@ -51,7 +51,7 @@ SHAPES = {
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "ipv6": "(?=[0-9A-Fa-f]{4}:)"
     rf"(?:(?:{_HEX}:){{7}}|(?:{_HEX}:){{1,6}}:(?:{_HEX}:){{0,5}}){_HEX}",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){7,12}",
 }
 _SECRETS = (
