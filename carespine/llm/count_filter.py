@@ -8,7 +8,7 @@ too low, and the chance of reading it too high falls geometrically with the size
 import numpy as np
 
 from carespine.llm import bloom
-from carespine.llm.arrays import GOLDEN, ranges
+from carespine.llm.arrays import GOLDEN
 
 BITS_PER_ENTRY = 14
 LEVEL_FACTOR = 1.5
@@ -27,8 +27,10 @@ def build_shard(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The cells of a filter that holds these counts."""
     levels = _levels(counts)
     cells = np.zeros(bloom.cells_for(int(levels.sum()), BITS_PER_ENTRY), np.uint64)
-    each_level = ranges(np.ones_like(levels), levels).view(np.uint64)
-    bloom.insert(cells, np.repeat(keys, levels) + each_level * GOLDEN)
+    for level in range(1, levels.max(initial=0) + 1):
+        reaching = levels >= level
+        keys, levels = keys[reaching] + GOLDEN, levels[reaching]
+        bloom.insert(cells, keys)
     return cells
 
 

@@ -22,9 +22,17 @@ from carespine.sources.tables import table_path
 SURROGATE_SECRET = "spark.carespine.surrogateSecret"
 TRIAL_SECRET = "trial"
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of documents, benchmark, embeddings, pages and conversations."""
+    """One of documents, benchmark, embeddings, pages and conversations.
+
+    A task holds each Arrow batch several times over, and Spark's usual batches of whole texts are
+    large. So this also gives the session a limit of 16 MB for them, unless it has one of its own.
+    """
+    if not spark.conf.get(ARROW_BATCH_BYTES, None):
+        spark.conf.set(ARROW_BATCH_BYTES, str(16 << 20))
     return spark.read.parquet(table_path(data_dir, name))
 
 

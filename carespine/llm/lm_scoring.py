@@ -10,6 +10,7 @@ its shards and the probes travel to them instead, with the same scores.
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -73,8 +74,7 @@ def train_language_model(docs: DataFrame, order: int = 2) -> LanguageModel:
         F.count("*"), F.sum(F.when(is_word, F.col("count"))), F.count_if(is_word)
     ).first()
     shard_count = keys // KEYS_PER_SHARD + 1
-    shards = counts.withColumn("shard", F.pmod("key", F.lit(shard_count))).groupBy("shard")
-    shards = shards.applyInArrow(_fill_shard, "shard long, size long, cells binary")
+    shards = _fill_shards(counts, shard_count)
     vocabulary = counts.where(is_word).select("key", "count")
     return LanguageModel(
         order, materialize(shards, "filter"), shard_count, vocabulary, tokens or 0, distinct
@@ -144,7 +144,7 @@ def _count_grams(docs: DataFrame, order: int) -> DataFrame:
                     ends = np.flatnonzero(tokens.depth >= length)
                     yield _pack(histories[ends - 1], tokens.tags()[ends], False, buckets)
 
-    layout = "bucket long, is_word boolean, stems binary, tags binary, counts binary"
+    layout = "bucket long, stems binary, tags binary, counts binary, is_word boolean"
     pieces = docs.select("text").mapInArrow(count_pieces, layout).groupBy("bucket", "is_word")
     return pieces.applyInArrow(_sum_bucket, "key long, is_word boolean, count long, repeats long")
 
@@ -156,28 +156,27 @@ def _pack(stems: np.ndarray, tags: np.ndarray, is_word: bool, buckets: int) -> p
     runs = run_bounds(keys[by_key])
     first = by_key[runs[:-1]]
     bucket = ((keys[first] >> 32) * np.uint64(buckets) >> 32).view(np.int64)
+    counts = np.diff(runs).astype(np.uint32)
+    rows = _packed_rows(bucket, stems=stems[first], tags=tags[first], counts=counts)
+    return rows.append_column("is_word", pa.repeat(is_word, len(rows)))
+
+
+def _packed_rows(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per run of equal buckets, with each column's values as raw bytes."""
     cuts = run_bounds(bucket)
+    packed = {
+        name: pa.array([values[start:end].tobytes() for start, end in pairwise(cuts)], pa.binary())
+        for name, values in columns.items()
+    }
+    return pa.record_batch({"bucket": bucket[cuts[:-1]], **packed})
 
-    def cut(values: np.ndarray) -> pa.Array:
-        parts = [values[start:end].tobytes() for start, end in zip(cuts, cuts[1:])]
-        return pa.array(parts, pa.binary())
-
-    return pa.record_batch(
-        {
-            "bucket": bucket[cuts[:-1]],
-            "is_word": np.full(len(cuts) - 1, is_word),
-            "stems": cut(stems[first]),
-            "tags": cut(tags[first]),
-            "counts": cut(np.diff(runs).astype(np.uint32)),
-        }
-    )
+
+def _unpacked(rows: pa.Table, **types: type) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in types.items()]
 
 
 def _sum_bucket(bucket: pa.Table) -> pa.Table:
-    stems, tags, counts = (
-        np.frombuffer(b"".join(bucket[name].to_pylist()), kind)
-        for name, kind in (("stems", np.uint64), ("tags", np.uint32), ("counts", np.uint32))
-    )
+    stems, tags, counts = _unpacked(bucket, stems=np.uint64, tags=np.uint32, counts=np.uint32)
 
     def table(keys: np.ndarray, is_word: bool, count: np.ndarray, repeats: np.ndarray) -> pa.Table:
         columns = [keys.view(np.int64), np.full(len(keys), is_word), count, repeats]
@@ -201,15 +200,29 @@ def _sum_by_key(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]
     return by_key[runs[:-1]], *(sum_each(column[by_key], runs) for column in values)
 
 
+def _fill_shards(counts: DataFrame, shard_count: int) -> DataFrame:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shard = batch["key"].to_numpy() % shard_count
+            # Equal counts side by side compress to almost nothing.
+            order = np.lexsort((batch["repeats"], batch["count"], shard))
+            columns = {name: np.asarray(batch[name])[order] for name in batch.schema.names}
+            yield _packed_rows(shard[order], **columns)
+
+    layout = "bucket long, key binary, is_word binary, count binary, repeats binary"
+    dealt = counts.mapInArrow(deal, layout).groupBy("bucket")
+    return dealt.applyInArrow(_fill_shard, "shard long, size long, cells binary")
+
+
 def _fill_shard(rows: pa.Table) -> pa.Table:
-    keys, *values = (rows[name].to_numpy() for name in ("key", "is_word", "count", "repeats"))
+    keys, *values = _unpacked(rows, key=np.uint64, is_word=bool, count=np.int64, repeats=np.int64)
     first, is_word, counts, repeats = _sum_by_key(keys, *values)
     cells = store_statistics(
-        keys[first].view(np.uint64),
+        keys[first],
         np.where(is_word, counts, counts - 1),
         np.where(repeats, counts - repeats, 0),
     )
-    return pa.table({"shard": rows["shard"][:1], "size": [len(cells)], "cells": [cells.tobytes()]})
+    return pa.table({"shard": rows["bucket"][:1], "size": [len(cells)], "cells": [cells.tobytes()]})
 
 
 def _broadcast_prober(model: LanguageModel) -> Callable[[], Probe]:
