@@ -4,8 +4,9 @@ A service that logs the whole conversation at every request leaves each conversa
 little longer each time. Every turn gets a rolling 128-bit hash of the conversation up to it. A
 conversation whose last hash is an earlier hash of another is a snapshot, and an anti-join drops it.
 
-Only hashes are shuffled to decide that. A conversation is worked on in parts of bounded length,
-tied together by one summary row each, so even an endless one is spread over tasks.
+Only hashes are shuffled to decide that. A conversation is worked on in parts of a bounded number of
+turns, tied together by one summary row each, so even an endless one is spread over tasks, however
+its turns are numbered.
 """
 
 from dataclasses import dataclass
@@ -13,10 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carespine.operators.joins import lookup_join
+from carespine.operators.sequence import in_sequence
+from carespine.operators.skew import heavy_keys
 from carespine.runtime.scratch import materialize
 
 TURNS_PER_PART = 1_000
 
+_TURN = ["conv_id", "order"]
 _PART = ["conv_id", "part"]
 _LANES = ("low", "high")
 
@@ -39,7 +44,7 @@ def format_chats(
     Conversations are compared by their roles and texts in turn order, whatever the turns' numbers.
     Of equal ones, that with the smallest id stays. Returns conv_id, part, n_turns, n_copies (equal
     conversations), text and learned_spans: the `start` and exclusive `end`, in characters, of what
-    the learned role says. There is one row per `turns_per_part` turn numbers, which for nearly all
+    the learned role says. There is one row per `turns_per_part` turns, which for nearly all
     conversations is a single part 0; the parts' texts in order are the whole conversation.
 
     A repeated row counts once. Different rows with one turn number all stay, in an order fixed by
@@ -47,49 +52,59 @@ def format_chats(
     empty. Rows without a conv_id belong to no conversation. Other columns are ignored.
     """
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
+    digest = F.unhex(F.md5(F.concat(F.md5(role), text)))
     rows = turns.where(F.isnotnull("conv_id")).select(
         "conv_id",
-        F.floor(F.greatest("turn", F.lit(0)) / turns_per_part).alias("part"),
-        "turn",
-        F.unhex(F.md5(F.concat(F.md5(role), text))).alias("digest"),
+        F.struct("turn", digest.alias("digest")).alias("order"),
         role.alias("role"),
         text.alias("text"),
     )
-    prefixes = _prefix_hashes(rows.select(*_PART, "turn", "digest").distinct())
-    in_order = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
-    parts = rows.groupBy(*_PART).agg(in_order.alias("turns"))
-    return _render(parts.join(_maximal_parts(prefixes), _PART), template)
+    numbered = _numbered(rows, turns_per_part)
+    in_order = F.sort_array(F.collect_set(F.struct("order", "role", "text")))
+    parts = _with_parts(rows, numbered).groupBy(*_PART).agg(in_order.alias("turns"))
+    return _render(parts.join(_maximal_parts(_prefix_hashes(numbered)), _PART), template)
+
+
+def _numbered(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each distinct turn's part, its place in that, and its hash together with its position."""
+    heavy = heavy_keys(rows, ["conv_id"])
+    turns = in_sequence(rows.select(*_TURN).distinct(), ["conv_id"], ["order"], F.lit(True), heavy)
+    before = F.col("position") - 1
+    numbered = turns.select(
+        *_TURN,
+        F.floor(before / turns_per_part).alias("part"),
+        (before % turns_per_part).alias("place"),
+        F.isnull("following").alias("is_last"),
+        *(F.xxhash64(F.lit(lane), "position", "order.digest").alias(lane) for lane in _LANES),
+    )
+    return materialize(numbered, "turns")
 
 
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Each turn's `prefix`: the XOR of the hashes of all turns so far, each with its position."""
-    within = Window.partitionBy(*_PART).orderBy("turn", "digest")
-    turns = materialize(turns.withColumn("place", F.row_number().over(within)), "turns")
+    """Each turn's `prefix`: the XOR of the hashes of all turns so far."""
     earlier = Window.partitionBy("conv_id").orderBy("part")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    carries = turns.groupBy(*_PART).agg(
+        *(F.bit_xor(F.bit_xor(lane)).over(earlier).alias(f"{lane}_carry") for lane in _LANES)
+    )
 
-    def before(total: Column) -> Column:
-        return F.coalesce(total.over(earlier), F.lit(0))
+    def rolled(lane: str) -> Column:
+        own = F.bit_xor(lane).over(Window.partitionBy(*_PART).orderBy("place"))
+        return own.bitwiseXOR(F.coalesce(f"{lane}_carry", F.lit(0))).alias(lane)
 
-    sizes = turns.groupBy(*_PART).agg(
-        before(F.sum(F.count("*"))).alias("offset"),
-        F.sum(F.count("*")).over(Window.partitionBy("conv_id")).alias("length"),
-    )
-    position = F.col("offset") + F.col("place")
-    hashed = turns.join(sizes, _PART).select(
-        *_PART,
-        "place",
-        (position == F.col("length")).alias("is_last"),
-        *(F.xxhash64(F.lit(lane), position, "digest").alias(lane) for lane in _LANES),
-    )
-    carries = hashed.groupBy(*_PART).agg(
-        *(before(F.bit_xor(F.bit_xor(lane))).alias(f"{lane}_carry") for lane in _LANES)
-    )
-    so_far = Window.partitionBy(*_PART).orderBy("place")
-    lanes = [F.bit_xor(n).over(so_far).bitwiseXOR(F.col(f"{n}_carry")).alias(n) for n in _LANES]
-    rolled = hashed.join(carries, _PART)
-    rolled = rolled.select(*_PART, "place", "is_last", F.struct(*lanes).alias("prefix"))
-    return materialize(rolled, "prefixes")
+    prefix = F.struct(*map(rolled, _LANES)).alias("prefix")
+    prefixes = turns.join(carries, _PART).select(*_PART, "place", "is_last", prefix)
+    return materialize(prefixes, "prefixes")
+
+
+def _with_parts(rows: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add each row's `part`. Only the texts of long conversations are shuffled to look it up."""
+    long = turns.where("part = 1 AND place = 0").select("conv_id")
+    if long.isEmpty():
+        return rows.withColumn("part", F.lit(0).cast("long"))
+    single = lookup_join(rows, long, ["conv_id"], "left_anti").withColumn("part", F.lit(0))
+    several = lookup_join(rows, long, ["conv_id"], "left_semi").dropDuplicates(_TURN)
+    return single.unionByName(several.join(turns.select(*_TURN, "part"), _TURN))
 
 
 def _maximal_parts(prefixes: DataFrame) -> DataFrame:
@@ -97,7 +112,7 @@ def _maximal_parts(prefixes: DataFrame) -> DataFrame:
     whole = whole.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     continued = prefixes.where("NOT is_last").select("prefix").distinct()
     maximal = whole.join(continued, "prefix", "left_anti").drop("prefix")
-    return prefixes.where("place = 1").select(*_PART).join(maximal, "conv_id")
+    return prefixes.where("place = 0").select(*_PART).join(maximal, "conv_id")
 
 
 def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:

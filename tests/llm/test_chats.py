@@ -40,6 +40,24 @@ def test_exactly_the_maximal_conversations_stay(table_of, turns_per_part):
     }
 
 
+@pytest.mark.parametrize("number", [None, 7])
+def test_a_mass_of_turns_under_one_number_is_cut_into_bounded_parts(table_of, as_if_huge, number):
+    said = [f"line {n}" for n in range(250)]
+    turns = [(conv_id, number, "user", text) for conv_id in (1, 2) for text in said * 2]
+    table = table_of([*turns, (2, 8, "assistant", "done"), (3, 0, "user", "hello")])
+    *parts, other = sorted(format_chats(table, PLAIN, turns_per_part=100).collect())
+    assert [tuple(part[:3]) for part in parts] == [(2, 0, 100), (2, 1, 100), (2, 2, 51)]
+    *asked, answer, _ = "".join(part.text for part in parts).split(";")
+    assert sorted(asked) == sorted(f"[user]{text}" for text in said)
+    assert (answer, other.text) == ("[assistant]done", "[user]hello;")
+
+
+def test_turns_numbered_by_time_stay_in_one_part(table_of):
+    turns = [(1, 1_700_000_000 + 5_000 * n, "user", text) for n, text in enumerate("abc")]
+    result = format_chats(table_of(turns), PLAIN)
+    assert_same_rows(result, [(1, 0, 3, 1, "[user]a;[user]b;[user]c;")])
+
+
 def test_spans_cover_what_the_assistant_says_and_no_python_runs(spark, folder, capsys):
     said = [("user", "Hi 𠮷"), ("assistant", "Hello\nthere"), ("user", "?"), ("assistant", "!")]
     result = training_chats(spark, folder(conversations=[(7, n, *t) for n, t in enumerate(said)]))
