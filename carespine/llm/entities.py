@@ -27,12 +27,13 @@ GIVEN_NAMES = {
 
 GivenNames = Mapping[str, Sequence[str]]
 
-# Forms of address that announce a name, and words that announce a secret.
+# Forms of address and phrases that announce a name, and words that announce a secret.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora".split()
+INTRODUCTIONS = ("my name is", "mein name ist", "ich heiße", "je m['’]appelle", "me llamo")
 SECRET_WORDS = "token secret password passwd api_key api-key apikey access_key secret_key".split()
 
-# The published prefixes of some services' credentials.
-_PLAIN_PREFIXES = ("AKIA", "ASIA", "AIza")
+# The published prefixes of some services' credentials, and that of JSON web tokens.
+_PLAIN_PREFIXES = ("AKIA", "ASIA", "AIza", "eyJ")
 _PUNCTUATED_PREFIXES = ("gh[pousr]_", "github_pat_", "glpat-", "xox[abprs]-", "sk[-_](?:live_)?")
 SECRET_PREFIX = f"(?:{'|'.join(_PLAIN_PREFIXES + _PUNCTUATED_PREFIXES)})"
 
@@ -54,7 +55,15 @@ SHAPES = {
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){7,12}",
 }
+_WEB_TOKEN = r"eyJ[\w-]{16,}+\.[\w-]++\.[\w-]++"
+_BEARER_TOKEN = r"(?<=Bearer )(?=[\w.~+/-]{0,255}\d)(?=[\w.~+/-]{16})[\w~+/-]++(?:\.[\w~+/-]++)*+"
+_URL_PASSWORD = r"(?<=:)(?=[^\s:/@]{1,128}+@)(?<=://[\w.%-]{0,64}:)(?=[^@]*[\p{L}\d])[^@]++"
+_PRIVATE_KEY = r"(?<=\n)(?<=PRIVATE KEY-----\r?\n)\p{Alnum}[\w+/=]++(?:\r?\n[\w+/=]++)*+"
 _SECRETS = (
+    _WEB_TOKEN,
+    _BEARER_TOKEN,
+    _URL_PASSWORD,
+    _PRIVATE_KEY,
     rf"{SECRET_PREFIX}(?=[\w-]{{0,255}}[0-9A-Z])[\w-]{{16,}}+",
     rf"""(?<=["'])(?<={_ASSIGNED}["'])(?=[^\s"']*[\p{{L}}\d])[^\s"']{{6,}}+""",
     rf"(?<=[=:] {{0,2}})(?<={_ASSIGNED})(?=[\w+/-]*\d)[\w+/-]{{8,}}+",
@@ -76,7 +85,7 @@ def may_hold_entities(text: Column, given_names: GivenNames) -> Column:
 
 
 def person_names(text: Column, given_names: GivenNames) -> Column:
-    """The distinct words of the names that a title or a known given name introduces."""
+    """The distinct words of names that a title, a phrase or a known given name introduces."""
     names = F.regexp_extract_all(text, F.lit(_full_name(given_names)), 0)
     words = F.flatten(F.transform(F.array_distinct(names), lambda name: F.split(name, r"\.? ")))
     return F.filter(F.array_except(words, F.lit(TITLES)), lambda word: F.length(word) > 1)
@@ -122,5 +131,7 @@ def _any_of(patterns: Sequence[str]) -> str:
 def _full_name(given_names: GivenNames) -> str:
     known = "|".join(name for group in given_names.values() for name in group) or "(?!)"
     titled = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}(?:{_CAPITALISED} )?"
-    introduced = rf"(?:{titled}|(?:(?:{known}) ){{1,3}})(?:\p{{Lu}}\. )?{_CAPITALISED}"
+    announced = rf"(?<=(?i:{'|'.join(INTRODUCTIONS)}) ){_CAPITALISED} "
+    beginning = rf"{titled}|(?:(?:{known}) ){{1,3}}|{announced}"
+    introduced = rf"(?:{beginning})(?:\p{{Lu}}\. )?{_CAPITALISED}"
     return f"(?={_TWO_CAPITALS}){_any_of([introduced])}"

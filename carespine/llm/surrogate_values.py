@@ -2,7 +2,7 @@
 
 A digit becomes a digit, and a letter a vowel or consonant of its own script and case. What says
 only the type of a value stays: a top-level domain, a country code, a card's first digit, a
-credential's prefix, the gendered ending of a surname. Check digits are made right again.
+credential's prefix, the gendered ending of a name. Check digits are made right again.
 """
 
 import hashlib
@@ -28,11 +28,21 @@ _ALPHABETS = (
     (r"\p{IsArabic}", "بتجحدرسعفقكلمن"),
     (r"\p{IsHebrew}", "בגדהזחלמסקרשת"),
     (r"\p{IsHan}", "王李张刘陈杨黄赵吴周明华文安"),
+    (r"\p{IsHiragana}", "あかさたなはまやらわきしちみ"),
+    (r"\p{IsKatakana}", "アカサタナハマヤラワキシチミ"),
+    (r"\p{IsHangul}", "김이박최정강조윤민서준지현우"),
+    (r"\p{IsArmenian}", "աբգդեզիլկմնպստ"),
+    (r"\p{IsGeorgian}", "აბგდევზილმნორს"),
+    (r"\p{IsDevanagari}", "कगचजतदनपबमरलवस"),
+    (r"\p{IsThai}", "กขคงจชดตนบมรลส"),
     (r"\p{L}", "bcdfghklmnprstvz"),
 )
 
-# Endings that show the gender of a surname in Slavic languages, Greek and Icelandic.
-_GENDERED = "ова|ева|ина|ская|ов|ев|ин|ский|ova|eva|ov|ev|ska|ski|ος|ης|ας|ου|dóttir|son"
+# Endings that show gender: of Slavic, Greek and Icelandic surnames, and of unlisted given names.
+_GENDERED = (
+    "ова|ева|ина|ская|ов|ев|ин|ский|ova|eva|ov|ev|ska|ski|ος|ης|ας|ου|dóttir|son"
+    "|a|o|ette|а|я|й|α|η"
+)
 
 # Country calling codes have one digit, two digits or else three.
 _CALLING_CODE = "[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|..."
@@ -139,7 +149,7 @@ def _cased(character: Column, model: Column) -> Column:
 
 def _same_class(character: Column, draw: Column, is_hex: Column) -> Column:
     def one_of(alphabet: str) -> Column:
-        return F.get(F.lit(list(alphabet)), F.pmod(draw, len(alphabet)).cast("int"))
+        return F.get(_characters(F.lit(alphabet)), F.pmod(draw, len(alphabet)).cast("int"))
 
     other = F.when(is_hex & character.rlike("[A-Fa-f]"), one_of("abcdef"))
     for members, alphabet in _ALPHABETS:

@@ -36,9 +36,10 @@ def replace_entities(
     """Every row of `docs` with all its columns, and surrogates in its `text`.
 
     Found are e-mail addresses, phone, card, IBAN and social security numbers, IP addresses,
-    credentials, and persons whom a title or one of `given_names` introduces, wherever they recur in
-    that text. The same `key` and corpus give the same surrogates; keep the key secret, and with it
-    the query plans, which hold a value derived from it.
+    credentials, private keys, and persons whom a title, a phrase such as "my name is" or one of
+    `given_names` introduces, wherever they recur in that text. The same `key` and corpus give the
+    same surrogates; keep the key secret, and with it the query plans, which hold a value derived
+    from it.
 
     A column `n_chars` is counted anew where the text changes. `with_count` adds the number of
     mentions as `n_replaced`, in place of any column of that name. Null, empty and clean texts stay
