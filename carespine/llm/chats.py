@@ -100,8 +100,6 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
 def _with_parts(rows: DataFrame, turns: DataFrame) -> DataFrame:
     """Add each row's `part`. Only the texts of long conversations are shuffled to look it up."""
     long = turns.where("part = 1 AND place = 0").select("conv_id")
-    if long.isEmpty():
-        return rows.withColumn("part", F.lit(0).cast("long"))
     single = lookup_join(rows, long, ["conv_id"], "left_anti").withColumn("part", F.lit(0))
     several = lookup_join(rows, long, ["conv_id"], "left_semi").dropDuplicates(_TURN)
     return single.unionByName(several.join(turns.select(*_TURN, "part"), _TURN))
