@@ -4,7 +4,9 @@
 2. Nodes that agree in a band of registers share a bucket. Only their texts are fetched again.
 3. Each member of a bucket is compared with the bucket's first node. That is linear work, and it
    connects nearly all of a mass of near copies.
-4. A bucket whose other members still lie in different groups is cut into tiles of bounded size,
+4. Where texts still face many others, as pages made from one template do, the shingles that each
+   shares with no other group are counted. That is linear too, and rules out most partners.
+5. A bucket whose other members still lie in different groups is cut into tiles of bounded size,
    which compare whatever is not yet connected. So no link is lost, however large the bucket, and
    pairs never become rows.
 
@@ -20,13 +22,21 @@ from carespine.llm.texts import text_digest, text_function
 from carespine.operators.components import connected_components
 from carespine.operators.dedup import first_per_key
 from carespine.operators.joins import lookup_join, salted_join
-from carespine.runtime.scratch import materialize
+from carespine.runtime.scratch import materialize, release
 
 # One side of a tile holds about this many shingles. A text counts as at least the smaller number,
 # which bounds the members of a side too.
 BLOCK_SHINGLES = 400_000
 LEAST_SHINGLES = 1_000
 
+# A text that would go to more tiles than this has its buckets thinned out first. That loses no
+# link, and costs about as much as a few tiles.
+BUSY_TILES = 16
+
+# The members of a camp need not be compared with each other. Each group is a camp, under its own
+# number, and this is the camp of texts that have too many shingles of their own.
+_DISTINCTIVE = -1
+
 
 def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Give each row of `docs` (doc_id, text) the group that chains of near copies put it in.
@@ -131,24 +141,63 @@ def _tile_links(
         F.greatest("sketch.n_shingles", F.lit(LEAST_SHINGLES)).alias("weight"),
     )
     members = lookup_join(members.drop("pivot"), materialize(facts, "facts"), ["node"])
-    weights = members.groupBy("bucket", "group").agg(F.sum("weight").alias("weight"))
+    members = _with_layouts(members.withColumn("camp", F.col("group")))
+    busy = members.groupBy("node").agg(F.sum("open_blocks").alias("tiles"))
+    busy = materialize(busy.where(F.col("tiles") > BUSY_TILES).select("node"), "busy")
+    if not busy.isEmpty():
+        crowded = lookup_join(members, busy, ["node"]).select("bucket").distinct()
+        crowded = materialize(crowded, "crowded")
+        crowd = lookup_join(members, crowded, ["bucket"]).select("bucket", "band", *facts.columns)
+        crowd = _with_layouts(_thinned(crowd, candidates, likeness))
+        members = lookup_join(members, crowded, ["bucket"], "left_anti").unionByName(crowd)
+    seats = _seats(members)
+    tiles = seats.join(candidates, "node").groupBy("bucket", "band", "block", "other_block")
+    links = tiles.applyInArrow(lambda tile: likeness.link_tile(tile), "one long, other long")
+    return materialize(links, "links")
+
+
+def _with_layouts(members: DataFrame) -> DataFrame:
+    """The members of buckets with several camps, with the blocks that their bucket is cut into."""
+    weights = members.groupBy("bucket", "camp").agg(F.sum("weight").alias("weight"))
     largest, total = F.max("weight"), F.sum("weight")
     layouts = weights.groupBy("bucket").agg(
-        F.max_by("group", "weight").alias("largest_group"),
+        F.max_by("camp", "weight").alias("largest_camp"),
         F.ceil((total - largest) / BLOCK_SHINGLES).alias("open_blocks"),
         F.ceil(largest / BLOCK_SHINGLES).alias("settled_blocks"),
     )
     layouts = materialize(layouts.where("open_blocks > 0"), "layouts")
-    seats = _seats(lookup_join(members, layouts, ["bucket"]))
-    tiles = seats.join(candidates, "node").groupBy("bucket", "band", "block", "other_block")
-    links = tiles.applyInArrow(lambda tile: likeness.link_tile(tile), "one long, other long")
-    return materialize(links, "links")
+    return lookup_join(members, layouts, ["bucket"])
+
+
+def _thinned(crowd: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members of whole buckets that could still link, with the distinctive ones in one camp.
+
+    A shingle that only one group holds counts against every link to another group, and two linked
+    texts together can afford only so many for each shingle in common. A text that exceeds this
+    allowance alone links with nothing here. Two that each use over half cannot link to each other.
+    """
+    shingle_lists = text_function(likeness.shingle_lists, "array<long>")
+    texts = candidates.join(crowd.select("node", "group").distinct(), "node")
+    sets = texts.select("node", "group", "sketch.n_shingles", shingle_lists("text").alias("set"))
+    sets = materialize(sets, "shingles")
+    held = sets.select("node", "group", "n_shingles", F.explode("set").alias("shingle"))
+    spread = held.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_common"))
+    common = materialize(spread.where("is_common").select("shingle"), "common")
+
+    counts = lookup_join(held, common, ["shingle"]).groupBy("node", "n_shingles").count()
+    used = likeness.percent * (F.col("n_shingles") - F.col("count"))
+    allowance = (100 - likeness.percent) * F.col("count")
+    hopeful = counts.where(used <= allowance).select("node", (2 * used > allowance).alias("apart"))
+    hopeful = materialize(hopeful, "hopeful")
+    release(sets, common)
+    camp = F.when(F.col("apart"), _DISTINCTIVE).otherwise(F.col("group"))
+    return lookup_join(crowd, hopeful, ["node"]).withColumn("camp", camp).drop("apart")
 
 
 def _seats(members: DataFrame) -> DataFrame:
     """Put each member in every tile of its bucket that it takes part in.
 
-    The bucket's largest group fills the settled blocks, and the rest the open ones. A tile pairs an
+    The bucket's largest camp fills the settled blocks, and the rest the open ones. A tile pairs an
     open block with itself or any later block. Settled blocks need not meet each other.
     """
     opened, settled, own = F.col("open_blocks"), F.col("settled_blocks"), F.col("own")
@@ -156,7 +205,7 @@ def _seats(members: DataFrame) -> DataFrame:
     def draw(blocks: Column) -> Column:
         return F.pmod(F.xxhash64("node"), blocks)
 
-    in_largest = F.col("group") == F.col("largest_group")
+    in_largest = F.col("camp") == F.col("largest_camp")
     block = F.when(in_largest, opened + draw(settled)).otherwise(draw(opened))
     last_partner = F.when(in_largest, opened).otherwise(opened + settled) - 1
     paired = members.withColumn("own", block)

@@ -8,6 +8,7 @@ import pyarrow as pa
 from carespine.llm.arrays import (
     bounds_of,
     factorize,
+    list_array,
     mix,
     ranges,
     run_bounds,
@@ -55,6 +56,11 @@ class Likeness:
                 sets.append(mix(window_hashes(words.hashes[start : start + count], max(count, 1))))
         return Words(np.concatenate(sets), bounds_of([len(own) for own in sets]))
 
+    def shingle_lists(self, texts: pa.Array) -> pa.ListArray:
+        """The same sets as a column of lists."""
+        sets = self.shingle_sets(texts)
+        return list_array(sets.hashes.view(np.int64), sets.bounds)
+
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """Each text's `n_shingles` and `registers`."""
         sets = self.shingle_sets(texts)

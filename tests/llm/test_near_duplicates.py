@@ -15,6 +15,13 @@ def words(start, stop):
     return " ".join(f"w{number}" for number in range(start, stop))
 
 
+def from_template(own_words):
+    """Documents with 102 shingles in common; two link at 85% if their own add up to 18 or fewer."""
+    starts = range(1_000, 1_000 + 50 * len(own_words), 50)
+    endings = [words(start, start + count) for start, count in zip(starts, own_words)]
+    return [(number, f"{words(0, 104)} {ending}") for number, ending in enumerate(endings)]
+
+
 def sketches(*sets, registers=352):
     return sketch_sets(np.concatenate(sets), bounds_of([*map(len, sets)]), registers)
 
@@ -39,6 +46,36 @@ def test_a_mass_of_variants_around_the_threshold_loses_no_link(
     assert_same_rows(result, brute.duplicate_groups(docs, 3, 85))
 
 
+def test_texts_from_one_template_meet_only_the_few_that_they_could_link_with(
+    spark, folder, monkeypatch
+):
+    seats_per_member, seats = [], near_duplicates._seats
+
+    def watched_seats(members):
+        seats_per_member.append(seats(members).count() / members.count())
+        return seats(members)
+
+    monkeypatch.setattr(near_duplicates, "_seats", watched_seats)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 20_000)
+    docs = from_template([*[30, 19, 18, 13, 12, 11, 10] * 60, 9, 9, 7])
+    expected = brute.duplicate_groups(docs, 3, 85)
+    assert sum(not row[-1] for row in expected) == 122
+    assert_same_rows(near_duplicate_documents(spark, folder(documents=docs)), expected)
+    assert seats_per_member[0] < 2
+
+
+@pytest.mark.parametrize("own_words", [(9, 9), (0, 18)])
+def test_thinning_out_keeps_a_pair_just_on_the_threshold(spark, folder, monkeypatch, own_words):
+    """Pivots link nothing here, so the pair must be found in a tile."""
+    pivot_links = near_duplicates._pivot_links
+    monkeypatch.setattr(near_duplicates, "_pivot_links", lambda *rows: pivot_links(*rows).limit(0))
+    monkeypatch.setattr(near_duplicates, "BUSY_TILES", 0)
+    docs = from_template([*[19] * 60, *own_words])
+    expected = brute.duplicate_groups(docs, 3, 85)
+    assert [row[0] for row in expected if not row[-1]] == [61]
+    assert_same_rows(near_duplicate_documents(spark, folder(documents=docs)), expected)
+
+
 def test_odd_documents_and_the_exact_threshold(spark, folder):
     texts = [None, None, "", " ", "One", "one\n", "a b", "A\tB", "b a", "a b a", "É", "é"]
     texts += [words(0, 19), words(0, 22), words(100, 118), words(100, 121)]
