@@ -2,8 +2,9 @@
 
 Each run of `window` words is fingerprinted by the least hash among its k-grams. The choice depends
 on those words alone, so a document and a benchmark item that share a window share a fingerprint
-inside it. Fingerprints carry the words around them: both sides are joined on the fingerprint, each
-hit is extended in both directions, and it counts if it then covers a whole window.
+inside it. Fingerprints carry the words around them. A document's are joined with the benchmark's,
+each hit is extended to the whole windows around it, and those count that an item has too. Both
+steps meet one row per key, so a phrase that many items and documents share makes no pairs of them.
 
 A Bloom filter of the benchmark's fingerprints keeps nearly all of the corpus out of that join. Its
 size is bounded; with a benchmark too large for it, it only lets more fingerprints through.
@@ -21,7 +22,7 @@ from carespine.llm.arrays import list_array, matrix_rows, mix, struct_array, win
 from carespine.llm.frames import packed, unpacked
 from carespine.llm.texts import ALPHANUMERIC, Words, split_words, text_digest, text_function
 from carespine.operators.joins import lookup_join, salted_join
-from carespine.runtime.scratch import materialize
+from carespine.runtime.scratch import materialize, supersede
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 6
@@ -31,6 +32,7 @@ MAX_FILTER_BYTES = 32 << 20
 
 _PRINTS = """array<struct<
     fingerprint: long, width: int, start: long, before: array<long>, after: array<long>>>"""
+_WINDOW = ["fingerprint", "extension"]
 
 
 def benchmark_overlaps(
@@ -95,14 +97,31 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFra
 
     suspects = scanned.where(F.size("prints") > 0).dropDuplicates(["digest"])
     probes = materialize(suspects.select("digest", F.inline("prints")), "probes")
-    spans = _extend(salted_join(probes, items, ["fingerprint", "width"]), window)
-    runs = F.transform(F.collect_set("span"), lambda span: F.sequence(span[0], span[1]))
-    hits = spans.groupBy("digest").agg(
-        F.sort_array(F.array_distinct(F.flatten(runs))).alias("words"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
-    hits = hits.select("digest", _as_spans(F.col("words")).alias("spans"), "item_ids")
-    return scanned, materialize(hits, "hits")
+    return scanned, materialize(_matches(probes, items), "hits")
+
+
+def _matches(probes: DataFrame, items: DataFrame) -> DataFrame:
+    """The spans and items of each text whose fingerprints extend to windows of the benchmark.
+
+    Windows that belong to the same items have the same `roster`, a hash of that set, so a long
+    passage looks up its items once.
+    """
+    owned = materialize(_extended(items).select(*_WINDOW, "item_id").distinct(), "item-windows")
+    windows = owned.groupBy(*_WINDOW).agg(F.bit_xor(F.xxhash64("item_id")).alias("roster"))
+    windows = materialize(windows, "windows")
+    rosters = lookup_join(owned, windows, _WINDOW).select("roster", "item_id").distinct()
+
+    hits = lookup_join(probes, windows.select("fingerprint").distinct(), ["fingerprint"])
+    found = lookup_join(_extended(hits), windows, _WINDOW)
+    found = supersede(probes, found.select("digest", "start", "width", "roster"), "found")
+
+    spans = F.collect_set(F.array("start", F.col("start") + F.col("width") - 1))
+    runs = F.transform(spans, lambda span: F.sequence(span[0], span[1]))
+    words = F.sort_array(F.array_distinct(F.flatten(runs))).alias("words")
+    named = salted_join(found.select("digest", "roster").distinct(), rosters, ["roster"])
+    named = named.groupBy("digest").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    matches = found.groupBy("digest").agg(words).join(named, "digest")
+    return matches.select("digest", _as_spans(F.col("words")).alias("spans"), "item_ids")
 
 
 def _item_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
@@ -113,9 +132,7 @@ def _item_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
         return _by_text(found, len(texts))
 
     fingerprint = text_function(fingerprint_items, _PRINTS)
-    prints = benchmark.select("item_id", F.inline(fingerprint("text")))
-    prints = prints.drop("start").withColumnsRenamed({"before": "leading", "after": "trailing"})
-    return materialize(prints.distinct(), "items")
+    return materialize(benchmark.select("item_id", F.inline(fingerprint("text"))), "items")
 
 
 def _sieve(items: DataFrame, count: int) -> np.ndarray:
@@ -173,21 +190,17 @@ def _by_text(found: Sequence[tuple[np.ndarray, pa.StructArray]], texts: int) ->
     return list_array(prints, np.searchsorted(text[order], np.arange(texts + 1)))
 
 
-def _extend(hits: DataFrame, window: int) -> DataFrame:
-    """The first and last word of each hit that extends to a whole window. Zero is a text's edge."""
-
-    def agreeing(own: str, other: str) -> Column:
-        run = F.size(own)
-        for step in reversed(range(window - GRAM_WORDS)):
-            word = F.get(own, step)
-            run = F.when((word != F.get(other, step)) | (word == 0), step).otherwise(run)
-        return run
+def _extended(prints: DataFrame) -> DataFrame:
+    """A row for each whole window around a fingerprint, with the window's own `start`.
 
-    gram = F.least("width", F.lit(GRAM_WORDS))
-    first = F.col("start") - agreeing("before", "leading")
-    last = F.col("start") + gram - 1 + agreeing("after", "trailing")
-    whole = hits.where(last - first + 1 >= F.col("width"))
-    return whole.select("digest", "item_id", F.array(first, last).alias("span"))
+    Its `extension` is a hash of the words beside the fingerprint. A zero word is a text's edge.
+    """
+    lead, reach = F.col("lead"), F.size("before")
+    beside = F.concat(F.slice("before", 1, lead), F.slice("after", 1, reach - lead))
+    windows = prints.withColumn("lead", F.explode(F.sequence(F.lit(0), reach)))
+    return windows.where(~F.array_contains(beside, 0)).withColumns(
+        {"extension": F.xxhash64("width", lead, beside), "start": F.col("start") - lead}
+    )
 
 
 def _as_spans(words: Column) -> Column:

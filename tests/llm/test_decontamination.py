@@ -36,6 +36,16 @@ def test_items_of_every_length_are_found_even_through_a_full_filter(
     assert_same_rows(result, brute.contamination(docs, items))
 
 
+def test_a_phrase_of_many_items_counts_only_where_it_fills_a_window(spark, folder, as_if_huge):
+    opening = "choose the one right answer to the following question"
+    items = [(number, f"{opening} q{number % 50} of set s{number}") for number in range(200)]
+    docs = [(number, f"d{number} {opening} q{number} of set s{number}") for number in range(300)]
+    expected = brute.contamination(docs, items)
+    assert [row[3] for row in expected] == [4] * 50 + [0] * 250
+    result = benchmark_contamination(spark, folder(documents=docs, benchmark=items))
+    assert_same_rows(result, expected)
+
+
 @pytest.mark.parametrize("has_docs, has_items", [(1, 1), (1, 0), (0, 1)])
 def test_odd_rows(spark, folder, has_docs, has_items):
     items = [(10, PASSAGE), (9, PASSAGE), (9, PASSAGE), (None, "Solo"), (1, None), (2, "?!")]
