@@ -5,16 +5,25 @@ each partner's by longest common subsequence, and the shared lines are deleted.
 page to page without being the article, such as reader comments and rotating adverts, cannot be
 found that way; it goes afterwards, if the markup names it.
 
-The order by host and path is cut into even ranges, so a large host is spread over many tasks. The
-few pages beside each cut are sent to both sides, and the result does not depend on the cuts. Each
-page is parsed once and shuffled once, and a task holds only a sliding handful of pages.
+A run of neighbouring copies or near copies stands for one page, however long it is, so partners are
+the nearest pages with another article.
+
+The order by host and path is cut into even ranges, so a large host is spread over many tasks. A
+first pass over hashes of the lines finds the few pages outside each range that it needs, and the
+result does not depend on the cuts. Each page is parsed twice and its text shuffled once. A task
+keeps its range in a buffer, which moves to a temporary file if it grows large.
 """
 
 import bisect
+import hashlib
 import itertools
 import os
-from collections import Counter, deque
-from collections.abc import Iterable, Iterator, Sequence
+import pickle
+import tempfile
+import zlib
+from collections import Counter, defaultdict, deque
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,9 +33,11 @@ from pyspark.sql import functions as F
 from carespine.llm.alignment import common_subsequence
 from carespine.llm.html_lines import ARTICLE, FORM, FURNITURE, LINK, MAIN, text_lines
 from carespine.llm.texts import piece_slices, text_function
+from carespine.runtime.scratch import materialize, release
 from carespine.runtime.settings import SHUFFLE_PARTITIONS
 
-# Of the pages within REACH places, the PARTNERS with the longest common path are compared.
+# Of the pages with another article within REACH runs, the PARTNERS with the longest common path
+# are compared.
 REACH = 4
 PARTNERS = 4
 
@@ -36,9 +47,22 @@ MIN_WITNESSES = 3
 # Shares of a page's text from which a partner may be carrying the same article.
 MOST, NEARLY_ALL = 0.5, 0.8
 
+# From this many characters, a line reads as prose and not as an entry of a menu.
+PROSE_LENGTH = 30
+
+# The step from one page to the next: no change, another version of the same prose, a change that may
+# be a short article, or another article. A step starts a run of its own level and all lower ones.
+_COPY, _VERSION, _SHORT_ARTICLE, _OTHER_ARTICLE = range(4)
+_LEVELS = _VERSION, _SHORT_ARTICLE, _OTHER_ARTICLE
+
+_BYTES_IN_MEMORY = 64 << 20
 _ROWS_PER_BATCH = 256
 _SEPARATOR = "\x01"
-_PARSED = pa.struct({"lines": pa.string(), "roles": pa.binary(), "ranges": pa.list_(pa.int32())})
+_OUTLINED = pa.struct({"key": pa.string(), "marked": pa.bool_(), "body": pa.list_(pa.int64())})
+_PARSED = pa.struct(
+    {"lines": pa.string(), "roles": pa.binary(), "digest": pa.string()}
+    | {"ranges": pa.list_(pa.int32())}
+)
 _EXTRACTED = pa.schema(
     {"page_id": pa.int64(), "url": pa.string(), "text": pa.string()}
     | dict.fromkeys(["n_lines", "n_shared_lines", "n_marked_lines"], pa.int64())
@@ -46,7 +70,7 @@ _EXTRACTED = pa.schema(
 
 
 class Page(NamedTuple):
-    """A parsed page. `key` is its place in the order by host, path and id."""
+    """A parsed page. `key` is its place in the order by host, path, id and content."""
 
     page_id: int | None
     url: str | None
@@ -56,6 +80,14 @@ class Page(NamedTuple):
     roles: bytes
 
 
+class Outline(NamedTuple):
+    """What tells copies apart. Each line of `body` is its length above a 32-bit hash."""
+
+    key: str
+    marked: bool
+    body: list[int] | None
+
+
 def extract_main_text(pages: DataFrame, separator: str = "\n") -> DataFrame:
     """Extract the article of each row of `pages` (page_id, url, html).
 
@@ -64,31 +96,32 @@ def extract_main_text(pages: DataFrame, separator: str = "\n") -> DataFrame:
     Null html gives an empty text. A page with no host, or with no partner but copies of itself, is
     judged by its markup alone. Repeated rows come back repeated, and other columns are ignored.
     """
-    firsts, lows, highs = _cuts(pages.select(_order_key()))
+    firsts, steps, needed_by = _cuts(pages)
 
     def parse_pages(htmls: pa.Array, keys: pa.Array) -> pa.Array:
         rows = []
         for page, key in zip(htmls.to_pylist(), keys.to_pylist()):
-            lines = text_lines(page or "")
-            ranges = range(bisect.bisect_left(highs, key), bisect.bisect_right(lows, key) + 1)
-            text, roles = "\n".join(line for line, _ in lines), bytes(role for _, role in lines)
-            rows.append((text, roles, list(ranges)))
+            lines, roles, digest = _parse(page)
+            key = _SEPARATOR.join([key, digest])
+            ranges = [bisect.bisect_right(firsts, key), *needed_by.get(key, [])]
+            rows.append(("\n".join(lines), roles, digest, ranges))
         return pa.array(rows, _PARSED)
 
     def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        paired = _with_partners(_read_pages(batches, firsts))
+        paired = _with_partners(_read_pages(batches, firsts), steps)
         results = (_extract(page, partners, separator) for page, partners in paired)
         while rows := list(itertools.islice(results, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*rows)), schema=_EXTRACTED)
 
-    parse = text_function(parse_pages, "lines string, roles binary, ranges array<int>")
+    fields = "lines string, roles binary, digest string, ranges array<int>"
+    parse = text_function(parse_pages, fields)
     parsed = pages.select("page_id", "url", parse("html", _order_key()).alias("page"))
-    placed = parsed.select(
-        "page_id", "url", "page.lines", "page.roles", F.explode_outer("page.ranges").alias("range")
-    )
-    ordered = placed.repartitionById(len(firsts) + 1, "range").select("*", _order_key())
+    sent_to = F.explode_outer("page.ranges").alias("range")
+    placed = parsed.select("page_id", "url", "page.lines", "page.roles", "page.digest", sent_to)
+    key = F.concat_ws(_SEPARATOR, _order_key(), "digest")
+    ordered = placed.repartitionById(len(firsts) + 1, "range").withColumn("key", key).drop("digest")
     counts = "n_lines long, n_shared_lines long, n_marked_lines long"
-    return ordered.sortWithinPartitions("key", "url", "lines", "roles").mapInArrow(
+    return ordered.sortWithinPartitions("key").mapInArrow(
         difference, f"page_id long, url string, text string, {counts}"
     )
 
@@ -100,27 +133,106 @@ def _order_key() -> Column:
     return F.concat_ws(_SEPARATOR, host, path, F.col("page_id").cast("string")).alias("key")
 
 
-def _cuts(keys: DataFrame) -> tuple[list[str], list[str], list[str]]:
-    """For each cut: the first key after it, and the keys REACH pages before and after it.
+def _parse(html: str | None) -> tuple[list[str], bytes, str]:
+    """A page's lines, their roles, and a digest of both."""
+    found = text_lines(html or "")
+    lines, roles = [line for line, _ in found], bytes(role for _, role in found)
+    digest = hashlib.blake2b("\n".join(lines).encode() + roles, digest_size=8)
+    return lines, roles, digest.hexdigest()
+
+
+def _outline(key: str, lines: Sequence[str], roles: bytes) -> Outline:
+    places, marked = _body(roles)
+    body = [len(lines[at]) << 32 | zlib.crc32(lines[at].encode()) for at in places]
+    return Outline(key, marked, body if lines else None)
+
+
+def _step(before: Outline | None, page: Outline) -> int:
+    """How much a page differs from the one before it."""
+    if before is None or _host(before.key) != _host(page.key):
+        return _OTHER_ARTICLE
+    one, other = set(before.body), set(page.body)
+    if one == other:
+        return _COPY
+    shared = [line >> 32 for line in one & other]
+    own = max(sum(line >> 32 for line in body) for body in (one, other)) - sum(shared)
+    marked = before.marked and page.marked
+    if sum(shared) < (MOST if marked else NEARLY_ALL) * (sum(shared) + own):
+        return _OTHER_ARTICLE
+    return _SHORT_ARTICLE if not marked and _stands_out(own, shared) else _VERSION
+
 
-    At most 2 * REACH keys per shuffle partition are collected.
+def _stands_out(own: int, shared: Iterable[int]) -> bool:
+    """Whether `own` characters are more than an edit to the prose among lines of these lengths."""
+    prose = sum(length for length in shared if length >= PROSE_LENGTH)
+    return prose < NEARLY_ALL * (prose + own)
+
+
+def _host(key: str) -> str:
+    return key.partition(_SEPARATOR)[0]
+
+
+def _cuts(pages: DataFrame) -> tuple[list[str], dict[str, int], dict[str, list[int]]]:
+    """The first key after each cut, and for the rims' keys their steps and who else needs them."""
+    rims, steps, before = _rims(pages), {}, None
+    for _, own_steps, ends in rims:
+        steps.update(own_steps)
+        if ends:
+            first, last = (Outline(*end) for end in ends)
+            steps[first.key], before = _step(before, first), last
+
+    firsts, needed_by = [first for first, *_ in rims[1:]], defaultdict(set)
+    for level in _LEVELS:
+        starts = sorted(key for key, step in steps.items() if step >= level)
+        for cut, first in enumerate(firsts):
+            at = bisect.bisect_left(starts, first)
+            for key in starts[max(at - REACH - 1, 0) : at]:
+                needed_by[key].add(cut + 1)
+            for key in starts[at : at + REACH]:
+                needed_by[key].add(cut)
+    return firsts, steps, {key: sorted(ranges) for key, ranges in needed_by.items()}
+
+
+def _rims(pages: DataFrame) -> list[tuple]:
+    """For each range: its first key, the steps that start its outermost runs, and its end pages.
+
+    A few dozen keys and two outlines per shuffle partition are collected.
     """
 
-    def rims(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = itertools.chain.from_iterable(batch["key"].to_pylist() for batch in batches)
-        if rim := [*itertools.islice(own, REACH), *deque(own, REACH)]:
-            yield pa.record_batch({"rim": [rim]})
-
-    ranged = keys.repartitionByRange(SHUFFLE_PARTITIONS.get(keys.sparkSession), "key")
-    found = ranged.sortWithinPartitions("key").mapInArrow(rims, "rim array<string>").collect()
-    ordered = sorted(row.rim for row in found)
-    flat = list(itertools.chain.from_iterable(ordered))
-    cuts = list(itertools.accumulate(map(len, ordered[:-1])))
-    return (
-        [flat[cut] for cut in cuts],
-        [flat[max(cut - REACH, 0)] for cut in cuts],
-        [flat[min(cut + REACH, len(flat)) - 1] for cut in cuts],
-    )
+    def outline_pages(htmls: pa.Array, keys: pa.Array) -> pa.Array:
+        rows = []
+        for page, key in zip(htmls.to_pylist(), keys.to_pylist()):
+            lines, roles, digest = _parse(page)
+            rows.append(tuple(_outline(_SEPARATOR.join([key, digest]), lines, roles)))
+        return pa.array(rows, _OUTLINED)
+
+    def find_rim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leading = {level: [] for level in _LEVELS}
+        trailing = {level: deque(maxlen=REACH + 1) for level in _LEVELS}
+        start = first = last = None
+        for batch in batches:
+            for page in map(Outline, *batch.to_pydict().values()):
+                start = start or page.key
+                if page.body is None:
+                    continue
+                step, first, last = _step(last, page), first or page, page
+                for level in _LEVELS[:step]:
+                    side = leading if len(leading[level]) <= REACH else trailing
+                    side[level].append((page.key, step))
+        if start:
+            steps = dict(itertools.chain(*leading.values(), *trailing.values()))
+            steps = pa.array([list(steps.items())], pa.map_(pa.string(), pa.int32()))
+            ends = pa.array([[tuple(first), tuple(last)] if first else []], pa.list_(_OUTLINED))
+            yield pa.record_batch({"start": [start], "steps": steps, "ends": ends})
+
+    fields = "key: string, marked: boolean, body: array<long>"
+    outline = text_function(outline_pages, f"struct<{fields}>")("html", _order_key())
+    outlines = materialize(pages.select(outline.alias("page")).select("page.*"), "outlines")
+    ranged = outlines.repartitionByRange(SHUFFLE_PARTITIONS.get(pages.sparkSession), "key")
+    rim = f"start string, steps map<string, int>, ends array<struct<{fields}>>"
+    found = ranged.sortWithinPartitions("key").mapInArrow(find_rim, rim).collect()
+    release(outlines)
+    return sorted(found, key=lambda row: row.start)
 
 
 def _read_pages(batches: Iterable[pa.RecordBatch], firsts: Sequence[str]) -> Iterator[Page]:
@@ -131,22 +243,58 @@ def _read_pages(batches: Iterable[pa.RecordBatch], firsts: Sequence[str]) -> Ite
                 yield Page(page_id, url, key, own, lines.split("\n") if lines else [], roles)
 
 
-def _with_partners(pages: Iterable[Page]) -> Iterator[tuple[Page, list[Page]]]:
-    """Each page that this range owns, with its nearest pages of the same host."""
-    window: deque[Page | None] = deque([None] * (2 * REACH + 1), 2 * REACH + 1)
-    for arrival in itertools.chain(pages, [None] * REACH):
-        window.append(arrival)
-        page = window[REACH]
-        if page is None or not page.own:
-            continue
-        host = page.key.partition(_SEPARATOR)[0]
-        nearness = [
-            (-len(os.path.commonprefix([page.key, other.key])), abs(place - REACH), place)
-            for place, other in enumerate(window)
-            if host and other and place != REACH and other.lines
-        ]
-        nearest = sorted(entry for entry in nearness if -entry[0] > len(host))[:PARTNERS]
-        yield page, [window[place] for *_, place in nearest]
+def _with_partners(
+    pages: Iterable[Page], steps: Mapping[str, int]
+) -> Iterator[tuple[Page, list[Page]]]:
+    """Each page that this range owns, with its possible partners of the same host, nearest first.
+
+    `steps` covers the pages whose predecessor may not have been sent to this range.
+    """
+    with tempfile.SpooledTemporaryFile(_BYTES_IN_MEMORY) as store:
+
+        @lru_cache(2 * (REACH + 1) * len(_LEVELS))
+        def load(place: int) -> Page:
+            store.seek(place)
+            return Page(*pickle.load(store))
+
+        owned, starts, before = [], {level: [] for level in _LEVELS}, None
+        for page in pages:
+            place = store.tell()
+            pickle.dump(tuple(page), store)
+            if page.own:
+                owned.append(place)
+            if page.lines and not (before and before.key == page.key):
+                outline = _outline(page.key, page.lines, page.roles)
+                for level in _LEVELS[: steps.get(page.key, _step(before, outline))]:
+                    starts[level].append(place)
+                before = outline
+
+        for place in owned:
+            page = load(place)
+            host = _host(page.key)
+            around = _runs_around(place, starts) if host and page.lines else []
+            nearness = sorted(
+                (-len(os.path.commonprefix([page.key, load(other).key])), distance, other)
+                for distance, other in around
+            )
+            yield page, [load(other) for common, _, other in nearness if -common > len(host)]
+
+
+def _runs_around(place: int, starts: Mapping[int, Sequence[int]]) -> list[tuple[int, int]]:
+    """The (distance, place) of the first page of the nearest other runs of each level.
+
+    Versions are told apart only within the page's own article; any other counts once.
+    """
+    found, articles = set(), starts[_SHORT_ARTICLE]
+    article = bisect.bisect_right(articles, place)
+    for level, places in starts.items():
+        own = bisect.bisect_right(places, place) - 1
+        for other in (*places[max(own - REACH, 0) : own], *places[own + 1 : own + 1 + REACH]):
+            if level != _VERSION or bisect.bisect_right(articles, other) == article:
+                found.add(other)
+    ordered = sorted(found)
+    at = bisect.bisect_left(ordered, place)
+    return [*enumerate(reversed(ordered[:at])), *enumerate(ordered[at:])]
 
 
 def _extract(page: Page, partners: Sequence[Page], separator: str) -> tuple:
@@ -163,23 +311,38 @@ def _template_lines(page: Page, partners: Sequence[Page], body: set[int], marked
 
     A partner that carries the same article says nothing about the template and has no vote. That
     shows in its sharing most of a marked article. Where none is marked, sharing nearly everything
-    may also mean a short article, which is believed if enough partners agree and leave some over.
+    may also mean a short article. That is believed if enough partners differ in what is left once
+    the clearly different pages have shown the template; if they show none, shared prose is taken
+    for the article and shared short lines are not.
     """
 
     def size(places: Iterable[int]) -> int:
         return sum(len(page.lines[place]) for place in places)
 
-    def sharing_less_than(share: float) -> list[list[int]]:
-        limit = max(share * size(body), 1)
-        return [places for places in alignments if size(body.intersection(places)) < limit]
-
-    alignments = [common_subsequence(page.lines, partner.lines) for partner in partners]
-    voters = sharing_less_than(MOST if marked else 1)
-    if not marked and len(voters) < MIN_WITNESSES:
-        voters = sharing_less_than(NEARLY_ALL)
-    quorum = max(len(voters), MIN_WITNESSES) if marked else len(voters) // 2 + 1
-    votes = Counter(itertools.chain.from_iterable(voters))
-    return {place for place, count in votes.items() if place not in body or count >= quorum}
+    @cache
+    def align(partner: int) -> set[int]:
+        return set(common_subsequence(page.lines, partners[partner].lines))
+
+    def nearest(has_vote: Callable[[set[int]], bool]) -> list[set[int]]:
+        return list(itertools.islice(filter(has_vote, map(align, range(len(partners)))), PARTNERS))
+
+    def agreed_by(voters: list[set[int]]) -> set[int]:
+        quorum = max(len(voters), MIN_WITNESSES) if marked else len(voters) // 2 + 1
+        votes = Counter(itertools.chain.from_iterable(voters))
+        return {place for place, count in votes.items() if place not in body or count >= quorum}
+
+    def has_other_article(shared: set[int]) -> bool:
+        if template:
+            return size(article & shared) < NEARLY_ALL * size(article)
+        return _stands_out(size(body - shared), (len(page.lines[at]) for at in body & shared))
+
+    limit = max((MOST if marked else NEARLY_ALL) * size(body), 1)
+    template = agreed_by(nearest(lambda shared: size(body & shared) < limit))
+    if marked:
+        return template
+    article = body - template
+    voters = nearest(has_other_article)
+    return agreed_by(voters) if len(voters) >= MIN_WITNESSES else template
 
 
 def _body(roles: bytes) -> tuple[set[int], bool]:

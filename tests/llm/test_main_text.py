@@ -83,6 +83,33 @@ def test_versions_of_one_article_do_not_erase_each_other(spark, folder):
     assert texts_of(spark, folder(pages=pages)) == expected
 
 
+def test_unmarked_versions_do_not_erase_each_other(spark, folder):
+    page = "<{0}><p>The same long paragraph in each version.<p>v{1}</{0}>"
+    versions = [(tag, n) for tag in ("main", "div") for n in range(6)]
+    pages = [
+        (key, f"http://{tag}.test/story?v={n}", page.format(tag, n))
+        for key, (tag, n) in enumerate(versions)
+    ]
+    expected = [f"The same long paragraph in each version. v{n}" for _, n in versions]
+    assert texts_of(spark, folder(pages=pages)) == expected
+
+
+@pytest.mark.parametrize("copies, partitions", [(5, "1"), (5, "23"), (1_000, "1"), (1_000, "23")])
+def test_groups_of_copies_are_differenced_against_other_articles(spark, folder, copies, partitions):
+    story = "The same long paragraph in each version."
+    articles = [("exact.test/m", ["Copied"])] * copies
+    articles += [(f"near.test/m?v={n}", [story, f"v{n}"]) for n in range(copies)]
+    articles += [("blank.test/m", [])] * copies
+    for host in ("exact", "near", "blank"):
+        articles += [(f"{host}.test/{path}", [f"Story {path}"]) for path in "abyz"]
+    pages = [
+        (n, f"http://{url}", unmarked_page(*own) if own else None)
+        for n, (url, own) in enumerate(articles)
+    ]
+    with configured(spark, {"spark.sql.shuffle.partitions": partitions}):
+        assert texts_of(spark, folder(pages=pages)) == [" ".join(own) for _, own in articles]
+
+
 def test_a_lone_near_copy_erases_nothing_and_a_form_may_wrap_the_page(spark, folder):
     story = "A long story. " * 30
     pages = [(n, f"http://a.test/{n}", f"<p>{story}<p>v{n}") for n in range(2)]
