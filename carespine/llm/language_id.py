@@ -7,27 +7,26 @@ not fitted to. Prediction is one scan of the corpus with no shuffle.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from carespine.llm.arrays import struct_array
-from carespine.llm.kneser_ney import ALPHABET_SIZE, CharacterModel, Spelling, estimate
+from carespine.llm.kneser_ney import CharacterModel, Spelling, estimate
 from carespine.llm.texts import piece_slices, text_function
 from carespine.operators.joins import lookup_join
 from carespine.runtime.scratch import materialize
 
 UNDETERMINED = "und"
 
-# One sampled text in so many calibrates the rejection. A language with too few of them rejects only
-# what its model predicts worse than blind guessing.
+# One sampled text in so many calibrates the rejection. A language with too few of them leaves out
+# each of its texts in turn, and borrows its spread from the other languages.
 CALIBRATION_FOLDS = 4
 MIN_CALIBRATION_TEXTS = 10
-UNCALIBRATED = (math.log2(ALPHABET_SIZE), 0.0)
 
 # At this length, chance adds as much to the variance of a text's bits per symbol as its subject.
 NOISY_LENGTH = 200
@@ -38,17 +37,17 @@ _PREDICTION = "lang_pred string, score double, cross_entropy double, rejected bo
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A model for each language and, if calibrated, its usual bits per symbol and their margin."""
+    """A model for each language, with its usual bits per symbol and their margin."""
 
     order: int
     models: dict[str, CharacterModel]
-    limits: dict[str, tuple[float, float]] = field(default_factory=dict)
+    limits: dict[str, tuple[float, float]]
 
     def predict(self, spark: SparkSession, text: Column | str) -> Column:
         """A struct of the prediction columns that `identify_languages` describes."""
         order, languages = self.order, list(self.models)
         models = spark.sparkContext.broadcast(list(self.models.values()))
-        limits = np.array([self.limits.get(name, UNCALIBRATED) for name in languages])
+        limits = np.array([self.limits[name] for name in languages])
 
         def predict_language(texts: pa.Array) -> pa.Array:
             if not languages:
@@ -82,16 +81,18 @@ def train_identifier(
     counted once. The models together keep the `max_ngrams` most frequent n-grams, which bounds what
     is collected and broadcast. `false_rejections` bounds the share of a language's own texts that
     are rejected, whatever their distribution (Cantelli's inequality); the real share is far lower.
-    Rows with no label or no letter teach nothing.
+    For a language of a few dozen texts the bound holds only if its spread is like the others', and
+    one of a single text accepts little but that text. Rows with no label or letter teach nothing.
     """
     if order < 2 or not 0 < false_rejections < 1:
         raise ValueError("order must be 2 or more, and false_rejections between 0 and 1")
     sample = _sample(labelled, texts_per_language)
     counts = _count_grams(sample, order).orderBy(F.desc("total"), "lang", "gram").limit(max_ngrams)
     counts = counts.toArrow()
-    trial = LanguageIdentifier(order, _fit(counts, "fitting", order))
-    limits = _calibrate(trial, sample.where("calibrating"), math.sqrt(1 / false_rejections - 1))
-    return replace(trial, models=_fit(counts, "total", order), limits=limits)
+    models = _fit(counts, "fitting", order)
+    trial = LanguageIdentifier(order, models, dict.fromkeys(models, (math.inf, 0.0)))
+    limits = _calibrate(trial, sample, math.sqrt(1 / false_rejections - 1))
+    return LanguageIdentifier(order, _fit(counts, "total", order), limits)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -151,24 +152,67 @@ def _fit(counts: pa.Table, column: str, order: int) -> dict[str, CharacterModel]
 
 
 def _calibrate(
-    trial: LanguageIdentifier, unseen: DataFrame, deviations: float
+    trial: LanguageIdentifier, sample: DataFrame, deviations: float
 ) -> dict[str, tuple[float, float]]:
     """Each language's mean bits per symbol on unseen texts, and so many standard deviations."""
-    bits, weight = F.col("bits"), F.col("weight")
-    measured = unseen.select(
-        "lang",
-        trial.predict(unseen.sparkSession, "text")["cross_entropy"].alias("bits"),
-        (1 / (1 + NOISY_LENGTH / F.length("text"))).alias("weight"),
-    ).where(F.col("lang").isin(list(trial.models)))
+    unseen = sample.where(F.col("calibrating") & F.col("lang").isin(list(trial.models)))
+    bits = trial.predict(sample.sparkSession, "text")["cross_entropy"].alias("bits")
+    measured = _moments(unseen.select("lang", bits, F.length("text").alias("length")))
+    common = [row for row in measured if row.texts >= MIN_CALIBRATION_TEXTS]
+    others = sample.where(~F.col("lang").isin([row.lang for row in common]))
+    rare = _moments(_leave_one_out(others, trial.order), F.max("entropy").alias("entropy"))
+
+    def margin(languages: list[Row]) -> float:
+        variances, texts = zip(*sorted((row.variance, row.texts) for row in languages))
+        return deviations * math.sqrt(np.average(variances, weights=texts))
+
+    limits = {row.lang: (row.usual, margin([row])) for row in common}
+    # A long text must also beat the letter frequencies. Otherwise a label of unrelated texts, which
+    # cannot predict each other, would accept anything.
+    pooled = margin(common or rare) if rare else 0.0
+    return limits | {row.lang: (min(row.usual, row.entropy - pooled), pooled) for row in rare}
+
+
+def _moments(measured: DataFrame, *further: Column) -> list[Row]:
+    """Each language's `usual` bits per symbol, their `variance` and its number of `texts`."""
+    bits, weight = F.col("bits"), 1 / (1 + NOISY_LENGTH / F.col("length"))
     mean = F.sum(weight * bits) / F.sum(weight)
     variance = F.avg(weight * bits * bits) - F.avg(weight) * mean * mean
-    spread = F.sqrt(F.greatest(variance, F.lit(MIN_SPREAD_BITS**2)))
-    languages = measured.groupBy("lang").agg(mean, deviations * spread, F.count(bits)).collect()
-    return {
-        language: (usual, margin)
-        for language, usual, margin, texts in languages
-        if texts >= MIN_CALIBRATION_TEXTS
-    }
+    moments = measured.groupBy("lang").agg(
+        mean.alias("usual"),
+        F.greatest(variance, F.lit(MIN_SPREAD_BITS**2)).alias("variance"),
+        F.count(bits).alias("texts"),
+        *further,
+    )
+    return moments.collect()
+
+
+def _leave_one_out(sample: DataFrame, order: int) -> DataFrame:
+    """Each text's `length` and `bits` per symbol under a model of its language's other texts.
+
+    A language's only text is measured under its own model, which errs towards rejecting.
+    `entropy` is the bits per symbol that the language's letter frequencies alone need.
+    """
+
+    def measure(language: pa.Table) -> pa.Table:
+        spellings = [Spelling(pa.array([text]), order) for text in language["text"].to_pylist()]
+        tallies = [tuple(map(np.concatenate, zip(*own.count_grams()))) for own in spellings]
+        grams, counts = map(np.concatenate, zip(*tallies))
+        owners = np.repeat(np.arange(len(tallies)), [len(own) for own, _ in tallies])
+        grams, codes = np.unique(grams, return_inverse=True)
+        grams, bits = grams.view(np.uint32).reshape(-1, order), []
+        for text, spelling in enumerate(spellings):
+            rest = np.bincount(codes, counts * (owners != text) if len(spellings) > 1 else counts)
+            model = estimate(grams[rest > 0], rest[rest > 0])
+            bits.append(spelling.bits([model])[0, 0] / max(spelling.lengths[0], 1))
+        letters = np.bincount(grams[codes, -1], counts) / counts.sum()
+        entropy = np.full(len(bits), -letters[letters > 0] @ np.log2(letters[letters > 0]))
+        lengths = pc.utf8_length(language["text"]).cast(pa.int64())
+        columns = [language["lang"], pa.array(bits), lengths, entropy]
+        return pa.table(columns, ["lang", "bits", "length", "entropy"])
+
+    schema = "lang string, bits double, length long, entropy double"
+    return sample.groupBy("lang").applyInArrow(measure, schema)
 
 
 def _undetermined(count: int) -> pa.StructArray:

@@ -47,6 +47,33 @@ def test_unknown_languages_are_rejected(spark, folder, identifier, sample_docs):
     assert_same_rows(kept, [(0,), (0,), (1,), (None,)])
 
 
+@pytest.mark.parametrize("kind", ["twenty", "single", "unrelated"])
+def test_a_rare_label_lets_no_junk_through(spark, corpus, kind):
+    # The foreign and garbled texts, and those of the rare language, are made up.
+    junk = [
+        "xqz kjv wwpk zzgj " * 20,
+        "Huomenna menemme yhdessä järvelle kalastamaan ja keitämme kahvia. " * 6,
+        "Kesho tutakwenda sokoni kununua matunda na mboga kwa watoto wetu. " * 6,
+        "Besok kami akan pergi ke pasar untuk membeli sayur yang segar. " * 6,
+        "Domani andiamo insieme al mercato per comprare la frutta fresca. " * 6,
+        "Morgen gaan wij samen naar de markt om verse groenten te kopen. " * 6,
+    ]
+    words = """hoje vamos passear pela cidade velha com os nossos amigos depois do almoço quando
+        chove ficamos em casa lendo livros antigos sobre viagens longas pelo mar minha irmã trabalha
+        numa escola pequena perto da praia onde crianças brincam todas as manhãs""".split()
+    own = [" ".join(text) for text in np.random.default_rng(0).choice(words, (30, 8))]
+    labelled = sorted(rows_of(corpus.select("lang", "text").dropna()))
+    unrelated = list(dict(labelled).values())
+    cases = {"twenty": (own[:20], own), "single": (own[:1],) * 2, "unrelated": (unrelated,) * 2}
+    rare, expected = cases[kind]
+    labelled += [("rare", text) for text in rare]
+    identifier = train_identifier(spark.createDataFrame(labelled, "lang string, text string"))
+    docs = spark.createDataFrame(enumerate(junk + expected), "doc_id long, text string")
+    kept = {row.text for row in drop_unidentified(docs, identifier).collect()}
+    assert len(kept.intersection(junk)) == 0
+    assert kept == set(expected)
+
+
 def test_ties_go_to_the_first_language_and_nothing_learned_is_undetermined(spark, folder):
     docs = [(1, "same", "b"), (1, "same", "a"), (2, "other", None), (3, None, "c")]
     predictions = document_languages(spark, folder(documents=docs))["doc_id", "lang_pred", "score"]
