@@ -114,10 +114,12 @@ def drop_unidentified(docs: DataFrame, identifier: LanguageIdentifier) -> DataFr
 
 def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
     rows = labelled.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
-    rates = rows.groupBy("lang").agg((texts_per_language / F.count("*")).alias("rate"))
+    rows = rows.where(F.col("text").rlike(r"\p{L}"))
+    texts = rows.select("lang", F.xxhash64("text")).distinct()
+    rates = texts.groupBy("lang").agg((texts_per_language / F.count("*")).alias("rate"))
     draw = F.pmod(F.xxhash64("text"), 1 << 40) / (1 << 40)
     chosen = lookup_join(rows, materialize(rates, "rates"), ["lang"]).where(draw < F.col("rate"))
-    chosen = chosen.select("lang", "text").where(F.col("text").rlike(r"\p{L}")).distinct()
+    chosen = chosen.select("lang", "text").distinct()
     calibrating = F.crc32("text") % CALIBRATION_FOLDS == 0
     return materialize(chosen.withColumn("calibrating", calibrating), "sample")
 

@@ -74,6 +74,18 @@ def test_a_rare_label_lets_no_junk_through(spark, corpus, kind):
     assert kept == set(expected)
 
 
+def test_copies_and_letterless_rows_do_not_starve_a_label(spark, corpus):
+    labelled = corpus.select("lang", "text")
+    minority = labelled.where("lang = 'de' AND length(text) > 100").orderBy("text").limit(60)
+    labelled = labelled.where("lang = 'en'").union(minority)
+    fillers = [("de", text) for text in (minority.first().text, "12 + 3", None)]
+    copies = spark.createDataFrame(fillers, labelled.schema).crossJoin(spark.range(5_000))
+    plain = train_identifier(labelled)
+    crowded = train_identifier(labelled.union(copies.drop("id")))
+    assert len(crowded.models["de"][0]) == len(plain.models["de"][0])
+    assert all(map(np.array_equal, crowded.models["de"], plain.models["de"]))
+
+
 def test_ties_go_to_the_first_language_and_nothing_learned_is_undetermined(spark, folder):
     docs = [(1, "same", "b"), (1, "same", "a"), (2, "other", None), (3, None, "c")]
     predictions = document_languages(spark, folder(documents=docs))["doc_id", "lang_pred", "score"]
