@@ -72,23 +72,21 @@ def train_identifier(
     labelled: DataFrame,
     order: int = 4,
     texts_per_language: int = 4_000,
-    max_ngrams: int = 1_000_000,
     false_rejections: float = 0.01,
 ) -> LanguageIdentifier:
     """Fit and calibrate the models on `labelled` (text, lang).
 
     Each language learns from a hash sample of about `texts_per_language` whole texts, copies
-    counted once. The models together keep the `max_ngrams` most frequent n-grams, which bounds what
-    is collected and broadcast. `false_rejections` bounds the share of a language's own texts that
-    are rejected, whatever their distribution (Cantelli's inequality); the real share is far lower.
+    counted once, and keeps every n-gram of them. The sample thus decides how much is collected and
+    broadcast. `false_rejections` bounds the share of a language's own texts that are rejected,
+    whatever their distribution (Cantelli's inequality); the real share is far lower.
     For a language of a few dozen texts the bound holds only if its spread is like the others', and
     one of a single text accepts little but that text. Rows with no label or letter teach nothing.
     """
     if order < 2 or not 0 < false_rejections < 1:
         raise ValueError("order must be 2 or more, and false_rejections between 0 and 1")
     sample = _sample(labelled, texts_per_language)
-    counts = _count_grams(sample, order).orderBy(F.desc("total"), "lang", "gram").limit(max_ngrams)
-    counts = counts.toArrow()
+    counts = _count_grams(sample, order).toArrow()
     models = _fit(counts, "fitting", order)
     trial = LanguageIdentifier(order, models, dict.fromkeys(models, (math.inf, 0.0)))
     limits = _calibrate(trial, sample, math.sqrt(1 / false_rejections - 1))

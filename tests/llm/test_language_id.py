@@ -86,6 +86,16 @@ def test_copies_and_letterless_rows_do_not_starve_a_label(spark, corpus):
     assert all(map(np.array_equal, crowded.models["de"], plain.models["de"]))
 
 
+def test_a_language_with_a_million_ngrams_takes_none_from_another(spark):
+    # Made-up texts of random Han characters.
+    points = np.random.default_rng(0).integers(0x4E00, 0x5E00, (110, 10_000)).tolist()
+    rows = [("aa", "".join(map(chr, text))) for text in points] + [("zz", "abracadabra")]
+    models = train_identifier(spark.createDataFrame(rows, "lang string, text string")).models
+    alone = fit("abracadabra", order=4)
+    assert len(models["zz"][0]) == len(alone[0])
+    assert all(map(np.array_equal, models["zz"], alone))
+
+
 def test_ties_go_to_the_first_language_and_nothing_learned_is_undetermined(spark, folder):
     docs = [(1, "same", "b"), (1, "same", "a"), (2, "other", None), (3, None, "c")]
     predictions = document_languages(spark, folder(documents=docs))["doc_id", "lang_pred", "score"]
