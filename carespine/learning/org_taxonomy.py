@@ -1,27 +1,31 @@
 """Suggesting an organization's primary taxonomy from the words of its name, by naive Bayes."""
 
 import logging
+import math
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespine.functions.names import name_words
 from carespine.plans.model import ProviderModel
-from carespine.runtime.scratch import materialize
+from carespine.runtime.scratch import materialize, supersede
 from carespine.sources.sinks import write_output
 
 # NPIs that end in these digits are held out, to measure accuracy on names not trained on.
 TEST_DIGITS = ("0", "1")
 
-# The model has a weight per code and hashed word, and goes to every task. Where there are very many
-# codes, words share fewer hashes, so that it stays within this many weights.
+# A model has a weight per code and hashed word, and goes to every task. Codes are scored in blocks
+# of at most this many weights, one after another, which changes no suggestion.
 HASHED_WORDS = 2**14
 MAX_WEIGHTS = 2**24
 SMOOTHING = 0.3
 
+# Log scores this close differ by rounding only, and the earlier block wins.
+_TIE = 1e-12
+
 log = logging.getLogger(__name__)
 
 
@@ -49,22 +53,47 @@ def suggest_taxonomies(organizations: DataFrame) -> DataFrame:
     kept = ["npi", "primary_taxonomy", "split"]
     named = organizations.withColumns({"split": split, "words": name_words("org_name")})
     examples = materialize(named.select(*kept, "words"), "name-words")
-    code_count = examples.where("split = 'train'").select("primary_taxonomy").distinct().count()
-    if not code_count:
+    training = examples.where("split = 'train'")
+    sizes = training.groupBy("primary_taxonomy").count().collect()
+    if not sizes:
         return examples.selectExpr(
             *kept, "string(NULL) AS predicted_taxonomy", "double(NULL) AS confidence"
         )
 
-    hashes = max(min(HASHED_WORDS, MAX_WEIGHTS // code_count), 1)
-    hasher = HashingTF(numFeatures=hashes, binary=True, inputCol="words", outputCol="features")
-    examples = hasher.transform(examples)
-    training = examples.where("split = 'train'")
-    codes = StringIndexer(inputCol="primary_taxonomy", outputCol="label").fit(training)
-    model = NaiveBayes(smoothing=SMOOTHING).fit(codes.transform(training))
-    decoder = IndexToString(
-        inputCol="prediction", outputCol="predicted_taxonomy", labels=codes.labels
-    )
-    confidence = F.array_max(vector_to_array(F.col("probability")))
-    return decoder.transform(model.transform(examples)).select(
-        *kept, "predicted_taxonomy", confidence.alias("confidence")
+    sizes.sort(key=lambda row: (-row["count"], row.primary_taxonomy))
+    block = MAX_WEIGHTS // HASHED_WORDS
+    scored = _score_block(examples, training, dict(sizes[:block]), "best")
+    for start in range(block, len(sizes), block):
+        both = _score_block(scored, training, dict(sizes[start : start + block]), "rival")
+        best, rival = F.col("best"), F.col("rival")
+        code = F.when(rival.score > best.score + _TIE, rival.code).otherwise(best.code)
+        top = F.greatest(best.score, rival.score)
+        mass = best.mass * F.exp(best.score - top) + rival.mass * F.exp(rival.score - top)
+        merged = F.struct(code.alias("code"), top.alias("score"), mass.alias("mass"))
+        scored = supersede(scored, both.select(*kept, "words", merged.alias("best")), "best-codes")
+    return scored.selectExpr(
+        *kept, "best.code AS predicted_taxonomy", "1 / best.mass AS confidence"
     )
+
+
+def _score_block(
+    examples: DataFrame, training: DataFrame, sizes: dict[str, int], column: str
+) -> DataFrame:
+    """Add a struct for the best of the codes in `sizes`, which maps each to its training rows.
+
+    It holds that `code`, its log `score` on a scale common to all blocks, and the `mass` of the
+    whole block as a multiple of that code's.
+    """
+    codes = list(sizes)
+    hasher = HashingTF(numFeatures=HASHED_WORDS, binary=True, inputCol="words", outputCol="hashes")
+    encoder = StringIndexerModel.from_labels(codes, "primary_taxonomy", "label")
+    decoder = IndexToString(inputCol="prediction", outputCol="code", labels=codes)
+    own = encoder.transform(training.where(F.col("primary_taxonomy").isin(codes)))
+    bayes = NaiveBayes(smoothing=SMOOTHING, featuresCol="hashes")
+    scored = bayes.fit(hasher.transform(own)).transform(hasher.transform(examples))
+    # The model divides its priors by the block's own total, which is undone here.
+    total = math.log(sum(sizes.values()) + SMOOTHING * len(codes))
+    score = F.array_max(vector_to_array(F.col("rawPrediction"))) + total
+    mass = 1 / F.array_max(vector_to_array(F.col("probability")))
+    best = F.struct("code", score.alias("score"), mass.alias("mass"))
+    return decoder.transform(scored).select(*examples.columns, best.alias(column))

@@ -10,6 +10,7 @@ from pyspark.ml import PipelineModel
 
 from carespine.billing.groups import approx_group_size_quantiles
 from carespine.directory.specialties import approx_specialty_counts
+from carespine.learning import org_taxonomy
 from carespine.learning.group_segments import learned_billing_group_segments, segment_groups
 from carespine.learning.link_classifier import (
     learned_link_classifier,
@@ -150,6 +151,17 @@ def test_case_and_held_out_codes_do_not_change_a_suggestion(spark, awkward_dir,
     assert rows_of(first) == rows_of(second)
 
 
+def test_the_bound_on_weights_changes_no_suggestion(spark, monkeypatch):
+    # Made-up organizations, each code with a word of its own.
+    rows = [(str(n), f"WORD{n % 3} PLACE{n % 7}", f"code{n % 3}") for n in range(50)]
+    schema = "npi string, org_name string, primary_taxonomy string"
+    organizations = spark.createDataFrame([*rows, ("99", None, None)], schema)
+    whole = rows_of(org_taxonomy.suggest_taxonomies(organizations))
+    monkeypatch.setattr(org_taxonomy, "MAX_WEIGHTS", 2 * org_taxonomy.HASHED_WORDS)
+    in_blocks = rows_of(org_taxonomy.suggest_taxonomies(organizations))
+    assert in_blocks == [(*row[:-1], pytest.approx(row[-1])) for row in whole]
+
+
 def test_segments_are_tight_and_stable(spark, sample_dir, tmp_path):
     shares = run_sql(sample_dir, "FROM {specialty_shares}").to_pandas()
     vectors = shares.pivot(index="bill_npi", columns="code", values="share").fillna(0)
