@@ -21,7 +21,8 @@ def final_successors(registry: DataFrame) -> DataFrame:
     """
     replaced = registry.where("replacement_npi <> ''")
     ends = follow_pointers(replaced.groupBy("npi").agg(F.min("replacement_npi")))
-    listed = registry.selectExpr("npi AS final_npi", "true AS listed").distinct()
+    # Judged by its share of the files, one column looks small enough to broadcast when it is not.
+    listed = registry.selectExpr("npi AS final_npi", "true AS listed").distinct().hint("merge")
     status = (
         F.when(F.col("final_npi").isNull(), "cycle")
         .when(F.col("listed"), "resolved")
