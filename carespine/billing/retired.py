@@ -27,6 +27,8 @@ def retired_mentions(claims: DataFrame, successors: DataFrame, providers: DataFr
     removed last, when few rows are left.
     """
     active = providers.where(is_active()).selectExpr("npi AS final_npi", "true AS final_is_active")
+    # Judged by their share of the files, the NPIs look few enough to broadcast when they are not.
+    active = active.hint("merge")
     retired = materialize(successors.where("npi <> ''"), "successors")
     retired = salted_join(retired, active, ["final_npi"], "left").fillna(False, "final_is_active")
     retired = materialize(retired.withColumnRenamed("npi", "retired_npi"), "retired-npis")

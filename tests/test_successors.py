@@ -2,6 +2,7 @@
 
 import pytest
 
+from carespine.billing import retired
 from carespine.networks.successors import replacement_npi_chains
 from tests.support.compare import rows_of
 from tests.support.folders import write_data_folder
@@ -27,3 +28,17 @@ def test_chains_do_not_broadcast_the_listed_npis(spark, data_dir):
     chains = replacement_npi_chains(spark, data_dir)
     assert "Broadcast" not in plan_of(chains)
     assert rows_of(chains) == [("1", "2", 1, "resolved"), ("3", "4", 1, "unlisted")]
+
+
+def test_claims_do_not_broadcast_the_active_npis(spark, data_dir, monkeypatch):
+    plans, materialize = [], retired.materialize
+
+    def watched(rows, label):
+        plans.append(plan_of(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(retired, "materialize", watched)
+    claims = retired.claims_under_retired_npis(spark, data_dir)
+    assert plans and not any("Broadcast" in plan for plan in plans)
+    found = rows_of(claims.select("provider_role", "final_npi", "final_is_active"))
+    assert found == [("billing", "2", True), ("rendering", "4", False)]
