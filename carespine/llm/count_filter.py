@@ -23,6 +23,16 @@ def quantise(counts: np.ndarray) -> np.ndarray:
     return _READ_AS[_levels(counts)]
 
 
+def encode_counts(counts: np.ndarray) -> np.ndarray:
+    """One byte for each count that was read from a filter, without loss."""
+    return np.searchsorted(_READ_AS, counts).astype(np.uint8)
+
+
+def decode_counts(codes: np.ndarray) -> np.ndarray:
+    """The counts that `encode_counts` was given."""
+    return _READ_AS[codes]
+
+
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The cells of a filter that holds these counts."""
     levels = _levels(counts)

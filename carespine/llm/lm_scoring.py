@@ -4,12 +4,13 @@ Every n-gram of the training texts is counted. The smoothing discounts each n-gr
 that occurs once enters only through its history's totals, and the filter need not hold it.
 
 A filter within `max_broadcast_bytes` is broadcast and scoring is one scan. A larger one stays in
-its shards and the probes travel to them instead, with the same scores.
+its shards and the probes travel to them instead, with the same scores: a piece of many texts asks
+for each of its distinct keys once, in eight bytes, and gets two bytes back.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -22,14 +23,16 @@ from carespine.llm.arrays import (
     factorize,
     list_array,
     look_up,
+    owners,
     run_bounds,
     struct_array,
     sum_each,
 )
+from carespine.llm.count_filter import decode_counts, encode_counts
 from carespine.llm.ngrams import Probe, Tokens, gram_key, probe_statistics, store_statistics
-from carespine.llm.texts import piece_slices, text_digest, text_function
+from carespine.llm.texts import piece_slices, text_function
 from carespine.operators.joins import salted_join
-from carespine.runtime.scratch import materialize
+from carespine.runtime.scratch import materialize, short_lived_shuffles
 from carespine.runtime.settings import SHUFFLE_PARTITIONS
 
 MAX_BROADCAST_BYTES = 128 << 20
@@ -42,6 +45,14 @@ BUCKETS_PER_PARTITION = 4
 _COUNTING_BYTES = 6 << 20
 _SCORING_BYTES = 2 << 20
 
+# Texts that probe the shards take turns, so that only one part's shuffles are on disk at a time.
+_TURNS = 4
+
+_SCORES = "n_tokens long, base_score double, rare array<long>, score double"
+
+# From the tokens of some texts, and a way to read the filter, to each text's scores.
+Scorer = Callable[[Tokens, Probe], pa.StructArray]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -68,17 +79,16 @@ def train_language_model(docs: DataFrame, order: int = 2) -> LanguageModel:
     """
     if order < 1:
         raise ValueError("order must be 1 or more")
-    counts = materialize(_count_grams(docs, order), "ngrams")
     is_word = F.col("is_word")
-    keys, tokens, distinct = counts.agg(
-        F.count("*"), F.sum(F.when(is_word, F.col("count"))), F.count_if(is_word)
-    ).first()
-    shard_count = keys // KEYS_PER_SHARD + 1
-    shards = _fill_shards(counts, shard_count)
+    with short_lived_shuffles(docs.sparkSession):
+        counts = materialize(_count_grams(docs, order), "ngrams")
+        keys, tokens, distinct = counts.agg(
+            F.count("*"), F.sum(F.when(is_word, F.col("count"))), F.count_if(is_word)
+        ).first()
+        shard_count = keys // KEYS_PER_SHARD + 1
+        shards = materialize(_fill_shards(counts, shard_count), "filter")
     vocabulary = counts.where(is_word).select("key", "count")
-    return LanguageModel(
-        order, materialize(shards, "filter"), shard_count, vocabulary, tokens or 0, distinct
-    )
+    return LanguageModel(order, shards, shard_count, vocabulary, tokens or 0, distinct)
 
 
 def score_documents(
@@ -97,17 +107,11 @@ def score_documents(
     joined, so that no frequent word becomes a heavy key.
     """
     rows = docs.select("doc_id", "text")
-    if 8 * (model.shards.agg(F.sum("size")).first()[0] or 0) <= max_broadcast_bytes:
-        inputs, prober = [F.col("text")], _broadcast_prober(model)
-    else:
-        rows = _with_probe_results(rows, model)
-        inputs, prober = [F.col("text"), F.col("probed")], _attached_prober
     common, least_common = _common_words(model.vocabulary, max_broadcast_words)
     common = docs.sparkSession.sparkContext.broadcast(common)
     order, denominator = model.order, model.denominator
 
-    def score_texts(texts: pa.Array, *probed: pa.Array) -> pa.Array:
-        tokens = Tokens(texts)
+    def score(tokens: Tokens, probe: Probe) -> pa.StructArray:
         hashes, bounds = tokens.predicted()
         distinct, codes = factorize(hashes)
         counts = look_up(*common.value, distinct.view(np.int64), 0)
@@ -116,13 +120,13 @@ def score_documents(
             n_tokens=np.diff(bounds),
             base_score=sum_each(np.log10((counts + 1) / denominator)[codes], bounds),
             rare=list_array(hashes[rare].view(np.int64), bounds_of(sum_each(rare, bounds))),
-            score=tokens.log10_probability(order, denominator, prober(*probed)),
+            score=tokens.log10_probability(order, denominator, probe),
         )
 
-    result = "n_tokens long, base_score double, rare array<long>, score double"
-    scored = rows.select("doc_id", text_function(score_texts, result, _SCORING_BYTES)(*inputs))
-    scored = scored.toDF("doc_id", "scores").select("doc_id", "scores.*")
-    scored = materialize(scored.withColumn("serial", F.monotonically_increasing_id()), "scores")
+    if 8 * (model.shards.agg(F.sum("size")).first()[0] or 0) <= max_broadcast_bytes:
+        scored = _score_by_broadcast(rows, model, score)
+    else:
+        scored = _score_by_shards(rows, model, score)
     return _add_rare_words(scored, model.vocabulary.where(F.col("count") < least_common))
 
 
@@ -225,46 +229,99 @@ def _fill_shard(rows: pa.Table) -> pa.Table:
     return pa.table({"shard": rows["bucket"][:1], "size": [len(cells)], "cells": [cells.tobytes()]})
 
 
-def _broadcast_prober(model: LanguageModel) -> Callable[[], Probe]:
+def _score_by_broadcast(rows: DataFrame, model: LanguageModel, score: Scorer) -> DataFrame:
+    """The stored scores of each row, with a unique `serial`."""
     sizes = dict(model.shards.select("shard", "size").collect())
     bounds = bounds_of([sizes.get(shard, 1) for shard in range(model.shard_count)])
     cells = np.zeros(bounds[-1], np.uint64)
     for shard, _, own in model.shards.toLocalIterator():
         cells[bounds[shard] : bounds[shard + 1]] = np.frombuffer(own, np.uint64)
     shared = model.shards.sparkSession.sparkContext.broadcast(cells)
-    return lambda: partial(probe_statistics, shared.value, bounds)
-
-
-def _attached_prober(probed: pa.Array) -> Probe:
-    keys, *numbers = (column.to_numpy() for column in probed.flatten().sort(by="key").flatten())
-    return lambda wanted: tuple(look_up(keys, own, wanted.view(np.int64), 0) for own in numbers)
-
-
-def _with_probe_results(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add `probed`: what the filter holds for each key that a row's text asks for."""
-    order = model.order
-
-    def wanted_keys(texts: pa.Array) -> pa.Array:
-        tokens = Tokens(texts)
-        keys = np.stack(tokens.keys(order), axis=1).view(np.int64)
-        return pa.array([np.unique(own) for own in np.split(keys, tokens.bounds[1:-1])])
-
-    def probe(shard: pa.Table, wanted: pa.Table) -> pa.Table:
-        cells = np.frombuffer(b"".join(shard["cells"].to_pylist()) or bytes(8), np.uint64)
-        keys = wanted["key"].to_numpy()
-        numbers = probe_statistics(cells, np.array([0, len(cells)]), keys.view(np.uint64))
-        return pa.table([keys, *numbers], ["key", "count", "successors"]).filter(numbers[0] > 0)
-
-    rows = rows.withColumn("digest", text_digest("text"))
-    key = F.explode(text_function(wanted_keys, "array<long>")("text")).alias("key")
-    wanted = materialize(rows.dropDuplicates(["digest"]).select("digest", key), "probes")
-    keys = wanted.select("key").distinct()
-    keys = keys.withColumn("shard", F.pmod("key", F.lit(model.shard_count))).groupBy("shard")
-    found = model.shards.groupBy("shard").cogroup(keys)
-    found = found.applyInArrow(probe, "key long, count double, successors double")
-    probed = salted_join(wanted, found, ["key"]).groupBy("digest")
-    probed = probed.agg(F.collect_list(F.struct("key", "count", "successors")).alias("probed"))
-    return salted_join(rows, probed, ["digest"], "left")
+
+    def score_texts(texts: pa.Array) -> pa.Array:
+        return score(Tokens(texts), partial(probe_statistics, shared.value, bounds))
+
+    scores = text_function(score_texts, _SCORES, _SCORING_BYTES)("text")
+    scored = rows.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
+    return materialize(scored.withColumn("serial", F.monotonically_increasing_id()), "scores")
+
+
+def _score_by_shards(rows: DataFrame, model: LanguageModel, score: Scorer) -> DataFrame:
+    """As `_score_by_broadcast`, but no task holds more than a shard, or a piece of the texts."""
+    spark, turns = rows.sparkSession, []
+    piece_count = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _SCORING_BYTES + 1
+    rows = rows.withColumn("piece", F.pmod(F.xxhash64("doc_id", "text"), F.lit(piece_count)))
+    for turn in range(min(_TURNS, piece_count)):
+        own = rows.where(F.col("piece") % _TURNS == turn).repartition("piece")
+        scored = _score_pieces(own, model, score)
+        serial = F.monotonically_increasing_id() * _TURNS + turn
+        with short_lived_shuffles(spark):
+            turns.append(materialize(scored.withColumn("serial", serial), "scores"))
+    return reduce(DataFrame.union, turns)
+
+
+def _score_pieces(rows: DataFrame, model: LanguageModel, score: Scorer) -> DataFrame:
+    """Score each `piece` of rows. Answers come in the order asked for, so they need no keys."""
+    order, shard_count = model.order, model.shard_count
+
+    def questions(piece: pa.Table) -> tuple[Tokens, np.ndarray, np.ndarray]:
+        """The piece's tokens, its distinct keys in order, and their places shard by shard."""
+        tokens = Tokens(piece["text"].combine_chunks())
+        grams = [keys[tokens.depth >= depth] for depth, keys in enumerate(tokens.keys(order))]
+        keys = np.sort(np.concatenate(grams).view(np.int64))
+        keys = keys[run_bounds(keys)[:-1]]
+        return tokens, keys, np.argsort(keys % shard_count, kind="stable")
+
+    def ask(piece: pa.Table) -> pa.Table:
+        _, keys, places = questions(piece)
+        asked = pa.table(_packed_rows(keys[places] % shard_count, data=keys[places]))
+        return asked.append_column("asker", pa.repeat(piece["piece"][0], len(asked)))
+
+    def score_piece(piece: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, keys, places = questions(piece)
+        codes = np.empty((2, len(keys)), np.uint8)
+        codes[:, places] = _unpacked(answers.sort_by("bucket"), count=np.uint8, successors=np.uint8)
+
+        def probe(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            found = look_up(keys, np.arange(len(keys)), wanted.view(np.int64), -1)
+            return tuple(decode_counts(codes[:, found] * (found >= 0)))
+
+        return piece.select(["doc_id", "copies"]).append_column("scores", score(tokens, probe))
+
+    # Equal rows fall into one piece, so they are scored once and repeated afterwards.
+    distinct = rows.groupBy("piece", "doc_id", "text").agg(F.count("*").alias("copies"))
+    asked = distinct.groupBy("piece").applyInArrow(ask, "bucket long, data binary, asker long")
+    answered = distinct.groupBy("piece").cogroup(_answers(asked, model.shards).groupBy("asker"))
+    layout = f"doc_id {dict(rows.dtypes)['doc_id']}, copies long, scores struct<{_SCORES}>"
+    scored = answered.applyInArrow(score_piece, layout)
+    scored = scored.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return scored.select("doc_id", "scores.*")
+
+
+def _answers(asked: DataFrame, shards: DataFrame) -> DataFrame:
+    """The `count` and `successors` of packed keys, which stream past the shard that holds them."""
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {}
+        for batch in batches:
+            for start, end in pairwise(run_bounds(batch["bucket"].to_numpy()).tolist()):
+                rows, shard = batch[start:end], batch["bucket"][start].as_py()
+                if not rows["asker"][0].is_valid:
+                    held, rows = {shard: rows["data"][0].as_py()}, rows[1:]
+                cells = np.frombuffer(held.get(shard, bytes(8)), np.uint64)
+                packed = rows["data"].to_pylist()
+                keys = np.frombuffer(b"".join(packed), np.uint64)
+                numbers = probe_statistics(cells, np.array([0, len(cells)]), keys)
+                count, successors = map(encode_counts, numbers)
+                row = owners(bounds_of([len(own) // 8 for own in packed]))
+                codes = _packed_rows(row, count=count, successors=successors).columns[1:]
+                names = ["asker", "bucket", "count", "successors"]
+                yield pa.record_batch([rows["asker"], rows["bucket"], *codes], names)
+
+    cells = shards.selectExpr("shard AS bucket", "cells AS data", "bigint(NULL) AS asker")
+    both = cells.union(asked).repartition("bucket")
+    both = both.sortWithinPartitions("bucket", F.asc_nulls_first("asker"))
+    return both.mapInArrow(answer, "asker long, bucket long, count binary, successors binary")
 
 
 def _common_words(vocabulary: DataFrame, most: int) -> tuple[tuple[np.ndarray, np.ndarray], int]:

@@ -21,6 +21,7 @@ from carespine.runtime.threads import parallel_map
 
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 _FOLDER_LOCK = threading.Lock()
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The subfolder of this process, or that of the innermost `temporary_scratch` block of a thread.
 _run_folder = ContextVar("run_folder", default=f"carespine-{uuid.uuid4().hex}")
@@ -64,6 +65,20 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         file_system.delete(own_folder, True)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within a block, have Spark drop each action's shuffle files as soon as that action ends.
+
+    Otherwise they stay until the JVM happens to collect garbage, and successive steps add up.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and return it, read by `reader` if one is given."""
     spark = reader or rows.sparkSession

@@ -1,5 +1,6 @@
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -10,6 +11,7 @@ from carespine.llm.jobs import language_model_scores
 from carespine.llm.lm_scoring import score_documents, train_language_model
 from tests.llm import brute
 from tests.support.compare import assert_same_table, rows_of
+from tests.support.sessions import shuffle_files, shuffled_bytes
 
 ODD_DOCS = [
     *enumerate([None, "", " \t\n", "A a É é", "</s> a\xa0b", "a b " * 150_000, "x" * 300_000] * 3),
@@ -85,3 +87,35 @@ def test_broadcast_and_sharded_filters_give_the_smoothed_probability(spark, monk
     assert scores[30] < 3 * scores[0]
     sharded = score_documents(docs, model, max_broadcast_bytes=0, max_broadcast_words=3)
     assert_same_table(sharded, broadcast)
+
+
+@pytest.fixture
+def prose(spark):
+    """Made-up texts of 200,000 words in all."""
+    words = [f"w{number}" for number in range(3_000)]
+    texts = [" ".join(random.Random(seed).choices(words, k=500)) for seed in range(400)]
+    return spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+
+
+def test_probing_the_shards_shuffles_few_bytes_for_each_word(spark, prose):
+    model = train_language_model(prose)
+    moved = shuffled_bytes(spark, lambda: score_documents(prose, model, 0).collect())
+    assert moved < 20 * 200_000
+
+
+def test_odd_documents_score_alike_in_many_pieces(spark, prose, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "KEYS_PER_SHARD", 500)
+    monkeypatch.setattr(lm_scoring, "_SCORING_BYTES", 200_000)
+    docs = prose.union(spark.createDataFrame(ODD_DOCS, prose.schema))
+    model = train_language_model(docs.where("doc_id % 5 > 0"), order=4)
+    sharded = score_documents(docs, model, max_broadcast_bytes=0, max_broadcast_words=3)
+    assert_same_table(sharded, score_documents(docs, model, max_broadcast_words=3))
+
+
+def test_training_leaves_no_shuffle_files_behind(spark, prose):
+    before = shuffle_files(spark)
+    train_language_model(prose)
+    deadline = time.monotonic() + 5
+    while shuffle_files(spark) - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files(spark) - before
