@@ -32,7 +32,7 @@ from carespine.plans.master import master
 from carespine.plans.tables import (
     bridge_npi_taxonomy,
     dim_ccn,
-    dim_npi,
+    dim_npi_from_files,
     organizations_in,
     rel_reassignment,
 )
@@ -81,7 +81,7 @@ def _facility_links(
 
 
 STEPS = {
-    "dim_npi": Step(dim_npi, ("registry",), ("trusted_unique",)),
+    "dim_npi": Step(dim_npi_from_files, ("registry",), ("trusted_unique",)),
     "bridge_npi_taxonomy": Step(bridge_npi_taxonomy, ("registry",)),
     "dim_ccn": Step(dim_ccn, ("facilities",)),
     "rel_reassignment": Step(rel_reassignment, ("enrollments", "reassignments")),

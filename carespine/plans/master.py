@@ -28,7 +28,8 @@ def master(
     """
     rollups = in_parallel(
         providers.sparkSession,
-        lambda: taxonomy_rollup(taxonomies),
+        # This has a row for nearly every NPI, however small its compressed files look.
+        lambda: taxonomy_rollup(taxonomies).hint("merge"),
         lambda: outgoing_rollup(reassignments),
         lambda: incoming_rollup(reassignments),
         lambda: facility_rollup(links),

@@ -17,6 +17,7 @@ from carespine.functions.fields import (
 from carespine.functions.slots import present_slots, primary_code, slot_codes, slot_marks
 from carespine.operators.dedup import first_per_key
 from carespine.operators.edges import resolve_edges
+from carespine.operators.screening import first_per_stored_key
 
 IDENTITY_COLUMNS = (
     "npi entity_type type_label org_name individual_name is_sole_prop is_subpart parent_lbn "
@@ -64,6 +65,12 @@ def dim_npi(
     return rows if trusted_unique else first_per_key(rows, ["npi"])
 
 
+def dim_npi_from_files(registry: DataFrame, trusted_unique: bool = False) -> DataFrame:
+    """The whole `dim_npi` of a stored registry. Rows whose NPI occurs once are seldom shuffled."""
+    rows = identity_rows(registry)
+    return rows if trusted_unique else first_per_stored_key(rows, ["npi"])
+
+
 def dim_organizations(registry: DataFrame, through: str = "tin_status") -> DataFrame:
     """The organizations of `dim_npi`, without cleaning and shuffling the whole rows of the others.
 

@@ -79,11 +79,13 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, reader: SparkSession | None = None, codec: str | None = None
+) -> DataFrame:
     """Compute `rows` once into a scratch table and return it, read by `reader` if one is given."""
     spark = reader or rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     table = spark.read.schema(rows.schema).parquet(path)
     _own_tables[table] = path
     return table

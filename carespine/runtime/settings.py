@@ -23,3 +23,8 @@ ROWS_PER_GROUP = Setting("spark.carespine.rowsPerGroup", 50_000)
 DIRECT_BLOCK_NAMES = Setting("spark.carespine.directBlockNames", 1_000)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+
+
+def parquet_codec(spark: SparkSession) -> str:
+    """The codec for large tables: Zstandard, unless the session names one of its own."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")

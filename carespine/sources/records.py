@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from carespine.operators.joins import lookup_join
 from carespine.runtime.files import escape_glob
 from carespine.runtime.scratch import materialize
+from carespine.runtime.settings import parquet_codec
 
 # A quote opens a value only at the start of a field; anywhere else it is an ordinary character.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -131,7 +132,7 @@ def _parse(records: DataFrame, header: Sequence[str], wanted: dict[str, int]) ->
             F.struct(*fields).alias("fields"),
         )
     )
-    return materialize(parsed, "records")
+    return materialize(parsed, "records", codec=parquet_codec(records.sparkSession))
 
 
 def _stitch(lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from carespine.runtime.files import child_names, join_path
 from carespine.runtime.scratch import new_folder
+from carespine.runtime.settings import parquet_codec
 
 # The copies that each output format stands for.
 FILE_FORMATS = {"csv": ("csv",), "parquet": ("parquet",), "both": ("csv", "parquet")}
@@ -51,7 +52,7 @@ def write_output(
     """Write one copy of a table in place of an earlier one, and return it as stored."""
     spark = rows.sparkSession
     out_dir = output_folder(spark, out_dir)
-    options = CSV_WRITE_OPTIONS if file_format == "csv" else {}
+    options = CSV_WRITE_OPTIONS if file_format == "csv" else {"compression": parquet_codec(spark)}
     path = replaceable(spark, output_path(out_dir, table, file_format))
     rows.write.save(path, file_format, "overwrite", **options)
     return read_output(spark, out_dir, table, file_format, rows.schema)
