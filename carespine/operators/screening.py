@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carespine.operators import joins
 from carespine.operators.dedup import first_per_key
 from carespine.runtime.scratch import materialize
 
@@ -40,6 +41,35 @@ def first_per_stored_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return single.union(first_per_key(suspects, keys))
 
 
+class KeySet:
+    """A stored column of distinct keys, to pick rows of wide stored tables by."""
+
+    def __init__(self, keys: DataFrame):
+        self._keys, self._screen = keys, None
+        if keys.count() > joins.MAX_BROADCAST_ROWS:
+            self._screen = materialize(screen_of(keys), "screen")
+
+    def inside(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows that have one of the keys in `column`."""
+        if self._screen is None:
+            return self._broadcast_join(rows, column, "left_semi")
+        suspects, _ = screened(rows, [column], self._screen)
+        return self._shuffled_join(suspects, column, "left_semi")
+
+    def outside(self, rows: DataFrame, column: str) -> DataFrame:
+        """All other rows, those with a null in `column` included."""
+        if self._screen is None:
+            return self._broadcast_join(rows, column, "left_anti")
+        suspects, cleared = screened(rows, [column], self._screen)
+        return cleared.union(self._shuffled_join(suspects, column, "left_anti"))
+
+    def _broadcast_join(self, rows: DataFrame, column: str, how: str) -> DataFrame:
+        return rows.join(F.broadcast(self._keys.toDF("_key")), F.col(column) == F.col("_key"), how)
+
+    def _shuffled_join(self, rows: DataFrame, column: str, how: str) -> DataFrame:
+        return joins.salted_join(rows, self._keys.toDF(column).hint("merge"), [column], how)
+
+
 def _place(columns: Sequence[str]) -> tuple[Column, Column]:
     """A key's cell, and the bits that it sets there. Shifts use six bits of the hash each."""
     hashed, one = F.xxhash64(*columns), F.lit(1).cast("long")

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carespine.operators.joins import lookup_join
 from carespine.operators.rollup import attach_rollups
+from carespine.operators.screening import KeySet
 from carespine.plans.build import STEPS, TABLES
 from carespine.plans.coverage import coverage_report
 from carespine.plans.jobs import current_build
@@ -19,11 +19,12 @@ from carespine.refresh.store import (
     RecordTable,
     TableState,
     lagging_npis,
-    publish,
     published_state,
+    staged,
 )
 from carespine.runtime.scratch import materialize
 from carespine.runtime.threads import in_parallel, parallel_map
+from carespine.sources.published import new_revision
 from carespine.sources.tables import read_table
 
 
@@ -45,17 +46,27 @@ def refresh_published(spark: SparkSession, out_dir: str, updates: DataFrame) ->
     """
     records = {name: RecordTable(spark, out_dir, name) for name in RECORD_TABLES}
     states = {name: published_state(spark, out_dir, name) for name in TABLES if name not in records}
-    parallel_map(spark, lambda table: table.merge(updates), records.values())
-    states |= {name: table.state() for name, table in records.items()}
-
-    states["bridge_ccn_npi"], _ = refreshed_links(spark, out_dir, states["dim_npi"])
-    inputs = [states[name] for name in STEPS["master"].inputs]
-    states["master"], changes = refreshed_master(states["master"], *inputs)
-    report = coverage_report(*[states[name].rows for name in STEPS["coverage_report"].inputs])
-    states["coverage_report"] = states["coverage_report"]._replace(
-        rows=report, is_new=states["master"].is_new
-    )
-    publish(spark, out_dir, states)
+    with new_revision(spark, out_dir) as folder:
+
+        def stage(name: str, state: TableState) -> None:
+            states[name] = staged(state, name, out_dir, folder)
+
+        def merge(name: str) -> None:
+            records[name].merge(updates)
+            stage(name, records[name].state())
+
+        def merge_and_relink() -> None:
+            merge("dim_npi")
+            links, _ = refreshed_links(spark, out_dir, states["dim_npi"])
+            stage("bridge_ccn_npi", links)
+
+        in_parallel(spark, merge_and_relink, lambda: merge("bridge_npi_taxonomy"))
+        inputs = [states[name] for name in STEPS["master"].inputs]
+        master, changes = refreshed_master(states["master"], *inputs)
+        counts = coverage_report(*[states[name].rows for name in STEPS["coverage_report"].inputs])
+        report = states["coverage_report"]._replace(rows=counts, is_new=master.is_new)
+        last = {"master": master, "coverage_report": report}
+        parallel_map(spark, lambda name: stage(name, last[name]), last)
     return changes
 
 
@@ -76,21 +87,24 @@ def refreshed_master(
     listed = before.rows.where("linked_ccns <> ''").select(facilities.columns)
     relinked = listed.subtract(facilities).union(facilities.subtract(listed)).select("npi")
     touched = materialize(lagging.union(relinked).distinct(), "touched")
+    npis = KeySet(touched)
 
-    def affected(rows: DataFrame, column: str = "npi", how: str = "left_semi") -> DataFrame:
-        return lookup_join(rows, touched.toDF(column), [column], how)
+    def affected(rows: DataFrame, column: str = "npi") -> DataFrame:
+        return materialize(npis.inside(rows, column), "affected")
 
-    old_rows, *rollups = in_parallel(
+    billing = reassignments.rows.select("ind_npi", "bill_npi", "bill_org_name")
+    old_rows, identities, *rollups = in_parallel(
         touched.sparkSession,
-        lambda: materialize(affected(before.rows).distinct(), "old-rows"),
+        lambda: materialize(npis.inside(before.rows, "npi").distinct(), "old-rows"),
+        lambda: npis.inside(providers.rows, "npi"),
         lambda: taxonomy_rollup(affected(taxonomies.rows)),
-        lambda: outgoing_rollup(affected(reassignments.rows, "ind_npi")),
-        lambda: incoming_rollup(affected(reassignments.rows, "bill_npi")),
+        lambda: outgoing_rollup(affected(billing, "ind_npi")),
+        lambda: incoming_rollup(affected(billing.drop("bill_org_name"), "bill_npi")),
     )
-    new_rows = attach_rollups(affected(providers.rows), [*rollups, facilities], "npi")
+    new_rows = attach_rollups(identities, [*rollups, facilities], "npi")
     new_rows = materialize(new_rows, "new-rows")
 
-    known = old_rows.selectExpr("npi", "'update' AS change_type").distinct()
+    known = old_rows.selectExpr("npi", "'update' AS change_type").distinct().hint("merge")
     changes = new_rows.subtract(old_rows).join(known, "npi", "left").fillna("insert", "change_type")
-    rows = affected(before.rows, how="left_anti").unionByName(new_rows)
+    rows = npis.outside(before.rows, "npi").unionByName(new_rows)
     return TableState(rows, versions, not touched.isEmpty()), changes

@@ -114,10 +114,18 @@ def publish(spark: SparkSession, out_dir: str, states: Mapping[str, TableState])
     if not changed:
         return
     with new_revision(spark, out_dir) as folder:
+        parallel_map(spark, lambda name: staged(states[name], name, out_dir, folder), changed)
 
-        def write(name: str) -> None:
-            write_version(states[name].rows, name, origin_of(spark, out_dir, name), folder)
-            versions = join_path(output_path(folder, name), REFRESH_FOLDER, "versions")
-            states[name].versions.write.parquet(versions)
 
-        parallel_map(spark, write, changed)
+def staged(state: TableState, name: str, out_dir: str, folder: str) -> TableState:
+    """Write a new state to a revision's `folder`, and return it as stored until that is committed.
+
+    Tables that are derived from it then read plain Parquet, instead of computing it again.
+    """
+    if not state.is_new:
+        return state
+    spark = state.rows.sparkSession
+    rows = write_version(state.rows, name, origin_of(spark, out_dir, name), folder)
+    versions = join_path(output_path(folder, name), REFRESH_FOLDER, "versions")
+    state.versions.write.parquet(versions)
+    return TableState(rows, spark.read.schema(_VERSIONS).parquet(versions), True)

@@ -10,6 +10,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carespine.operators.screening import screen_of, screened
 from carespine.runtime.files import child_names, exists, join_path, write_marker
 
 # After this many sets of changes they are folded into a new snapshot, to keep reads cheap.
@@ -46,10 +47,11 @@ class KeyedTable:
         changes = self.spark.read.schema(_as_changes(snapshot, 0).schema).parquet(*parts)
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_part"))
         current = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        same_key = [snapshot[key].eqNullSafe(changes[key]) for key in self.keys]
-        return snapshot.join(changes, same_key, "left_anti").unionByName(
-            current.where("NOT _deleted").select(*snapshot.columns)
-        )
+        changed = changes.select(*self.keys)
+        suspects, untouched = screened(snapshot, self.keys, screen_of(changed))
+        same_key = [suspects[key].eqNullSafe(changed[key]) for key in self.keys]
+        kept = untouched.union(suspects.join(changed.hint("merge"), same_key, "left_anti"))
+        return kept.unionByName(current.where("NOT _deleted").select(*snapshot.columns))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""

@@ -63,8 +63,9 @@ def new_revision(spark: SparkSession, out_dir: str) -> Iterator[str]:
     number = 1 + max(map(int, _revision_names(spark, out_dir)), default=0)
     revision = join_path(revisions, f"{number:08d}")
     yield join_path(revision, "new")
-    write_marker(spark, join_path(revision, _COMMITTED), "")
-    finish_revision(spark, out_dir)
+    if exists(spark, revision):
+        write_marker(spark, join_path(revision, _COMMITTED), "")
+        finish_revision(spark, out_dir)
 
 
 def finish_revision(spark: SparkSession, out_dir: str) -> None:

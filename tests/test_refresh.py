@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from carespine.cli import main
+from carespine.operators import joins
 from carespine.plans.build import TABLES, run_build
 from carespine.plans.inputs import BuildOptions, SourcePaths
 from carespine.plans.jobs import build_dim_npi, build_table
@@ -95,6 +96,15 @@ def test_the_master_catches_up_with_a_bridge_that_was_refreshed_alone(spark, awk
     assert_published(out_dir, awkward_dir)
 
 
+def test_a_refresh_with_too_many_npis_to_broadcast(
+    spark, awkward_dir, out_dir, updates, monkeypatch
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    expected = run_sql(awkward_dir, "FROM {master_changes}")
+    assert_same_table(refresh_published(spark, out_dir, updates), expected)
+    assert_published(out_dir, awkward_dir)
+
+
 def stop_at_call(function, last):
     calls = []
 

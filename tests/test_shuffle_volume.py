@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from carespine.operators import screening
+from carespine.operators import joins, screening
 from carespine.operators.dedup import first_per_key
 from carespine.plans.jobs import build_dim_npi
 from carespine.runtime.scratch import materialize
+from carespine.sources.keyed_table import KeyedTable
 from carespine.sources.tables import table_path
 from tests.support.compare import assert_same_table
 from tests.support.sessions import configured, shuffled_bytes
@@ -37,3 +38,21 @@ def test_a_full_screen_keeps_the_same_first_rows(spark, monkeypatch, cells):
     monkeypatch.setattr(screening, "CELLS", cells)
     rows = spark.range(300).selectExpr("nullif(id % 250, 3) AS key", "-id AS value")
     assert_same_table(screening.first_per_stored_key(rows, ["key"]), first_per_key(rows, ["key"]))
+
+
+def test_reading_an_upsert_leaves_the_other_rows_where_they_are(spark, wide, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), ["npi"], wide)
+    changed = wide.where("npi LIKE '%77'").withColumn("org_name", F.lit("new"))
+    table.upsert(changed)
+    assert shuffled_bytes(spark, table.read().collect) < TEXT_BYTES / 4
+    assert_same_table(table.read(), wide.where("npi NOT LIKE '%77'").union(changed))
+
+
+@pytest.mark.parametrize("cells", [1, 1_000])
+def test_many_keys_pick_exactly_their_rows(wide, monkeypatch, cells):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(screening, "CELLS", cells)
+    rows, picked = wide.replace("5", None), F.expr("(npi LIKE '%77') <=> true")
+    keys = screening.KeySet(rows.where(picked).select("npi"))
+    assert_same_table(keys.inside(rows, "npi"), rows.where(picked))
+    assert_same_table(keys.outside(rows, "npi"), rows.where(~picked))
