@@ -1,6 +1,6 @@
 """A published folder through successive builds and refreshes, with what each one changed."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,6 @@ from carespine.runtime.scratch import materialize
 from carespine.runtime.threads import parallel_map
 from carespine.sources.published import read_published
 from carespine.sources.sinks import output_folder
-from carespine.sources.tables import empty_table
 
 
 def run_releases(
@@ -24,40 +23,43 @@ def run_releases(
     Returns, for each `stage` (from 1) and `table_name`, the `row_count` as read back afterwards,
     and the `added_rows` and `removed_rows` since the stage before. A changed row counts as both.
     """
-    out_dir, reports = output_folder(spark, out_dir), []
-    before = empty_table(spark, "table_name string, digest binary")
-    for number, stage in enumerate(stages, start=1):
+    out_dir, digests = output_folder(spark, out_dir), []
+    for stage in stages:
         if isinstance(stage, SourcePaths):
             run_build(spark, stage, out_dir, PARQUET_BUILD)
         else:
             refresh_published(spark, out_dir, stage)
-        after = _row_digests(spark, out_dir)
-        reports.append(_differences(before, after).select(F.lit(number).alias("stage"), "*"))
-        before = after
-    return reduce(DataFrame.union, reports)
+        digests.append(_row_digests(spark, out_dir))
+    return _differences(digests)
 
 
 def _row_digests(spark: SparkSession, out_dir: str) -> DataFrame:
-    """A stored digest of every published row, which outlasts the tables' next replacement."""
-    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).alias("digest")
+    """Sixteen stored bytes for every published row, which outlast the tables' next replacement."""
+    digest = F.substring(F.unhex(F.sha2(F.to_json(F.struct("*")), 256)), 1, 16).alias("digest")
 
     def digests(name: str) -> DataFrame:
-        return read_published(spark, out_dir, name).select(F.lit(name).alias("table_name"), digest)
+        number = F.lit(TABLES.index(name)).alias("table")
+        return read_published(spark, out_dir, name).select(number, digest)
 
     return materialize(reduce(DataFrame.union, parallel_map(spark, digests, TABLES)), "digests")
 
 
-def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    every_table = after.sparkSession.range(1).select(F.explode(F.lit(list(TABLES))))
-    counted = (
-        after.selectExpr("*", "1 AS now", "1 AS gain")
-        .union(before.selectExpr("*", "0", "-1"))
-        .union(every_table.selectExpr("*", "NULL", "0", "0"))
-        .groupBy("table_name", "digest")
-        .agg(F.sum("now").alias("now"), F.sum("gain").alias("gain"))
-    )
-    return counted.groupBy("table_name").agg(
-        F.expr("sum(now) AS row_count"),
-        F.expr("sum(greatest(gain, 0)) AS added_rows"),
-        F.expr("sum(greatest(-gain, 0)) AS removed_rows"),
+def _differences(stages: Sequence[DataFrame]) -> DataFrame:
+    """Compare the digests of each stage with those before, shuffling every digest only once."""
+    numbers = range(1, len(stages) + 1)
+    tables = stages[0].sparkSession.range(len(TABLES))
+    every_table = tables.selectExpr("int(id) AS table", "binary(NULL) AS digest", "0 AS stage")
+    numbered = [rows.withColumn("stage", F.lit(number)) for number, rows in zip(numbers, stages)]
+    copies = F.array(F.lit(0), *[F.count_if(F.col("stage") == number) for number in numbers])
+    counted = reduce(DataFrame.union, numbered, every_table).groupBy("table", "digest")
+    counted = counted.agg(copies.alias("copies"))
+    now, gain = "copies[stage]", "(copies[stage] - copies[stage - 1])"
+    return (
+        counted.withColumn("stage", F.explode(F.lit(list(numbers))))
+        .groupBy("stage", F.lit(list(TABLES))[F.col("table")].alias("table_name"))
+        .agg(
+            F.expr(f"sum({now}) AS row_count"),
+            F.expr(f"sum(greatest({gain}, 0)) AS added_rows"),
+            F.expr(f"sum(greatest(-{gain}, 0)) AS removed_rows"),
+        )
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from carespine.operators import joins, screening
 from carespine.operators.dedup import first_per_key
 from carespine.plans.jobs import build_dim_npi
+from carespine.refresh import releases
 from carespine.runtime.scratch import materialize
 from carespine.sources.keyed_table import KeyedTable
 from carespine.sources.tables import table_path
@@ -56,3 +57,12 @@ def test_many_keys_pick_exactly_their_rows(wide, monkeypatch, cells):
     keys = screening.KeySet(rows.where(picked).select("npi"))
     assert_same_table(keys.inside(rows, "npi"), rows.where(picked))
     assert_same_table(keys.outside(rows, "npi"), rows.where(~picked))
+
+
+def test_comparing_releases_shuffles_one_short_digest_per_row_and_stage(spark, wide, monkeypatch):
+    monkeypatch.setattr(releases, "refresh_published", lambda *arguments: None)
+    monkeypatch.setattr(releases, "read_published", lambda *arguments: wide)
+    report = releases.run_releases(spark, [wide] * 3)
+    assert shuffled_bytes(spark, report.collect) < 40 * ROWS * len(releases.TABLES) * 3
+    counts = {(row.stage, *row[2:]) for row in report.collect()}
+    assert counts == {(1, ROWS, ROWS, 0), (2, ROWS, 0, 0), (3, ROWS, 0, 0)}
