@@ -148,7 +148,7 @@ def _tile_links(
         crowded = lookup_join(members, busy, ["node"]).select("bucket").distinct()
         crowded = materialize(crowded, "crowded")
         crowd = lookup_join(members, crowded, ["bucket"]).select("bucket", "band", *facts.columns)
-        crowd = _with_layouts(_thinned(crowd, candidates, likeness))
+        crowd = _with_layouts(_thinned(materialize(crowd, "crowd"), candidates, likeness))
         members = lookup_join(members, crowded, ["bucket"], "left_anti").unionByName(crowd)
     seats = _seats(members)
     tiles = seats.join(candidates, "node").groupBy("bucket", "band", "block", "other_block")
@@ -157,7 +157,10 @@ def _tile_links(
 
 
 def _with_layouts(members: DataFrame) -> DataFrame:
-    """The members of buckets with several camps, with the blocks that their bucket is cut into."""
+    """The members of buckets with several camps, with the blocks that their bucket is cut into.
+
+    They are stored: a mass of near copies has a row in most bands, and several steps read them.
+    """
     weights = members.groupBy("bucket", "camp").agg(F.sum("weight").alias("weight"))
     largest, total = F.max("weight"), F.sum("weight")
     layouts = weights.groupBy("bucket").agg(
@@ -166,7 +169,7 @@ def _with_layouts(members: DataFrame) -> DataFrame:
         F.ceil(largest / BLOCK_SHINGLES).alias("settled_blocks"),
     )
     layouts = materialize(layouts.where("open_blocks > 0"), "layouts")
-    return lookup_join(members, layouts, ["bucket"])
+    return materialize(lookup_join(members, layouts, ["bucket"]), "laid-out")
 
 
 def _thinned(crowd: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -64,6 +65,21 @@ def test_texts_from_one_template_meet_only_the_few_that_they_could_link_with(
     assert seats_per_member[0] < 2
 
 
+def test_each_join_of_members_with_their_buckets_runs_once(spark, folder, monkeypatch):
+    """Members meet their pivot, their layout, the crowded buckets and their thinned layout."""
+    plans, materialize = [], near_duplicates.materialize
+
+    def watched(rows, label):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(rows, label)
+
+    monkeypatch.setattr(near_duplicates, "materialize", watched)
+    docs = from_template([30, 19, 12, 7] * 15)
+    result = near_duplicate_documents(spark, folder(documents=docs))
+    assert_same_rows(result, brute.duplicate_groups(docs, 3, 85))
+    assert len(re.findall("Join Inner.*_other_bucket", "".join(plans))) == 4
+
+
 @pytest.mark.parametrize("own_words", [(9, 9), (0, 18)])
 def test_thinning_out_keeps_a_pair_just_on_the_threshold(spark, folder, monkeypatch, own_words):
     """Pivots link nothing here, so the pair must be found in a tile."""
