@@ -4,9 +4,11 @@
 2. Nodes that agree in a band of registers share a bucket. Only their texts are fetched again.
 3. Each member of a bucket is compared with the bucket's first node. That is linear work, and it
    connects nearly all of a mass of near copies.
-4. Where texts still face many others, as pages made from one template do, the shingles that each
-   shares with no other group are counted. That is linear too, and rules out most partners.
-5. A bucket whose other members still lie in different groups is cut into tiles of bounded size,
+4. If texts still face many others, the members of a large bucket also meet its most central one.
+   That connects the variants which resemble their original, but not each other.
+5. Then the shingles that each text shares with no other group are counted. That is linear too, and
+   rules out most pages made from one template, and most strays around a mass of near copies.
+6. A bucket whose other members still lie in different groups is cut into tiles of bounded size,
    which compare whatever is not yet connected. So no link is lost, however large the bucket, and
    pairs never become rows.
 
@@ -29,8 +31,8 @@ from carespine.runtime.scratch import materialize, release
 BLOCK_SHINGLES = 400_000
 LEAST_SHINGLES = 1_000
 
-# A text that would go to more tiles than this has its buckets thinned out first. That loses no
-# link, and costs about as much as a few tiles.
+# If a text would go to more tiles than this, the buckets are thinned out first. That loses no link,
+# and costs about as much as a few tiles for each of their texts.
 BUSY_TILES = 16
 
 # The members of a camp need not be compared with each other. Each group is a camp, under its own
@@ -91,9 +93,14 @@ def _group_texts(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFr
     members = _bucket_members(nodes, likeness)
     candidates = _with_texts(nodes, members, texts)
     groups = connected_components(_pivot_links(members, candidates, likeness))
-    late_links = _tile_links(members, groups, candidates, likeness)
-    if not late_links.isEmpty():
-        groups = connected_components(groups.union(late_links))
+    members = _with_layouts(_with_groups(members, groups, candidates))
+    if _is_crowded(members):
+        outsiders = _facing_centres(members)
+        if not outsiders.isEmpty():
+            groups = _merged(groups, _pivot_links(outsiders, candidates, likeness))
+            members = materialize(_with_groups(members, groups, candidates), "regrouped")
+        members = _with_layouts(_thinned(members, candidates, likeness))
+    groups = _merged(groups, _tile_links(members, candidates, likeness))
     return sketches, _keepers(nodes, groups)
 
 
@@ -131,25 +138,42 @@ def _pivot_links(members: DataFrame, candidates: DataFrame, likeness: Likeness)
     return materialize(links.select("node", "pivot"), "links")
 
 
-def _tile_links(
-    members: DataFrame, groups: DataFrame, candidates: DataFrame, likeness: Likeness
-) -> DataFrame:
-    """Links between the `groups` that still share a bucket."""
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    return groups if links.isEmpty() else connected_components(groups.union(links))
+
+
+def _with_groups(members: DataFrame, groups: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The members with the size of their set and their present group, which is also their camp."""
     facts = candidates.join(groups, "node", "left").select(
-        "node",
-        F.coalesce("component", "node").alias("group"),
-        F.greatest("sketch.n_shingles", F.lit(LEAST_SHINGLES)).alias("weight"),
+        "node", F.coalesce("component", "node").alias("group"), "sketch.n_shingles"
     )
-    members = lookup_join(members.drop("pivot"), materialize(facts, "facts"), ["node"])
-    members = _with_layouts(members.withColumn("camp", F.col("group")))
-    busy = members.groupBy("node").agg(F.sum("open_blocks").alias("tiles"))
-    busy = materialize(busy.where(F.col("tiles") > BUSY_TILES).select("node"), "busy")
-    if not busy.isEmpty():
-        crowded = lookup_join(members, busy, ["node"]).select("bucket").distinct()
-        crowded = materialize(crowded, "crowded")
-        crowd = lookup_join(members, crowded, ["bucket"]).select("bucket", "band", *facts.columns)
-        crowd = _with_layouts(_thinned(materialize(crowd, "crowd"), candidates, likeness))
-        members = lookup_join(members, crowded, ["bucket"], "left_anti").unionByName(crowd)
+    facts = materialize(facts, "facts")
+    members = lookup_join(members.drop("group", "n_shingles"), facts, ["node"])
+    return members.withColumn("camp", F.col("group"))
+
+
+def _is_crowded(members: DataFrame) -> bool:
+    loads = members.groupBy("node").agg(F.sum("open_blocks").alias("tiles"))
+    return not loads.where(F.col("tiles") > BUSY_TILES).isEmpty()
+
+
+def _facing_centres(members: DataFrame) -> DataFrame:
+    """The members of a large bucket outside the group of its centre, which is their new `pivot`.
+
+    A bucket's centre is the member that meets the most others, over all bands.
+    """
+    reach = members.groupBy("node").agg(F.sum("size").alias("meetings"))
+    large = members.where("open_blocks > 1 OR settled_blocks > 1")
+    ranked = lookup_join(large, materialize(reach, "reach"), ["node"])
+    centre = F.max(F.struct("meetings", "node", "group"))
+    centres = ranked.groupBy("bucket").agg(centre.alias("centre"))
+    large = lookup_join(large, materialize(centres, "centres"), ["bucket"])
+    outsiders = large.where(F.col("group") != F.col("centre.group"))
+    return materialize(outsiders.select("node", F.col("centre.node").alias("pivot")), "outsiders")
+
+
+def _tile_links(members: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    """Links between the groups that still share a bucket."""
     seats = _seats(members)
     tiles = seats.join(candidates, "node").groupBy("bucket", "band", "block", "other_block")
     links = tiles.applyInArrow(lambda tile: likeness.link_tile(tile), "one long, other long")
@@ -159,14 +183,22 @@ def _tile_links(
 def _with_layouts(members: DataFrame) -> DataFrame:
     """The members of buckets with several camps, with the blocks that their bucket is cut into.
 
-    They are stored: a mass of near copies has a row in most bands, and several steps read them.
+    A bucket has `size` members, and its smallest set `shortest` shingles. The rows are stored: a
+    mass of near copies has one in most bands, and several steps read them.
     """
-    weights = members.groupBy("bucket", "camp").agg(F.sum("weight").alias("weight"))
+    members = members.select("bucket", "band", "node", "group", "camp", "n_shingles")
+    weights = members.groupBy("bucket", "camp").agg(
+        F.sum(F.greatest("n_shingles", F.lit(LEAST_SHINGLES))).alias("weight"),
+        F.count("*").alias("size"),
+        F.min("n_shingles").alias("shortest"),
+    )
     largest, total = F.max("weight"), F.sum("weight")
     layouts = weights.groupBy("bucket").agg(
         F.max_by("camp", "weight").alias("largest_camp"),
         F.ceil((total - largest) / BLOCK_SHINGLES).alias("open_blocks"),
         F.ceil(largest / BLOCK_SHINGLES).alias("settled_blocks"),
+        F.sum("size").alias("size"),
+        F.min("shortest").alias("shortest"),
     )
     layouts = materialize(layouts.where("open_blocks > 0"), "layouts")
     return materialize(lookup_join(members, layouts, ["bucket"]), "laid-out")
@@ -178,6 +210,9 @@ def _thinned(crowd: DataFrame, candidates: DataFrame, likeness: Likeness) -> Dat
     A shingle that only one group holds counts against every link to another group, and two linked
     texts together can afford only so many for each shingle in common. A text that exceeds this
     allowance alone links with nothing here. Two that each use over half cannot link to each other.
+
+    A text also leaves a bucket if its common shingles are too few even for the `shortest` partner
+    there. Without such strays, a mass of near copies is its bucket's only camp and needs no tile.
     """
     shingle_lists = text_function(likeness.shingle_lists, "array<long>")
     texts = candidates.join(crowd.select("node", "group").distinct(), "node")
@@ -190,11 +225,15 @@ def _thinned(crowd: DataFrame, candidates: DataFrame, likeness: Likeness) -> Dat
     counts = lookup_join(held, common, ["shingle"]).groupBy("node", "n_shingles").count()
     used = likeness.percent * (F.col("n_shingles") - F.col("count"))
     allowance = (100 - likeness.percent) * F.col("count")
-    hopeful = counts.where(used <= allowance).select("node", (2 * used > allowance).alias("apart"))
+    hopeful = counts.where(used <= allowance).select(
+        "node", F.col("count").alias("n_common"), (2 * used > allowance).alias("apart")
+    )
     hopeful = materialize(hopeful, "hopeful")
     release(sets, common)
     camp = F.when(F.col("apart"), _DISTINCTIVE).otherwise(F.col("group"))
-    return lookup_join(crowd, hopeful, ["node"]).withColumn("camp", camp).drop("apart")
+    least_union = F.col("n_shingles") + F.col("shortest") - F.col("n_common")
+    in_reach = 100 * F.col("n_common") >= likeness.percent * least_union
+    return lookup_join(crowd, hopeful, ["node"]).where(in_reach).withColumn("camp", camp)
 
 
 def _seats(members: DataFrame) -> DataFrame:

@@ -23,6 +23,17 @@ def from_template(own_words):
     return [(number, f"{words(0, 104)} {ending}") for number, ending in enumerate(endings)]
 
 
+def edited_copies(edits):
+    """Made-up variants of 100 shingles; at 85% one links with the original up to two new words."""
+    chance, docs = random.Random(0), []
+    for number, count in enumerate(edits):
+        own = words(0, 102).split()
+        for place in chance.sample(range(2, 100, 3), count):
+            own[place] = f"v{number}x{place}"
+        docs.append((number, " ".join(own)))
+    return docs
+
+
 def sketches(*sets, registers=352):
     return sketch_sets(np.concatenate(sets), bounds_of([*map(len, sets)]), registers)
 
@@ -65,8 +76,28 @@ def test_texts_from_one_template_meet_only_the_few_that_they_could_link_with(
     assert seats_per_member[0] < 2
 
 
+@pytest.mark.parametrize("edits, groups", [((2, 2), 1), ((1, 3), 101)])
+def test_a_mass_of_edited_copies_and_its_strays_need_no_tiles(
+    spark, folder, monkeypatch, edits, groups
+):
+    """The original comes last, so that it is the first node of no bucket."""
+    taken, seats = [], near_duplicates._seats
+
+    def watched_seats(members):
+        taken.append(seats(members).count())
+        return seats(members)
+
+    monkeypatch.setattr(near_duplicates, "_seats", watched_seats)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 20_000)
+    docs = edited_copies([*edits * 100, 0])
+    expected = brute.duplicate_groups(docs, 3, 85)
+    assert sum(row[-1] for row in expected) == groups
+    assert_same_rows(near_duplicate_documents(spark, folder(documents=docs)), expected)
+    assert taken == [0]
+
+
 def test_each_join_of_members_with_their_buckets_runs_once(spark, folder, monkeypatch):
-    """Members meet their pivot, their layout, the crowded buckets and their thinned layout."""
+    """Members meet their pivot, their layout, their centre and their thinned layout."""
     plans, materialize = [], near_duplicates.materialize
 
     def watched(rows, label):
